@@ -1,0 +1,83 @@
+"""Small JSON files beside the data: counts, metrics and completion markers.
+
+They go through Hadoop's file system API, so every path that Spark can write to works.
+"""
+
+import json
+import logging
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import SparkSession
+
+log = logging.getLogger(__name__)
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries; none if it doesn't exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+
+
+def require_apart(spark: SparkSession, source: str | None, target: str | None) -> None:
+    """Refuse to write ``target`` if that could overwrite ``source`` or add files to it."""
+    if source is None or target is None:
+        return
+    located = (_locate(spark, path) for path in (source, target))
+    first, second = (f"{system.makeQualified(location).toString().rstrip('/')}/" for system, location in located)
+    if first.startswith(second) or second.startswith(first):
+        raise ValueError(f"The output {target} must lie apart from the input {source}.")
+
+
+def write_note(spark: SparkSession, path: str, content: Mapping) -> None:
+    """Write ``content`` as one JSON file, in place of an earlier one."""
+    file_system, location = _locate(spark, path)
+    text = json.dumps(content, indent=2, default=str)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(f"{text}\n".encode())
+    finally:
+        stream.close()
+    log.info("%s: %s", path, content)
+
+
+def read_note(spark: SparkSession, path: str) -> dict | None:
+    """The content of a note; None if it is missing, or was cut off by a stop while being written."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    except json.JSONDecodeError:
+        return None
+    finally:
+        stream.close()
+
+
+def run_once(spark: SparkSession, marker: str, inputs: Mapping, work: Callable[[], Mapping]) -> dict:
+    """Do ``work`` and then record its summary in ``marker``; if that exists, only return the summary.
+
+    ``inputs`` describes what the work is done on. A marker left by a run on other inputs is an error,
+    because skipping would pass off its output as this run's.
+    """
+    described = {name: str(value) for name, value in inputs.items()}
+    note = read_note(spark, marker)
+    if note is None:
+        note = {"inputs": described, "summary": dict(work())}
+        write_note(spark, marker, note)
+    elif note["inputs"] != described:
+        raise ValueError(f"{marker} marks a finished run on {note['inputs']}; choose a new output folder.")
+    return note["summary"]
