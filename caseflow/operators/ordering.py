@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from operator import add
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -83,7 +82,7 @@ def max_before(value: Column) -> Scan:
 
 def sum_before(value: Column) -> Scan:
     """The sum of ``value`` over the key's earlier rows; 0 in its first row."""
-    return Scan(value, _sum_before, lambda each, _: F.sum(each), add)
+    return Scan(value, _sum_before, lambda each, _: F.sum(each), lambda own, rest: own + F.coalesce(rest, F.lit(0)))
 
 
 def sum_overall(value: Column) -> Scan:

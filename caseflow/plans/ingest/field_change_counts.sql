@@ -6,7 +6,9 @@ WITH stored AS (
 ), fields AS (
     SELECT column_name AS field_name FROM (DESCRIBE case_archive) WHERE column_name NOT IN ('record_id', 'case_id')
 ), compared AS (
-    SELECT field_name, old_fields, old_fields ->> field_name AS old, new_fields ->> field_name AS new
+    SELECT field_name, old_fields,
+           nullif(regexp_replace(json_extract(old_fields, field_name), '^-0\.0$', '0.0'), 'null') AS old,
+           nullif(regexp_replace(json_extract(new_fields, field_name), '^-0\.0$', '0.0'), 'null') AS new
     FROM fields LEFT JOIN pairs ON true
 )
 SELECT field_name,

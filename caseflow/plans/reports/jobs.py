@@ -55,6 +55,12 @@ def aggregate(spark: SparkSession, store: Table, output: str) -> dict[str, DataF
     return {CASES_VIEW: cases, **dict(zip(STANDARD_REPORTS, saved))}
 
 
+def ask(spark: SparkSession, cases: str, statement: str) -> DataFrame:
+    """Run Spark SQL with a saved Parquet table, such as the prepared cases, as the view ``cases``."""
+    spark.read.parquet(cases).createOrReplaceTempView(CASES_VIEW)
+    return spark.sql(statement)
+
+
 def stacked_reports(saved: Mapping[str, DataFrame]) -> DataFrame:
     """The four saved reports as one table, with a row per report and label."""
     parts = (

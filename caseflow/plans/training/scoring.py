@@ -51,6 +51,11 @@ class Scorer:
         return forest.predict_hours(self.model, encoded).select(*keep, "predicted_hours")
 
 
+def score(spark: SparkSession, store: Table, indexes: str, model: str, output: str) -> DataFrame:
+    """Predict the hours to close of the store's open documents with saved indexes and a saved model."""
+    return score_store(spark, store, Scorer.load(spark, indexes, model), output)
+
+
 def score_store(spark: SparkSession, store: Table, scorer: Scorer, output: str) -> DataFrame:
     """Save the predicted hours of the store's open documents in place of earlier ones, and return them."""
     require_apart(spark, store.path, output)

@@ -1,16 +1,19 @@
 """Small tables for tests, and the comparison of a query's rows with those of its SQL statement."""
 
 import datetime as dt
+import io
 import json
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -139,3 +142,33 @@ def _same(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-11) or (math.isnan(found) and math.isnan(wanted))
     return found == wanted
+
+
+class Stop(Exception):
+    """Stands in for a lost cluster."""
+
+
+@contextmanager
+def stopping_at(module, function_name: str, when: Callable[..., bool] = lambda *_, **__: True) -> Iterator[None]:
+    """Make a module's function fail for the calls that ``when`` accepts, and expect the block to fail by it."""
+    original = getattr(module, function_name)
+
+    def failing(*arguments, **named):
+        if when(*arguments, **named):
+            raise Stop("stopped on purpose")
+        return original(*arguments, **named)
+
+    with mock.patch.object(module, function_name, failing), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
+def files_in(folder: Path) -> dict[Path, int]:
+    """Every file below a folder with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
