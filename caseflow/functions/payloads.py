@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from caseflow.schema import NUMBER, record
+from caseflow.schema import DOUBLE, record
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end of payload"
@@ -40,5 +40,5 @@ def number_field(json_text: Column, fields: Column, key: str) -> Column:
     exponent, for which ``json_text`` is read a second time.
     """
     text = fields[key]
-    if_unquoted = F.from_json(json_text, record(**{key: NUMBER}), _STRICT_JSON)[key]
+    if_unquoted = F.from_json(json_text, record(**{key: DOUBLE}), _STRICT_JSON)[key]
     return F.when(text.rlike(_DECIMAL), text.try_cast("double")).when(text.rlike(_WITH_EXPONENT), if_unquoted)

@@ -13,7 +13,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.operators.skew import find_crowd
+from caseflow.operators.skew import find_hot_keys
 from caseflow.operators.splits import SEED, to_hours
 
 VECTOR = "feature_vector"
@@ -60,7 +60,7 @@ def training_set(rows: DataFrame, settings: ForestSettings) -> DataFrame | None:
     partitions = settings.partitions or max(
         math.ceil(n_rows / _MAX_ROWS_PER_PARTITION), min(cores, math.ceil(n_rows / _MIN_ROWS_PER_PARTITION))
     )
-    copies = find_crowd(rows, rows.columns, n_rows)
+    copies = find_hot_keys(rows, rows.columns, n_rows)
     placed = (rows.where(~copies.contains) if copies else rows).repartition(partitions, *rows.columns)
     if copies:
         placed = placed.union(rows.where(copies.contains).repartition(min(partitions, copies.pieces)))

@@ -13,25 +13,25 @@ from caseflow.models.forest import LIGHT_FOREST, ForestSettings
 from caseflow.operators.ordering import number_rows
 from caseflow.operators.skew import join_lookup
 from caseflow.operators.splits import SEED, TEST, TRAIN, VALIDATION, in_splits, slot, split_sizes
-from caseflow.schema import FEATURE_NAMES, FLAG, NUMBER, SMALL, TEXT, WHOLE, record
-from caseflow.scratch import pin
+from caseflow.schema import BIGINT, BOOLEAN, DOUBLE, FEATURE_NAMES, INT, STRING, record
+from caseflow.scratch import materialize
 from caseflow.session import concurrently
 from caseflow.sources.tables import from_records
 
 CANDIDATES = tuple(ForestSettings(n_trees, max_depth) for n_trees, max_depth in product((20, 100), (5, 10)))
 
-_IMPORTANCE = record(slot=SMALL, feature_name=TEXT, importance=NUMBER, rmse_increase=NUMBER)
+_IMPORTANCE = record(slot=INT, feature_name=STRING, importance=DOUBLE, rmse_increase=DOUBLE)
 _COMPARISON = record(
-    n_trees=SMALL,
-    max_depth=SMALL,
-    train_rows=WHOLE,
-    validation_rows=WHOLE,
-    validation_rmse=NUMBER,
-    chosen=FLAG,
-    test_rmse=NUMBER,
+    n_trees=INT,
+    max_depth=INT,
+    train_rows=BIGINT,
+    validation_rows=BIGINT,
+    validation_rmse=DOUBLE,
+    chosen=BOOLEAN,
+    test_rmse=DOUBLE,
 )
 _BACKTEST = record(
-    test_year=SMALL, train_rows=WHOLE, n_rows=WHOLE, baseline_rmse=NUMBER, retrained_rmse=NUMBER, frozen_rmse=NUMBER
+    test_year=INT, train_rows=BIGINT, n_rows=BIGINT, baseline_rmse=DOUBLE, retrained_rmse=DOUBLE, frozen_rmse=DOUBLE
 )
 
 
@@ -45,7 +45,7 @@ def category_mean_baseline(rows: DataFrame) -> DataFrame:
     A category that training never saw gets the mean of all training rows.
     """
     rows = rows.select("split_name", "label", slot("category_idx").alias("category_idx"))
-    means = pin(
+    means = materialize(
         in_splits(rows, TRAIN).groupBy("category_idx").agg(F.sum("label").alias("total"), F.count("*").alias("size"))
     )
     overall_mean = means.agg(F.sum("total") / F.sum("size")).scalar()
@@ -99,7 +99,7 @@ def feature_importance(rows: DataFrame, settings: ForestSettings = LIGHT_FOREST)
 
 def _with_each_slot_shuffled(rows: DataFrame) -> DataFrame:
     """The rows as they are (``shuffled_slot`` -1), and once per slot with that slot's values permuted."""
-    distinguished = pin(rows.select("features", "label", F.monotonically_increasing_id().alias("row_id")))
+    distinguished = materialize(rows.select("features", "label", F.monotonically_increasing_id().alias("row_id")))
     # Equal rows may trade numbers from run to run, which changes nothing.
     numbered = number_rows(distinguished, ["label", "features", "row_id"], "place").drop("row_id")
     shuffled = number_rows(numbered, [F.xxhash64(F.lit(SEED), "place"), "place"], "new_place")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.operators.workload import monthly_volume
-from caseflow.scratch import pin
+from caseflow.scratch import materialize
 
 RECENT_MONTHS = 6
 GROWTH_YEARS = 5
@@ -23,7 +23,7 @@ def forecast_year(cases: DataFrame, year: int, recent_months: int = RECENT_MONTH
     if not 1 <= recent_months <= 12:
         raise ValueError("The level must come from 1 to 12 months.")
     calendar = {"opened_year": F.year("month_start"), "month": F.month("month_start")}
-    volume = pin(monthly_volume(cases).withColumns(calendar).where(F.col("opened_year") <= year))
+    volume = materialize(monthly_volume(cases).withColumns(calendar).where(F.col("opened_year") <= year))
     total, is_past = F.col("total_cases"), F.col("opened_year") < year
     is_recent = is_past & (F.col("month_no") >= year * 12 - recent_months)
     same_month = F.col("month") == F.col("opened_month")

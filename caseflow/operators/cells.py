@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.geo import SPACE_AXES
 from caseflow.operators.skew import join_lookup
-from caseflow.scratch import pin
+from caseflow.scratch import materialize
 
 CELL_KEY = ("parent", "part")
 
@@ -66,7 +66,7 @@ class Cells:
             F.struct(*(F.max(axis).alias(axis) for axis in axes)).alias("high"),
             F.min_by(F.struct(*content), "record_id").alias("first"),
         )
-        return cls(points, tuple(axes), pin(points.groupBy(*CELL_KEY).agg(cell.alias("cell"))))
+        return cls(points, tuple(axes), materialize(points.groupBy(*CELL_KEY).agg(cell.alias("cell"))))
 
     def split(self, names: DataFrame, cuts_per_axis: int, few_points: int) -> "Cells":
         """The parts of the cells listed under ``name``, with that name as their ``parent``.
@@ -75,7 +75,7 @@ class Cells:
         cut evenly, which separates its outermost points however close they are.
         """
         cell = F.col("cell")
-        chosen = pin(self.table.join(names, name_of(cell) == F.col("name"), "semi"))
+        chosen = materialize(self.table.join(names, name_of(cell) == F.col("name"), "semi"))
 
         def slice_along(axis: str) -> Column:
             share = F.try_divide(F.col(axis) - cell["low"][axis], cell["high"][axis] - cell["low"][axis])
@@ -85,7 +85,7 @@ class Cells:
             part_at([slice_along(axis) for axis in self.axes])
         )
         inside = join_lookup(self.points, chosen, CELL_KEY, "inner")
-        return Cells.of(pin(inside.withColumns({"parent": name_of(cell), "part": part}).drop("cell")), self.axes)
+        return Cells.of(materialize(inside.withColumns({"parent": name_of(cell), "part": part}).drop("cell")), self.axes)
 
 
 def name_of(cell: Column) -> Column:

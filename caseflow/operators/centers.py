@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from caseflow.functions.geo import METRES_PER_LATITUDE, METRES_PER_LONGITUDE, flat_offset, is_located
 from caseflow.functions.kernels import improve_guess
 from caseflow.operators.skew import join_lookup
-from caseflow.schema import NUMBER, SMALL, TEXT, WHOLE, record
-from caseflow.scratch import pin
+from caseflow.schema import BIGINT, DOUBLE, INT, STRING, record
+from caseflow.scratch import materialize
 from caseflow.sources.tables import from_records
 
 # The city's bounds in degrees, and its supervisor districts.
@@ -21,16 +21,16 @@ DISTRICTS = range(1, 12)
 
 _MAX_MEDIAN_PASSES = 30
 _JUDGED_GUESS = record(
-    neighborhood=TEXT,
-    guess_latitude=NUMBER,
-    guess_longitude=NUMBER,
-    n_points=WHOLE,
-    mean_distance_m=NUMBER,
-    least_mean_m=NUMBER,
-    north=NUMBER,
-    east=NUMBER,
+    neighborhood=STRING,
+    guess_latitude=DOUBLE,
+    guess_longitude=DOUBLE,
+    n_points=BIGINT,
+    mean_distance_m=DOUBLE,
+    least_mean_m=DOUBLE,
+    north=DOUBLE,
+    east=DOUBLE,
 )
-_SERVICE_AREA = record(area_no=SMALL, latitude=NUMBER, longitude=NUMBER, n_rows=WHOLE, mean_distance_m=NUMBER)
+_SERVICE_AREA = record(area_no=INT, latitude=DOUBLE, longitude=DOUBLE, n_rows=BIGINT, mean_distance_m=DOUBLE)
 
 
 def median_points(cases: DataFrame, tolerance_m: float = 0.1) -> DataFrame:
@@ -44,7 +44,7 @@ def median_points(cases: DataFrame, tolerance_m: float = 0.1) -> DataFrame:
     points = cases.where(is_located() & F.col("neighborhood").isNotNull())
     points = points.select("neighborhood", "latitude", "longitude")
     middles = (F.percentile_approx(axis, 0.5, 100).alias(f"guess_{axis}") for axis in ("latitude", "longitude"))
-    guesses, settled = pin(points.groupBy("neighborhood").agg(*middles)), []
+    guesses, settled = materialize(points.groupBy("neighborhood").agg(*middles)), []
     is_good = F.col("mean_distance_m") - F.col("least_mean_m") <= 0.9 * tolerance_m
 
     def solve(cells: pa.Table) -> pa.Table:
@@ -52,7 +52,7 @@ def median_points(cases: DataFrame, tolerance_m: float = 0.1) -> DataFrame:
 
     for attempt in range(1, _MAX_MEDIAN_PASSES + 1):
         cells = _polar_cells(join_lookup(points, guesses, ["neighborhood"], "inner"), 4 * attempt, tolerance_m)
-        judged = pin(cells.groupBy("neighborhood").applyInArrow(solve, _JUDGED_GUESS))
+        judged = materialize(cells.groupBy("neighborhood").applyInArrow(solve, _JUDGED_GUESS))
         settled.append(judged.where(is_good))
         guesses = judged.where(~is_good).select(
             "neighborhood",
@@ -97,7 +97,7 @@ def service_areas(cases: DataFrame, iterations: int = 10) -> DataFrame:
     in_city = cases.where(F.col("latitude").between(*CITY_LATITUDES) & F.col("longitude").between(*CITY_LONGITUDES))
     district = F.col("supervisor_district")
     area_no = F.when(district.isin(*DISTRICTS), district.try_cast("int")).alias("area_no")
-    positions = pin(in_city.groupBy(area_no, "latitude", "longitude").agg(F.count("*").alias("n_rows")))
+    positions = materialize(in_city.groupBy(area_no, "latitude", "longitude").agg(F.count("*").alias("n_rows")))
 
     def mean(name: str) -> Column:
         return F.sum(F.col(name) * F.col("n_rows")) / F.sum("n_rows")

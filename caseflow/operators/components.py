@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from caseflow.functions.kernels import merge_edges
 from caseflow.operators.skew import can_broadcast, join_lookup
 from caseflow.schema import record
-from caseflow.scratch import pin
+from caseflow.scratch import materialize
 
 # Once no more edges than this are left, one task is quicker than further steps.
 EDGES_FOR_ONE_TASK = 200_000
@@ -24,13 +24,13 @@ def connected_components(edges: DataFrame, edges_for_one_task: int = EDGES_FOR_O
     """
     steps = []
     while edges.count() > edges_for_one_task:
-        steps.append(pin(_leaders(edges, seed=len(steps))))
-        edges = pin(_contracted(edges, steps[-1]))
+        steps.append(materialize(_leaders(edges, seed=len(steps))))
+        edges = materialize(_contracted(edges, steps[-1]))
     node_type = edges.schema["src"].dataType
-    labels = pin(edges.repartition(1).mapInArrow(merge_edges, record(node=node_type, component=node_type)))
+    labels = materialize(edges.repartition(1).mapInArrow(merge_edges, record(node=node_type, component=node_type)))
     for leaders in reversed(steps):
         followed = join_lookup(leaders, labels.withColumnRenamed("node", "leader"), ["leader"])
-        labels = pin(followed.select("node", F.coalesce("component", "leader").alias("component")))
+        labels = materialize(followed.select("node", F.coalesce("component", "leader").alias("component")))
     return labels
 
 
@@ -39,7 +39,7 @@ def linked_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     It is described by its lowest node ``group_first``, its ``group_nodes`` and its ``group_weight``.
     """
-    members = pin(nodes.join(connected_components(edges), "node"))
+    members = materialize(nodes.join(connected_components(edges), "node"))
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_first"), F.count("*").alias("group_nodes"), F.sum("weight").alias("group_weight")
     )

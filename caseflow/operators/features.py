@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.times import hours_to_close
 from caseflow.operators import upsert
-from caseflow.operators.ordering import Timelines, sum_before
+from caseflow.operators.ordering import SplitWindow, sum_before
 from caseflow.operators.parsing import parse_times
 from caseflow.operators.skew import can_broadcast, join_lookup
 from caseflow.schema import CALENDAR_FEATURES, FEATURE_TABLE, LABEL_COLUMNS, PLACE_FEATURES, UNKNOWN
-from caseflow.scratch import pin
+from caseflow.scratch import materialize
 
 # The text columns in which null becomes the label 'Unknown'. In the others it stays null.
 FILLED_TEXTS = ("street", "neighborhood", "analysis_neighborhood", "police_district", "source", "request_details")
@@ -77,8 +77,8 @@ class LabelIndexes:
     def fit(cls, engineered: DataFrame) -> "LabelIndexes":
         """Number each column's labels from 0 by falling count, ties in code point order, in one scan."""
         labels = engineered.select(_each_label()).where(F.col("label").isNotNull())
-        counts = pin(labels.groupBy("column_name", "label").agg(F.count("*").alias("n_rows")))
-        in_order = Timelines.of(counts.withColumn("rarity", -F.col("n_rows")), ["column_name"], ["rarity", "label"])
+        counts = materialize(labels.groupBy("column_name", "label").agg(F.count("*").alias("n_rows")))
+        in_order = SplitWindow.of(counts.withColumn("rarity", -F.col("n_rows")), ["column_name"], ["rarity", "label"])
         numbered = in_order.scan(label_index=sum_before(F.lit(1))).rows
         return cls(numbered.select(*counts.columns, F.col("label_index").cast("int")))
 
@@ -106,7 +106,7 @@ class LabelIndexes:
 
 
 def repeatable_sample(documents: DataFrame, size: int) -> DataFrame:
-    """The ``size`` documents with the smallest MD5 of their record id, pinned; all if there are fewer.
+    """The ``size`` documents with the smallest MD5 of their record id, materialized; all if there are fewer.
 
     Digests are spread evenly, so a bound on them lets only about twice that many documents reach the
     sort. Should too few pass, the bound is raised.
@@ -114,7 +114,7 @@ def repeatable_sample(documents: DataFrame, size: int) -> DataFrame:
     digest, share = F.md5("record_id"), 2 * size / max(documents.count(), 1)
     while True:
         candidates = documents if share >= 1 else documents.where(digest <= f"{int(share * 16**32):032x}")
-        sample = pin(candidates.orderBy(digest, "record_id").limit(size))
+        sample = materialize(candidates.orderBy(digest, "record_id").limit(size))
         if share >= 1 or sample.count() == size:
             return sample
         share *= 4

@@ -9,7 +9,7 @@ from caseflow.functions.payloads import case_number, number_field, object_fields
 from caseflow.functions.times import OWN_LAYOUTS, parse_time
 from caseflow.operators.ordering import last_per_key
 from caseflow.operators.parsing import parsed, with_columns_once
-from caseflow.schema import FEED, FEED_KEYS, NUMBER, STORE
+from caseflow.schema import DOUBLE, FEED, FEED_KEYS, STORE
 
 LOOK_BACK_DAYS = 2
 
@@ -64,7 +64,7 @@ def to_documents(lines: DataFrame, keys: Mapping[str, str] = FEED_KEYS) -> DataF
             parts = STORE[name].dataType.names
             point = F.struct(*(number_field(point_text, point_fields, part).alias(part) for part in parts))
             return F.when(point_fields.isNotNull(), point)
-        if STORE[name].dataType == NUMBER:
+        if STORE[name].dataType == DOUBLE:
             return number_field(F.col("payload"), fields, keys[name])
         return fields[keys[name]]
 

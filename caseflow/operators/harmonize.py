@@ -1,7 +1,8 @@
 """One label for each category and request type, across spellings and renamings.
 
 Spellings of a label differ only in letter case, punctuation, spacing or Unicode form. A renaming is
-found from use, not from wording: one label stops just when another takes over its work.
+found from use, not from wording: one label stops just when another takes over its work. Time is
+counted in the city's cases rather than in days, so that growth and storms don't look like change.
 """
 
 import math
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from caseflow.operators.ordering import last_per_key
 from caseflow.operators.skew import can_broadcast, join_lookup
 from caseflow.schema import UNKNOWN
-from caseflow.scratch import pin
+from caseflow.scratch import materialize
 
 # Each label column, and the column that shows which work a label stands for.
 CONTEXTS = {"category": "request_type", "request_type": "category"}
@@ -31,9 +32,9 @@ def label_map(cases: DataFrame) -> DataFrame:
     The reason is 'unchanged', 'respelled' (to the most frequent spelling), 'renamed' (to the latest
     name) or 'placeholder' (text without letters or digits, which becomes 'Unknown').
     """
-    uses = pin(cases.groupBy(*CONTEXTS, F.to_date("opened").alias("day")).agg(F.count("*").alias("n_rows")))
-    spellings = pin(_spellings(uses))
-    renamings = _latest_names(pin(_renamings(apply_labels(uses, spellings))))
+    uses = materialize(cases.groupBy(*CONTEXTS, F.to_date("opened").alias("day")).agg(F.count("*").alias("n_rows")))
+    spellings = materialize(_spellings(uses))
+    renamings = _latest_names(materialize(_renamings(apply_labels(uses, spellings), _city_clock(uses))))
     spelled, renamed = F.col("harmonized_label"), F.col("new")
     reason = (
         F.when(renamed.isNotNull(), "renamed")
@@ -53,7 +54,7 @@ def label_map(cases: DataFrame) -> DataFrame:
 
 
 def apply_labels(cases: DataFrame, labels: DataFrame) -> DataFrame:
-    """Replace categories and request types as a pinned or saved ``label_map`` says. Unlisted ones stay."""
+    """Replace categories and request types as a materialized or saved ``label_map`` says. Unlisted ones stay."""
     labels = labels.select("column_name", "label", "harmonized_label")
     small, harmonized = can_broadcast(labels), cases
     for name in CONTEXTS:
@@ -82,30 +83,53 @@ def _spellings(uses: DataFrame) -> DataFrame:
     )
     letters = F.collate(_letters(F.col("label")), "UNICODE_CI")
     usual = F.min_by(F.trim("label"), F.struct(-F.col("n_rows"), "label"))
-    spelled = F.when(letters.isin("", UNKNOWN), UNKNOWN).otherwise(usual.over(Window.partitionBy("column_name", letters)))
+    same_letters = Window.partitionBy("column_name", letters)
+    spelled = F.when(letters.isin("", UNKNOWN), UNKNOWN).otherwise(usual.over(same_letters))
     return labels.withColumn("harmonized_label", spelled)
 
 
-def _lifetimes(uses: DataFrame) -> DataFrame:
-    """Per label and context: the ``shared_rows``, and the label's ``life`` in all contexts."""
+def _city_clock(uses: DataFrame) -> DataFrame:
+    """Per calendar day, how many cases the city had seen at its ``day_start`` and at its ``day_end``."""
+    one_row_per_day = uses.where(F.col("day").isNotNull()).groupBy("day").agg(F.sum("n_rows").alias("n_rows"))
+    so_far = F.sum("n_rows").over(Window.orderBy("day"))
+    return one_row_per_day.select("day", (so_far - F.col("n_rows")).alias("day_start"), so_far.alias("day_end"))
+
+
+def _lifetimes(uses: DataFrame, clock: DataFrame) -> DataFrame:
+    """Per label and context: the ``shared_rows``, and the label's ``life`` in all contexts on the city's clock."""
+    label, n_rows = ["column_name", "label"], F.col("n_rows")
     dated = _by_column(uses).where(F.col("day").isNotNull() & (F.col("label") != UNKNOWN))
-    span = F.percentile(F.unix_date("day"), [_STRAY_SHARE, 1 - _STRAY_SHARE], F.col("n_rows"))
-    life = F.struct("label", F.sum("n_rows").alias("n_rows"), span[0].alias("start"), span[1].alias("end"))
-    lives = dated.groupBy("column_name", "label").agg(life.alias("life"))
-    shared = dated.where(F.col("context") != UNKNOWN).groupBy("column_name", "label", "context")
-    return shared.agg(F.sum("n_rows").alias("shared_rows")).join(lives, ["column_name", "label"])
+    so_far = F.sum(n_rows).over(Window.partitionBy(*label).orderBy("day"))
+    total = F.sum(n_rows).over(Window.partitionBy(*label))
+    is_regular = (so_far > total * _STRAY_SHARE) & (so_far - n_rows < total * (1 - _STRAY_SHARE))
+    life = F.struct(
+        "label",
+        F.sum(n_rows).alias("n_rows"),
+        F.min(F.when(F.col("is_regular"), F.col("day_start"))).alias("start"),
+        F.max(F.when(F.col("is_regular"), F.col("day_end"))).alias("end"),
+    )
+    lives = (
+        dated.groupBy(*label, "day")
+        .agg(F.sum(n_rows).alias("n_rows"))
+        .join(clock, "day")
+        .withColumn("is_regular", is_regular)
+        .groupBy(*label)
+        .agg(life.alias("life"))
+    )
+    shared = dated.where(F.col("context") != UNKNOWN).groupBy(*label, "context")
+    return shared.agg(F.sum(n_rows).alias("shared_rows")).join(lives, label)
 
 
-def _renamings(uses: DataFrame) -> DataFrame:
+def _renamings(uses: DataFrame, clock: DataFrame) -> DataFrame:
     """Pairs ``(old, new)``. A label's only candidate in a context is the last one to end before it starts."""
     context = Window.partitionBy("column_name", "context")
     moments = F.posexplode(F.array("life.start", "life.end")).alias("is_end", "moment")
     last_to_end = F.last(F.when(F.col("is_end") == 1, F.col("life")), ignorenulls=True)
     candidates = (
-        _lifetimes(uses)
+        _lifetimes(uses, clock)
         .withColumn("rivals", F.count("*").over(context))
         .select("*", moments)
-        .withColumn("old", last_to_end.over(context.orderBy("moment", "is_end", "life.n_rows", "label")))
+        .withColumn("old", last_to_end.over(context.orderBy("moment", F.desc("is_end"), "life.n_rows", "label")))
         .where((F.col("is_end") == 0) & F.col("old").isNotNull())
         .groupBy("column_name", "old", F.col("life").alias("new"))
         .agg(F.sum("shared_rows").alias("inherited_rows"), F.max("rivals").alias("rivals"))
@@ -117,16 +141,16 @@ def _renamings(uses: DataFrame) -> DataFrame:
 
 
 def _takes_over(old: Column, new: Column) -> Column:
-    """Whether ``new`` goes on with the work of ``old``: the same contexts, no long pause, a similar pace."""
-    old_spacing, new_spacing = ((life["end"] - life["start"] + 1) / life["n_rows"] for life in (old, new))
-    trimmed_days = 2 * _STRAY_SHARE * (new["end"] - old["start"])
+    """Whether ``new`` goes on with the work of ``old``: the same contexts, no long pause, a similar share."""
+    old_spacing, new_spacing = ((life["end"] - life["start"]) / life["n_rows"] for life in (old, new))
+    trimmed = 2 * _STRAY_SHARE * (new["end"] - old["start"])
     # n + m rows have at least ((n + m) / m) ^ m orders, and one of them puts all old rows first.
     fewer = F.least(old["n_rows"], new["n_rows"])
     log_odds = fewer * F.log((old["n_rows"] + new["n_rows"]) / fewer) - 2 * F.log("rivals")
     return (
         (2 * F.col("inherited_rows") >= new["n_rows"])
         & (log_odds >= math.log(_MIN_ODDS))
-        & (new["start"] - old["end"] <= 1 + trimmed_days + _MAX_MISSED_ROWS * (old_spacing + new_spacing))
+        & (new["start"] - old["end"] <= trimmed + _MAX_MISSED_ROWS * (old_spacing + new_spacing))
         & (F.abs(F.log(new_spacing / old_spacing)) <= math.log(_MAX_RATE_CHANGE))
     )
 
@@ -138,4 +162,4 @@ def _latest_names(renamings: DataFrame) -> DataFrame:
         followed = renamings.join(onward, ["column_name", "new"], "left")
         if followed.where(F.col("newer").isNotNull()).isEmpty():
             return renamings
-        renamings = pin(followed.select("column_name", "old", F.coalesce("newer", "new").alias("new")))
+        renamings = materialize(followed.select("column_name", "old", F.coalesce("newer", "new").alias("new")))

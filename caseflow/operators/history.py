@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.times import wall_clock
 from caseflow.operators import reports, upsert
-from caseflow.operators.ordering import Timelines, following, last_per_key, max_before, previous, sum_before
+from caseflow.operators.ordering import SplitWindow, following, last_per_key, max_before, previous, sum_before
 from caseflow.schema import CASE_FIELDS
 
 TRACKED_FIELDS = ("status", "responsible_agency", "category")
@@ -36,7 +36,7 @@ def periods(archive: DataFrame, updates: DataFrame, tracked: Sequence[str] = TRA
     )
     updated, values = F.col("updated"), F.struct(*tracked)
     starts = (
-        Timelines.of(dated_versions(versions), ["case_id"], ["updated", "update_id", "record_id"])
+        SplitWindow.of(dated_versions(versions), ["case_id"], ["updated", "update_id", "record_id"])
         .scan(next_updated=following(updated))
         .where(~updated.eqNullSafe(F.col("next_updated")))
         .scan(values_before=previous(values))
@@ -54,7 +54,7 @@ def fresh_versions(versions: DataFrame, arrival: Sequence[str]) -> DataFrame:
     """
     newest_before = F.col("newest_before")
     return (
-        Timelines.of(versions, ["case_id"], arrival)
+        SplitWindow.of(versions, ["case_id"], arrival)
         .scan(newest_before=max_before(F.col("updated")))
         .where(newest_before.isNull() | (F.col("updated") > newest_before))
         .scan(before=previous(F.struct("closed", "responsible_agency")))

@@ -12,7 +12,7 @@ from caseflow.functions.times import MICROS_PER_HOUR, micros
 from caseflow.operators.cells import CELL_KEY, Box, Cells, name_of, part_at
 from caseflow.operators.components import linked_groups
 from caseflow.operators.skew import can_broadcast, join_lookup
-from caseflow.scratch import pin
+from caseflow.scratch import materialize
 
 _AXES = (*SPACE_AXES, "t")
 _CELLS_PER_BLOCK = 8
@@ -60,7 +60,7 @@ def group_incidents(
         F.coalesce("group_first", "node").alias("incident_id"),
         F.coalesce("group_weight", "weight").alias("incident_size"),
     )
-    of_several = pin(incidents.where(F.col("incident_size") > 1))
+    of_several = materialize(incidents.where(F.col("incident_size") > 1))
     return join_lookup(reports.select("record_id", *CELL_KEY), of_several, CELL_KEY).select(
         "record_id",
         F.coalesce("incident_id", "record_id").alias("incident_id"),
@@ -78,13 +78,13 @@ def _links(cells: Cells, reach: _Reach, few_reports: int) -> DataFrame:
     pairs, links = _nearby_pairs(cells.table, reach), []
     while True:
         unsure = ~reach.covers(Box.at(one["first"]), Box.at(other["first"]))
-        tried = pin(
+        tried = materialize(
             pairs.where(reach.covers(Box.around(one), Box.around(other)))
             .select("src", "dst", F.when(unsure, name_of(one)).alias("parent"), F.when(unsure, other).alias("other"))
             .distinct()
         )
         links.append(tried.where(other.isNull()).select("src", "dst"))
-        in_doubt = pin(tried.where(other.isNotNull()).join(links[-1], ["src", "dst"], "anti"))
+        in_doubt = materialize(tried.where(other.isNotNull()).join(links[-1], ["src", "dst"], "anti"))
         if in_doubt.isEmpty():
             return reduce(DataFrame.union, links)
         names = in_doubt.select(F.explode(F.array("parent", name_of(other))).alias("name")).distinct()

@@ -10,7 +10,7 @@ from caseflow.functions.numbers import is_number
 from caseflow.functions.times import OWN_LAYOUTS, starts_with_day
 from caseflow.operators.components import linked_groups
 from caseflow.operators.parsing import parse_times
-from caseflow.scratch import pin
+from caseflow.scratch import materialize
 
 POINT_COLUMNS = ("record_id", "opened", "closed", "latitude", "longitude", "category", "neighborhood")
 
@@ -36,7 +36,7 @@ def day_points(documents: DataFrame, day: dt.date, include_open: bool = False) -
 
 def day_cases(documents: DataFrame, day: dt.date) -> DataFrame:
     """All stored documents opened on ``day``, complete or not, each with their number in ``day_total``."""
-    cases = pin(opened_on(documents, day).select(*POINT_COLUMNS).drop("closed"))
+    cases = materialize(opened_on(documents, day).select(*POINT_COLUMNS).drop("closed"))
     return cases.withColumn("day_total", cases.agg(F.count("*")).scalar())
 
 
@@ -88,7 +88,7 @@ def hotspots(cases: DataFrame, cells_per_degree: int = 1000, times_mean: int = 2
     Dense cells that touch, even at a corner, share a region, which is named after its first cell.
     """
     cell_y, cell_x = (F.floor(F.col(axis) * cells_per_degree).cast("int") for axis in ("latitude", "longitude"))
-    cells = pin(
+    cells = materialize(
         cases.where(is_located())
         .groupBy(cell_y.alias("cell_y"), cell_x.alias("cell_x"))
         .agg(F.count("*").alias("weight"))
@@ -105,7 +105,7 @@ def hotspots(cases: DataFrame, cells_per_degree: int = 1000, times_mean: int = 2
     touching = dense.select(node.alias("src"), F.explode(later_neighbors).alias("dst")).join(
         dense.select(node.alias("dst")), "dst", "semi"
     )
-    regions = linked_groups(dense.select("node", "weight"), pin(touching)).drop("weight")
+    regions = linked_groups(dense.select("node", "weight"), materialize(touching)).drop("weight")
     first_cell = F.coalesce("group_first", node)
     return dense.join(regions, "node", "left").select(
         "cell_y",

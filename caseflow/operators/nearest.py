@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caseflow.functions.geo import SPACE_AXES, chord_of, in_space, is_located, surface_distance
 from caseflow.operators.cells import Box, Cells, name_of, part_at
 from caseflow.operators.skew import join_lookup
-from caseflow.scratch import pin
+from caseflow.scratch import materialize
 
 _POSITION = ["latitude", "longitude"]
 _CUTS_PER_AXIS = 8
@@ -34,7 +34,7 @@ def fill_neighborhoods(cases: DataFrame, max_distance_m: int = 250, few_donors:
         .drop(*_POSITION)
     )
     places = lacking.select(*_POSITION).distinct().withColumns(in_space())
-    found = pin(_best_offers(places, donors, max_distance_m, few_donors))
+    found = materialize(_best_offers(places, donors, max_distance_m, few_donors))
     return join_lookup(lacking, found, _POSITION).select(
         "record_id", "best.neighborhood", "best.donor_id", "best.distance_m"
     )
@@ -43,7 +43,7 @@ def fill_neighborhoods(cases: DataFrame, max_distance_m: int = 250, few_donors:
 def _best_offers(places: DataFrame, donors: DataFrame, max_distance_m: int, few_donors: int) -> DataFrame:
     side = chord_of(max_distance_m + 1)
     indexes = {f"{axis}_index": F.floor(F.col(axis) / side) for axis in SPACE_AXES}
-    cells = Cells.of(pin(donors.withColumns({"parent": F.lit(""), "part": part_at(indexes.values())})), SPACE_AXES)
+    cells = Cells.of(materialize(donors.withColumns({"parent": F.lit(""), "part": part_at(indexes.values())})), SPACE_AXES)
 
     around = places
     for name, index in indexes.items():
@@ -78,7 +78,7 @@ def _visit(pairs: DataFrame) -> DataFrame:
         return _offer(rounded, name_of(cell), cell["first"]["neighborhood"])
 
     bound, best = F.col("bound"), F.col("best")
-    return pin(
+    return materialize(
         pairs.withColumns({"bound": offer_at(Box.around(cell)), "first": offer_at(Box.at(cell["first"]))})
         .where(bound < best)
         .withColumn("best", F.least(best, F.min("first").over(Window.partitionBy(*_POSITION))))

@@ -7,8 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from caseflow.operators.skew import find_crowd
-from caseflow.scratch import pin
+from caseflow.operators.skew import find_hot_keys
+from caseflow.scratch import materialize
 
 _PIECE = "_piece"
 _UNCUT = -1
@@ -26,7 +26,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
 
     Each task numbers one range of the sorted rows, and adds the sizes of the ranges before it.
     """
-    ranges = pin(
+    ranges = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({_PIECE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
@@ -91,10 +91,10 @@ def sum_overall(value: Column) -> Scan:
 
 
 @dataclass(frozen=True)
-class Timelines:
-    """Rows in ascending order (nulls first) within their key, for window work on keys of any size.
+class SplitWindow:
+    """A window over each key's rows in ascending order (nulls first), for keys of any size.
 
-    Ordinary keys get a plain window. The rows of crowded keys are cut into consecutive pieces, each
+    Ordinary keys get a plain window. The rows of hot keys are cut into consecutive pieces, each
     with a window of its own, and what a piece needs from the others travels as one summary row.
     """
 
@@ -104,25 +104,25 @@ class Timelines:
     _is_cut: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timelines":
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "SplitWindow":
         """Arrange ``rows``, which are read more than once. ``order`` must leave no ties within a key."""
-        crowd = find_crowd(rows, keys)
-        if crowd:
-            ranges = rows.where(crowd.contains).repartitionByRange(crowd.pieces, *keys, *order)
-            pieces = pin(ranges.withColumn(_PIECE, F.spark_partition_id()))
-            rows = rows.where(~crowd.contains).withColumn(_PIECE, F.lit(_UNCUT)).unionByName(pieces)
-        return cls(rows, tuple(keys), tuple(order), crowd is not None)
+        hot = find_hot_keys(rows, keys)
+        if hot:
+            ranges = rows.where(hot.contains).repartitionByRange(hot.pieces, *keys, *order)
+            pieces = materialize(ranges.withColumn(_PIECE, F.spark_partition_id()))
+            rows = rows.where(~hot.contains).withColumn(_PIECE, F.lit(_UNCUT)).unionByName(pieces)
+        return cls(rows, tuple(keys), tuple(order), hot is not None)
 
     @property
     def rows(self) -> DataFrame:
         """The rows, with the columns that scans have added."""
         return self._rows.drop(_PIECE)
 
-    def where(self, condition: Column) -> "Timelines":
+    def where(self, condition: Column) -> "SplitWindow":
         """Keep some rows. Later scans don't see the others."""
         return replace(self, _rows=self._rows.where(condition))
 
-    def scan(self, **scans: Scan) -> "Timelines":
+    def scan(self, **scans: Scan) -> "SplitWindow":
         """Add one column per scan. Successive scans share one shuffle."""
         group = (*self._keys, _PIECE) if self._is_cut else self._keys
         window = Window.partitionBy(*group).orderBy(*self._order)
@@ -138,7 +138,7 @@ class Timelines:
         return replace(self, _rows=rows)
 
     def _carried(self, scans: dict[str, Scan]) -> DataFrame:
-        """What each piece gets from its key's other pieces: one row per crowded key and cut, at most."""
+        """What each piece gets from its key's other pieces: one row per hot key and cut, at most."""
         position = F.struct(*self._order)
         summaries = (
             self._rows.where(F.col(_PIECE) != _UNCUT)

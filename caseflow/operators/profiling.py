@@ -9,18 +9,18 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.numbers import all_finite, is_finite
 from caseflow.operators import splits
-from caseflow.operators.ordering import Timelines, sum_before, sum_overall
+from caseflow.operators.ordering import SplitWindow, sum_before, sum_overall
 from caseflow.operators.quality import repeated_ids
 from caseflow.operators.quantiles import approximate_percentiles, exact_percentiles
 from caseflow.operators.splits import SPLITS, TRAIN, slot
-from caseflow.schema import FEATURE_NAMES, NUMBER, TEXT, WHOLE, record
-from caseflow.scratch import pin
+from caseflow.schema import BIGINT, DOUBLE, FEATURE_NAMES, STRING, record
+from caseflow.scratch import materialize
 from caseflow.sources.tables import from_records
 
 PERCENTS = (10, 25, 50, 75, 90, 95, 99)
 
 _VARIABLES = (*FEATURE_NAMES, "label")
-_CORRELATION = record(variable_a=TEXT, variable_b=TEXT, n_rows=WHOLE, correlation=NUMBER)
+_CORRELATION = record(variable_a=STRING, variable_b=STRING, n_rows=BIGINT, correlation=DOUBLE)
 
 
 def expand(feature_rows: DataFrame) -> DataFrame:
@@ -123,12 +123,12 @@ def drift(labelled: DataFrame) -> DataFrame:
     those counts.
     """
     value = F.col("value")
-    counts = pin(
+    counts = materialize(
         labelled.select("split_name", F.posexplode(_values()).alias("place", "value"))
         .groupBy("place", "value")
         .agg(*(F.count_if(F.col("split_name") == name).alias(name) for name in SPLITS))
     )
-    running = Timelines.of(counts, ["place"], ["value"]).scan(
+    running = SplitWindow.of(counts, ["place"], ["value"]).scan(
         **{f"{name}_below": sum_before(F.col(name)) for name in SPLITS},
         **{f"{name}_total": sum_overall(F.col(name)) for name in SPLITS},
     )

@@ -9,8 +9,8 @@ from caseflow.functions.times import ISO, OWN_LAYOUTS, has_shape
 from caseflow.operators.parsing import parsed, with_columns_once
 from caseflow.operators.skew import join_lookup
 from caseflow.operators.upsert import identified
-from caseflow.schema import NUMBER, TEXT
-from caseflow.scratch import pin
+from caseflow.schema import DOUBLE, STRING
+from caseflow.scratch import materialize
 
 
 def audit_times(documents: DataFrame) -> DataFrame:
@@ -41,11 +41,11 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     """
     columns = [column for column in rows.schema if isinstance(column.dataType, AtomicType)]
     names = F.lit([column.name for column in columns])
-    is_text = F.get(F.lit([column.dataType == TEXT for column in columns]), "place")
+    is_text = F.get(F.lit([column.dataType == STRING for column in columns]), "place")
 
     def as_text(column: StructField) -> Column:
         # Adding zero turns -0.0 into 0.0, which is the same value.
-        return (F.col(column.name) + 0.0 if column.dataType == NUMBER else F.col(column.name)).cast("string")
+        return (F.col(column.name) + 0.0 if column.dataType == DOUBLE else F.col(column.name)).cast("string")
 
     value, n_rows = F.col("value"), F.col("n_rows")
     counted = (
@@ -88,7 +88,7 @@ def with_problems(cases: DataFrame) -> DataFrame:
     }
     none = F.array().cast("array<string>")
     problems = F.concat(*(F.when(fails, F.lit([name])).otherwise(none) for name, fails in checks.items()))
-    marked = join_lookup(cases, pin(repeated_ids(cases)), ["case_id"])
+    marked = join_lookup(cases, materialize(repeated_ids(cases)), ["case_id"])
     return marked.select(*cases.columns, problems.alias("problems"))
 
 
@@ -99,10 +99,10 @@ def mark_duplicates(documents: DataFrame) -> DataFrame:
     numbers are shuffled to find the repeats, and only the repeats have their times parsed.
     """
     repeats = join_lookup(
-        documents.select("case_id", "updated", "record_id"), pin(repeated_ids(documents)), ["case_id"], "inner"
+        documents.select("case_id", "updated", "record_id"), materialize(repeated_ids(documents)), ["case_id"], "inner"
     )
     newest = F.max_by("record_id", F.struct(parsed("updated"), "record_id"))
-    survivors = pin(repeats.groupBy("case_id", "copies").agg(newest.alias("newest_id")))
+    survivors = materialize(repeats.groupBy("case_id", "copies").agg(newest.alias("newest_id")))
     return join_lookup(documents, survivors, ["case_id"]).select(
         *documents.columns,
         F.coalesce("copies", F.lit(1)).alias("copies"),

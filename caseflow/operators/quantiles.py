@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions.numbers import quotient
-from caseflow.operators.ordering import Timelines, sum_before, sum_overall
-from caseflow.scratch import pin
+from caseflow.operators.ordering import SplitWindow, sum_before, sum_overall
+from caseflow.scratch import materialize
 
 # An approximate percentile is off by at most one part in this many ranks.
 SKETCH_ACCURACY = 5000
@@ -25,9 +25,9 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: Column, perce
     A percentile between two values is interpolated linearly. Spark's own ``percentile`` gathers a
     group's values in one task; here the values are counted and ranked where they lie.
     """
-    counts = pin(rows.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("n_rows")))
+    counts = materialize(rows.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("n_rows")))
     weight = F.when(F.col("value").isNotNull(), F.col("n_rows")).otherwise(0)
-    ranked = Timelines.of(counts, keys, ["value"]).scan(rank=sum_before(weight), n_values=sum_overall(weight))
+    ranked = SplitWindow.of(counts, keys, ["value"]).scan(rank=sum_before(weight), n_values=sum_overall(weight))
     return ranked.rows.groupBy(*keys).agg(
         F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
         *(_interpolated(percent).alias(f"p{percent}") for percent in percents),

@@ -12,86 +12,92 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-CROWDED_ROWS_SETTING = "spark.caseflow.crowdedKeyRows"
-DEFAULT_CROWDED_ROWS = 25_000
+# A key with more rows than this is split over several tasks.
+HOT_KEY_ROWS_SETTING = "spark.caseflow.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 25_000
 
 # A key that isn't among the thousand largest holds under a thousandth of the rows.
-_MAX_CROWDED_KEYS = 1000
-_SAMPLED_ROWS_PER_CROWDED_KEY = 100
+_MAX_HOT_KEYS = 1000
+_SAMPLED_ROWS_PER_HOT_KEY = 100
 _WORD_BYTES = 8
 
 
-class Crowd(NamedTuple):
+class HotKeys(NamedTuple):
     """The keys with too many rows for one task, and into how many pieces to cut their rows."""
 
     contains: Column
     pieces: int
 
 
-def find_crowd(rows: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> Crowd | None:
-    """Look for crowded keys in a sample of ``rows``. Null is a key like any other.
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> HotKeys | None:
+    """Look for hot keys in a sample of ``rows``. Null is a key like any other.
 
-    There is nothing to sample in a stream, and no need to if a known ``n_rows`` is too small for a crowd.
+    There is nothing to sample in a stream, and no need to if a known ``n_rows`` is below the threshold.
     """
     conf = rows.sparkSession.conf
-    threshold = int(conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
+    threshold = int(conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     if rows.isStreaming or (n_rows is not None and n_rows <= threshold):
         return None
-    fraction = min(1.0, _SAMPLED_ROWS_PER_CROWDED_KEY / threshold)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
     key_hash = F.xxhash64(F.lit(0), *keys)
-    crowded = (
+    hot = (
         rows.select(key_hash.alias("key_hash"))
         .sample(fraction, seed=0)
         .groupBy("key_hash")
         .agg((F.count("*") / fraction).alias("n_rows"))
         .where(F.col("n_rows") > threshold)
         .orderBy(F.desc("n_rows"))
-        .take(_MAX_CROWDED_KEYS)
+        .take(_MAX_HOT_KEYS)
     )
-    if not crowded:
+    if not hot:
         return None
-    pieces = math.ceil(sum(key.n_rows for key in crowded) / threshold)
-    return Crowd(
-        contains=key_hash.isin([key.key_hash for key in crowded]),
+    pieces = math.ceil(sum(key.n_rows for key in hot) / threshold)
+    return HotKeys(
+        contains=key_hash.isin([key.key_hash for key in hot]),
         pieces=min(pieces, int(conf.get("spark.sql.shuffle.partitions"))),
     )
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes; negative if it forbids broadcasts."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
+def total_bytes(columns: StructType) -> Column:
+    """An aggregate for about how much memory the values of ``columns`` take."""
+    return F.expr(f"coalesce(sum({_bytes_sql('', columns)}), 0)")
+
+
 def can_broadcast(table: DataFrame) -> bool:
     """Measure ``table`` and tell whether it is within the session's broadcast threshold."""
-    limit = _broadcast_limit(table.sparkSession)
-    if limit < 0:
-        return False
-    row_bytes = F.expr(_bytes_sql("", table.schema)).cast("bigint")
-    return (table.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= limit
+    limit = broadcast_limit(table.sparkSession)
+    return limit >= 0 and table.agg(total_bytes(table.schema)).first()[0] <= limit
 
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", *, small: bool | None = None
 ) -> DataFrame:
-    """Join ``rows``, in which a key may be crowded, to a ``lookup`` that has few rows per key.
+    """Join ``rows``, in which a key may be hot, to a ``lookup`` that has few rows per key.
 
-    A small lookup is broadcast. Otherwise both sides are shuffled, with a crowded key's rows dealt out
-    over several tasks, each of which gets a copy of that key's lookup rows. The lookup is read twice,
-    so pass a pinned or saved one. ``small`` hands in what ``can_broadcast`` said of it earlier.
+    A small lookup is broadcast. Otherwise both sides are shuffled, with a hot key's rows salted over
+    several tasks, each of which gets a copy of that key's lookup rows. Measuring the lookup reads it,
+    so pass a materialized or saved one. ``small`` hands in what ``can_broadcast`` said of it earlier.
     """
     keys = list(keys)
-    if can_broadcast(lookup) if small is None else small:
+    if small is None:
+        small = can_broadcast(lookup)
+    if small:
         return rows.join(F.broadcast(lookup), keys, how)
-    crowd = find_crowd(rows, keys)
-    if crowd is None:
+    hot = find_hot_keys(rows, keys)
+    if hot is None:
         return rows.join(lookup, keys, how)
-    pieces = F.when(crowd.contains, crowd.pieces).otherwise(1)
+    pieces = F.when(hot.contains, hot.pieces).otherwise(1)
     # The partition number keeps even exact copies of one row from all going to the same task.
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def _bytes_sql(path: str, data_type: DataType) -> str:

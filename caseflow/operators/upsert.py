@@ -11,10 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.operators.ordering import Timelines, last_per_key, previous
+from caseflow.operators.ordering import SplitWindow, last_per_key, previous
 from caseflow.operators.skew import can_broadcast, join_lookup
 from caseflow.schema import CASE_FIELDS
-from caseflow.scratch import pin
+from caseflow.scratch import materialize
 
 # The order in which a case's updates apply. One without an update time counts as the oldest.
 UPDATE_ORDER = ("updated", "update_id")
@@ -47,7 +47,7 @@ def last_updates(updates: DataFrame, order: Sequence[str] = UPDATE_ORDER) -> Dat
 
 def upsert(stored: DataFrame, winners: DataFrame) -> Upsert:
     """Set ``winners``, which hold one row per non-null case number, against the stored table."""
-    winners = pin(winners)
+    winners = materialize(winners)
     ids = winners.select("case_id")
     small = can_broadcast(ids)
     kept, replaced = (join_lookup(stored, ids, ["case_id"], how, small=small) for how in ("anti", "semi"))
@@ -68,7 +68,7 @@ def as_stored(winners: DataFrame, replaced: DataFrame) -> DataFrame:
 
 def rows_of_cases(stored: DataFrame, versions: DataFrame) -> DataFrame:
     """The stored rows of the cases that occur in ``versions``."""
-    return join_lookup(stored, pin(identified(versions).select("case_id").distinct()), ["case_id"], "semi")
+    return join_lookup(stored, materialize(identified(versions).select("case_id").distinct()), ["case_id"], "semi")
 
 
 def stored_version() -> Column:
@@ -119,8 +119,8 @@ def replay(replaced: DataFrame, updates: DataFrame, order: Sequence[str] = UPDAT
         F.lit(True).alias("is_update"),
         standing(F.struct(*CASE_FIELDS), F.lit(1), is_open),
     )
-    versions = arrivals.unionByName(pin(at_start), allowMissingColumns=True)
-    steps = Timelines.of(versions, ["case_id"], ["is_update", *order]).scan(before=previous(F.col("after")))
+    versions = arrivals.unionByName(materialize(at_start), allowMissingColumns=True)
+    steps = SplitWindow.of(versions, ["case_id"], ["is_update", *order]).scan(before=previous(F.col("after")))
 
     def change(count: str) -> Column:
         return F.col("after")[count] - F.coalesce(F.col("before")[count], F.lit(0))

@@ -1,7 +1,7 @@
 """Backlog, queues and patterns of demand over time.
 
 The windows here run over counts per day, week or month, so the calendar bounds their size however
-many cases one category or agency has. Finer orders go through ``Timelines``.
+many cases one category or agency has. Finer orders go through ``SplitWindow``.
 """
 
 import datetime as dt
@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.numbers import quotient
 from caseflow.functions.times import MICROS_PER_HOUR, hours_to_close, micros, wall_clock
-from caseflow.operators.ordering import Timelines, sum_before
+from caseflow.operators.ordering import SplitWindow, sum_before
 from caseflow.operators.quantiles import exact_percentiles
 from caseflow.operators.skew import join_lookup
 from caseflow.schema import UNKNOWN
-from caseflow.scratch import pin
+from caseflow.scratch import materialize
 
 HOURS_PER_WEEK = 168
 SURVIVAL_DAYS = (0, 1, 7, 30, 90, 365)
@@ -91,13 +91,13 @@ def queue_at_opening(cases: DataFrame, recent_hours: int = HOURS_PER_WEEK) -> Da
         event(end, leaves=waits, recent=1),
         event(end + recent_hours * MICROS_PER_HOUR, recent=-1),
     )
-    instants = pin(
+    instants = materialize(
         spans.select(agency, F.inline(events))
         .where(F.col("instant").isNotNull())
         .groupBy(agency, "instant")
         .agg(*(F.sum(name).alias(name) for name in ("opens", "joins", "leaves", "recent")))
     )
-    counters = Timelines.of(instants, [agency], ["instant"]).scan(
+    counters = SplitWindow.of(instants, [agency], ["instant"]).scan(
         waiting=sum_before(F.col("joins") - F.col("leaves")), closed_last_week=sum_before(F.col("recent"))
     )
     at_openings = counters.rows.where(F.col("opens") > 0).select(
@@ -212,7 +212,7 @@ def repeat_episodes(cases: DataFrame, gap_hours: float = HOURS_PER_WEEK) -> Data
     )
     in_order, episode = Window.partitionBy(*spot).orderBy("slot"), Window.partitionBy(*spot, "first_opened")
     pause = micros("first_opened") - F.lag(micros("last_opened")).over(in_order)
-    of_several_cases = pin(
+    of_several_cases = materialize(
         slots.withColumn("first_opened", F.when(pause.isNull() | (pause > gap), F.col("first_opened")))
         .withColumn("first_opened", F.max("first_opened").over(in_order))
         .withColumns(

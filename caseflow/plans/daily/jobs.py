@@ -16,10 +16,10 @@ from caseflow.plans.maps import jobs as map_jobs
 from caseflow.plans.reports import jobs as report_jobs
 from caseflow.plans.training import jobs as training_jobs
 from caseflow.session import concurrently
-from caseflow.sources.notes import run_once
+from caseflow.sources.files import run_once
 from caseflow.sources.tables import Table, from_records
 
-_STAGES = schema.record(stage=schema.TEXT, output_rows=schema.WHOLE, cases_used=schema.WHOLE, test_r2=schema.NUMBER)
+_STAGES = schema.record(stage=schema.STRING, output_rows=schema.BIGINT, cases_used=schema.BIGINT, test_r2=schema.DOUBLE)
 
 
 def run(

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from caseflow import schema
 from caseflow.operators import features, profiling
 from caseflow.operators.features import LabelIndexes
-from caseflow.sources.notes import require_apart, write_note
+from caseflow.sources.files import require_apart, write_json
 from caseflow.sources.tables import Table, save
 
 TRIAL_DOCUMENTS = 10_000
 
-_INDEXES = schema.record(column_name=schema.TEXT, label=schema.TEXT, n_rows=schema.WHOLE, label_index=schema.SMALL)
+_INDEXES = schema.record(column_name=schema.STRING, label=schema.STRING, n_rows=schema.BIGINT, label_index=schema.INT)
 
 
 def table_in(output: str) -> str:
@@ -72,7 +72,7 @@ def build_subset(
     encoded = save_indexes(resolved, indexes_in(output), last_fit_year).encode(resolved)
     saved = (target or Table(f"{output}/documents", "json")).replace(encoded)
     counts = {"after_filtering": resolved.count(), "after_encoding": saved.count()}
-    write_note(documents.sparkSession, f"{output}/counts.json", counts)
+    write_json(documents.sparkSession, f"{output}/counts.json", counts)
     return saved
 
 
@@ -96,5 +96,5 @@ def profile(spark: SparkSession, table: str, output: str) -> DataFrame:
     hours = {f"p{percent}": target[f"p{percent}"] for percent in profiling.PERCENTS}
     days = {name: None if value is None else value / 24 for name, value in hours.items()}
     summary = {"total_rows": feature_rows.count(), "target_hours": hours, "target_days": days}
-    write_note(spark, f"{output}/summary.json", summary)
+    write_json(spark, f"{output}/summary.json", summary)
     return variables

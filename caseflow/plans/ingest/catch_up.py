@@ -13,27 +13,27 @@ from pyspark.sql import functions as F
 
 from caseflow import schema
 from caseflow.operators import history, reports, upsert
-from caseflow.scratch import pin
+from caseflow.scratch import materialize
+from caseflow.sources.files import exists, write_json
 from caseflow.sources.layered import LayeredTable
-from caseflow.sources.notes import exists, write_note
 from caseflow.sources.tables import Table, from_records, load, save_folders
 
 PULLS_PER_STEP = 31
 
 PULL_LOG = schema.record(
     pull_date=schema.DATE,
-    **dict.fromkeys(("rejected", "inserted", "matched", "modified", "rows_after", "open_after"), schema.WHOLE),
+    **dict.fromkeys(("rejected", "inserted", "matched", "modified", "rows_after", "open_after"), schema.BIGINT),
 )
 CATEGORY_REPORT = schema.record(
-    category=schema.TEXT,
-    **dict.fromkeys(reports.TALLIES, schema.WHOLE),
-    avg_days_to_close=schema.NUMBER,
+    category=schema.STRING,
+    **dict.fromkeys(reports.TALLIES, schema.BIGINT),
+    avg_days_to_close=schema.DOUBLE,
     pull_date=schema.DATE,
 )
 
 
 def _logged_pulls(cases: LayeredTable) -> list[dict]:
-    entries = (entry for note in cases.log() for entry in note["pulls"])
+    entries = (entry for step in cases.log() for entry in step["pulls"])
     return [entry | {"pull_date": dt.date.fromisoformat(entry["pull_date"])} for entry in entries]
 
 
@@ -69,8 +69,8 @@ def backfill(
     """
     cases = LayeredTable(archive.read(spark, schema.ARCHIVE), output)
     for _, batch in _pending_steps(cases, updates.read(spark, schema.UPDATES), pulls_per_step):
-        winners = pin(upsert.last_updates(batch, upsert.PULL_ORDER))
-        replaced = pin(cases.read(only=winners))
+        winners = materialize(upsert.last_updates(batch, upsert.PULL_ORDER))
+        replaced = materialize(cases.read(only=winners))
         one_row_per_pull = (
             upsert.replay(replaced, batch, upsert.PULL_ORDER)
             .groupBy("pull_date")
@@ -83,7 +83,7 @@ def backfill(
             n_rows, n_open = n_rows + counts.pop("rows"), n_open + counts.pop("open")
             entries.append(counts | {"rows_after": n_rows, "open_after": n_open})
         cases.commit(cases.last_layer() + 1, upsert.as_stored(winners, replaced), {"pulls": entries})
-    write_note(spark, f"{output}/state.json", {"snapshot": cases.snapshot()})
+    write_json(spark, f"{output}/state.json", {"snapshot": cases.snapshot()})
     return from_records(spark, _logged_pulls(cases), PULL_LOG)
 
 
@@ -103,9 +103,9 @@ def refresh_category_report(
             at_start = load(spark, path, CATEGORY_REPORT).where(F.col("pull_date") == logged[-1]["pull_date"])
         else:
             at_start = reports.tally(reports.with_both_times(cases.read()), ["category"])
-        winners = pin(history.last_updates_per_pull(batch.select(*columns, *upsert.PULL_ORDER)))
+        winners = materialize(history.last_updates_per_pull(batch.select(*columns, *upsert.PULL_ORDER)))
         tallies = history.tallies_after_pulls(at_start, cases.read(only=winners), winners, pulls, "category")
         save_folders(tallies.select("*", reports.average_days()), path, "pull_date")
-        note = {"pulls": [{"pull_date": pull} for pull in pulls]}
-        cases.commit(cases.last_layer() + 1, upsert.last_updates(winners, upsert.PULL_ORDER), note)
+        log_entry = {"pulls": [{"pull_date": pull} for pull in pulls]}
+        cases.commit(cases.last_layer() + 1, upsert.last_updates(winners, upsert.PULL_ORDER), log_entry)
     return load(spark, path, CATEGORY_REPORT) if exists(spark, path) else from_records(spark, [], CATEGORY_REPORT)

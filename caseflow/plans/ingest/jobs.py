@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from caseflow import schema
 from caseflow.operators import feed, history, upsert
 from caseflow.operators.parsing import parse_times
-from caseflow.scratch import pin
+from caseflow.scratch import materialize
 from caseflow.session import concurrently
-from caseflow.sources.notes import require_apart, run_once, write_note
+from caseflow.sources.files import require_apart, run_once, write_json
 from caseflow.sources.tables import Table, save
 
 COMPLETION_MARKER = "_COMPLETE.json"
@@ -56,7 +56,7 @@ def ingest(
         lines = landing.read(spark, schema.FEED)
         accepted, quarantined = sort_lines(lines, f"{output}/lines", look_back_days, keys)
         change = upsert.upsert(store.read(spark, schema.STORE), feed.latest_documents(accepted, keys))
-        change = replace(change, replaced=pin(change.replaced))
+        change = replace(change, replaced=materialize(change.replaced))
         old, new = (parse_times(rows, schema.CASE_TIMES) for rows in (change.replaced, change.winners))
         outcomes = upsert.old_and_new(old, new).select(upsert.outcome(F.col("old"), F.col("new")).alias("outcome"))
         inserted_ids = change.winners.select("case_id").subtract(change.replaced.select("case_id").distinct())
@@ -92,7 +92,7 @@ def upsert_batch(spark: SparkSession, archive: Table, updates: Table, output: st
             lambda: save(batch.where(F.col("case_id").isNull()), f"{output}/rejected").count(),
         ],
     )
-    write_note(spark, f"{output}/counts.json", {"rejected": rejected})
+    write_json(spark, f"{output}/counts.json", {"rejected": rejected})
     return state
 
 
@@ -105,7 +105,7 @@ def audit_batch(spark: SparkSession, archive: Table, updates: Table, output: str
     steps = upsert.replay(upsert.rows_of_cases(archive.read(spark, schema.ARCHIVE), batch), batch)
     outcomes = save(steps.select("update_id", "case_id", "outcome"), f"{output}/outcomes")
     save(outcomes.where(F.col("outcome") == "inserted").select("case_id"), f"{output}/inserted_ids")
-    write_note(spark, f"{output}/counts.json", outcomes.agg(*upsert.outcome_counts()).first().asDict())
+    write_json(spark, f"{output}/counts.json", outcomes.agg(*upsert.outcome_counts()).first().asDict())
     return outcomes
 
 

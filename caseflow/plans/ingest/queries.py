@@ -25,7 +25,7 @@ def daily_ingest(spark: SparkSession, data_dir: str, look_back_days: int = feed.
     folder = new_folder(spark, "ingest")
     landing, output = land_feed(spark, data_dir, f"{folder}/landing"), f"{folder}/output"
     jobs.ingest(spark, landing, store_table(data_dir), output, look_back_days)
-    snapshot = load(spark, jobs.snapshot_in(output).path, schema.extended(schema.STORE, origin=schema.TEXT))
+    snapshot = load(spark, jobs.snapshot_in(output).path, schema.extended(schema.STORE, origin=schema.STRING))
     return parse_times(snapshot, schema.CASE_TIMES).select(*schema.CASE_FIELDS, "origin")
 
 

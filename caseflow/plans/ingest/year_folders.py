@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from caseflow import schema
 from caseflow.operators import upsert
-from caseflow.sources.notes import require_apart, run_once
+from caseflow.sources.files import require_apart, run_once
 from caseflow.sources.tables import Table, from_records, load, save, save_folders
 
 YEAR = "opened_year"
-BY_YEAR = schema.extended(schema.ARCHIVE, opened_year=schema.SMALL)
+BY_YEAR = schema.extended(schema.ARCHIVE, opened_year=schema.INT)
 
 _MOVES = ("rows_before", "rows_removed", "rows_added")
-_MOVES_PER_YEAR = schema.record(opened_year=schema.SMALL, **dict.fromkeys(_MOVES, schema.WHOLE))
+_MOVES_PER_YEAR = schema.record(opened_year=schema.INT, **dict.fromkeys(_MOVES, schema.BIGINT))
 _FOLDER_FOR_NULL = "__HIVE_DEFAULT_PARTITION__"
 
 

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from caseflow import schema
 from caseflow.operators import maps
-from caseflow.scratch import pin
+from caseflow.scratch import materialize
 from caseflow.session import concurrently
-from caseflow.sources.notes import require_apart
+from caseflow.sources.files import require_apart
 from caseflow.sources.tables import Table, load, save
 
 _LAYERS = schema.record(
     **{name: schema.ARCHIVE[name].dataType for name in maps.POINT_COLUMNS},
     case_date=schema.DATE,
-    opened_year=schema.SMALL,
+    opened_year=schema.INT,
 )
 
 
@@ -33,7 +33,7 @@ def backfill_layers(spark: SparkSession, store: Table, output: str) -> DataFrame
     spreads over several files, and quiet ones don't each need their own.
     """
     require_apart(spark, store.path, output)
-    dated = pin(maps.dated_points(store.read(spark, schema.STORE)))
+    dated = materialize(maps.dated_points(store.read(spark, schema.STORE)))
     order = ["opened_year", "case_date", "record_id"]
     points = dated.where("is_point").withColumn("opened_year", F.year("case_date")).select(*_LAYERS.names)
     in_runs = points.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from caseflow import schema
 from caseflow.operators import quality
-from caseflow.sources.notes import require_apart, write_note
+from caseflow.sources.files import require_apart, write_json
 from caseflow.sources.tables import Table, save
 
 
@@ -20,7 +20,7 @@ def validate(spark: SparkSession, archive: Table, output: str) -> DataFrame:
     checked = quality.with_problems(archive.read(spark, schema.ARCHIVE)).withColumn("verdict", verdict)
     quarantined = save(checked, f"{output}/cases", ["verdict"]).where(F.col("verdict") == "quarantined")
     problems = quarantined.select("record_id", F.explode("problems").alias("problem"), "case_id")
-    write_note(spark, f"{output}/problems.json", dict(sorted(problems.groupBy("problem").count().collect())))
+    write_json(spark, f"{output}/problems.json", dict(sorted(problems.groupBy("problem").count().collect())))
     return problems
 
 

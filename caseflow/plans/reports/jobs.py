@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from caseflow import schema
 from caseflow.operators import parsing, reports
 from caseflow.session import concurrently
-from caseflow.sources.notes import require_apart
+from caseflow.sources.files import require_apart
 from caseflow.sources.tables import Table, save
 
 CASES_VIEW = "cases"

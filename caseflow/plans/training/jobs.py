@@ -11,17 +11,17 @@ from caseflow.models import forest, metrics, ranges, studies
 from caseflow.models.forest import FULL_FOREST, LIGHT_FOREST, ForestSettings
 from caseflow.operators import splits
 from caseflow.operators.splits import STANDARD_CUTOFFS, TEST, TRAIN, VALIDATION, Cutoffs, in_splits
-from caseflow.scratch import pin
+from caseflow.scratch import materialize
 from caseflow.session import concurrently
-from caseflow.sources.notes import require_apart, write_note
+from caseflow.sources.files import require_apart, write_json
 from caseflow.sources.tables import Table, from_records, place_in_files, save
 
 log = logging.getLogger(__name__)
 
 _SPLIT_REPORT = schema.record(
-    split_name=schema.TEXT,
-    **dict.fromkeys(("split_rows", "n_rows", "train_rows", "unusable_rows"), schema.WHOLE),
-    **dict.fromkeys(("label_stddev", "baseline_rmse", "rmse", "mae", "r2"), schema.NUMBER),
+    split_name=schema.STRING,
+    **dict.fromkeys(("split_rows", "n_rows", "train_rows", "unusable_rows"), schema.BIGINT),
+    **dict.fromkeys(("label_stddev", "baseline_rmse", "rmse", "mae", "r2"), schema.DOUBLE),
 )
 
 
@@ -49,7 +49,7 @@ def train(
     rows = splits.labelled(feature_rows, cutoffs)
     whole = used = _summarise_splits(rows)
     if trial:
-        rows = pin(splits.sample(rows, place_in_files()))
+        rows = materialize(splits.sample(rows, place_in_files()))
         used = _summarise_splits(rows)
     sizes = {name: whole[name]["n_rows"] for name in splits.SPLITS}
     unusable_rows = feature_rows.count() - sum(sizes.values())
@@ -63,7 +63,7 @@ def train(
         steps = [lambda: _evaluate(forest.predict(model, held_out), mean), lambda: forest.save_model(model, model_path)]
         errors, _ = concurrently(spark, steps)
     published = {name: {key: found[key] for key in ("rmse", "mae", "r2")} for name, found in errors.items()}
-    write_note(spark, metrics_path, published)
+    write_json(spark, metrics_path, published)
 
     shared = {"train_rows": used[TRAIN]["n_rows"], "unusable_rows": unusable_rows}
     report = (
@@ -138,7 +138,7 @@ def classify_bands(
     if model is not None:
         forest.save_model(model, f"{output}/model")
     predictions = save(ranges.predict_bands(model, in_splits(rows, VALIDATION, TEST)), f"{output}/predictions")
-    write_note(spark, f"{output}/metrics.json", _band_metrics(predictions))
+    write_json(spark, f"{output}/metrics.json", _band_metrics(predictions))
     return predictions
 
 

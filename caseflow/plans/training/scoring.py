@@ -13,7 +13,7 @@ from caseflow.operators import features, splits
 from caseflow.operators.features import LabelIndexes
 from caseflow.operators.splits import STANDARD_CUTOFFS, TRAIN, Cutoffs
 from caseflow.plans.features import jobs as feature_jobs
-from caseflow.sources.notes import exists, require_apart
+from caseflow.sources.files import exists, require_apart
 from caseflow.sources.tables import Table, save
 
 

@@ -14,8 +14,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-TEXT, FLAG, DATE, TIME = StringType(), BooleanType(), DateType(), TimestampNTZType()
-NUMBER, WHOLE, SMALL = DoubleType(), LongType(), IntegerType()
+STRING, BOOLEAN, DATE, TIMESTAMP = StringType(), BooleanType(), DateType(), TimestampNTZType()
+DOUBLE, BIGINT, INT = DoubleType(), LongType(), IntegerType()
 
 
 def record(**types: DataType) -> StructType:
@@ -29,45 +29,45 @@ def extended(base: StructType, **types: DataType) -> StructType:
 
 
 _CASE = {
-    "case_id": WHOLE,
-    "opened": TIME,
-    "closed": TIME,
-    "updated": TIME,
-    "status": TEXT,
-    "status_notes": TEXT,
-    "responsible_agency": TEXT,
-    "category": TEXT,
-    "request_type": TEXT,
-    "request_details": TEXT,
-    "address": TEXT,
-    "supervisor_district": NUMBER,
-    "neighborhood": TEXT,
-    "police_district": TEXT,
-    "latitude": NUMBER,
-    "longitude": NUMBER,
-    "source": TEXT,
-    "bos_2012": NUMBER,
+    "case_id": BIGINT,
+    "opened": TIMESTAMP,
+    "closed": TIMESTAMP,
+    "updated": TIMESTAMP,
+    "status": STRING,
+    "status_notes": STRING,
+    "responsible_agency": STRING,
+    "category": STRING,
+    "request_type": STRING,
+    "request_details": STRING,
+    "address": STRING,
+    "supervisor_district": DOUBLE,
+    "neighborhood": STRING,
+    "police_district": STRING,
+    "latitude": DOUBLE,
+    "longitude": DOUBLE,
+    "source": STRING,
+    "bos_2012": DOUBLE,
 }
 CASE_FIELDS = tuple(_CASE)
 CASE_TIMES = ("opened", "closed", "updated")
 
 # The raw document store keeps its times as the text that the source sent.
 STORE = record(
-    record_id=TEXT,
-    **(_CASE | dict.fromkeys(CASE_TIMES, TEXT)),
-    street=TEXT,
-    analysis_neighborhood=TEXT,
-    point=record(latitude=NUMBER, longitude=NUMBER),
-    point_geom=TEXT,
-    data_as_of=TEXT,
-    data_loaded_at=TEXT,
-    media_url=TEXT,
+    record_id=STRING,
+    **(_CASE | dict.fromkeys(CASE_TIMES, STRING)),
+    street=STRING,
+    analysis_neighborhood=STRING,
+    point=record(latitude=DOUBLE, longitude=DOUBLE),
+    point_geom=STRING,
+    data_as_of=STRING,
+    data_loaded_at=STRING,
+    media_url=STRING,
 )
-FEED = record(line_id=WHOLE, pull_date=DATE, payload=TEXT)
+FEED = record(line_id=BIGINT, pull_date=DATE, payload=STRING)
 CASE = record(**_CASE)
-ARCHIVE = record(record_id=TEXT, **_CASE)
-UPDATES = record(update_id=WHOLE, pull_date=DATE, **_CASE)
-FEATURE_TABLE = record(case_id=WHOLE, features=ArrayType(NUMBER), resolution_hours=NUMBER)
+ARCHIVE = record(record_id=STRING, **_CASE)
+UPDATES = record(update_id=BIGINT, pull_date=DATE, **_CASE)
+FEATURE_TABLE = record(case_id=BIGINT, features=ArrayType(DOUBLE), resolution_hours=DOUBLE)
 
 # The key under which the feed sends each store column.
 FEED_KEYS = {

@@ -25,7 +25,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/caseflow/{purpose}-{uuid.uuid4().hex}"
 
 
-def pin(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, into a reliable checkpoint, and cut their lineage."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:

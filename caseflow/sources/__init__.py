@@ -1 +1 @@
-"""Reading and writing tables, small JSON notes and layered tables."""
+"""Reading and writing tables, small JSON files and layered tables."""

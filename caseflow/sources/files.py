@@ -41,7 +41,7 @@ def require_apart(spark: SparkSession, source: str | None, target: str | None) -
         raise ValueError(f"The output {target} must lie apart from the input {source}.")
 
 
-def write_note(spark: SparkSession, path: str, content: Mapping) -> None:
+def write_json(spark: SparkSession, path: str, content: Mapping) -> None:
     """Write ``content`` as one JSON file, in place of an earlier one."""
     file_system, location = _locate(spark, path)
     text = json.dumps(content, indent=2, default=str)
@@ -53,8 +53,8 @@ def write_note(spark: SparkSession, path: str, content: Mapping) -> None:
     log.info("%s: %s", path, content)
 
 
-def read_note(spark: SparkSession, path: str) -> dict | None:
-    """The content of a note; None if it is missing, or was cut off by a stop while being written."""
+def read_json(spark: SparkSession, path: str) -> dict | None:
+    """The content of a JSON file; None if it is missing, or was cut off by a stop while being written."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return None
@@ -74,10 +74,10 @@ def run_once(spark: SparkSession, marker: str, inputs: Mapping, work: Callable[[
     because skipping would pass off its output as this run's.
     """
     described = {name: str(value) for name, value in inputs.items()}
-    note = read_note(spark, marker)
-    if note is None:
-        note = {"inputs": described, "summary": dict(work())}
-        write_note(spark, marker, note)
-    elif note["inputs"] != described:
-        raise ValueError(f"{marker} marks a finished run on {note['inputs']}; choose a new output folder.")
-    return note["summary"]
+    completed = read_json(spark, marker)
+    if completed is None:
+        completed = {"inputs": described, "summary": dict(work())}
+        write_json(spark, marker, completed)
+    elif completed["inputs"] != described:
+        raise ValueError(f"{marker} marks a finished run on {completed['inputs']}; choose a new output folder.")
+    return completed["summary"]

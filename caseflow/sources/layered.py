@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from caseflow.operators.ordering import last_per_key
 from caseflow.operators.skew import can_broadcast, join_lookup
-from caseflow.schema import WHOLE, extended
-from caseflow.sources.notes import names_in, read_note, write_note
+from caseflow.schema import BIGINT, extended
+from caseflow.sources.files import names_in, read_json, write_json
 from caseflow.sources.tables import load, save
 
 LAYERS_PER_SNAPSHOT = 50
@@ -17,7 +17,7 @@ LAYERS_PER_SNAPSHOT = 50
 class LayeredTable:
     """A base table and numbered Parquet layers, whose rows replace all earlier rows of their key.
 
-    A layer counts only once its note is in the log, so a stop leaves the table as it was before the
+    A layer counts only once its entry is in the log, so a stop leaves the table as it was before the
     layer or as it is after it. Every so often the layers are folded into a snapshot, which takes the
     base's place. Nothing is ever deleted; older layers and snapshots are simply no longer read.
     """
@@ -33,18 +33,18 @@ class LayeredTable:
 
     def last_layer(self) -> int:
         """The number of the newest committed layer; -1 if there is none."""
-        return max(self._noted("log"), default=-1)
+        return max(self._logged("log"), default=-1)
 
     def log(self) -> list[dict]:
-        """The notes of all committed layers, oldest first."""
-        return [read_note(self._spark, f"{self._folder}/log/{number}.json") for number in self._noted("log")]
+        """The log entries of all committed layers, oldest first."""
+        return [read_json(self._spark, f"{self._folder}/log/{number}.json") for number in self._logged("log")]
 
-    def commit(self, number: int, rows: DataFrame, note: Mapping | None = None) -> None:
+    def commit(self, number: int, rows: DataFrame, log_entry: Mapping | None = None) -> None:
         """Upsert ``rows``, at most one per non-null key, as the layer ``number``."""
         if number <= self.last_layer():
             raise ValueError(f"{self._folder} already has layer {number} or a later one.")
         save(rows.select(*self._base.columns), f"{self._folder}/layers/layer={number}")
-        write_note(self._spark, f"{self._folder}/log/{number}.json", note or {})
+        write_json(self._spark, f"{self._folder}/log/{number}.json", log_entry or {})
         if len(self._layers_above(self._last_snapshot())) >= self._layers_per_snapshot:
             self.snapshot()
 
@@ -52,13 +52,13 @@ class LayeredTable:
         """Fold all layers into a plain Parquet table, unless that is done already, and return its path."""
         number = self.last_layer()
         path = f"{self._folder}/snapshots/{number}"
-        if number not in self._noted("snapshots"):
+        if number not in self._logged("snapshots"):
             save(self.read(), path)
-            write_note(self._spark, f"{path}.json", {"last_layer": number})
+            write_json(self._spark, f"{path}.json", {"last_layer": number})
         return path
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; or those whose key occurs in ``only``, a pinned table with few rows per key."""
+        """The current rows; or those whose key occurs in ``only``, a materialized table with few rows per key."""
         snapshot, keys = self._last_snapshot(), [self._key]
         base = self._base
         if snapshot >= 0:
@@ -72,23 +72,23 @@ class LayeredTable:
         layers = self._layers_above(snapshot)
         if not layers:
             return restricted(base).select(*base.columns)
-        with_layer = extended(base.schema, layer=WHOLE)
+        with_layer = extended(base.schema, layer=BIGINT)
         changes = load(self._spark, f"{self._folder}/layers", with_layer).where(F.col("layer").isin(layers))
         untouched = join_lookup(restricted(base), changes.select(self._key), keys, "anti")
         newest = last_per_key(restricted(changes), keys, ["layer"])
         return untouched.unionByName(newest.drop("layer")).select(*base.columns)
 
     def _last_snapshot(self) -> int:
-        return max(self._noted("snapshots"), default=-1)
+        return max(self._logged("snapshots"), default=-1)
 
     def _layers_above(self, snapshot: int) -> list[int]:
-        return [number for number in self._noted("log") if number > snapshot]
+        return [number for number in self._logged("log") if number > snapshot]
 
-    def _noted(self, subfolder: str) -> list[int]:
-        """The numbers of the whole notes in a subfolder, ascending. Only the last ones can be cut off."""
+    def _logged(self, subfolder: str) -> list[int]:
+        """The numbers of the whole entries in a subfolder, ascending. Only the last ones can be cut off."""
         folder = f"{self._folder}/{subfolder}"
         names = names_in(self._spark, folder)
         numbers = sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
-        while numbers and read_note(self._spark, f"{folder}/{numbers[-1]}.json") is None:
+        while numbers and read_json(self._spark, f"{folder}/{numbers[-1]}.json") is None:
             numbers.pop()
         return numbers

@@ -8,8 +8,8 @@ from caseflow import schema
 from caseflow.operators import history, upsert
 from caseflow.operators.ordering import last_per_key
 from caseflow.plans.training.scoring import Scorer
-from caseflow.schema import CASE_FIELDS, NUMBER, TEXT, TIME, WHOLE, record
-from caseflow.scratch import pin
+from caseflow.schema import BIGINT, CASE_FIELDS, DOUBLE, STRING, TIMESTAMP, record
+from caseflow.scratch import materialize
 from caseflow.sources.layered import LayeredTable
 from caseflow.sources.tables import TIME_AS_TEXT, from_records, load
 from caseflow.streaming.base import StreamJob, append_to_folder, first_arrivals, upsert_each_batch
@@ -26,7 +26,7 @@ class DistinctVersionsStream(StreamJob):
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         # Adding zero turns -0.0 into 0.0, which is the same value.
         values = (
-            (F.col(column.name) + 0.0 if column.dataType == NUMBER else F.col(column.name)).alias(column.name)
+            (F.col(column.name) + 0.0 if column.dataType == DOUBLE else F.col(column.name)).alias(column.name)
             for column in schema.CASE
         )
         digest = F.unhex(F.sha2(F.to_json(F.struct(*values), TIME_AS_TEXT), 256))
@@ -45,9 +45,9 @@ class StatusChangeStream(StreamJob):
     """
 
     arrivals_schema = schema.UPDATES
-    _STATE = record(case_id=WHOLE, updated=TIME, closed=TIME, responsible_agency=TEXT)
+    _STATE = record(case_id=BIGINT, updated=TIMESTAMP, closed=TIMESTAMP, responsible_agency=STRING)
     _EVENTS = record(
-        update_id=WHOLE, change_type=TEXT, case_id=WHOLE, changed_at=TIME, from_agency=TEXT, to_agency=TEXT
+        update_id=BIGINT, change_type=STRING, case_id=BIGINT, changed_at=TIMESTAMP, from_agency=STRING, to_agency=STRING
     )
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -62,15 +62,15 @@ class StatusChangeStream(StreamJob):
         last_batch = self.last_fresh.last_layer()
         if last_batch < 0:
             return from_records(self.spark, [], self._EVENTS)
-        events = load(self.spark, f"{self.folder}/events", schema.extended(self._EVENTS, batch=WHOLE))
+        events = load(self.spark, f"{self.folder}/events", schema.extended(self._EVENTS, batch=BIGINT))
         return events.where(F.col("batch") <= last_batch).drop("batch")
 
     def _emit_events(self, updates: DataFrame, batch_id: int) -> DataFrame:
-        updates = pin(updates)
-        remembered = self.last_fresh.read(only=pin(updates.select("case_id").distinct()))
+        updates = materialize(updates)
+        remembered = self.last_fresh.read(only=materialize(updates.select("case_id").distinct()))
         # A remembered version has no update id, and so comes before the batch's.
-        versions = updates.unionByName(pin(remembered), allowMissingColumns=True)
-        fresh = pin(history.fresh_versions(versions, ["update_id"]))
+        versions = updates.unionByName(materialize(remembered), allowMissingColumns=True)
+        fresh = materialize(history.fresh_versions(versions, ["update_id"]))
         history.status_changes(fresh).write.mode("overwrite").parquet(f"{self.folder}/events/batch={batch_id}")
         return last_per_key(fresh.select(*self._STATE.names), ["case_id"], ["updated"])
 
@@ -79,7 +79,7 @@ class ScoreStream(StreamJob):
     """Appends the predicted hours to close of every update that leaves its case open to ``scores``."""
 
     arrivals_schema = schema.UPDATES
-    _KEPT = record(update_id=WHOLE, case_id=WHOLE, category=TEXT)
+    _KEPT = record(update_id=BIGINT, case_id=BIGINT, category=STRING)
 
     def __init__(self, spark: SparkSession, folder: str, scorer: Scorer):
         super().__init__(spark, folder)
@@ -89,4 +89,4 @@ class ScoreStream(StreamJob):
         return append_to_folder(self.scorer.score_open(arrivals, self._KEPT.names), f"{self.folder}/scores")
 
     def result(self) -> DataFrame:
-        return load(self.spark, f"{self.folder}/scores", schema.extended(self._KEPT, predicted_hours=NUMBER))
+        return load(self.spark, f"{self.folder}/scores", schema.extended(self._KEPT, predicted_hours=DOUBLE))

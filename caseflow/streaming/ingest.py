@@ -8,7 +8,7 @@ from caseflow import schema
 from caseflow.operators import feed, upsert
 from caseflow.operators.parsing import parsed
 from caseflow.plans.ingest.jobs import sort_lines
-from caseflow.scratch import pin
+from caseflow.scratch import materialize
 from caseflow.sources.layered import LayeredTable
 from caseflow.sources.tables import Table
 from caseflow.streaming.base import StreamJob, upsert_each_batch
@@ -37,7 +37,7 @@ class IngestStream(StreamJob):
 
     def _newer_documents(self, lines: DataFrame, batch_id: int) -> DataFrame:
         accepted, _ = sort_lines(lines, f"{self.folder}/lines/batch={batch_id}", look_back_days=None)
-        candidates = pin(feed.latest_documents(accepted))
+        candidates = materialize(feed.latest_documents(accepted))
         # Of equal update times the later line wins, and any line wins over a document without one.
         stored = (
             self.documents.read(only=candidates)

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from caseflow import schema
 from caseflow.functions.times import hour_start
 from caseflow.operators import history, reports, upsert
-from caseflow.schema import NUMBER, TEXT, TIME, WHOLE, record
-from caseflow.scratch import pin
+from caseflow.schema import BIGINT, DOUBLE, STRING, TIMESTAMP, record
+from caseflow.scratch import materialize
 from caseflow.sources.layered import LayeredTable
 from caseflow.sources.tables import Table, from_records, load, save
 from caseflow.streaming.base import StreamJob, first_arrivals, upsert_each_batch
@@ -23,7 +23,7 @@ class NeighborhoodReportStream(StreamJob):
 
     arrivals_schema = schema.UPDATES
     _COLUMNS = ("case_id", "neighborhood", "opened", "closed")
-    _REPORT = record(neighborhood=TEXT, **dict.fromkeys(reports.TALLIES, WHOLE), avg_days_to_close=NUMBER)
+    _REPORT = record(neighborhood=STRING, **dict.fromkeys(reports.TALLIES, BIGINT), avg_days_to_close=DOUBLE)
 
     def __init__(self, spark: SparkSession, folder: str, archive: Table):
         super().__init__(spark, folder)
@@ -48,9 +48,9 @@ class NeighborhoodReportStream(StreamJob):
         return cases.where(F.col("neighborhood").isNotNull()).select("neighborhood", *reports.row_tallies())
 
     def _publish(self, updates: DataFrame, batch_id: int) -> DataFrame:
-        candidates = pin(upsert.last_updates(updates))
-        before = pin(self.cases.read(only=candidates))
-        after = pin(upsert.last_updates(candidates.unionByName(before)))
+        candidates = materialize(upsert.last_updates(updates))
+        before = materialize(self.cases.read(only=candidates))
+        after = materialize(upsert.last_updates(candidates.unionByName(before)))
         changes = self._contributions(after).unionByName(reports.taken_back(self._contributions(before)))
         report = reports.add_up(self._tallies().unionByName(changes), ["neighborhood"]).where(F.col("n_rows") > 0)
         save(report.select("*", reports.average_days()), f"{self.folder}/report/batch={batch_id}")
@@ -66,7 +66,7 @@ class HourlyActivityStream(StreamJob):
     arrivals_schema = schema.UPDATES
     _CASE_COUNTS = {"cases_touched": "updated", "cases_opened": "opened", "cases_closed": "closed"}
     _COUNTS = ("deliveries", *_CASE_COUNTS)
-    _HOURS = record(slot=record(category=TEXT, hour_start=TIME), **dict.fromkeys(_COUNTS, WHOLE))
+    _HOURS = record(slot=record(category=STRING, hour_start=TIMESTAMP), **dict.fromkeys(_COUNTS, BIGINT))
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from caseflow import schema
-from caseflow.operators.skew import CROWDED_ROWS_SETTING
+from caseflow.operators.skew import HOT_KEY_ROWS_SETTING
 from caseflow.sources.tables import Table
 from caseflow.statements import statement_for
 
@@ -35,7 +35,7 @@ TABLES = {
 AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    CROWDED_ROWS_SETTING: "5",
+    HOT_KEY_ROWS_SETTING: "5",
 }
 
 

@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from caseflow.functions import numbers, payloads, times
-from caseflow.schema import FEATURE_TABLE, TEXT, TIME, WHOLE, record
+from caseflow.schema import BIGINT, FEATURE_TABLE, STRING, TIMESTAMP, record
 from caseflow.sources.tables import from_records
 from tests.support import at, settings
 
 
-def evaluate(spark, expression, values, data_type=TEXT):
+def evaluate(spark, expression, values, data_type=STRING):
     rows = from_records(spark, ({"value": value} for value in values), record(value=data_type))
     return [row[0] for row in rows.select(expression).collect()]
 
@@ -56,7 +56,7 @@ def test_hours_to_close_drop_fractions_and_ignore_daylight_saving(spark):
         ("1969-12-31 23:59:59.500", "1970-01-01 00:00:00.400"),
         ("2024-01-01 00:00:00.100", "2024-01-01 00:00:00.900"),
     ]
-    cases = from_records(spark, ({"opened": at(a), "closed": at(b)} for a, b in spans), record(opened=TIME, closed=TIME))
+    cases = from_records(spark, ({"opened": at(a), "closed": at(b)} for a, b in spans), record(opened=TIMESTAMP, closed=TIMESTAMP))
     assert [row[0] for row in cases.select(times.hours_to_close()).collect()] == [24, 1 / 3600, 1 / 3600, 0]
 
 
@@ -75,8 +75,8 @@ def test_an_exponent_is_allowed_only_in_a_json_number(spark):
 
 
 def test_means_are_rounded_away_from_zero(spark):
-    assert evaluate(spark, numbers.rounded_mean(F.col("value"), F.lit(20)), [1, 23, -23, 0], WHOLE) == [0.1, 1.2, -1.2, 0]
-    assert evaluate(spark, numbers.rounded_mean(F.col("value"), F.lit(0)), [0], WHOLE) == [None]
+    assert evaluate(spark, numbers.rounded_mean(F.col("value"), F.lit(20)), [1, 23, -23, 0], BIGINT) == [0.1, 1.2, -1.2, 0]
+    assert evaluate(spark, numbers.rounded_mean(F.col("value"), F.lit(0)), [0], BIGINT) == [None]
 
 
 def test_all_finite_notices_every_kind_of_gap(spark):

@@ -13,15 +13,7 @@ from caseflow.plans.ingest import catch_up, jobs, queries, year_folders
 from caseflow.sources import layered
 from caseflow.sources.data_folder import archive_table, land_feed, read_updates, store_table, updates_table
 from caseflow.sources.tables import Table, from_records
-from tests.support import (
-    assert_matches_statement,
-    assert_same_rows,
-    at,
-    files_in,
-    read_json,
-    stopping_at,
-    write_table,
-)
+from tests.support import assert_matches_statement, assert_same_rows, at, files_in, read_json, stopping_at, write_table
 
 PULL = dt.date(2026, 3, 10)
 
@@ -161,7 +153,7 @@ def logging_the_second_step(_, path, __):
 
 def test_a_backfill_goes_on_after_a_stop_within_a_pull(spark, awkward_dir, tmp_path):
     tables = archive_table(awkward_dir), updates_table(awkward_dir)
-    with stopping_at(layered, "write_note", logging_the_second_step):
+    with stopping_at(layered, "write_json", logging_the_second_step):
         catch_up.backfill(spark, *tables, str(tmp_path), pulls_per_step=1)
     first_pull = files_in(tmp_path / "layers/layer=0")
     log = catch_up.backfill(spark, *tables, str(tmp_path), pulls_per_step=2)
@@ -183,7 +175,7 @@ def test_a_pull_older_than_an_applied_one_is_refused(spark, awkward_dir, tmp_pat
 
 def test_the_category_report_is_the_same_after_a_stop_and_after_a_rerun(spark, awkward_dir, tmp_path):
     tables = archive_table(awkward_dir), updates_table(awkward_dir)
-    with stopping_at(layered, "write_note", logging_the_second_step):
+    with stopping_at(layered, "write_json", logging_the_second_step):
         catch_up.refresh_category_report(spark, *tables, str(tmp_path), pulls_per_step=1)
     for _ in range(2):
         saved = catch_up.refresh_category_report(spark, *tables, str(tmp_path))

@@ -7,7 +7,7 @@ import pytest
 from caseflow import schema
 from caseflow.operators import harmonize
 from caseflow.plans.quality import queries
-from caseflow.scratch import pin
+from caseflow.scratch import materialize
 from caseflow.sources.tables import from_records
 from tests.support import at, data_dir
 
@@ -37,7 +37,7 @@ def test_spellings_and_chains_of_renamings_get_one_label(spark):
         {"category": "Undated"},
     ]
     cases = from_records(spark, history, schema.ARCHIVE)
-    labels = pin(harmonize.label_map(cases))
+    labels = materialize(harmonize.label_map(cases))
     assert {row.label: (row.harmonized_label, row.reason) for row in labels.where("reason <> 'unchanged'").collect()} == {
         "Meters": ("Kiosks", "renamed"),
         "METERS ": ("Kiosks", "renamed"),
@@ -48,7 +48,7 @@ def test_spellings_and_chains_of_renamings_get_one_label(spark):
         "": ("Unknown", "placeholder"),
         " - ": ("Unknown", "placeholder"),
     }
-    harmonized = pin(harmonize.apply_labels(cases, labels))
+    harmonized = materialize(harmonize.apply_labels(cases, labels))
     assert harmonized.count() == len(history)
     assert {row.reason for row in harmonize.label_map(harmonized).collect()} == {"unchanged"}
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from caseflow.operators import ordering
 from caseflow.operators.components import connected_components
-from caseflow.operators.ordering import Timelines
+from caseflow.operators.ordering import SplitWindow
 from caseflow.operators.quantiles import exact_percentiles
-from caseflow.operators.skew import can_broadcast, find_crowd, join_lookup
-from caseflow.schema import NUMBER, TEXT, WHOLE, record
+from caseflow.operators.skew import can_broadcast, find_hot_keys, join_lookup
+from caseflow.schema import BIGINT, DOUBLE, STRING, record
 from caseflow.sources.tables import from_records
 from tests.support import AS_IF_HUGE, assert_same_rows, settings
 
@@ -25,7 +25,7 @@ def lopsided(spark):
     keys = ["hot"] * 200 + [None] * 100 + [f"key {number % 100}" for number in range(300)]
     rng.shuffle(keys)
     rows = ({"key": key, "step": step, "value": rng.randint(-9, 99)} for step, key in enumerate(keys))
-    return from_records(spark, rows, record(key=TEXT, step=WHOLE, value=WHOLE))
+    return from_records(spark, rows, record(key=STRING, step=BIGINT, value=BIGINT))
 
 
 def largest_task(rows):
@@ -35,12 +35,12 @@ def largest_task(rows):
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_a_lookup_join_equals_a_plain_one(spark, lopsided, either_plan, how):
     entries = [("hot", 1), ("hot", 2), ("key 3", 3), ("unused", 4), (None, 5)]
-    lookup = from_records(spark, ({"key": key, "found": found} for key, found in entries), record(key=TEXT, found=WHOLE))
+    lookup = from_records(spark, ({"key": key, "found": found} for key, found in entries), record(key=STRING, found=BIGINT))
     assert_same_rows(join_lookup(lopsided, lookup, ["key"], how), lopsided.join(lookup, "key", how))
 
 
 def test_crowded_keys_are_dealt_out_even_if_their_rows_are_copies(spark, lopsided):
-    lookup = from_records(spark, [{"key": "hot", "found": 1}], record(key=TEXT, found=WHOLE))
+    lookup = from_records(spark, [{"key": "hot", "found": 1}], record(key=STRING, found=BIGINT))
     with settings(spark, AS_IF_HUGE):
         copies = lopsided.repartition(16, "step").select("key").where("key = 'hot'")
         assert largest_task(join_lookup(lopsided, lookup, ["key"])) < 130
@@ -48,14 +48,14 @@ def test_crowded_keys_are_dealt_out_even_if_their_rows_are_copies(spark, lopside
 
 
 def test_only_large_keys_are_a_crowd(spark, lopsided):
-    assert find_crowd(lopsided, ["key"]) is None
+    assert find_hot_keys(lopsided, ["key"]) is None
     with settings(spark, AS_IF_HUGE):
-        crowded = lopsided.where(find_crowd(lopsided, ["key"]).contains)
+        crowded = lopsided.where(find_hot_keys(lopsided, ["key"]).contains)
     assert {row.key for row in crowded.collect()} == {"hot", None}
 
 
 def test_the_broadcast_check_weighs_nested_text(spark):
-    columns = record(key=WHOLE, inner=record(text=TEXT))
+    columns = record(key=BIGINT, inner=record(text=STRING))
     short, long = (from_records(spark, [{"key": 1, "inner": {"text": "x" * size}}], columns) for size in (10, 5000))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
         assert can_broadcast(short)
@@ -67,7 +67,7 @@ def test_timelines_equal_plain_windows(lopsided, either_plan, keys):
     value, window = F.col("value"), Window.partitionBy(*keys).orderBy("step")
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     scanned = (
-        Timelines.of(lopsided, keys, ["step"])
+        SplitWindow.of(lopsided, keys, ["step"])
         .scan(before=ordering.previous(value), peak=ordering.max_before(value), whole=ordering.sum_overall(value))
         .where(~F.col("step").between(100, 400))
         .scan(after=ordering.following(value), total=ordering.sum_before(value))
@@ -85,7 +85,7 @@ def test_timelines_equal_plain_windows(lopsided, either_plan, keys):
 
 def test_a_crowded_timeline_spreads_over_tasks(spark, lopsided):
     with settings(spark, AS_IF_HUGE):
-        hot = Timelines.of(lopsided.where("key = 'hot'"), ["key"], ["step"])
+        hot = SplitWindow.of(lopsided.where("key = 'hot'"), ["key"], ["step"])
         assert largest_task(hot.scan(total=ordering.sum_before(F.col("value"))).rows) <= 100
 
 
@@ -99,7 +99,7 @@ def test_exact_percentiles_equal_numpys(lopsided, either_plan):
     values = defaultdict(list)
     for row in lopsided.collect():
         values[row.key].append(row.value)
-    positive = F.when(F.col("value") > 0, F.col("value").cast(NUMBER))
+    positive = F.when(F.col("value") > 0, F.col("value").cast(DOUBLE))
     found = exact_percentiles(lopsided, ["key"], positive, [0, 10, 50, 99, 100]).collect()
     assert len(found) == len(values)
     for key, n_rows, *percentiles in found:
@@ -111,7 +111,7 @@ def test_exact_percentiles_equal_numpys(lopsided, either_plan):
 def test_components_of_a_chain_a_star_and_a_ring(spark, edges_for_one_task):
     chain, star, ring = range(120), range(200, 260), range(300, 305)
     edges = [*zip(chain, chain[1:]), *((star[7], leaf) for leaf in star), *zip(ring, [*ring[1:], ring[0]]), (1, 0)]
-    graph = from_records(spark, ({"src": a, "dst": b} for a, b in edges), record(src=WHOLE, dst=WHOLE))
+    graph = from_records(spark, ({"src": a, "dst": b} for a, b in edges), record(src=BIGINT, dst=BIGINT))
     members = defaultdict(list)
     for row in connected_components(graph, edges_for_one_task).collect():
         members[row.component].append(row.node)

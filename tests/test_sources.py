@@ -1,4 +1,4 @@
-"""Tables, notes, layered tables and the shared folder."""
+"""Tables, markers, layered tables and the shared folder."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from caseflow import schema, scratch
-from caseflow.schema import TEXT, WHOLE, record
-from caseflow.sources import notes
+from caseflow.schema import BIGINT, STRING, record
+from caseflow.sources import files
 from caseflow.sources.data_folder import read_archive, read_store
 from caseflow.sources.layered import LayeredTable
 from caseflow.sources.tables import MissingColumnsError, Table, from_records, save
@@ -15,7 +15,7 @@ from tests.support import assert_same_rows, settings, write_table
 
 
 def test_a_missing_column_is_named(spark, tmp_path):
-    table = write_table(tmp_path / "store.parquet", [], record(record_id=TEXT, case_id=WHOLE))
+    table = write_table(tmp_path / "store.parquet", [], record(record_id=STRING, case_id=BIGINT))
     with pytest.raises(MissingColumnsError, match="opened, closed, updated"):
         table.read(spark, schema.STORE)
 
@@ -35,7 +35,7 @@ def test_a_store_may_use_the_download_headings(spark, awkward_dir, tmp_path):
 
 
 def test_replacing_leaves_no_earlier_folder_whatever_the_session_says(spark, tmp_path):
-    columns = record(value=WHOLE, kind=TEXT)
+    columns = record(value=BIGINT, kind=STRING)
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         for kind in ("old", "new"):
             saved = save(from_records(spark, [{"value": 1, "kind": kind}], columns), str(tmp_path / "table"), ["kind"])
@@ -49,16 +49,16 @@ def test_connector_options_stay_out_of_markers_and_logs():
 
 @pytest.mark.parametrize("target", ["data/store", "data", "data/store/new", "data/../data/store/"])
 def test_an_output_may_not_overlap_its_input(spark, tmp_path, target):
-    notes.require_apart(spark, f"{tmp_path}/data/store", f"{tmp_path}/data/store-2")
+    files.require_apart(spark, f"{tmp_path}/data/store", f"{tmp_path}/data/store-2")
     with pytest.raises(ValueError, match="apart"):
-        notes.require_apart(spark, f"file:{tmp_path}/data/store", f"{tmp_path}/{target}")
+        files.require_apart(spark, f"file:{tmp_path}/data/store", f"{tmp_path}/{target}")
 
 
 def test_work_runs_once_unless_its_marker_is_cut_off(spark, tmp_path):
     marker, runs = tmp_path / "done.json", []
 
     def run(day):
-        return notes.run_once(spark, str(marker), {"day": day}, lambda: runs.append(day) or {"runs": len(runs)})
+        return files.run_once(spark, str(marker), {"day": day}, lambda: runs.append(day) or {"runs": len(runs)})
 
     marker.write_text('{"inputs": {"da')
     assert run(1) == run(1) == {"runs": 1}
@@ -67,7 +67,7 @@ def test_work_runs_once_unless_its_marker_is_cut_off(spark, tmp_path):
 
 
 def cases(spark, *pairs):
-    return from_records(spark, ({"case_id": a, "status": b} for a, b in pairs), record(case_id=WHOLE, status=TEXT))
+    return from_records(spark, ({"case_id": a, "status": b} for a, b in pairs), record(case_id=BIGINT, status=STRING))
 
 
 @pytest.mark.parametrize("layers_per_snapshot", [2, 50])
@@ -98,9 +98,9 @@ def test_a_layer_without_its_note_does_not_count(spark, tmp_path):
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get(scratch.SHARED_FOLDER_SETTING)
     before = set(Path(shared).glob("*/rdd-*"))
-    pinned = scratch.pin(spark.range(5))
+    materialized = scratch.materialize(spark.range(5))
     assert set(Path(shared).glob("*/rdd-*")) - before
-    assert pinned.count() == 5
+    assert materialized.count() == 5
     assert scratch.new_folder(spark, "test").startswith(shared)
 
 

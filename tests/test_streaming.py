@@ -2,7 +2,6 @@
 
 from pathlib import Path
 
-import pytest
 from pyspark.sql import functions as F
 
 from caseflow import schema
@@ -37,7 +36,7 @@ def run_with_stops(make_job, batches, folder, has_layers=True):
     for number, batch in enumerate(batches):
         landing.append(batch)
         if number == 1 and has_layers:
-            with stopping_at(layered, "write_note"):
+            with stopping_at(layered, "write_json"):
                 make_job().catch_up(landing)
         make_job().catch_up(landing)
         if number == 1:
