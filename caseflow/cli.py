@@ -32,6 +32,7 @@ from caseflow.streaming import jobs as streams
 
 JOBS = {
     "daily": daily.run,
+    "land": ingest.land,
     "ingest": ingest.ingest,
     "extract": ingest.extract,
     "export": ingest.export_store,
@@ -42,11 +43,14 @@ JOBS = {
     "merge-by-year": year_folders.merge,
     "validate": quality.validate,
     "repair": quality.repair,
+    "find-labels": quality.find_labels,
+    "relabel": quality.relabel,
     "prepare": reports.prepare,
     "aggregate": reports.aggregate,
     "refresh-report": catch_up.refresh_category_report,
     "sql": reports.ask,
     "map": maps.extract_day,
+    "map-markers": maps.export_markers,
     "map-layers": maps.backfill_layers,
     "features": features.build,
     "refresh-features": features.refresh,
@@ -155,7 +159,8 @@ def _add_pairs(parser: argparse.ArgumentParser, flag: str, meaning: str) -> None
         key, value = text.split("=", 1)
         return key, value
 
-    parser.add_argument(flag, type=pair, action="append", default=[], metavar="KEY=VALUE", help=f"{meaning}; repeatable")
+    text = f"{meaning}; repeatable"
+    parser.add_argument(flag, type=pair, action="append", default=[], metavar="KEY=VALUE", help=text)
 
 
 def _print(result: DataFrame | Mapping, rows: int, with_schema: bool) -> None:

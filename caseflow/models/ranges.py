@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from caseflow.models import forest
 from caseflow.models.forest import LIGHT_FOREST, ForestSettings
-from caseflow.operators.quantiles import SKETCH_ACCURACY
 from caseflow.operators.splits import TEST, TRAIN, VALIDATION, clipped_hours, in_splits, to_hours
 
 # The hours up to which a case closed within a day, a week and a month. The last band has no end.
 BAND_ENDS = (24, 168, 720)
 
+# An interval's ends are off by at most one part in this many of the validation errors.
+_RANK_ACCURACY = 1000
+
 
 def actual_band() -> Column:
     """The number, from 0, of the band that a row's hours to close fall into."""
@@ -49,7 +51,7 @@ def intervals(rows: DataFrame, coverage: float = 0.8, settings: ForestSettings =
     """
     model = forest.fit(in_splits(rows, TRAIN), settings)
     prediction, tails = F.col("prediction"), [(1 - coverage) / 2, (1 + coverage) / 2]
-    errors = F.percentile_approx(F.col("label") - prediction, tails, SKETCH_ACCURACY)
+    errors = F.percentile_approx(F.col("label") - prediction, tails, _RANK_ACCURACY)
     reach = forest.predict(model, in_splits(rows, VALIDATION)).agg(errors).first()[0]
     below, above = reach or (0.0, 0.0)
     tested = in_splits(rows, TEST) if reach else rows.limit(0)

@@ -85,7 +85,8 @@ class Cells:
             part_at([slice_along(axis) for axis in self.axes])
         )
         inside = join_lookup(self.points, chosen, CELL_KEY, "inner")
-        return Cells.of(materialize(inside.withColumns({"parent": name_of(cell), "part": part}).drop("cell")), self.axes)
+        reassigned = inside.withColumns({"parent": name_of(cell), "part": part}).drop("cell")
+        return Cells.of(materialize(reassigned), self.axes)
 
 
 def name_of(cell: Column) -> Column:

@@ -120,11 +120,13 @@ def service_areas(cases: DataFrame, iterations: int = 10) -> DataFrame:
 def _at_nearest(positions: DataFrame, centres: Mapping[int, tuple[float, float]]) -> DataFrame:
     """Give each position the ``area_no`` of its nearest centre, the lowest of several, and its ``distance``."""
     areas = sorted(centres)
-    offsets = (flat_offset(*centres[area]) for area in areas)
-    least = F.array_min("squares")
-    return positions.withColumn("squares", F.array(*(north**2 + east**2 for north, east in offsets))).withColumns(
-        {
-            "area_no": F.element_at(F.lit(areas), F.array_position("squares", least).cast("int")),
-            "distance": F.sqrt(least),
-        }
+    squares = ", ".join(
+        f"pow((latitude - {latitude!r}D) * {METRES_PER_LATITUDE}D, 2)"
+        f" + pow((longitude - {longitude!r}D) * {METRES_PER_LONGITUDE}D, 2)"
+        for latitude, longitude in map(centres.get, areas)
+    )
+    return positions.withColumn("squares", F.expr(f"array({squares})")).selectExpr(
+        "* EXCEPT (area_no, squares)",
+        f"element_at(array({', '.join(map(str, areas))}), int(array_position(squares, array_min(squares)))) AS area_no",
+        "sqrt(array_min(squares)) AS distance",
     )

@@ -11,7 +11,7 @@ from caseflow.functions.times import hours_to_close
 from caseflow.operators import upsert
 from caseflow.operators.ordering import SplitWindow, sum_before
 from caseflow.operators.parsing import parse_times
-from caseflow.operators.skew import can_broadcast, join_lookup
+from caseflow.operators.skew import broadcast_limit, join_lookup, total_bytes
 from caseflow.schema import CALENDAR_FEATURES, FEATURE_TABLE, LABEL_COLUMNS, PLACE_FEATURES, UNKNOWN
 from caseflow.scratch import materialize
 
@@ -83,24 +83,24 @@ class LabelIndexes:
         return cls(numbered.select(*counts.columns, F.col("label_index").cast("int")))
 
     @cached_property
-    def _sizes(self) -> dict[str, int]:
-        return dict(self.table.groupBy("column_name").count().collect())
-
-    @cached_property
-    def _all_small(self) -> bool:
-        return can_broadcast(self.table.select("label", "label_index"))
+    def _sizes(self) -> dict[str, tuple[int, int]]:
+        """Each column's number of labels, and the bytes of its lookup."""
+        lookup_bytes = total_bytes(self.table.select("label", "label_index").schema)
+        measured = self.table.groupBy("column_name").agg(F.count("*"), lookup_bytes).collect()
+        return dict.fromkeys(LABEL_COLUMNS, (0, 0)) | {name: (labels, size) for name, labels, size in measured}
 
     def encode(self, engineered: DataFrame, keep: Sequence[str] = ("case_id",)) -> DataFrame:
         """The columns ``keep``, the ``features`` and ``resolution_hours`` of each row, batch or stream.
 
         Null, and a label without an index, get the number of their column's labels.
         """
-        rows = engineered
+        rows, indexes, limit = engineered, [], broadcast_limit(self.table.sparkSession)
         for name in LABEL_COLUMNS:
+            n_labels, n_bytes = self._sizes[name]
             lookup = self.table.where(F.col("column_name") == name)
             lookup = lookup.select(F.col("label").alias(name), F.col("label_index").alias(f"{name}_idx"))
-            rows = join_lookup(rows, lookup, [name], small=self._all_small or None)
-        indexes = (F.coalesce(f"{name}_idx", F.lit(self._sizes.get(name, 0))) for name in LABEL_COLUMNS)
+            rows = join_lookup(rows, lookup, [name], small=n_bytes <= limit)
+            indexes.append(F.coalesce(f"{name}_idx", F.lit(n_labels)))
         features = F.array(*PLACE_FEATURES, *CALENDAR_FEATURES, *indexes)
         return rows.select(*keep, features.alias("features"), "resolution_hours")
 

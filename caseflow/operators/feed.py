@@ -1,5 +1,6 @@
 """Raw feed lines ``(line_id, pull_date, payload)``: checking them and turning them into documents."""
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,12 +8,21 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.payloads import case_number, number_field, object_fields
 from caseflow.functions.times import OWN_LAYOUTS, parse_time
-from caseflow.operators.ordering import last_per_key
+from caseflow.operators.ordering import last_per_key, number_rows
 from caseflow.operators.parsing import parsed, with_columns_once
 from caseflow.schema import DOUBLE, FEED, FEED_KEYS, STORE
 
 LOOK_BACK_DAYS = 2
 
+_LINE_IDS_PER_PULL = 10**12
+
+
+def number_lines(records: DataFrame, pull_date: dt.date) -> DataFrame:
+    """Feed lines from a pull's ``(place, payload)`` records, with ids that rise by pull and then by place."""
+    numbered = number_rows(records, ["place"], "line_no")
+    line_id = F.col("line_no") + pull_date.toordinal() * _LINE_IDS_PER_PULL
+    return numbered.select(line_id.alias("line_id"), F.lit(pull_date).alias("pull_date"), "payload")
+
 
 def _with_fields(lines: DataFrame) -> DataFrame:
     return with_columns_once(lines, {"fields": object_fields(F.col("payload"))})

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from caseflow.operators.ordering import last_per_key
 from caseflow.operators.skew import can_broadcast, join_lookup
-from caseflow.schema import UNKNOWN
+from caseflow.schema import STRING, UNKNOWN, record
 from caseflow.scratch import materialize
 
 # Each label column, and the column that shows which work a label stands for.
 CONTEXTS = {"category": "request_type", "request_type": "category"}
+LABEL_MAP = record(column_name=STRING, label=STRING, harmonized_label=STRING)
 
 # The share of a label's rows that may stray before its start or after its end.
 _STRAY_SHARE = 0.01
@@ -55,7 +56,7 @@ def label_map(cases: DataFrame) -> DataFrame:
 
 def apply_labels(cases: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace categories and request types as a materialized or saved ``label_map`` says. Unlisted ones stay."""
-    labels = labels.select("column_name", "label", "harmonized_label")
+    labels = labels.select(*LABEL_MAP.names)
     small, harmonized = can_broadcast(labels), cases
     for name in CONTEXTS:
         lookup = labels.where(F.col("column_name") == name).select(F.col("label").alias(name), "harmonized_label")

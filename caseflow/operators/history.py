@@ -25,7 +25,31 @@ def changed_since(cases: DataFrame, cutoff: dt.date) -> DataFrame:
 
 
 def periods(archive: DataFrame, updates: DataFrame, tracked: Sequence[str] = TRACKED_FIELDS) -> DataFrame:
-    """The periods in which each case kept the same ``tracked`` values, without gaps or overlaps.
+    """The periods in which each case kept the same ``tracked`` values, without gaps or overlaps."""
+    updated = F.col("updated")
+    starts = _changed_versions(archive, updates, tracked).scan(
+        periods_before=sum_before(F.lit(1)), valid_to=following(updated)
+    )
+    period_no = (F.col("periods_before") + 1).cast("int").alias("period_no")
+    return starts.rows.select("case_id", period_no, *tracked, updated.alias("valid_from"), "valid_to")
+
+
+def handoffs(archive: DataFrame, updates: DataFrame) -> DataFrame:
+    """How often cases pass from one agency to another, and which ``share`` that is of all the first passes on."""
+    changed = _changed_versions(archive, updates, ["responsible_agency"]).rows
+    routes = (
+        changed.where(F.col("values_before").isNotNull())
+        .groupBy(
+            F.col("values_before.responsible_agency").alias("from_agency"),
+            F.col("responsible_agency").alias("to_agency"),
+        )
+        .agg(F.count("*").alias("handoffs"), F.max("updated").alias("last_handoff"))
+    )
+    return routes.withColumn("share", F.col("handoffs") / F.sum("handoffs").over(Window.partitionBy("from_agency")))
+
+
+def _changed_versions(archive: DataFrame, updates: DataFrame, tracked: Sequence[str]) -> SplitWindow:
+    """Each case's first version and those that change a ``tracked`` value, with the ``values_before``.
 
     Versions count by their update time, whenever they arrived. Of those with the same time, the last
     update counts, or else the stored row with the highest record id.
@@ -35,16 +59,13 @@ def periods(archive: DataFrame, updates: DataFrame, tracked: Sequence[str] = TRA
         updates.select(*shared, "update_id"), allowMissingColumns=True
     )
     updated, values = F.col("updated"), F.struct(*tracked)
-    starts = (
+    return (
         SplitWindow.of(dated_versions(versions), ["case_id"], ["updated", "update_id", "record_id"])
         .scan(next_updated=following(updated))
         .where(~updated.eqNullSafe(F.col("next_updated")))
         .scan(values_before=previous(values))
         .where(~values.eqNullSafe(F.col("values_before")))
-        .scan(periods_before=sum_before(F.lit(1)), valid_to=following(updated))
     )
-    period_no = (F.col("periods_before") + 1).cast("int").alias("period_no")
-    return starts.rows.select("case_id", period_no, *tracked, updated.alias("valid_from"), "valid_to")
 
 
 def fresh_versions(versions: DataFrame, arrival: Sequence[str]) -> DataFrame:

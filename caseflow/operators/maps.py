@@ -14,6 +14,9 @@ from caseflow.scratch import materialize
 
 POINT_COLUMNS = ("record_id", "opened", "closed", "latitude", "longitude", "category", "neighborhood")
 
+# The characters that must not reach a pop-up as markup, and what stands for each. The ampersand goes first.
+_HTML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
+
 
 def opened_on(documents: DataFrame, day: dt.date) -> DataFrame:
     """The stored documents opened on ``day``, with ``opened`` parsed. Other days' texts are never parsed."""
@@ -34,6 +37,25 @@ def day_points(documents: DataFrame, day: dt.date, include_open: bool = False) -
     return cases.where(is_map_point(include_open)).select(*POINT_COLUMNS)
 
 
+def markers(points: DataFrame) -> DataFrame:
+    """The map points that are on the globe as GeoJSON features, each with the HTML of its ``popup``."""
+    shown = ("category", "neighborhood", "opened", "closed")
+    popup = F.format_string("<b>%s</b><br>%s<br>Opened %s<br>Closed %s", *map(_as_html, shown))
+    return points.where(is_located()).select(
+        F.lit("Feature").alias("type"),
+        F.col("record_id").alias("id"),
+        F.struct(F.lit("Point").alias("type"), F.array("longitude", "latitude").alias("coordinates")).alias("geometry"),
+        F.struct(*shown, popup.alias("popup")).alias("properties"),
+    )
+
+
+def _as_html(name: str) -> Column:
+    text = F.coalesce(F.col(name).cast("string"), F.lit("not yet"))
+    for character, escape in _HTML_ESCAPES.items():
+        text = F.replace(text, F.lit(character), F.lit(escape))
+    return text
+
+
 def day_cases(documents: DataFrame, day: dt.date) -> DataFrame:
     """All stored documents opened on ``day``, complete or not, each with their number in ``day_total``."""
     cases = materialize(opened_on(documents, day).select(*POINT_COLUMNS).drop("closed"))

@@ -43,7 +43,8 @@ def fill_neighborhoods(cases: DataFrame, max_distance_m: int = 250, few_donors:
 def _best_offers(places: DataFrame, donors: DataFrame, max_distance_m: int, few_donors: int) -> DataFrame:
     side = chord_of(max_distance_m + 1)
     indexes = {f"{axis}_index": F.floor(F.col(axis) / side) for axis in SPACE_AXES}
-    cells = Cells.of(materialize(donors.withColumns({"parent": F.lit(""), "part": part_at(indexes.values())})), SPACE_AXES)
+    in_grid = donors.withColumns({"parent": F.lit(""), "part": part_at(indexes.values())})
+    cells = Cells.of(materialize(in_grid), SPACE_AXES)
 
     around = places
     for name, index in indexes.items():

@@ -1,17 +1,17 @@
 """What a feature table holds, whether it is sound, and how it shifts over the years."""
 
 from collections.abc import Sequence
-from itertools import combinations, combinations_with_replacement
+from itertools import combinations
 from math import sqrt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.functions.numbers import all_finite, is_finite
 from caseflow.operators import splits
 from caseflow.operators.ordering import SplitWindow, sum_before, sum_overall
 from caseflow.operators.quality import repeated_ids
-from caseflow.operators.quantiles import approximate_percentiles, exact_percentiles
+from caseflow.operators.quantiles import exact_percentiles, merge_group, quantile_sketch, sketched_percentiles
 from caseflow.operators.splits import SPLITS, TRAIN, slot
 from caseflow.schema import BIGINT, DOUBLE, FEATURE_NAMES, STRING, record
 from caseflow.scratch import materialize
@@ -30,23 +30,38 @@ def expand(feature_rows: DataFrame) -> DataFrame:
 
 def profile(feature_rows: DataFrame) -> DataFrame:
     """Count, mean, spread, range and approximate percentiles of the finite values of each variable."""
-    names, value = ["resolution_hours", *FEATURE_NAMES], F.col("value")
+    names, value, size = ["resolution_hours", *FEATURE_NAMES], F.col("value"), F.col("size")
     values = expand(feature_rows).select(F.posexplode(F.array(*names)).alias("place", "value"))
     every_variable = feature_rows.sparkSession.range(0, len(names), numPartitions=1).select(
         F.col("id").cast("int"), F.lit(None)
     )
-    return (
+    parts = (
         values.where(is_finite(value))
         .union(every_variable)
-        .groupBy("place")
+        .groupBy("place", merge_group())
         .agg(
-            F.get(F.lit(names), "place").alias("variable"),
-            F.count(value).alias("n_values"),
-            F.avg(value).alias("mean"),
-            F.stddev_samp(value).alias("stddev"),
+            F.count(value).alias("size"),
+            F.avg(value).alias("part_mean"),
+            F.var_pop(value).alias("variance"),
             F.min(value).alias("min_value"),
             F.max(value).alias("max_value"),
-            *approximate_percentiles(value, PERCENTS),
+            quantile_sketch(value),
+        )
+    )
+    variable = Window.partitionBy("place")
+    mean = F.try_divide(F.sum(size * F.col("part_mean")).over(variable), F.sum(size).over(variable))
+    squared_deviations = F.sum(size * (F.col("variance") + (F.col("part_mean") - F.col("mean")) ** 2))
+    return (
+        parts.withColumn("mean", mean)
+        .groupBy("place")
+        .agg(
+            F.get(F.lit(names), "place").alias("variable"),
+            F.sum(size).alias("n_values"),
+            F.max("mean").alias("mean"),
+            F.sqrt(F.try_divide(squared_deviations, F.sum(size) - 1)).alias("stddev"),
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+            *sketched_percentiles(PERCENTS),
         )
         .drop("place")
     )
@@ -90,26 +105,32 @@ def correlations(labelled: DataFrame) -> DataFrame:
     """Pearson's coefficient for each pair of the features and the label; null if either is constant.
 
     One scan finds the means. A second sums the products of the deviations from them, which keeps the
-    digits of variables that, like coordinates, vary little around a large value.
+    digits of variables that, like coordinates, vary little around a large value. It yields a row of
+    sums per variable, because Spark generates no code for an aggregate as wide as all pairs.
     """
-    places = range(len(_VARIABLES))
-    each_value = F.posexplode(_values()).alias("place", "value")
-    summaries = labelled.select(each_value).groupBy("place").agg(
-        F.count("*").alias("n_rows"), F.avg("value").alias("mean"), (F.min("value") < F.max("value")).alias("varies")
+    places, value = range(len(_VARIABLES)), F.col("value")
+    variables = sorted(
+        labelled.select(F.posexplode(_values()).alias("place", "value"))
+        .groupBy("place")
+        .agg(F.count("*").alias("n_rows"), F.avg(value).alias("mean"), (F.min(value) < F.max(value)).alias("varies"))
+        .collect()
     )
-    variables = sorted(summaries.collect())
     products = {}
     if variables:
         values = [*map(slot, FEATURE_NAMES), F.col("label")]
-        deviations = labelled.select(*((values[at] - variables[at].mean).alias(f"d{at}") for at in places))
-        pairs = list(combinations_with_replacement(places, 2))
-        products = dict(zip(pairs, deviations.selectExpr(*(f"sum(d{a} * d{b})" for a, b in pairs)).first()))
+        deviations = labelled.select(*((values[at] - variables[at].mean).alias(_VARIABLES[at]) for at in places))
+        sums = (
+            deviations.select("*", F.posexplode(F.array(*_VARIABLES)).alias("place", "value"))
+            .groupBy("place")
+            .agg(F.array(*(F.sum(value * F.col(name)) for name in _VARIABLES)))
+        )
+        products = dict(sums.collect())
 
     def coefficient(a: int, b: int) -> float | None:
         if not (variables and variables[a].varies and variables[b].varies):
             return None
-        spread = sqrt(products[a, a]) * sqrt(products[b, b])
-        return max(-1.0, min(1.0, products[a, b] / spread)) if spread else None
+        spread = sqrt(products[a][a]) * sqrt(products[b][b])
+        return max(-1.0, min(1.0, products[a][b] / spread)) if spread else None
 
     n_rows = variables[0].n_rows if variables else 0
     found = ((_VARIABLES[a], _VARIABLES[b], n_rows, coefficient(a, b)) for a, b in combinations(places, 2))

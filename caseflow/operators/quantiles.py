@@ -9,13 +9,26 @@ from caseflow.functions.numbers import quotient
 from caseflow.operators.ordering import SplitWindow, sum_before, sum_overall
 from caseflow.scratch import materialize
 
-# An approximate percentile is off by at most one part in this many ranks.
-SKETCH_ACCURACY = 5000
+# A KLL sketch of this size is exact up to as many values, and beyond that off by about 0.01 percent in rank.
+_SKETCH_SIZE = 8192
+_MERGE_GROUPS = 256
 
 
-def approximate_percentiles(value: Column, percents: Sequence[int]) -> list[Column]:
-    """Aggregates named ``p<percent>``, each one of the group's values, read from one shared sketch."""
-    found = F.percentile_approx(value, [percent / 100 for percent in percents], SKETCH_ACCURACY)
+def merge_group() -> Column:
+    """An extra grouping key for building sketches, so that no task has to merge one from every other task."""
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
+
+
+def quantile_sketch(value: Column) -> Column:
+    """An aggregate named ``sketch`` that summarises any number of doubles in a bounded space."""
+    return F.kll_sketch_agg_double(value, _SKETCH_SIZE).alias("sketch")
+
+
+def sketched_percentiles(percents: Sequence[int]) -> list[Column]:
+    """Aggregates named ``p<percent>`` over a group's ``sketch`` rows: each one of its values, or null for none."""
+    merged = F.kll_merge_agg_double("sketch", _SKETCH_SIZE)
+    ranks = F.lit([percent / 100 for percent in percents])
+    found = F.when(F.kll_sketch_get_n_double(merged) > 0, F.kll_sketch_get_quantile_double(merged, ranks))
     return [F.get(found, place).alias(f"p{percent}") for place, percent in enumerate(percents)]
 
 

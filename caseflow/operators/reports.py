@@ -107,6 +107,13 @@ def monthly_counts(cases: DataFrame) -> DataFrame:
     return _ranked(report, "avg_cases", "opened_month")
 
 
+def category_years(cases: DataFrame) -> DataFrame:
+    """Case counts and average days to close per category and year of opening."""
+    dated = cases.where(F.col("opened").isNotNull()).withColumn("opened_year", F.year("opened"))
+    by = ["category", "opened_year"]
+    return tally(dated, by).select(*by, "total_cases", "open_cases", average_days())
+
+
 def documents_per_neighborhood(documents: DataFrame) -> DataFrame:
     """The number of documents per neighborhood, with or without a case number, largest first."""
     placed = documents.where(F.col("neighborhood").isNotNull())

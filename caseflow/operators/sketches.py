@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.functions.times import hours_to_close
-from caseflow.operators.quantiles import approximate_percentiles
+from caseflow.operators.quantiles import merge_group, quantile_sketch, sketched_percentiles
 
 # 2^14 registers give a standard error of 0.8 percent, and small sets are counted all but exactly.
 _HLL_REGISTER_BITS = 14
@@ -17,11 +17,16 @@ def _also_for_all_years(rows: DataFrame) -> DataFrame:
 
 def resolution_percentiles(cases: DataFrame) -> DataFrame:
     """The approximate median and tail of hours to close, per category and year and over all years."""
-    resolved = cases.select("category", F.year("opened").alias("opened_year"), hours_to_close().alias("hours"))
+    yearly = (
+        cases.withColumn("hours", hours_to_close())
+        .where(F.col("hours") > 0)
+        .groupBy("category", F.year("opened").alias("opened_year"), merge_group())
+        .agg(F.count("*").alias("n_rows"), quantile_sketch(F.col("hours")))
+    )
     return (
-        _also_for_all_years(resolved.where(F.col("hours") > 0))
+        _also_for_all_years(yearly)
         .groupBy("category", "opened_year")
-        .agg(F.count("*").alias("n_rows"), *approximate_percentiles(F.col("hours"), (50, 90, 99)))
+        .agg(F.sum("n_rows").alias("n_rows"), *sketched_percentiles((50, 90, 99)))
     )
 
 
@@ -35,7 +40,7 @@ def distinct_addresses(cases: DataFrame) -> DataFrame:
     known = F.col("opened").isNotNull() & F.col("neighborhood").isNotNull() & F.col("address").isNotNull()
     yearly = (
         cases.where(known)
-        .groupBy("neighborhood", F.year("opened").alias("opened_year"))
+        .groupBy("neighborhood", F.year("opened").alias("opened_year"), merge_group())
         .agg(F.count("*").alias("n_rows"), sketch.alias("sketch"))
     )
     return (

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.functions.numbers import quotient
-from caseflow.functions.times import MICROS_PER_HOUR, hours_to_close, micros, wall_clock
+from caseflow.functions.times import MICROS_PER_HOUR, days_to_close, hours_to_close, micros, wall_clock
 from caseflow.operators.ordering import SplitWindow, sum_before
 from caseflow.operators.quantiles import exact_percentiles
 from caseflow.operators.skew import join_lookup
@@ -31,6 +31,12 @@ def _with_sound_times(cases: DataFrame) -> DataFrame:
     return cases.where(opened.isNotNull() & (closed.isNull() | (closed >= opened)))
 
 
+def _open_at(cases: DataFrame, moment: dt.datetime) -> DataFrame:
+    """The cases that had opened before ``moment`` but not closed."""
+    then = wall_clock(moment)
+    return cases.where((F.col("opened") < then) & (F.col("closed").isNull() | (F.col("closed") >= then)))
+
+
 def daily_backlog(cases: DataFrame) -> DataFrame:
     """Per category and day with any change: the cases opened, closed and still open that evening."""
     events = F.posexplode(F.array(F.to_date("opened"), F.to_date("closed"))).alias("is_closing", "case_date")
@@ -47,10 +53,10 @@ def daily_backlog(cases: DataFrame) -> DataFrame:
 
 def backlog_aging(cases: DataFrame, moment: dt.datetime) -> DataFrame:
     """Each agency's cases that were open at ``moment``, by their age in calendar days."""
-    then, age = wall_clock(moment), F.col("age")
+    age = F.col("age")
     one_row_per_age = (
-        cases.where((F.col("opened") < then) & (F.col("closed").isNull() | (F.col("closed") >= then)))
-        .groupBy("responsible_agency", F.datediff(then, "opened").alias("age"))
+        _open_at(cases, moment)
+        .groupBy("responsible_agency", F.datediff(wall_clock(moment), "opened").alias("age"))
         .agg(F.count("*").alias("n_rows"))
     )
     bands = {
@@ -67,6 +73,24 @@ def backlog_aging(cases: DataFrame, moment: dt.datetime) -> DataFrame:
     )
 
 
+def overdue_cases(cases: DataFrame, moment: dt.datetime, percent: int = 90) -> DataFrame:
+    """The cases open at ``moment`` that had waited longer than ``percent`` of their category's cases took.
+
+    That yardstick, ``usual_days``, comes only from the cases closed by then. A category without any has none.
+    """
+    closed = _with_sound_times(cases).where((F.col("closed") < wall_clock(moment)) & F.col("category").isNotNull())
+    usual = materialize(
+        closed.groupBy("category", days_to_close().alias("days"))
+        .agg(F.count("*").alias("n_rows"))
+        .groupBy("category")
+        .agg(F.round(F.percentile("days", percent / 100, F.col("n_rows")), 2).alias("usual_days"))
+    )
+    waiting = _open_at(cases, moment).withColumn("waited_days", F.datediff(wall_clock(moment), "opened"))
+    columns = ("record_id", "case_id", "responsible_agency", "category", "waited_days")
+    compared = join_lookup(waiting.select(*columns), usual, ["category"], "inner")
+    return compared.where(F.col("waited_days") > F.col("usual_days")).select(*columns, "usual_days")
+
+
 def queue_at_opening(cases: DataFrame, recent_hours: int = HOURS_PER_WEEK) -> DataFrame:
     """For each case, its agency's open cases when it came in, and the closings in the hours before.
 

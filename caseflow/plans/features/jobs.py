@@ -50,7 +50,7 @@ def build(
     A trial writes only to the subfolder ``trial``, and so leaves the full table as it is.
     """
     require_apart(spark, store.path, output)
-    documents = store.read(spark, schema.STORE)
+    documents = store.read(spark, schema.STORE, spread=not trial)
     if trial:
         return build_subset(documents, f"{output}/trial", last_fit_year=last_fit_year)
     return build_from_cases(features.with_case_times(documents), output, last_fit_year)

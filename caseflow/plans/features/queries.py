@@ -29,7 +29,7 @@ def build_feature_subset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engineered_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store's resolved cases with hours to close, calendar fields and filled gaps, as named columns."""
-    cases = features.with_case_times(read_store(spark, data_dir))
+    cases = features.with_case_times(read_store(spark, data_dir, spread=True))
     return features.resolved(cases).select(*features.ENGINEERED_COLUMNS)
 
 

@@ -1,4 +1,4 @@
-"""Jobs that check feed lines, upsert one batch into a new snapshot, and export cases."""
+"""Jobs that land and check feed lines, upsert one batch into a new snapshot, and export cases."""
 
 import datetime as dt
 from collections.abc import Mapping
@@ -12,12 +12,24 @@ from caseflow.operators import feed, history, upsert
 from caseflow.operators.parsing import parse_times
 from caseflow.scratch import materialize
 from caseflow.session import concurrently
+from caseflow.sources import pulls
 from caseflow.sources.files import require_apart, run_once, write_json
 from caseflow.sources.tables import Table, save
 
 COMPLETION_MARKER = "_COMPLETE.json"
 
 
+def land(spark: SparkSession, download: str, pull_date: dt.date, landing: str, pages: bool = False) -> DataFrame:
+    """Number the records of one downloaded pull, and write them to ``landing`` as JSON feed lines.
+
+    The files under ``download`` hold a record per line or, with ``pages``, a JSON array each. The lines
+    go to a subfolder for their ``pull_date``, so landing a pull again replaces only that pull.
+    """
+    require_apart(spark, download, landing)
+    records = pulls.read_pages(spark, download) if pages else pulls.read_lines(spark, download)
+    return Table(f"{landing}/{pull_date}", "json").replace(feed.number_lines(records, pull_date))
+
+
 def sort_lines(
     lines: DataFrame,
     output: str,
@@ -55,8 +67,8 @@ def ingest(
     def work() -> dict:
         lines = landing.read(spark, schema.FEED)
         accepted, quarantined = sort_lines(lines, f"{output}/lines", look_back_days, keys)
-        change = upsert.upsert(store.read(spark, schema.STORE), feed.latest_documents(accepted, keys))
-        change = replace(change, replaced=materialize(change.replaced))
+        change = upsert.upsert(store.read(spark, schema.STORE, spread=True), feed.latest_documents(accepted, keys))
+        change = replace(change, replaced=materialize(change.replaced.select(*schema.ARCHIVE.names)))
         old, new = (parse_times(rows, schema.CASE_TIMES) for rows in (change.replaced, change.winners))
         outcomes = upsert.old_and_new(old, new).select(upsert.outcome(F.col("old"), F.col("new")).alias("outcome"))
         inserted_ids = change.winners.select("case_id").subtract(change.replaced.select("case_id").distinct())
@@ -84,7 +96,7 @@ def upsert_batch(spark: SparkSession, archive: Table, updates: Table, output: st
     require_apart(spark, archive.path, output)
     require_apart(spark, updates.path, output)
     batch = updates.read(spark, schema.UPDATES)
-    change = upsert.upsert(archive.read(spark, schema.ARCHIVE), upsert.last_updates(batch))
+    change = upsert.upsert(archive.read(spark, schema.ARCHIVE, spread=True), upsert.last_updates(batch))
     state, rejected = concurrently(
         spark,
         [
@@ -124,4 +136,4 @@ def extract(spark: SparkSession, archive: Table, output: str, cutoff: dt.date |
 def export_store(spark: SparkSession, store: Table, target: Table) -> DataFrame:
     """Copy all documents to ``target`` in place of an earlier export, and return them as read back."""
     require_apart(spark, store.path, target.path)
-    return target.replace(store.read(spark, schema.STORE))
+    return target.replace(store.read(spark, schema.STORE, spread=True))

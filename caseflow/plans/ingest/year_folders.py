@@ -23,9 +23,13 @@ def _with_year(cases: DataFrame) -> DataFrame:
 
 
 def write_table(spark: SparkSession, archive: Table, table: str) -> DataFrame:
-    """Store the archive at ``table`` in one folder per year of opening, and one for cases without."""
+    """Store the archive at ``table`` in one folder per year of opening, and one for cases without.
+
+    Each task writes one range of the cases, so a busy year gets several files and a quiet one only one.
+    """
     require_apart(spark, archive.path, table)
-    return save(_with_year(archive.read(spark, schema.ARCHIVE)), table, [YEAR])
+    cases = _with_year(archive.read(spark, schema.ARCHIVE))
+    return save(cases.repartitionByRange(YEAR, "record_id"), table, [YEAR])
 
 
 def merge(spark: SparkSession, table: str, updates: Table, work: str) -> DataFrame:

@@ -25,6 +25,15 @@ def extract_day(spark: SparkSession, store: Table, day: dt.date, output: str, in
     return save(maps.day_points(store.read(spark, schema.STORE), day, include_open).hint("rebalance"), output)
 
 
+def export_markers(
+    spark: SparkSession, store: Table, day: dt.date, output: str, include_open: bool = False
+) -> DataFrame:
+    """Save the markers of ``day`` as line-delimited GeoJSON, which map viewers and tile builders read."""
+    require_apart(spark, store.path, output)
+    points = maps.day_points(store.read(spark, schema.STORE), day, include_open)
+    return Table(output, "json").replace(maps.markers(points).hint("rebalance"))
+
+
 def backfill_layers(spark: SparkSession, store: Table, output: str) -> DataFrame:
     """Save the ``points`` of every day and an ``index`` of the days under ``output``; return the index.
 
@@ -33,7 +42,7 @@ def backfill_layers(spark: SparkSession, store: Table, output: str) -> DataFrame
     spreads over several files, and quiet ones don't each need their own.
     """
     require_apart(spark, store.path, output)
-    dated = materialize(maps.dated_points(store.read(spark, schema.STORE)))
+    dated = materialize(maps.dated_points(store.read(spark, schema.STORE, spread=True)))
     order = ["opened_year", "case_date", "record_id"]
     points = dated.where("is_point").withColumn("opened_year", F.year("case_date")).select(*_LAYERS.names)
     in_runs = points.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caseflow.operators import centers, incidents, maps, nearest
 from caseflow.plans.maps import jobs
@@ -17,6 +18,15 @@ def map_day_points(spark: SparkSession, data_dir: str, day: dt.date = MAP_DAY) -
     return jobs.extract_day(spark, store_table(data_dir), day, new_folder(spark, "map"))
 
 
+def map_day_markers(spark: SparkSession, data_dir: str, day: dt.date = MAP_DAY) -> DataFrame:
+    """One day's markers with the HTML of their pop-ups, as saved in GeoJSON for a web map."""
+    features = jobs.export_markers(spark, store_table(data_dir), day, new_folder(spark, "markers"))
+    longitude, latitude = (F.get("geometry.coordinates", place) for place in (0, 1))
+    return features.select(
+        F.col("id").alias("record_id"), latitude.alias("latitude"), longitude.alias("longitude"), "properties.popup"
+    )
+
+
 def explore_day_cases(spark: SparkSession, data_dir: str, day: dt.date = dt.date(2024, 2, 10)) -> DataFrame:
     """All cases opened on one day, with position, category, neighborhood and their number."""
     return maps.day_cases(read_store(spark, data_dir), day)

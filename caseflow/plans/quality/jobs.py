@@ -1,10 +1,10 @@
-"""Jobs that sort sound rows from faulty ones. Each writes both kinds in one pass over its input."""
+"""Jobs that sort sound rows from faulty ones, and that give each category and request type one label."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow import schema
-from caseflow.operators import quality
+from caseflow.operators import harmonize, quality
 from caseflow.sources.files import require_apart, write_json
 from caseflow.sources.tables import Table, save
 
@@ -17,7 +17,7 @@ def validate(spark: SparkSession, archive: Table, output: str) -> DataFrame:
     """
     require_apart(spark, archive.path, output)
     verdict = F.when(F.size("problems") == 0, "clean").otherwise("quarantined")
-    checked = quality.with_problems(archive.read(spark, schema.ARCHIVE)).withColumn("verdict", verdict)
+    checked = quality.with_problems(archive.read(spark, schema.ARCHIVE, spread=True)).withColumn("verdict", verdict)
     quarantined = save(checked, f"{output}/cases", ["verdict"]).where(F.col("verdict") == "quarantined")
     problems = quarantined.select("record_id", F.explode("problems").alias("problem"), "case_id")
     write_json(spark, f"{output}/problems.json", dict(sorted(problems.groupBy("problem").count().collect())))
@@ -31,5 +31,22 @@ def repair(spark: SparkSession, store: Table, output: str) -> DataFrame:
     """
     require_apart(spark, store.path, output)
     verdict = F.when(F.col("is_newest"), "kept").otherwise("removed")
-    marked = quality.mark_duplicates(store.read(spark, schema.STORE)).withColumn("verdict", verdict)
+    marked = quality.mark_duplicates(store.read(spark, schema.STORE, spread=True)).withColumn("verdict", verdict)
     return save(marked.drop("is_newest"), output, ["verdict"]).where(F.col("verdict") == "kept").drop("verdict")
+
+
+def find_labels(spark: SparkSession, archive: Table, output: str) -> DataFrame:
+    """Save the current label for each spelling and former name of a category or request type.
+
+    The map is a small table that is meant to be reviewed, and corrected if need be, before ``relabel``.
+    """
+    require_apart(spark, archive.path, output)
+    return save(harmonize.label_map(archive.read(spark, schema.ARCHIVE)), output)
+
+
+def relabel(spark: SparkSession, archive: Table, labels: str, output: str) -> DataFrame:
+    """Save a copy of the typed cases with the categories and request types of a saved label map."""
+    require_apart(spark, archive.path, output)
+    require_apart(spark, labels, output)
+    cases = archive.read(spark, schema.ARCHIVE, spread=True)
+    return save(harmonize.apply_labels(cases, Table(labels).read(spark, harmonize.LABEL_MAP)), output)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseflow.operators import harmonize, quality
+from caseflow.operators import harmonize, quality, reports
 from caseflow.operators.parsing import parse_times
 from caseflow.plans.quality import jobs
 from caseflow.scratch import new_folder
@@ -11,12 +11,12 @@ from caseflow.sources.data_folder import archive_table, read_archive, read_store
 
 def timestamp_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per time column of the store, how many values fit each layout and how many parsing loses."""
-    return quality.audit_times(read_store(spark, data_dir))
+    return quality.audit_times(read_store(spark, data_dir, spread=True))
 
 
 def store_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values and cardinality of the store's columns: what to fill, and what can be indexed."""
-    return quality.profile_columns(read_store(spark, data_dir))
+    return quality.profile_columns(read_store(spark, data_dir, spread=True))
 
 
 def validate_cases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,4 +33,10 @@ def repair_duplicate_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harmonize_renamed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one current label for each spelling and former name of a category or request type."""
-    return harmonize.label_map(read_archive(spark, data_dir))
+    return jobs.find_labels(spark, archive_table(data_dir), new_folder(spark, "labels"))
+
+
+def harmonized_category_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's volume and days to close per year, as one series across its spellings and renamings."""
+    labels = harmonize_renamed_labels(spark, data_dir)
+    return reports.category_years(harmonize.apply_labels(read_archive(spark, data_dir), labels))

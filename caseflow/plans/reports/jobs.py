@@ -35,7 +35,7 @@ STANDARD_REPORTS = {
 def prepare(spark: SparkSession, store: Table, output: str) -> DataFrame:
     """Save the store's documents that have a neighborhood as a typed Parquet table, and return it."""
     require_apart(spark, store.path, output)
-    return save(parsing.prepare_cases(store.read(spark, schema.STORE)), output)
+    return save(parsing.prepare_cases(store.read(spark, schema.STORE, spread=True)), output)
 
 
 def save_report(cases: DataFrame, name: str, output: str) -> DataFrame:

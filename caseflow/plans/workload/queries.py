@@ -5,8 +5,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.models import volume
-from caseflow.operators import workload
-from caseflow.sources.data_folder import read_archive
+from caseflow.operators import history, workload
+from caseflow.sources.data_folder import read_archive, read_updates
+
+BACKLOG_MOMENT = dt.datetime(2026, 1, 1)
 
 
 def daily_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,11 +16,23 @@ def daily_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return workload.daily_backlog(read_archive(spark, data_dir))
 
 
-def backlog_aging(spark: SparkSession, data_dir: str, moment: dt.datetime = dt.datetime(2026, 1, 1)) -> DataFrame:
+def backlog_aging(spark: SparkSession, data_dir: str, moment: dt.datetime = BACKLOG_MOMENT) -> DataFrame:
     """Each agency's open cases at a chosen moment, by how long they had been waiting."""
     return workload.backlog_aging(read_archive(spark, data_dir), moment)
 
 
+def overdue_open_cases(
+    spark: SparkSession, data_dir: str, moment: dt.datetime = BACKLOG_MOMENT, percent: int = 90
+) -> DataFrame:
+    """The open cases that have waited longer than nine in ten of their category took: a list to chase."""
+    return workload.overdue_cases(read_archive(spark, data_dir), moment, percent)
+
+
+def agency_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which agencies pass cases on to which, to find requests that are routed to the wrong queue."""
+    return history.handoffs(read_archive(spark, data_dir), read_updates(spark, data_dir))
+
+
 def agency_queue_at_opening(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every case, how long its agency's queue was when it came in and how fast that was moving."""
     return workload.queue_at_opening(read_archive(spark, data_dir))

@@ -26,14 +26,14 @@ def features_path(data_dir: str) -> str:
     return f"{data_dir}/feature_rows.parquet"
 
 
-def read_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_store(spark: SparkSession, data_dir: str, *, spread: bool = False) -> DataFrame:
     """The raw documents, with times as text."""
-    return store_table(data_dir).read(spark, schema.STORE)
+    return store_table(data_dir).read(spark, schema.STORE, spread=spread)
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw JSON lines of the daily pulls."""
-    return Table(f"{data_dir}/case_feed.parquet").read(spark, schema.FEED)
+    return Table(f"{data_dir}/case_feed.parquet").read(spark, schema.FEED, spread=True)
 
 
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from caseflow.schema import record
+from caseflow.sources.files import file_size
 
 # Formats whose files list their columns. In the others, an absent field is simply null.
 _SELF_DESCRIBING = ("parquet", "orc")
 TIME_AS_TEXT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 _FORMAT_OPTIONS = {"json": TIME_AS_TEXT, "csv": TIME_AS_TEXT}
 
+# The sizes at which a lone file is worth sharing out, but is usually one row group and so can't be split.
+_MIN_SPREAD_BYTES = 512 * 1024
+_ROW_GROUP_BYTES = 128 * 1024**2
+
 
 class MissingColumnsError(ValueError):
     """A table lacks columns of its declared schema, which Spark would silently read as null."""
@@ -34,8 +39,12 @@ class Table:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     headings: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The declared columns of the table. Raises ``MissingColumnsError`` if its files lack any."""
+    def read(self, spark: SparkSession, schema: StructType, *, spread: bool = False) -> DataFrame:
+        """The declared columns of the table. Raises ``MissingColumnsError`` if its files lack any.
+
+        Ask for ``spread`` before costly work on each row. A table that is a single modest file is then
+        dealt out to all cores instead of being left to one. Larger tables are never shuffled for this.
+        """
         stored = self._as_stored(schema)
         if self.format in _SELF_DESCRIBING:
             found = {name.lower() for name in self._configured(spark.read).load(self.path).columns}
@@ -43,6 +52,8 @@ class Table:
             if missing:
                 raise MissingColumnsError(f"{self.path} lacks these columns: {', '.join(missing)}")
         rows = self._configured(spark.read).schema(stored).load(self.path)
+        if spread and self._is_one_row_group(spark):
+            rows = rows.repartition(spark.sparkContext.defaultParallelism)
         return self._with_declared_names(rows, schema)
 
     def read_stream(self, spark: SparkSession, schema: StructType) -> DataFrame:
@@ -60,6 +71,10 @@ class Table:
         reader = self._configured(rows.sparkSession.read).schema(self._as_stored(rows.schema))
         return self._with_declared_names(reader.load(self.path), rows.schema)
 
+    def _is_one_row_group(self, spark: SparkSession) -> bool:
+        size = file_size(spark, self.path) if self.path and self.format in _SELF_DESCRIBING else None
+        return size is not None and _MIN_SPREAD_BYTES <= size <= _ROW_GROUP_BYTES
+
     def _write(self, rows: DataFrame, mode: str, folders_by: Sequence[str]) -> None:
         stored = rows.withColumnsRenamed(dict(self.headings)) if self.headings else rows
         writer = stored.write.mode(mode)

@@ -27,8 +27,8 @@ class NeighborhoodReportStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, archive: Table):
         super().__init__(spark, folder)
-        before_any_update = (F.lit(None).cast(schema.UPDATES[name].dataType).alias(name) for name in upsert.UPDATE_ORDER)
-        archived = archive.read(spark, schema.ARCHIVE).select(*self._COLUMNS, *before_any_update)
+        never_updated = (F.lit(None).cast(schema.UPDATES[name].dataType).alias(name) for name in upsert.UPDATE_ORDER)
+        archived = archive.read(spark, schema.ARCHIVE).select(*self._COLUMNS, *never_updated)
         self.cases = LayeredTable(archived, f"{folder}/cases")
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
