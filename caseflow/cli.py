@@ -36,6 +36,7 @@ JOBS = {
     "ingest": ingest.ingest,
     "extract": ingest.extract,
     "export": ingest.export_store,
+    "compare": ingest.compare_stores,
     "upsert": ingest.upsert_batch,
     "audit-upsert": ingest.audit_batch,
     "backfill": catch_up.backfill,
@@ -119,7 +120,7 @@ def _add_options(parser: argparse.ArgumentParser, name: str, kind: Any, default:
     if get_origin(kind) is UnionType:
         (kind,) = set(get_args(kind)) - {NoneType}
     if kind is Table:
-        return _add_table(parser, name, flag)
+        return _add_table(parser, name, flag, required=default is not None)
     if dataclasses.is_dataclass(kind):
         fields = dataclasses.fields(kind)
         parts = {each.name: _add_options(parser, each.name, each.type, getattr(default, each.name)) for each in fields}
@@ -138,16 +139,18 @@ def _add_options(parser: argparse.ArgumentParser, name: str, kind: Any, default:
     return lambda given: getattr(given, name)
 
 
-def _add_table(parser: argparse.ArgumentParser, name: str, flag: str) -> _Getter:
+def _add_table(parser: argparse.ArgumentParser, name: str, flag: str, required: bool) -> _Getter:
     parser.add_argument(flag, metavar="PATH", help="may be left out if the options locate the table")
     parser.add_argument(f"{flag}-format", default="parquet", metavar="FORMAT", help="default: parquet")
     _add_pairs(parser, f"{flag}-option", "an option of the format")
     parser.add_argument(f"{flag}-headings", action="store_true", help="columns are named as in the bulk download")
 
-    def table(given: argparse.Namespace) -> Table:
+    def table(given: argparse.Namespace) -> Table | None:
         path, options = getattr(given, name), dict(getattr(given, f"{name}_option"))
         if not (path or options):
-            parser.error(f"{flag} is required")
+            if required:
+                parser.error(f"{flag} is required")
+            return None
         headings = DOWNLOAD_HEADINGS if getattr(given, f"{name}_headings") else {}
         return Table(path, getattr(given, f"{name}_format"), options, headings)
 

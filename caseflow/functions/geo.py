@@ -12,6 +12,10 @@ SPACE_AXES = ("x", "y", "z")
 METRES_PER_LATITUDE = 111_195.0
 METRES_PER_LONGITUDE = 87_891.0
 
+# The city's bounds in degrees.
+CITY_LATITUDES = (37.5, 38.0)
+CITY_LONGITUDES = (-122.7, -122.2)
+
 
 def is_located() -> Column:
     """Whether a row's position is on the globe. Sources write (0, 0) for an unknown one."""
@@ -21,6 +25,11 @@ def is_located() -> Column:
     return present & in_range & ((latitude != 0) | (longitude != 0))
 
 
+def is_in_city(latitude: str = "latitude", longitude: str = "longitude") -> Column:
+    """Whether the position in the named columns is within the city's bounds; null if that is unknown."""
+    return F.col(latitude).between(*CITY_LATITUDES) & F.col(longitude).between(*CITY_LONGITUDES)
+
+
 def in_space() -> dict[str, Column]:
     """A row's position in metres from the Earth's centre.
 

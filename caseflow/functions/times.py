@@ -32,6 +32,9 @@ OWN_LAYOUTS = {
     "data_loaded_at": YEAR_FIRST,
 }
 
+# The option with which JSON and CSV keep a time's microseconds.
+TIME_AS_TEXT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+
 
 def wall_clock(moment: dt.date) -> Column:
     """A date's midnight, or a datetime, as a literal without a time zone."""

@@ -7,16 +7,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.functions.geo import METRES_PER_LATITUDE, METRES_PER_LONGITUDE, flat_offset, is_located
+from caseflow.functions.geo import METRES_PER_LATITUDE, METRES_PER_LONGITUDE, flat_offset, is_in_city, is_located
 from caseflow.functions.kernels import improve_guess
 from caseflow.operators.skew import join_lookup
 from caseflow.schema import BIGINT, DOUBLE, INT, STRING, record
 from caseflow.scratch import materialize
 from caseflow.sources.tables import from_records
 
-# The city's bounds in degrees, and its supervisor districts.
-CITY_LATITUDES = (37.5, 38.0)
-CITY_LONGITUDES = (-122.7, -122.2)
+# The city's supervisor districts.
 DISTRICTS = range(1, 12)
 
 _MAX_MEDIAN_PASSES = 30
@@ -94,7 +92,7 @@ def service_areas(cases: DataFrame, iterations: int = 10) -> DataFrame:
     Each iteration is one aggregation over the distinct positions that yields a row per district. A
     centre that no case is nearest to stays where it is.
     """
-    in_city = cases.where(F.col("latitude").between(*CITY_LATITUDES) & F.col("longitude").between(*CITY_LONGITUDES))
+    in_city = cases.where(is_in_city())
     district = F.col("supervisor_district")
     area_no = F.when(district.isin(*DISTRICTS), district.try_cast("int")).alias("area_no")
     positions = materialize(in_city.groupBy(area_no, "latitude", "longitude").agg(F.count("*").alias("n_rows")))

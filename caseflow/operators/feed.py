@@ -117,3 +117,26 @@ def field_census(lines: DataFrame, keys: Mapping[str, str] = FEED_KEYS) -> DataF
             "first_pull": F.min("pull_date").over(Window.partitionBy("feed_key")),
         }
     ).where(key.isNotNull())
+
+
+def pull_health(lines: DataFrame, look_back_days: int = LOOK_BACK_DAYS) -> DataFrame:
+    """Per pull: how many lines were accepted, stale or unreadable, and the gap before it.
+
+    ``missed_pulls`` counts the days without a pull since the one before. The look-back bridges a short gap.
+    ``uncovered_days`` counts the days that it doesn't reach, whose changes have to be fetched separately.
+    """
+    reason = F.col("reason")
+    one_row_per_pull = (
+        check_lines(lines, look_back_days)
+        .groupBy("pull_date")
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.count_if(reason.isNull()).alias("accepted"),
+            F.count_if(reason == "stale").alias("stale"),
+            F.count_if(reason != "stale").alias("unreadable"),
+        )
+    )
+    gap = F.datediff("pull_date", F.lag("pull_date").over(Window.orderBy("pull_date")))
+    return one_row_per_pull.withColumns(
+        {"missed_pulls": F.greatest(gap - 1, F.lit(0)), "uncovered_days": F.greatest(gap - look_back_days, F.lit(0))}
+    )

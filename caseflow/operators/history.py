@@ -1,15 +1,20 @@
 """How cases change from version to version, and how the pulls deliver those versions."""
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caseflow.functions.digests import digest
 from caseflow.functions.times import wall_clock
 from caseflow.operators import reports, upsert
 from caseflow.operators.ordering import SplitWindow, following, last_per_key, max_before, previous, sum_before
-from caseflow.schema import CASE_FIELDS
+from caseflow.operators.parsing import parse_times
+from caseflow.operators.skew import can_broadcast
+from caseflow.operators.sparse_joins import split_by_keys
+from caseflow.schema import CASE_FIELDS, CASE_TIMES
+from caseflow.scratch import materialize
 
 TRACKED_FIELDS = ("status", "responsible_agency", "category")
 
@@ -125,6 +130,33 @@ def field_changes(archive: DataFrame, updates: DataFrame) -> DataFrame:
     return compared.agg(per_field.alias("fields")).select(F.inline("fields"))
 
 
+def snapshot_changes(old_store: DataFrame, new_store: DataFrame) -> DataFrame:
+    """The documents 'added', 'removed' or 'changed' between two stores, the last with the ``fields`` that differ.
+
+    Only the case fields count, and a time that is merely written in another layout is no change. The
+    stores are matched by record ids and digests, so the unchanged documents are never shuffled.
+    """
+    stores, old, new = {"old": old_store, "new": new_store}, F.col("old"), F.col("new")
+
+    def side_by_side(sides: Mapping[str, DataFrame], value: Column) -> DataFrame:
+        before, after = (rows.select("record_id", value.alias(side)) for side, rows in sides.items())
+        return before.join(after, "record_id", "full").where(~old.eqNullSafe(new))
+
+    ids = materialize(side_by_side(stores, digest(old_store.select(*CASE_FIELDS).schema)).select("record_id"))
+    small = can_broadcast(ids)
+    differing = {
+        side: parse_times(split_by_keys(store, ids, small=small).inside, CASE_TIMES) for side, store in stores.items()
+    }
+    in_both = old.isNotNull() & new.isNotNull()
+    fields = F.array(*(F.when(in_both & ~old[name].eqNullSafe(new[name]), name) for name in CASE_FIELDS))
+    return side_by_side(differing, F.struct(*CASE_FIELDS)).select(
+        "record_id",
+        F.coalesce(new, old)["case_id"].alias("case_id"),
+        F.when(in_both, "changed").when(old.isNull(), "added").otherwise("removed").alias("change"),
+        F.array_compact(fields).alias("fields"),
+    )
+
+
 def lateness(updates: DataFrame) -> DataFrame:
     """How many versions were first pulled a given number of days after their update, and how often."""
     versions = (

@@ -2,14 +2,16 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StructField
+from pyspark.sql.types import AtomicType
 
+from caseflow.functions.digests import canonical
 from caseflow.functions.geo import is_located
 from caseflow.functions.times import ISO, OWN_LAYOUTS, has_shape
 from caseflow.operators.parsing import parsed, with_columns_once
 from caseflow.operators.skew import join_lookup
+from caseflow.operators.sparse_joins import join_sparse
 from caseflow.operators.upsert import identified
-from caseflow.schema import DOUBLE, STRING
+from caseflow.schema import STRING
 from caseflow.scratch import materialize
 
 
@@ -42,14 +44,10 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     columns = [column for column in rows.schema if isinstance(column.dataType, AtomicType)]
     names = F.lit([column.name for column in columns])
     is_text = F.get(F.lit([column.dataType == STRING for column in columns]), "place")
-
-    def as_text(column: StructField) -> Column:
-        # Adding zero turns -0.0 into 0.0, which is the same value.
-        return (F.col(column.name) + 0.0 if column.dataType == DOUBLE else F.col(column.name)).cast("string")
-
+    texts = F.array(*(canonical(column).cast("string") for column in columns))
     value, n_rows = F.col("value"), F.col("n_rows")
     counted = (
-        rows.select(F.posexplode(F.array(*map(as_text, columns))).alias("place", "value"))
+        rows.select(F.posexplode(texts).alias("place", "value"))
         .groupBy("place", "value")
         .agg(F.count("*").alias("n_rows"))
     )
@@ -88,7 +86,7 @@ def with_problems(cases: DataFrame) -> DataFrame:
     }
     none = F.array().cast("array<string>")
     problems = F.concat(*(F.when(fails, F.lit([name])).otherwise(none) for name, fails in checks.items()))
-    marked = join_lookup(cases, materialize(repeated_ids(cases)), ["case_id"])
+    marked = join_sparse(cases, materialize(repeated_ids(cases)), ["case_id"])
     return marked.select(*cases.columns, problems.alias("problems"))
 
 
@@ -103,7 +101,7 @@ def mark_duplicates(documents: DataFrame) -> DataFrame:
     )
     newest = F.max_by("record_id", F.struct(parsed("updated"), "record_id"))
     survivors = materialize(repeats.groupBy("case_id", "copies").agg(newest.alias("newest_id")))
-    return join_lookup(documents, survivors, ["case_id"]).select(
+    return join_sparse(documents, survivors, ["case_id"]).select(
         *documents.columns,
         F.coalesce("copies", F.lit(1)).alias("copies"),
         F.coalesce(F.col("newest_id") == F.col("record_id"), F.lit(True)).alias("is_newest"),

@@ -1,8 +1,7 @@
 """Whole-row upserts by case number.
 
 A case's last version replaces all its stored rows, even newer ones, nulls included; or it is added.
-The stored table is only ever filtered by the batch's case numbers, so it isn't shuffled as long as
-those are few enough to broadcast.
+The stored table is only ever split by the batch's case numbers, so the rows that stay aren't shuffled.
 """
 
 from collections.abc import Sequence
@@ -12,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.operators.ordering import SplitWindow, last_per_key, previous
-from caseflow.operators.skew import can_broadcast, join_lookup
+from caseflow.operators.sparse_joins import split_by_keys
 from caseflow.schema import CASE_FIELDS
 from caseflow.scratch import materialize
 
@@ -48,9 +47,7 @@ def last_updates(updates: DataFrame, order: Sequence[str] = UPDATE_ORDER) -> Dat
 def upsert(stored: DataFrame, winners: DataFrame) -> Upsert:
     """Set ``winners``, which hold one row per non-null case number, against the stored table."""
     winners = materialize(winners)
-    ids = winners.select("case_id")
-    small = can_broadcast(ids)
-    kept, replaced = (join_lookup(stored, ids, ["case_id"], how, small=small) for how in ("anti", "semi"))
+    replaced, kept = split_by_keys(stored, winners.select("case_id"))
     return Upsert(kept, replaced, winners)
 
 
@@ -68,7 +65,7 @@ def as_stored(winners: DataFrame, replaced: DataFrame) -> DataFrame:
 
 def rows_of_cases(stored: DataFrame, versions: DataFrame) -> DataFrame:
     """The stored rows of the cases that occur in ``versions``."""
-    return join_lookup(stored, materialize(identified(versions).select("case_id").distinct()), ["case_id"], "semi")
+    return split_by_keys(stored, materialize(identified(versions).select("case_id").distinct())).inside
 
 
 def stored_version() -> Column:

@@ -15,15 +15,12 @@ from caseflow.functions.times import MICROS_PER_HOUR, days_to_close, hours_to_cl
 from caseflow.operators.ordering import SplitWindow, sum_before
 from caseflow.operators.quantiles import exact_percentiles
 from caseflow.operators.skew import join_lookup
-from caseflow.schema import UNKNOWN
+from caseflow.schema import PLACEHOLDER_ADDRESSES, UNKNOWN
 from caseflow.scratch import materialize
 
 HOURS_PER_WEEK = 168
 SURVIVAL_DAYS = (0, 1, 7, 30, 90, 365)
 
-# What the source writes when a case has no address.
-PLACEHOLDER_ADDRESSES = ("", "No address given")
-
 
 def _with_sound_times(cases: DataFrame) -> DataFrame:
     """The cases with an opening time that are open or didn't close before it."""

@@ -1,7 +1,7 @@
 """The daily run: ingest, then reports and map, then features, then training."""
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +30,7 @@ def run(
     map_day: dt.date,
     look_back_days: int = feed.LOOK_BACK_DAYS,
     settings: ForestSettings = FULL_FOREST,
+    keys: Mapping[str, str] = schema.FEED_KEYS,
 ) -> DataFrame:
     """Run all five stages into ``output``, a folder for this day's run, and return a row for each.
 
@@ -37,8 +38,8 @@ def run(
     ended, it leaves a marker under ``completed``. A failure stops the later stages, and running again
     with the same arguments skips those that have a marker.
     """
-    stages = _Stages(spark, landing, store, output, map_day, look_back_days, settings)
-    inputs = {"landing": landing, "store": store, "look_back_days": look_back_days}
+    stages = _Stages(spark, landing, store, output, map_day, look_back_days, settings, keys)
+    inputs = {"landing": landing, "store": store, "look_back_days": look_back_days, "keys": dict(keys)}
 
     def complete(stage: Callable[[], dict], **own_inputs) -> dict:
         marker = f"{output}/completed/{stage.__name__}.json"
@@ -64,13 +65,15 @@ class _Stages:
     map_day: dt.date
     look_back_days: int
     settings: ForestSettings
+    keys: Mapping[str, str]
 
     @property
     def new_store(self) -> Table:
         return ingest_jobs.snapshot_in(f"{self.output}/ingest")
 
     def ingest(self) -> dict:
-        counts = ingest_jobs.ingest(self.spark, self.landing, self.store, f"{self.output}/ingest", self.look_back_days)
+        folder = f"{self.output}/ingest"
+        counts = ingest_jobs.ingest(self.spark, self.landing, self.store, folder, self.look_back_days, self.keys)
         return {"output_rows": counts["documents"], "cases_used": counts["matched"] + counts["inserted"]}
 
     def aggregate(self) -> dict:

@@ -43,16 +43,23 @@ def build_from_cases(cases: DataFrame, output: str, last_fit_year: int | None =
 
 
 def build(
-    spark: SparkSession, store: Table, output: str, trial: bool = False, last_fit_year: int | None = None
+    spark: SparkSession,
+    store: Table,
+    output: str,
+    trial: bool = False,
+    last_fit_year: int | None = None,
+    trial_target: Table | None = None,
 ) -> DataFrame:
     """Build the features of the raw store under ``output``, in place of earlier ones, and return them.
 
-    A trial writes only to the subfolder ``trial``, and so leaves the full table as it is.
+    A trial writes only to the subfolder ``trial``, and so leaves the full table as it is. Its rows can go to
+    a ``trial_target`` instead, such as a collection of a document database.
     """
     require_apart(spark, store.path, output)
     documents = store.read(spark, schema.STORE, spread=not trial)
     if trial:
-        return build_subset(documents, f"{output}/trial", last_fit_year=last_fit_year)
+        require_apart(spark, store.path, trial_target and trial_target.path)
+        return build_subset(documents, f"{output}/trial", last_fit_year=last_fit_year, target=trial_target)
     return build_from_cases(features.with_case_times(documents), output, last_fit_year)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from caseflow import schema
 from caseflow.operators import history, reports, upsert
 from caseflow.scratch import materialize
-from caseflow.sources.files import exists, write_json
+from caseflow.sources.files import exists, require_apart, write_json
 from caseflow.sources.layered import LayeredTable
 from caseflow.sources.tables import Table, from_records, load, save_folders
 
@@ -67,10 +67,12 @@ def backfill(
 
     ``state.json`` names the Parquet snapshot that holds the cases after the last pull.
     """
+    require_apart(spark, archive.path, output)
+    require_apart(spark, updates.path, output)
     cases = LayeredTable(archive.read(spark, schema.ARCHIVE), output)
     for _, batch in _pending_steps(cases, updates.read(spark, schema.UPDATES), pulls_per_step):
         winners = materialize(upsert.last_updates(batch, upsert.PULL_ORDER))
-        replaced = materialize(cases.read(only=winners))
+        replaced = materialize(cases.rows_of(winners))
         one_row_per_pull = (
             upsert.replay(replaced, batch, upsert.PULL_ORDER)
             .groupBy("pull_date")
@@ -95,6 +97,8 @@ def refresh_category_report(
     The archive is counted once. Each report keeps the sums behind its averages, so the next one only
     adds the new versions and takes back the replaced ones.
     """
+    require_apart(spark, archive.path, output)
+    require_apart(spark, updates.path, output)
     columns, path = ("case_id", "category", "opened", "closed"), f"{output}/report"
     cases = LayeredTable(archive.read(spark, schema.ARCHIVE).select(*columns), f"{output}/cases")
     for pulls, batch in _pending_steps(cases, updates.read(spark, schema.UPDATES), pulls_per_step):
@@ -104,7 +108,7 @@ def refresh_category_report(
         else:
             at_start = reports.tally(reports.with_both_times(cases.read()), ["category"])
         winners = materialize(history.last_updates_per_pull(batch.select(*columns, *upsert.PULL_ORDER)))
-        tallies = history.tallies_after_pulls(at_start, cases.read(only=winners), winners, pulls, "category")
+        tallies = history.tallies_after_pulls(at_start, cases.rows_of(winners), winners, pulls, "category")
         save_folders(tallies.select("*", reports.average_days()), path, "pull_date")
         log_entry = {"pulls": [{"pull_date": pull} for pull in pulls]}
         cases.commit(cases.last_layer() + 1, upsert.last_updates(winners, upsert.PULL_ORDER), log_entry)

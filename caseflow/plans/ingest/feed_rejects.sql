@@ -1,9 +1 @@
-SELECT line_id, pull_date,
-       CASE WHEN doc IS NULL THEN 'not_object'
-            WHEN id_text IS NULL THEN 'missing_id'
-            WHEN case_id IS NULL THEN 'bad_id'
-            WHEN updated IS NULL THEN 'bad_updated'
-            WHEN updated < pull_date - 2 THEN 'stale' END AS reason,
-       payload
-FROM {{typed_feed}}
-WHERE reason IS NOT NULL
+SELECT line_id, pull_date, reason, payload FROM {{checked_feed}} WHERE reason IS NOT NULL

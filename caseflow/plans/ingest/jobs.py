@@ -83,7 +83,7 @@ def ingest(
         )
         return counts | {"rejected": rejected, "documents": documents}
 
-    inputs = {"landing": landing, "store": store, "look_back_days": look_back_days}
+    inputs = {"landing": landing, "store": store, "look_back_days": look_back_days, "keys": dict(keys)}
     return run_once(spark, f"{output}/{COMPLETION_MARKER}", inputs, work)
 
 
@@ -113,6 +113,8 @@ def audit_batch(spark: SparkSession, archive: Table, updates: Table, output: str
 
     Under ``output`` it writes the ``outcomes``, which it returns, the ``inserted_ids`` and ``counts.json``.
     """
+    require_apart(spark, archive.path, output)
+    require_apart(spark, updates.path, output)
     batch = updates.read(spark, schema.UPDATES)
     steps = upsert.replay(upsert.rows_of_cases(archive.read(spark, schema.ARCHIVE), batch), batch)
     outcomes = save(steps.select("update_id", "case_id", "outcome"), f"{output}/outcomes")
@@ -121,16 +123,19 @@ def audit_batch(spark: SparkSession, archive: Table, updates: Table, output: str
     return outcomes
 
 
-def default_cutoff(run_date: dt.date | None = None) -> dt.date:
-    """The first day that an extract on ``run_date``, by default today, looks back to."""
-    return (run_date or dt.date.today()) - dt.timedelta(days=feed.LOOK_BACK_DAYS)
+def compare_stores(spark: SparkSession, old: Table, new: Table, output: str) -> DataFrame:
+    """Save and return the documents that differ between two stores, to check an ingest or a migration."""
+    require_apart(spark, old.path, output)
+    require_apart(spark, new.path, output)
+    old_store, new_store = (store.read(spark, schema.STORE, spread=True) for store in (old, new))
+    return save(history.snapshot_changes(old_store, new_store), output)
 
 
 def extract(spark: SparkSession, archive: Table, output: str, cutoff: dt.date | None = None) -> DataFrame:
-    """Write the cases changed since ``cutoff`` as JSON records, and return them as read back."""
+    """Write the cases changed since ``cutoff``, by default two days ago, as JSON records, and return them."""
     require_apart(spark, archive.path, output)
-    changed = history.changed_since(archive.read(spark, schema.ARCHIVE), cutoff or default_cutoff())
-    return Table(output, "json").replace(changed)
+    cutoff = cutoff or dt.date.today() - dt.timedelta(days=feed.LOOK_BACK_DAYS)
+    return Table(output, "json").replace(history.changed_since(archive.read(spark, schema.ARCHIVE), cutoff))
 
 
 def export_store(spark: SparkSession, store: Table, target: Table) -> DataFrame:

@@ -20,15 +20,26 @@ from caseflow.sources.data_folder import (
 from caseflow.sources.tables import Table, load, save
 
 
-def daily_ingest(spark: SparkSession, data_dir: str, look_back_days: int = feed.LOOK_BACK_DAYS) -> DataFrame:
-    """The store after the feed's recent lines are upserted, with times parsed and each row's origin."""
+def _ingested_store(spark: SparkSession, data_dir: str, look_back_days: int = feed.LOOK_BACK_DAYS) -> Table:
     folder = new_folder(spark, "ingest")
     landing, output = land_feed(spark, data_dir, f"{folder}/landing"), f"{folder}/output"
     jobs.ingest(spark, landing, store_table(data_dir), output, look_back_days)
-    snapshot = load(spark, jobs.snapshot_in(output).path, schema.extended(schema.STORE, origin=schema.STRING))
+    return jobs.snapshot_in(output)
+
+
+def daily_ingest(spark: SparkSession, data_dir: str, look_back_days: int = feed.LOOK_BACK_DAYS) -> DataFrame:
+    """The store after the feed's recent lines are upserted, with times parsed and each row's origin."""
+    new_store = _ingested_store(spark, data_dir, look_back_days)
+    snapshot = load(spark, new_store.path, schema.extended(schema.STORE, origin=schema.STRING))
     return parse_times(snapshot, schema.CASE_TIMES).select(*schema.CASE_FIELDS, "origin")
 
 
+def store_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents the ingest adds, removes and changes, found by comparing the old store with the new."""
+    new_store = _ingested_store(spark, data_dir)
+    return jobs.compare_stores(spark, store_table(data_dir), new_store, new_folder(spark, "changes"))
+
+
 def store_export_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole store, exported as JSON documents and loaded again."""
     return jobs.export_store(spark, store_table(data_dir), Table(new_folder(spark, "export"), "json"))
@@ -64,10 +75,16 @@ def feed_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.field_census(read_feed(spark, data_dir))
 
 
+def feed_pull_health(spark: SparkSession, data_dir: str, look_back_days: int = feed.LOOK_BACK_DAYS) -> DataFrame:
+    """How much of each pull was usable, and whether missed pulls left days that no look-back covers."""
+    return feed.pull_health(read_feed(spark, data_dir), look_back_days)
+
+
 def incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cases that an extract on the day after the archive's last update writes as JSON records."""
-    run_date = read_archive(spark, data_dir).agg(F.date_add(F.max("updated").cast("date"), 1)).first()[0]
-    return jobs.extract(spark, archive_table(data_dir), new_folder(spark, "extract"), jobs.default_cutoff(run_date))
+    run_date = F.date_add(F.max("updated").cast("date"), 1)
+    cutoff = read_archive(spark, data_dir).agg(F.date_sub(run_date, feed.LOOK_BACK_DAYS)).first()[0]
+    return jobs.extract(spark, archive_table(data_dir), new_folder(spark, "extract"), cutoff)
 
 
 def upsert_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,9 @@ def _stage(spark: SparkSession, table: str, updates: Table, staged: str) -> dict
     counted = zip(_MOVES, (stored, change.replaced, change.winners))
     years = _side_by_side([rows.groupBy(YEAR).agg(F.count("*").alias(name)) for name, rows in counted]).collect()
     touched = [year[YEAR] for year in years if year.rows_removed or year.rows_added]
-    save(change.state().where(_in_years(touched)).drop("origin"), staged, [YEAR])
+    # The rows that stay come from files of one year each. The new ones are gathered by year to make few files.
+    arriving = upsert.as_stored(change.winners, change.replaced).select(*BY_YEAR.names).hint("rebalance", YEAR)
+    save(change.kept.where(_in_years(touched)).unionByName(arriving), staged, [YEAR])
     return {"years": [year.asDict() for year in years]}
 
 

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.operators import centers, incidents, maps, nearest
+from caseflow.operators import centers, incidents, maps, nearest, positions
 from caseflow.plans.maps import jobs
 from caseflow.scratch import new_folder
 from caseflow.sources.data_folder import read_archive, read_store, store_table
@@ -47,6 +47,11 @@ def fill_missing_neighborhoods(spark: SparkSession, data_dir: str, max_distance_
     return nearest.fill_neighborhoods(read_archive(spark, data_dir), max_distance_m)
 
 
+def repair_case_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A likely position for each case that maps would drop or misplace and features would set to 0."""
+    return positions.repair_positions(read_archive(spark, data_dir))
+
+
 def incident_groups(
     spark: SparkSession, data_dir: str, max_distance_m: float = 50.0, max_hours: float = 24.0
 ) -> DataFrame:

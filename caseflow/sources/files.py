@@ -29,6 +29,17 @@ def file_size(spark: SparkSession, path: str) -> int | None:
     return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
 
 
+def row_groups(spark: SparkSession, path: str) -> int:
+    """The number of row groups in a Parquet file, which is the most tasks that can read it."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    file_system, location = _locate(spark, path)
+    reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(location, file_system.getConf()))
+    try:
+        return reader.getRowGroups().size()
+    finally:
+        reader.close()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if it doesn't exist."""
     file_system, location = _locate(spark, folder)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from caseflow.operators.ordering import last_per_key
 from caseflow.operators.skew import can_broadcast, join_lookup
+from caseflow.operators.sparse_joins import split_by_keys
 from caseflow.schema import BIGINT, extended
 from caseflow.sources.files import names_in, read_json, write_json
 from caseflow.sources.tables import load, save
@@ -57,26 +58,37 @@ class LayeredTable:
             write_json(self._spark, f"{path}.json", {"last_layer": number})
         return path
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; or those whose key occurs in ``only``, a materialized table with few rows per key."""
-        snapshot, keys = self._last_snapshot(), [self._key]
-        base = self._base
+    def read(self) -> DataFrame:
+        """The current rows."""
+        base, changes = self._parts()
+        if changes is None:
+            return base
+        return self._overlaid(split_by_keys(base, changes.select(self._key)).outside, changes)
+
+    def rows_of(self, batch: DataFrame) -> DataFrame:
+        """The current rows whose key occurs in ``batch``, a materialized table with few rows per key."""
+        base, changes = self._parts()
+        wanted = batch.select(self._key)
+        if changes is None:
+            return split_by_keys(base, wanted).inside.select(*base.columns)
+        small = can_broadcast(wanted)
+        untouched = split_by_keys(base, wanted.join(changes, self._key, "anti"), small=small).inside
+        return self._overlaid(untouched, join_lookup(changes, wanted, [self._key], "semi", small=small))
+
+    def _parts(self) -> tuple[DataFrame, DataFrame | None]:
+        """The last snapshot, or else the base, and the rows of the layers above it if there are any."""
+        snapshot, base = self._last_snapshot(), self._base
         if snapshot >= 0:
             base = load(self._spark, f"{self._folder}/snapshots/{snapshot}", base.schema)
-        wanted = None if only is None else only.select(self._key)
-        small = None if wanted is None else can_broadcast(wanted)
-
-        def restricted(rows: DataFrame) -> DataFrame:
-            return rows if wanted is None else join_lookup(rows, wanted, keys, "semi", small=small)
-
         layers = self._layers_above(snapshot)
         if not layers:
-            return restricted(base).select(*base.columns)
-        with_layer = extended(base.schema, layer=BIGINT)
-        changes = load(self._spark, f"{self._folder}/layers", with_layer).where(F.col("layer").isin(layers))
-        untouched = join_lookup(restricted(base), changes.select(self._key), keys, "anti")
-        newest = last_per_key(restricted(changes), keys, ["layer"])
-        return untouched.unionByName(newest.drop("layer")).select(*base.columns)
+            return base, None
+        changes = load(self._spark, f"{self._folder}/layers", extended(base.schema, layer=BIGINT))
+        return base, changes.where(F.col("layer").isin(layers))
+
+    def _overlaid(self, untouched: DataFrame, changes: DataFrame) -> DataFrame:
+        newest = last_per_key(changes, [self._key], ["layer"]).drop("layer")
+        return untouched.unionByName(newest).select(*self._base.columns)
 
     def _last_snapshot(self) -> int:
         return max(self._logged("snapshots"), default=-1)

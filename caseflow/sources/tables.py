@@ -9,17 +9,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from caseflow.functions.times import TIME_AS_TEXT
 from caseflow.schema import record
-from caseflow.sources.files import file_size
+from caseflow.sources.files import file_size, row_groups
 
 # Formats whose files list their columns. In the others, an absent field is simply null.
 _SELF_DESCRIBING = ("parquet", "orc")
-TIME_AS_TEXT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
-_FORMAT_OPTIONS = {"json": TIME_AS_TEXT, "csv": TIME_AS_TEXT}
 
-# The sizes at which a lone file is worth sharing out, but is usually one row group and so can't be split.
-_MIN_SPREAD_BYTES = 512 * 1024
-_ROW_GROUP_BYTES = 128 * 1024**2
+# By default Spark would read a damaged record as nulls, and CSV columns by position whatever their heading.
+_TEXT_OPTIONS = TIME_AS_TEXT | {"mode": "FAILFAST"}
+_FORMAT_OPTIONS = {
+    "json": _TEXT_OPTIONS,
+    "csv": _TEXT_OPTIONS | {"header": "true", "enforceSchema": "false", "multiLine": "true", "escape": '"'},
+}
+
+# The least part of a file that is worth a task of its own, and the largest file that is shuffled for more tasks.
+_MIN_BYTES_PER_TASK = 128 * 1024
+_MAX_SPREAD_BYTES = 128 * 1024**2
 
 
 class MissingColumnsError(ValueError):
@@ -42,8 +48,8 @@ class Table:
     def read(self, spark: SparkSession, schema: StructType, *, spread: bool = False) -> DataFrame:
         """The declared columns of the table. Raises ``MissingColumnsError`` if its files lack any.
 
-        Ask for ``spread`` before costly work on each row. A table that is a single modest file is then
-        dealt out to all cores instead of being left to one. Larger tables are never shuffled for this.
+        Ask for ``spread`` before costly work on each row. A table that is one modest Parquet file with too
+        few row groups for the cores is then dealt out to them. No other table is shuffled for this.
         """
         stored = self._as_stored(schema)
         if self.format in _SELF_DESCRIBING:
@@ -52,9 +58,7 @@ class Table:
             if missing:
                 raise MissingColumnsError(f"{self.path} lacks these columns: {', '.join(missing)}")
         rows = self._configured(spark.read).schema(stored).load(self.path)
-        if spread and self._is_one_row_group(spark):
-            rows = rows.repartition(spark.sparkContext.defaultParallelism)
-        return self._with_declared_names(rows, schema)
+        return self._with_declared_names(self._spread(rows) if spread else rows, schema)
 
     def read_stream(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The rows of the table as they arrive."""
@@ -71,9 +75,13 @@ class Table:
         reader = self._configured(rows.sparkSession.read).schema(self._as_stored(rows.schema))
         return self._with_declared_names(reader.load(self.path), rows.schema)
 
-    def _is_one_row_group(self, spark: SparkSession) -> bool:
-        size = file_size(spark, self.path) if self.path and self.format in _SELF_DESCRIBING else None
-        return size is not None and _MIN_SPREAD_BYTES <= size <= _ROW_GROUP_BYTES
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        size = file_size(spark, self.path) if self.path and self.format == "parquet" else None
+        if size is None or size > _MAX_SPREAD_BYTES:
+            return rows
+        tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_BYTES_PER_TASK)
+        return rows.repartition(tasks) if tasks > 2 * row_groups(spark, self.path) else rows
 
     def _write(self, rows: DataFrame, mode: str, folders_by: Sequence[str]) -> None:
         stored = rows.withColumnsRenamed(dict(self.headings)) if self.headings else rows

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from caseflow import schema
+from caseflow.functions.digests import digest
 from caseflow.operators import history, upsert
 from caseflow.operators.ordering import last_per_key
 from caseflow.plans.training.scoring import Scorer
 from caseflow.schema import BIGINT, CASE_FIELDS, DOUBLE, STRING, TIMESTAMP, record
 from caseflow.scratch import materialize
 from caseflow.sources.layered import LayeredTable
-from caseflow.sources.tables import TIME_AS_TEXT, from_records, load
+from caseflow.sources.tables import from_records, load
 from caseflow.streaming.base import StreamJob, append_to_folder, first_arrivals, upsert_each_batch
 
 
@@ -24,13 +25,8 @@ class DistinctVersionsStream(StreamJob):
     arrivals_schema = schema.UPDATES
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        # Adding zero turns -0.0 into 0.0, which is the same value.
-        values = (
-            (F.col(column.name) + 0.0 if column.dataType == DOUBLE else F.col(column.name)).alias(column.name)
-            for column in schema.CASE
-        )
-        digest = F.unhex(F.sha2(F.to_json(F.struct(*values), TIME_AS_TEXT), 256))
-        versions = first_arrivals(upsert.identified(arrivals).withColumn("digest", digest), ["digest"], "update_id")
+        digested = upsert.identified(arrivals).withColumn("digest", digest(schema.CASE))
+        versions = first_arrivals(digested, ["digest"], "update_id")
         return append_to_folder(versions.select(*CASE_FIELDS), f"{self.folder}/versions")
 
     def result(self) -> DataFrame:
@@ -67,7 +63,7 @@ class StatusChangeStream(StreamJob):
 
     def _emit_events(self, updates: DataFrame, batch_id: int) -> DataFrame:
         updates = materialize(updates)
-        remembered = self.last_fresh.read(only=materialize(updates.select("case_id").distinct()))
+        remembered = self.last_fresh.rows_of(materialize(updates.select("case_id").distinct()))
         # A remembered version has no update id, and so comes before the batch's.
         versions = updates.unionByName(materialize(remembered), allowMissingColumns=True)
         fresh = materialize(history.fresh_versions(versions, ["update_id"]))

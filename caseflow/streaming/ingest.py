@@ -1,5 +1,7 @@
 """Continuous ingest of feed lines into the store."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -23,8 +25,9 @@ class IngestStream(StreamJob):
 
     arrivals_schema = schema.FEED
 
-    def __init__(self, spark: SparkSession, folder: str, store: Table):
+    def __init__(self, spark: SparkSession, folder: str, store: Table, keys: Mapping[str, str] = schema.FEED_KEYS):
         super().__init__(spark, folder)
+        self.keys = keys
         documents = store.read(spark, schema.STORE).withColumn("line_id", F.lit(None).cast("bigint"))
         self.documents = LayeredTable(documents, f"{folder}/store")
 
@@ -36,11 +39,11 @@ class IngestStream(StreamJob):
         return self.documents.read()
 
     def _newer_documents(self, lines: DataFrame, batch_id: int) -> DataFrame:
-        accepted, _ = sort_lines(lines, f"{self.folder}/lines/batch={batch_id}", look_back_days=None)
-        candidates = materialize(feed.latest_documents(accepted))
+        accepted, _ = sort_lines(lines, f"{self.folder}/lines/batch={batch_id}", look_back_days=None, keys=self.keys)
+        candidates = materialize(feed.latest_documents(accepted, self.keys))
         # Of equal update times the later line wins, and any line wins over a document without one.
         stored = (
-            self.documents.read(only=candidates)
+            self.documents.rows_of(candidates)
             .groupBy("case_id")
             .agg(
                 F.min("record_id").alias("record_id"),

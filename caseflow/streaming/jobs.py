@@ -1,8 +1,12 @@
 """The streams as jobs. Each runs until stopped if given an ``interval``, and otherwise only catches up."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.plans.training.scoring import Scorer
+from caseflow.schema import FEED_KEYS
+from caseflow.sources.files import require_apart
 from caseflow.sources.tables import Table
 from caseflow.streaming.base import StreamJob
 from caseflow.streaming.events import DistinctVersionsStream, ScoreStream, StatusChangeStream
@@ -11,13 +15,21 @@ from caseflow.streaming.reports import HourlyActivityStream, NeighborhoodReportS
 
 
 def _run(job: StreamJob, source: Table, interval: str | None) -> DataFrame:
+    require_apart(job.spark, source.path, job.folder)
     job.start(source, interval).awaitTermination()
     return job.result()
 
 
-def ingest(spark: SparkSession, landing: Table, store: Table, output: str, interval: str | None = None) -> DataFrame:
+def ingest(
+    spark: SparkSession,
+    landing: Table,
+    store: Table,
+    output: str,
+    interval: str | None = None,
+    keys: Mapping[str, str] = FEED_KEYS,
+) -> DataFrame:
     """Upsert feed lines into the store as they land, never over newer data."""
-    return _run(IngestStream(spark, output, store), landing, interval)
+    return _run(IngestStream(spark, output, store, keys), landing, interval)
 
 
 def distinct_versions(spark: SparkSession, updates: Table, output: str, interval: str | None = None) -> DataFrame:

@@ -49,7 +49,7 @@ class NeighborhoodReportStream(StreamJob):
 
     def _publish(self, updates: DataFrame, batch_id: int) -> DataFrame:
         candidates = materialize(upsert.last_updates(updates))
-        before = materialize(self.cases.read(only=candidates))
+        before = materialize(self.cases.rows_of(candidates))
         after = materialize(upsert.last_updates(candidates.unionByName(before)))
         changes = self._contributions(after).unionByName(reports.taken_back(self._contributions(before)))
         report = reports.add_up(self._tallies().unionByName(changes), ["neighborhood"]).where(F.col("n_rows") > 0)

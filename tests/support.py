@@ -172,3 +172,16 @@ def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute ``rows``, with adaptive execution off, and count the rows that all its shuffles move."""
+
+    def below(node) -> int:
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(place)) for place in range(children.size()))
+
+    plan = rows._jdf.queryExecution().executedPlan()
+    plan.execute().count()
+    return below(plan)

@@ -69,6 +69,22 @@ def test_jobs_chain_on_the_command_line(spark, tmp_path, capsys):
     assert "predicted_hours: double" in capsys.readouterr().out
 
 
+def test_a_trial_can_write_its_rows_to_another_table(spark, tmp_path):
+    target = f"--trial-target {tmp_path}/subset --trial-target-format orc"
+    cli.main(f"features --store {store_table(data_dir('sf0.001')).path} --output {tmp_path} --trial {target}".split())
+    assert spark.read.orc(f"{tmp_path}/subset").count() == read_json(tmp_path / "trial/counts.json")["after_encoding"]
+
+
+def test_a_download_with_a_renamed_key_streams_into_the_store(spark, empty_dir, tmp_path, capsys):
+    sent = {"service_request_id": "5", "updated_datetime": "2026-03-09T10:00:00.000", "area": "Old Docks"}
+    (tmp_path / "download.json").write_text(json.dumps([sent]))
+    download = f"--download {tmp_path}/download.json --pages --pull-date 2026-03-10"
+    cli.main(f"land {download} --landing {tmp_path}/landing --show 0".split())
+    tables = f"--landing {tmp_path}/landing/* --landing-format json --store {store_table(empty_dir).path}"
+    cli.main(f"stream-ingest {tables} --output {tmp_path}/stream --keys neighborhood=area".split())
+    assert "Old Docks" in capsys.readouterr().out
+
+
 def test_ingest_prints_its_counts(spark, tmp_path, capsys):
     folder = data_dir("sf0.001")
     tables = f"--landing {folder}/case_feed.parquet --store {folder}/case_store.parquet"

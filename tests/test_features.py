@@ -25,7 +25,8 @@ def test_encoding_equals_spark_mls_indexer_and_assembler(spark, tmp_path):
     indexer = StringIndexer(inputCols=list(LABEL_COLUMNS), outputCols=list(FEATURE_NAMES[8:]), handleInvalid="keep")
     assembler = VectorAssembler(inputCols=list(FEATURE_NAMES), outputCol="vector")
     fitted = Pipeline(stages=[indexer, assembler]).fit(resolved.where("opened_year <= 2015"))
-    expected = fitted.transform(resolved).select("case_id", vector_to_array("vector").alias("features"), "resolution_hours")
+    as_array = vector_to_array("vector").alias("features")
+    expected = fitted.transform(resolved).select("case_id", as_array, "resolution_hours")
     jobs.save_indexes(resolved, str(tmp_path), last_fit_year=2015)
     assert_same_rows(jobs.load_indexes(spark, str(tmp_path)).encode(resolved), expected)
 
@@ -36,7 +37,8 @@ def test_a_trial_leaves_the_full_table_alone_and_reports_its_counts(spark, awkwa
     subset = jobs.build(spark, store_table(data_dir("sf0.1")), str(tmp_path), trial=True)
     assert_matches_statement(subset, queries.build_feature_subset, data_dir("sf0.1"))
     assert full.items() <= files_in(tmp_path).items()
-    assert read_json(tmp_path / "trial/counts.json") == dict.fromkeys(["after_filtering", "after_encoding"], subset.count())
+    counts = read_json(tmp_path / "trial/counts.json")
+    assert counts == dict.fromkeys(["after_filtering", "after_encoding"], subset.count())
 
 
 def test_the_sample_is_whole_even_if_all_digests_are_large(spark):
@@ -49,11 +51,13 @@ def test_refreshing_twice_changes_nothing(spark, awkward_dir, tmp_path):
     built, updates = f"{tmp_path}/built", updates_table(awkward_dir)
     jobs.build_from_cases(read_archive(spark, awkward_dir), built)
     once = jobs.refresh(spark, jobs.table_in(built), jobs.indexes_in(built), updates, f"{tmp_path}/once")
-    assert_same_rows(jobs.refresh(spark, f"{tmp_path}/once", jobs.indexes_in(built), updates, f"{tmp_path}/twice"), once)
+    twice = jobs.refresh(spark, f"{tmp_path}/once", jobs.indexes_in(built), updates, f"{tmp_path}/twice")
+    assert_same_rows(twice, once)
 
 
 def test_splits_follow_their_cutoffs_for_any_finite_year(spark):
-    years = {-1e300: "train", 2010.9: "train", 2011.0: "validation", 2013.5: "validation", 2014.0: "test", 1e300: "test"}
+    years = {-1e300: "train", 2010.9: "train", 2011.0: "validation", 2013.5: "validation"}
+    years |= {2014.0: "test", 1e300: "test"}
     rows = [{"features": [year] * 14, "resolution_hours": 1e6} for year in years]
     labelled = splits.labelled(from_records(spark, rows, schema.FEATURE_TABLE), splits.Cutoffs(2010, 2013)).collect()
     assert {row.features[7]: row.split_name for row in labelled} == years
@@ -66,12 +70,14 @@ def counted(rows):
 
 def test_samples_are_fair_and_repeatable(spark):
     folder = data_dir("sf0.1")
-    whole, sample = counted(splits.labelled(read_features(spark, folder))), counted(queries.sample_splits(spark, folder))
+    whole = counted(splits.labelled(read_features(spark, folder)))
+    sample = counted(queries.sample_splits(spark, folder))
     assert sample <= whole
     for name in splits.SPLITS:
         all_years, years = (Counter(row[2][7] for row in rows.elements() if row[0] == name) for rows in (whole, sample))
         assert years == all_years if all_years.total() <= 5000 else 4600 <= years.total() <= 5400
-        assert all(abs(years[year] / years.total() - size / all_years.total()) < 0.04 for year, size in all_years.items())
+        for year, size in all_years.items():
+            assert abs(years[year] / years.total() - size / all_years.total()) < 0.04
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
         assert counted(queries.sample_splits(spark, folder)) == sample
 

@@ -56,12 +56,14 @@ def test_hours_to_close_drop_fractions_and_ignore_daylight_saving(spark):
         ("1969-12-31 23:59:59.500", "1970-01-01 00:00:00.400"),
         ("2024-01-01 00:00:00.100", "2024-01-01 00:00:00.900"),
     ]
-    cases = from_records(spark, ({"opened": at(a), "closed": at(b)} for a, b in spans), record(opened=TIMESTAMP, closed=TIMESTAMP))
+    records = ({"opened": at(opened), "closed": at(closed)} for opened, closed in spans)
+    cases = from_records(spark, records, record(opened=TIMESTAMP, closed=TIMESTAMP))
     assert [row[0] for row in cases.select(times.hours_to_close()).collect()] == [24, 1 / 3600, 1 / 3600, 0]
 
 
 def test_a_payload_must_be_one_whole_object(spark):
-    broken = [None, "", "null", "[]", '[{"a":1}]', '{"a":1} x', '{"a":1}{}', '{"a":1},{}', '{"a":1}]', '{"a":1,}', '{"a"']
+    broken = [None, "", "null", "[]", '[{"a":1}]', '{"a":1} x', '{"a":1}{}', '{"a":1},{}']
+    broken += ['{"a":1}]', '{"a":1,}', '{"a"']
     found = evaluate(spark, payloads.object_fields(F.col("value")), [' {"a":"\\u00e9","b":null}\n', "{}", *broken])
     assert found == [{"a": "é", "b": None}, {}, *[None] * len(broken)]
 
@@ -75,7 +77,8 @@ def test_an_exponent_is_allowed_only_in_a_json_number(spark):
 
 
 def test_means_are_rounded_away_from_zero(spark):
-    assert evaluate(spark, numbers.rounded_mean(F.col("value"), F.lit(20)), [1, 23, -23, 0], BIGINT) == [0.1, 1.2, -1.2, 0]
+    over_twenty = numbers.rounded_mean(F.col("value"), F.lit(20))
+    assert evaluate(spark, over_twenty, [1, 23, -23, 0], BIGINT) == [0.1, 1.2, -1.2, 0]
     assert evaluate(spark, numbers.rounded_mean(F.col("value"), F.lit(0)), [0], BIGINT) == [None]
 
 

@@ -13,7 +13,17 @@ from caseflow.plans.ingest import catch_up, jobs, queries, year_folders
 from caseflow.sources import layered
 from caseflow.sources.data_folder import archive_table, land_feed, read_updates, store_table, updates_table
 from caseflow.sources.tables import Table, from_records
-from tests.support import assert_matches_statement, assert_same_rows, at, files_in, read_json, stopping_at, write_table
+from tests.support import (
+    assert_matches_statement,
+    assert_same_rows,
+    at,
+    files_in,
+    read_json,
+    settings,
+    stopping_at,
+    write_data_folder,
+    write_table,
+)
 
 PULL = dt.date(2026, 3, 10)
 
@@ -43,6 +53,49 @@ def small_ingest(tmp_path):
     return landing, write_table(tmp_path / "store.parquet", documents, schema.STORE)
 
 
+def test_landed_lines_are_numbered_by_pull_file_and_line(spark, tmp_path):
+    download, payloads = tmp_path / "download", [f'{{"service_request_id":{number}}}' for number in range(300)]
+    download.mkdir()
+    (download / "a.txt").write_text("\n".join(payloads[:40]))
+    (download / "b.txt").write_text("\n".join(payloads[40:]))
+    pulls = [PULL, PULL + dt.timedelta(days=1)]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        for pull in (*reversed(pulls), PULL):
+            jobs.land(spark, str(download), pull, f"{tmp_path}/landing")
+    lines = sorted(Table(f"{tmp_path}/landing/*", "json").read(spark, schema.FEED).collect())
+    assert [each[1:] for each in lines] == [(pull, payload) for pull in pulls for payload in payloads]
+    assert len({each.line_id for each in lines}) == len(lines)
+
+
+def test_landed_pages_are_ingested_and_an_error_page_is_quarantined(spark, small_ingest, tmp_path):
+    download, records = tmp_path / "download", [line(0, 8, "2026-03-09T10", lat=37.5), line(0, "2", "2026-03-09T11")]
+    download.mkdir()
+    (download / "1.json").write_text("[" + ",\n".join(each["payload"] for each in records) + "]")
+    # This error page is made up for the test.
+    (download / "2.json").write_text("<html>\nBusy</html>")
+    jobs.land(spark, str(download), PULL, f"{tmp_path}/landing", pages=True)
+    counts = jobs.ingest(spark, Table(f"{tmp_path}/landing/{PULL}", "json"), small_ingest[1], f"{tmp_path}/out")
+    assert counts == {"rejected": 1, "inserted": 1, "matched": 1, "modified": 1, "documents": 5}
+    assert spark.read.parquet(f"{tmp_path}/out/lines/verdict=quarantined").first().payload == "<html>\nBusy</html>"
+    assert spark.read.parquet(f"{tmp_path}/out/store").where("case_id = 8").first().latitude == 37.5
+
+
+def test_a_gap_longer_than_the_look_back_leaves_days_uncovered(spark):
+    lines = ({"line_id": day, "pull_date": PULL + dt.timedelta(days=day)} for day in (0, 1, 3, 8))
+    pulls = sorted(feed.pull_health(from_records(spark, lines, schema.FEED)).collect())
+    assert [(pull.missed_pulls, pull.uncovered_days) for pull in pulls] == [(0, 0), (0, 0), (1, 0), (4, 3)]
+
+
+def test_comparing_stores_finds_what_an_ingest_did_but_no_change_of_layout(spark, small_ingest, tmp_path):
+    jobs.ingest(spark, *small_ingest, f"{tmp_path}/out")
+    changes = jobs.compare_stores(spark, small_ingest[1], jobs.snapshot_in(f"{tmp_path}/out"), f"{tmp_path}/changes")
+    assert sorted(row[1:] for row in changes.collect()) == [
+        (1, "changed", ["updated", "status"]),
+        (1, "removed", []),
+        (3, "added", []),
+    ]
+
+
 def test_ingest_writes_snapshot_counts_ids_and_quarantine(spark, small_ingest, tmp_path):
     output = f"{tmp_path}/out"
     counts = jobs.ingest(spark, *small_ingest, output, keys=schema.FEED_KEYS | {"neighborhood": "area"})
@@ -101,6 +154,11 @@ def test_an_extract_looks_two_days_back_by_default(spark, tmp_path):
     assert [each["record_id"] for each in written] == ["in"]
 
 
+def test_an_extract_copes_with_an_update_on_the_calendars_last_day(spark, tmp_path):
+    folder = write_data_folder(tmp_path, case_archive=[{"record_id": "a", "updated": dt.datetime.max}])
+    assert [row.cutoff for row in queries.incremental_extract(spark, folder).collect()] == [dt.date(9999, 12, 30)]
+
+
 VERSIONS = strategies.lists(
     strategies.fixed_dictionaries(
         {

@@ -1,15 +1,17 @@
 """Harmonising respelled and renamed labels."""
 
 import datetime as dt
+from collections import defaultdict
 
 import pytest
 
 from caseflow import schema
 from caseflow.operators import harmonize
-from caseflow.plans.quality import queries
+from caseflow.plans.quality import jobs, queries
 from caseflow.scratch import materialize
+from caseflow.sources.data_folder import archive_table, read_archive
 from caseflow.sources.tables import from_records
-from tests.support import at, data_dir
+from tests.support import assert_same_rows, at, data_dir, write_table
 
 
 def used(category, request_type, days):
@@ -38,7 +40,8 @@ def test_spellings_and_chains_of_renamings_get_one_label(spark):
     ]
     cases = from_records(spark, history, schema.ARCHIVE)
     labels = materialize(harmonize.label_map(cases))
-    assert {row.label: (row.harmonized_label, row.reason) for row in labels.where("reason <> 'unchanged'").collect()} == {
+    changed = labels.where("reason <> 'unchanged'").collect()
+    assert {row.label: (row.harmonized_label, row.reason) for row in changed} == {
         "Meters": ("Kiosks", "renamed"),
         "METERS ": ("Kiosks", "renamed"),
         "Pay Stations": ("Kiosks", "renamed"),
@@ -63,3 +66,27 @@ def test_the_renamings_of_may_2024_are_found_and_no_others(spark, scale):
         ("loud neighbours", "Sound Nuisance"),
         ("meters", "Pay Stations"),
     }
+
+
+def test_relabelling_follows_a_map_made_by_hand_and_leaves_the_rest(spark, awkward_dir, tmp_path, either_plan):
+    entries = [{"column_name": "category", "label": "Litter", "harmonized_label": "Waste"}]
+    labels = write_table(tmp_path / "labels.parquet", entries, harmonize.LABEL_MAP)
+    relabelled = jobs.relabel(spark, archive_table(awkward_dir), labels.path, f"{tmp_path}/cases")
+    assert_same_rows(relabelled, read_archive(spark, awkward_dir).replace("Litter", "Waste", "category"))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", None])
+def test_harmonized_years_equal_a_plain_count_under_the_label_map(spark, awkward_dir, scale):
+    folder = data_dir(scale) if scale else awkward_dir
+    labels = queries.harmonize_renamed_labels(spark, folder).where("column_name = 'category'").collect()
+    current, groups = {None: None} | {row.label: row.harmonized_label for row in labels}, defaultdict(list)
+    for case in read_archive(spark, folder).where("opened IS NOT NULL").collect():
+        groups[current[case.category], case.opened.year].append(case)
+    found = queries.harmonized_category_years(spark, folder).collect()
+    assert len(found) == len(groups)
+    for row in found:
+        cases = groups[row.category, row.opened_year]
+        days = [(case.closed.date() - case.opened.date()).days for case in cases if case.closed]
+        assert row.total_cases == sum(case.case_id is not None for case in cases)
+        assert row.open_cases == len(cases) - len(days)
+        assert row.avg_days_to_close == (pytest.approx(sum(days) / len(days), abs=0.0501) if days else None)

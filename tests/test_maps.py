@@ -1,6 +1,7 @@
 """Map extracts, and the spatial analyses against brute force."""
 
 import datetime as dt
+import json
 import math
 import random
 from collections import defaultdict
@@ -39,6 +40,20 @@ def test_open_cases_are_on_the_map_only_on_request(spark, awkward_dir):
     assert_same_rows(with_open.where("closed IS NOT NULL"), maps.day_points(documents, day))
 
 
+def test_markers_are_geojson_whose_popups_hold_no_markup_from_the_data(spark, tmp_path):
+    # This markup in a label is made up for the test.
+    fields = {"opened": "02/10/2025 01:00:00 PM", "category": "<i>Trees</i>", "neighborhood": "Docks & Yards"}
+    documents = [placed(0, 0, record_id="a", **fields), {"record_id": "b", "latitude": 0.0, "longitude": 0.0, **fields}]
+    store = store_table(write_data_folder(tmp_path / "data", case_store=documents))
+    jobs.export_markers(spark, store, queries.MAP_DAY, f"{tmp_path}/markers", include_open=True)
+    (marker,) = (json.loads(text) for path in tmp_path.glob("markers/*.json") for text in path.read_text().splitlines())
+    assert (marker["type"], marker["id"]) == ("Feature", "a")
+    assert marker["geometry"] == {"type": "Point", "coordinates": [-122.42, 37.77]}
+    assert marker["properties"]["popup"] == (
+        "<b>&lt;i&gt;Trees&lt;/i&gt;</b><br>Docks &amp; Yards<br>Opened 2025-02-10 13:00:00<br>Closed not yet"
+    )
+
+
 def test_a_layer_is_the_days_extract_and_is_read_alone(spark, awkward_dir, tmp_path):
     jobs.backfill_layers(spark, store_table(data_dir("sf0.001")), str(tmp_path))
     index = jobs.backfill_layers(spark, store_table(awkward_dir), str(tmp_path))
@@ -110,7 +125,8 @@ def assert_median_points(found, cases):
     for row in found:
         own = np.array(points[row.neighborhood]) * METRES
         assert row.n_points == len(own)
-        assert row.mean_distance_m == pytest.approx(mean_distance(own, (row.latitude, row.longitude) * METRES), abs=1e-6)
+        marker = (row.latitude, row.longitude) * METRES
+        assert row.mean_distance_m == pytest.approx(mean_distance(own, marker), abs=1e-6)
         assert row.mean_distance_m <= least_mean_distance(own) + 0.1, row.neighborhood
 
 
@@ -138,7 +154,8 @@ def folder(request, awkward_dir):
 def test_median_points_of_whole_tables(spark, folder):
     located = """SELECT neighborhood, latitude, longitude FROM case_archive WHERE neighborhood IS NOT NULL
                  AND isfinite(latitude + longitude) AND abs(latitude) <= 90 AND (latitude <> 0 OR longitude <> 0)"""
-    assert_median_points(queries.neighborhood_median_points(spark, folder).collect(), run_sql(located, folder).to_pylist())
+    found = queries.neighborhood_median_points(spark, folder).collect()
+    assert_median_points(found, run_sql(located, folder).to_pylist())
 
 
 def test_service_areas_equal_ten_plain_k_means_steps(spark, folder):

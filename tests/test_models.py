@@ -49,7 +49,8 @@ def feature_row(year, hours, category=0.0):
 
 def test_training_reports_the_saved_models_errors(spark, folder, known, tmp_path):
     model_path, metrics_path = f"{tmp_path}/model", f"{tmp_path}/metrics.json"
-    report = {row.split_name: row for row in jobs.train(spark, features_path(folder), model_path, metrics_path).collect()}
+    trained = jobs.train(spark, features_path(folder), model_path, metrics_path)
+    report = {row.split_name: row for row in trained.collect()}
     model = forest.load_model(model_path)
     assert (model.getNumTrees, model.getMaxDepth(), model.getSeed()) == (100, 10, 42)
     scored = forest.predict(model, splits.labelled(read_features(spark, folder))).checkpoint()
@@ -127,7 +128,8 @@ def test_the_kind_of_work_matters_most(spark, folder):
 def test_shuffling_a_feature_that_the_forest_ignores_costs_nothing(spark, either_plan):
     rows = [feature_row(year, 10 ** (n % 3), float(n % 3)) for year in (2020, 2022) for n in range(90)]
     found = studies.feature_importance(splits.labelled(from_records(spark, rows, schema.FEATURE_TABLE))).collect()
-    assert {row.slot for row in found if abs(row.rmse_increase) > 1e-12} == {row.slot for row in found if row.importance} == {9}
+    assert {row.slot for row in found if abs(row.rmse_increase) > 1e-12} == {9}
+    assert {row.slot for row in found if row.importance} == {9}
 
 
 def test_errors_by_category_cover_the_test_rows(spark, folder, known):
@@ -185,8 +187,8 @@ def test_intervals_hold_about_four_in_five_and_are_narrower_than_the_plain_range
 def test_open_cases_of_slow_categories_get_long_predictions(spark, folder):
     cases = features.with_case_times(read_store(spark, folder))
     scores = queries.score_open_cases(spark, folder)
-    still_open = cases.where("opened IS NOT NULL AND closed IS NULL").select("record_id", "case_id", "opened", "category")
-    assert_same_rows(scores.drop("predicted_hours"), still_open)
+    still_open = cases.where("opened IS NOT NULL AND closed IS NULL")
+    assert_same_rows(scores.drop("predicted_hours"), still_open.select("record_id", "case_id", "opened", "category"))
     assert scores.where("predicted_hours > 0 AND predicted_hours <= 8760").count() == scores.count()
     learned = features.resolved(cases).where("opened_year <= 2021").groupBy("category")
     usual = learned.agg(F.avg(F.log1p(splits.clipped_hours())).alias("usual"))
@@ -194,9 +196,10 @@ def test_open_cases_of_slow_categories_get_long_predictions(spark, folder):
 
 
 def test_without_training_rows_open_cases_get_no_prediction(spark, tmp_path):
-    cases = [{"case_id": 1, "opened": at("2024-01-01"), "closed": at("2024-01-02")}, {"case_id": 2, "opened": at("2024-01-01")}]
-    cases = from_records(spark, cases, schema.ARCHIVE)
-    assert [tuple(row) for row in Scorer.train(cases, str(tmp_path)).score_open(cases, ["case_id"]).collect()] == [(2, None)]
+    closed = {"case_id": 1, "opened": at("2024-01-01"), "closed": at("2024-01-02")}
+    cases = from_records(spark, [closed, {"case_id": 2, "opened": at("2024-01-01")}], schema.ARCHIVE)
+    scores = Scorer.train(cases, str(tmp_path)).score_open(cases, ["case_id"])
+    assert [tuple(row) for row in scores.collect()] == [(2, None)]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])

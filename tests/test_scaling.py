@@ -13,9 +13,10 @@ from caseflow.operators.components import connected_components
 from caseflow.operators.ordering import SplitWindow
 from caseflow.operators.quantiles import exact_percentiles
 from caseflow.operators.skew import can_broadcast, find_hot_keys, join_lookup
+from caseflow.operators.sparse_joins import MAX_FILTER_KEYS_SETTING, join_sparse, split_by_filter, split_by_keys
 from caseflow.schema import BIGINT, DOUBLE, STRING, record
 from caseflow.sources.tables import from_records
-from tests.support import AS_IF_HUGE, assert_same_rows, settings
+from tests.support import AS_IF_HUGE, assert_same_rows, settings, shuffled_rows
 
 
 @pytest.fixture(scope="module")
@@ -35,10 +36,39 @@ def largest_task(rows):
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_a_lookup_join_equals_a_plain_one(spark, lopsided, either_plan, how):
     entries = [("hot", 1), ("hot", 2), ("key 3", 3), ("unused", 4), (None, 5)]
-    lookup = from_records(spark, ({"key": key, "found": found} for key, found in entries), record(key=STRING, found=BIGINT))
+    records = ({"key": key, "found": found} for key, found in entries)
+    lookup = from_records(spark, records, record(key=STRING, found=BIGINT))
     assert_same_rows(join_lookup(lopsided, lookup, ["key"], how), lopsided.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("plan", [{}, AS_IF_HUGE, AS_IF_HUGE | {MAX_FILTER_KEYS_SETTING: "2"}])
+def test_sparse_joins_equal_plain_ones_with_keys_a_filter_or_nothing_broadcast(spark, lopsided, plan):
+    records = ({"key": key, "found": found} for found, key in enumerate(["hot", "hot", "key 3", "unused", None]))
+    lookup = from_records(spark, records, record(key=STRING, found=BIGINT))
+    with settings(spark, plan):
+        assert_same_rows(join_sparse(lopsided, lookup, ["key"]), lopsided.join(lookup, "key", "left"))
+        inside, outside = split_by_keys(lopsided, lookup.select("key"))
+        assert_same_rows(inside, lopsided.join(lookup, "key", "semi"))
+        assert_same_rows(outside, lopsided.join(lookup, "key", "anti"))
+
+
+def test_keys_of_a_narrower_type_still_match(spark):
+    with settings(spark, AS_IF_HUGE):
+        assert split_by_keys(spark.range(50), spark.range(5).select(F.col("id").cast("int"))).inside.count() == 5
+
+
+def test_the_filter_passes_every_key_and_few_others(spark):
+    passed, refused = split_by_filter(spark.range(200_000), spark.range(0, 200_000, 20), n_keys=10_000)
+    assert refused.where("id % 20 = 0").isEmpty()
+    assert 10_000 < passed.count() == 200_000 - refused.count() < 13_000
+
+
+def test_rows_without_a_partner_are_not_shuffled_when_the_keys_are_too_many_to_broadcast(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        for part in split_by_keys(spark.range(200_000), spark.range(0, 200_000, 100)):
+            assert 2000 <= shuffled_rows(part) < 10_000
+
+
 def test_crowded_keys_are_dealt_out_even_if_their_rows_are_copies(spark, lopsided):
     lookup = from_records(spark, [{"key": "hot", "found": 1}], record(key=STRING, found=BIGINT))
     with settings(spark, AS_IF_HUGE):

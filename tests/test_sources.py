@@ -3,15 +3,16 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from caseflow import schema, scratch
 from caseflow.schema import BIGINT, STRING, record
 from caseflow.sources import files
-from caseflow.sources.data_folder import read_archive, read_store
+from caseflow.sources.data_folder import archive_table, read_archive, read_store
 from caseflow.sources.layered import LayeredTable
 from caseflow.sources.tables import MissingColumnsError, Table, from_records, save
-from tests.support import assert_same_rows, settings, write_table
+from tests.support import assert_same_rows, data_dir, plan_of, settings, write_table
 
 
 def test_a_missing_column_is_named(spark, tmp_path):
@@ -27,6 +28,30 @@ def test_typed_cases_survive_each_format(spark, awkward_dir, tmp_path, file_form
     assert_same_rows(table.read(spark, schema.ARCHIVE), cases)
 
 
+def test_csv_keeps_quotes_and_line_breaks_and_refuses_other_headings(spark, tmp_path):
+    columns, table = record(status=STRING, status_notes=STRING), Table(str(tmp_path / "notes"), "csv")
+    notes = from_records(spark, [{"status": "Open", "status_notes": 'a "quote",\na comma'}, {"status": "x"}], columns)
+    assert_same_rows(table.replace(notes), notes)
+    with pytest.raises(Exception, match="header does not conform"):
+        table.read(spark, record(status_notes=STRING, status=STRING)).collect()
+
+
+def test_a_damaged_file_is_not_read_as_empty_documents(spark, tmp_path):
+    # This cut-off export is made up for the test.
+    (tmp_path / "export.json").write_text('{"record_id":"a"}\n{"record_id":"b","sta')
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        Table(str(tmp_path), "json").read(spark, schema.STORE).collect()
+
+
+def test_only_a_file_with_too_few_row_groups_is_spread(spark, tmp_path):
+    cases = pq.read_table(archive_table(data_dir("sf0.1")).path)
+    for n_groups in (1, 20):
+        table = Table(f"{tmp_path}/{n_groups}.parquet")
+        pq.write_table(cases, table.path, row_group_size=cases.num_rows // n_groups + 1)
+        is_spread = "RoundRobinPartitioning" in plan_of(table.read(spark, schema.ARCHIVE, spread=True))
+        assert is_spread == (spark.sparkContext.defaultParallelism > 2 * n_groups)
+
+
 def test_a_store_may_use_the_download_headings(spark, awkward_dir, tmp_path):
     documents, table = read_store(spark, awkward_dir), Table(str(tmp_path / "store"), headings=schema.DOWNLOAD_HEADINGS)
     table.replace(documents)
@@ -78,7 +103,7 @@ def test_layers_replace_earlier_rows_of_their_keys(spark, tmp_path, layers_per_s
         table.commit(number * 5, cases(spark, *layer), {"rows": len(layer)})
     reopened = LayeredTable(base, str(tmp_path))
     assert_same_rows(reopened.read(), cases(spark, (1, "i"), (2, "c"), (2, "d"), (3, "h"), (None, "e")))
-    assert_same_rows(reopened.read(only=cases(spark, (2, ""), (3, ""))), cases(spark, (2, "c"), (2, "d"), (3, "h")))
+    assert_same_rows(reopened.rows_of(cases(spark, (2, ""), (3, ""))), cases(spark, (2, "c"), (2, "d"), (3, "h")))
     assert reopened.log() == [{"rows": 2}, {"rows": 1}, {"rows": 1}]
     assert (tmp_path / "snapshots").exists() == (layers_per_snapshot == 2)
 

@@ -46,9 +46,8 @@ def run_with_stops(make_job, batches, folder, has_layers=True):
 
 def test_ingest_is_the_same_in_any_order(spark, awkward_dir, tmp_path):
     lines = read_feed(spark, awkward_dir)
-    documents = run_with_stops(
-        lambda: IngestStream(spark, str(tmp_path), store_table(awkward_dir)), shuffled_batches(lines, "line_id"), tmp_path
-    )
+    batches, store = shuffled_batches(lines, "line_id"), store_table(awkward_dir)
+    documents = run_with_stops(lambda: IngestStream(spark, str(tmp_path), store), batches, tmp_path)
     typed = parse_times(documents, schema.CASE_TIMES).select(*schema.CASE_FIELDS, "line_id")
     assert_matches_statement(typed, queries.stream_ingest, awkward_dir)
     sorted_lines = spark.read.parquet(f"{tmp_path}/lines")
@@ -85,7 +84,8 @@ def test_status_changes_do_not_depend_on_batch_borders(spark, awkward_dir, tmp_p
 
 
 def test_streamed_scores_equal_the_saved_models(spark, awkward_dir, tmp_path, either_plan):
-    scorer = Scorer.train(read_archive(spark, awkward_dir), f"{tmp_path}/scorer", ForestSettings(n_trees=3, max_depth=4))
+    tiny = ForestSettings(n_trees=3, max_depth=4)
+    scorer = Scorer.train(read_archive(spark, awkward_dir), f"{tmp_path}/scorer", tiny)
     updates = read_updates(spark, awkward_dir)
     batches = shuffled_batches(updates, "update_id")
     scores = run_with_stops(lambda: ScoreStream(spark, str(tmp_path), scorer), batches, tmp_path, has_layers=False)
