@@ -14,7 +14,8 @@ from caseflow.functions.geo import SPACE_AXES
 from caseflow.operators.skew import join_lookup
 from caseflow.scratch import materialize
 
-CELL_KEY = ("parent", "part")
+# The part comes first because it has many values, which makes sorting by the key faster.
+CELL_KEY = ("part", "parent")
 
 
 @dataclass(frozen=True)

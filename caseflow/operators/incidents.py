@@ -34,7 +34,7 @@ class _Reach:
 
     def indexes(self, point: Column) -> dict[str, Column]:
         in_space_grid = {axis: F.floor(point[axis] / self.side) for axis in SPACE_AXES}
-        return in_space_grid | {"t": quotient(point["t"], self.micros)}
+        return {"t": quotient(point["t"], self.micros)} | in_space_grid
 
 
 def group_incidents(

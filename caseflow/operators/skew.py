@@ -90,7 +90,8 @@ def join_lookup(
         small = can_broadcast(lookup)
     if small:
         return rows.join(F.broadcast(lookup), keys, how)
-    hot = find_hot_keys(rows, keys)
+    # Without the hint, Spark might still broadcast a side whose size it underestimates.
+    lookup, hot = lookup.hint("merge"), find_hot_keys(rows, keys)
     if hot is None:
         return rows.join(lookup, keys, how)
     pieces = F.when(hot.contains, hot.pieces).otherwise(1)

@@ -2,7 +2,8 @@
 WITH indexes AS {{fitted_indexes}}
 SELECT *,
        [latitude, longitude, supervisor_district, bos_2012, hour_of_day, day_of_week, opened_month, opened_year,
-        coalesce((SELECT label_index FROM indexes WHERE column_name = 'responsible_agency' AND label = responsible_agency),
+        coalesce((SELECT label_index FROM indexes
+                  WHERE column_name = 'responsible_agency' AND label = responsible_agency),
                  (SELECT count(*) FROM indexes WHERE column_name = 'responsible_agency')),
         coalesce((SELECT label_index FROM indexes WHERE column_name = 'category' AND label = category),
                  (SELECT count(*) FROM indexes WHERE column_name = 'category')),

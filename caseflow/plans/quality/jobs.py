@@ -38,7 +38,7 @@ def repair(spark: SparkSession, store: Table, output: str) -> DataFrame:
 def find_labels(spark: SparkSession, archive: Table, output: str) -> DataFrame:
     """Save the current label for each spelling and former name of a category or request type.
 
-    The map is a small table that is meant to be reviewed, and corrected if need be, before ``relabel``.
+    The map is a small table that is meant to be read through, and corrected if need be, before ``relabel``.
     """
     require_apart(spark, archive.path, output)
     return save(harmonize.label_map(archive.read(spark, schema.ARCHIVE)), output)

@@ -49,7 +49,8 @@ class Table:
         """The declared columns of the table. Raises ``MissingColumnsError`` if its files lack any.
 
         Ask for ``spread`` before costly work on each row. A table that is one modest Parquet file with too
-        few row groups for the cores is then dealt out to them. No other table is shuffled for this.
+        few row groups for the cores is then dealt out to them by its first column, which should be its
+        unique id. No other table is shuffled for this.
         """
         stored = self._as_stored(schema)
         if self.format in _SELF_DESCRIBING:
@@ -81,7 +82,7 @@ class Table:
         if size is None or size > _MAX_SPREAD_BYTES:
             return rows
         tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_BYTES_PER_TASK)
-        return rows.repartition(tasks) if tasks > 2 * row_groups(spark, self.path) else rows
+        return rows.repartition(tasks, rows.columns[0]) if tasks > 2 * row_groups(spark, self.path) else rows
 
     def _write(self, rows: DataFrame, mode: str, folders_by: Sequence[str]) -> None:
         stored = rows.withColumnsRenamed(dict(self.headings)) if self.headings else rows

@@ -48,7 +48,7 @@ def test_only_a_file_with_too_few_row_groups_is_spread(spark, tmp_path):
     for n_groups in (1, 20):
         table = Table(f"{tmp_path}/{n_groups}.parquet")
         pq.write_table(cases, table.path, row_group_size=cases.num_rows // n_groups + 1)
-        is_spread = "RoundRobinPartitioning" in plan_of(table.read(spark, schema.ARCHIVE, spread=True))
+        is_spread = "Exchange" in plan_of(table.read(spark, schema.ARCHIVE, spread=True))
         assert is_spread == (spark.sparkContext.defaultParallelism > 2 * n_groups)
 
 
