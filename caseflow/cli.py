@@ -34,6 +34,7 @@ JOBS = {
     "daily": daily.run,
     "land": ingest.land,
     "ingest": ingest.ingest,
+    "push": ingest.push_changes,
     "extract": ingest.extract,
     "export": ingest.export_store,
     "compare": ingest.compare_stores,

@@ -1,11 +1,12 @@
 """Central points of groups of cases, with distances in metres on the flat map of the city."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from caseflow.functions.geo import METRES_PER_LATITUDE, METRES_PER_LONGITUDE, flat_offset, is_in_city, is_located
 from caseflow.functions.kernels import improve_guess
@@ -28,6 +29,7 @@ _JUDGED_GUESS = record(
     north=DOUBLE,
     east=DOUBLE,
 )
+_CENTRES = record(centres=ArrayType(record(area_no=INT, latitude=DOUBLE, longitude=DOUBLE)))
 _SERVICE_AREA = record(area_no=INT, latitude=DOUBLE, longitude=DOUBLE, n_rows=BIGINT, mean_distance_m=DOUBLE)
 
 
@@ -92,39 +94,44 @@ def service_areas(cases: DataFrame, iterations: int = 10) -> DataFrame:
     Each iteration is one aggregation over the distinct positions that yields a row per district. A
     centre that no case is nearest to stays where it is.
     """
-    in_city = cases.where(is_in_city())
-    district = F.col("supervisor_district")
+    spark, district = cases.sparkSession, F.col("supervisor_district")
     area_no = F.when(district.isin(*DISTRICTS), district.try_cast("int")).alias("area_no")
-    positions = materialize(in_city.groupBy(area_no, "latitude", "longitude").agg(F.count("*").alias("n_rows")))
+    positions = materialize(
+        cases.where(is_in_city()).groupBy(area_no, "latitude", "longitude").agg(F.count("*").alias("n_rows"))
+    )
 
     def mean(name: str) -> Column:
         return F.sum(F.col(name) * F.col("n_rows")) / F.sum("n_rows")
 
-    def mean_positions(assigned: DataFrame) -> dict[int, tuple[float, float]]:
-        means = assigned.groupBy("area_no").agg(mean("latitude"), mean("longitude")).collect()
-        return {area: (latitude, longitude) for area, latitude, longitude in means if area is not None}
-
-    centres = mean_positions(positions)
+    mean_position = [mean(axis).alias(axis) for axis in ("latitude", "longitude")]
+    centres = _per_area(positions, mean_position)
     if not centres:
-        return from_records(cases.sparkSession, [], _SERVICE_AREA)
+        return from_records(spark, [], _SERVICE_AREA)
+    nearest = _nearest_of(len(centres))
+
+    def assigned() -> DataFrame:
+        # As data instead of literals, the centres leave the generated code the same in every iteration.
+        one_row = from_records(spark, [{"centres": list(centres.values())}], _CENTRES)
+        compared = positions.withColumn("centres", one_row.scalar()).withColumn("nearest", nearest)
+        return compared.select("latitude", "longitude", "n_rows", "nearest.*")
+
     for _ in range(iterations):
-        centres |= mean_positions(_at_nearest(positions, centres))
-    sizes = _at_nearest(positions, centres).groupBy("area_no").agg(F.sum("n_rows"), mean("distance")).collect()
-    served = {area: (n_rows, distance) for area, n_rows, distance in sizes}
-    areas = ((area, *centre, *served.get(area, (0, None))) for area, centre in sorted(centres.items()))
-    return from_records(cases.sparkSession, (dict(zip(_SERVICE_AREA.names, area)) for area in areas), _SERVICE_AREA)
-
-
-def _at_nearest(positions: DataFrame, centres: Mapping[int, tuple[float, float]]) -> DataFrame:
-    """Give each position the ``area_no`` of its nearest centre, the lowest of several, and its ``distance``."""
-    areas = sorted(centres)
-    squares = ", ".join(
-        f"pow((latitude - {latitude!r}D) * {METRES_PER_LATITUDE}D, 2)"
-        f" + pow((longitude - {longitude!r}D) * {METRES_PER_LONGITUDE}D, 2)"
-        for latitude, longitude in map(centres.get, areas)
-    )
-    return positions.withColumn("squares", F.expr(f"array({squares})")).selectExpr(
-        "* EXCEPT (area_no, squares)",
-        f"element_at(array({', '.join(map(str, areas))}), int(array_position(squares, array_min(squares)))) AS area_no",
-        "sqrt(array_min(squares)) AS distance",
-    )
+        centres.update(_per_area(assigned(), mean_position))
+    served = _per_area(assigned(), [F.sum("n_rows").alias("n_rows"), mean("distance").alias("mean_distance_m")])
+    areas = (centre | served.get(area, {"n_rows": 0}) for area, centre in sorted(centres.items()))
+    return from_records(spark, areas, _SERVICE_AREA)
+
+
+def _per_area(positions: DataFrame, aggregates: Sequence[Column]) -> dict[int, dict]:
+    found = positions.groupBy("area_no").agg(*aggregates).collect()
+    return {area.area_no: area.asDict() for area in found if area.area_no is not None}
+
+
+def _nearest_of(n_centres: int) -> Column:
+    """The ``distance`` and ``area_no`` of the nearest of a row's ``centres``, the lowest area of several."""
+
+    def offer(centre: Column) -> Column:
+        north, east = flat_offset(centre["latitude"], centre["longitude"])
+        return F.struct(F.sqrt(north * north + east * east).alias("distance"), centre["area_no"].alias("area_no"))
+
+    return F.array_min(F.array(*(offer(F.col("centres")[place]) for place in range(n_centres))))

@@ -15,7 +15,8 @@ from caseflow.operators.skew import can_broadcast, join_lookup
 from caseflow.scratch import materialize
 
 _AXES = (*SPACE_AXES, "t")
-_CELLS_PER_BLOCK = 8
+_CELLS_PER_BLOCK = {"t": 4} | dict.fromkeys(SPACE_AXES, 16)
+_STEPS_TO_VISIT = {"t": (0, 1)} | dict.fromkeys(SPACE_AXES, (2, 2))
 _CUTS_PER_AXIS = 2
 _FEW_REPORTS = 24
 
@@ -95,27 +96,24 @@ def _links(cells: Cells, reach: _Reach, few_reports: int) -> DataFrame:
 def _nearby_pairs(cells: DataFrame, reach: _Reach) -> DataFrame:
     """Each pair of cells that are at most two grid steps apart in space and one in time, and some more.
 
-    Cells meet in blocks of the grid. A block has room for a fixed number of cells, whatever the data.
+    Two cells meet in the block of the grid that holds the later one. A block has room for a fixed number
+    of cells, whatever the data.
     """
     indexes = reach.indexes(F.col("cell.first"))
 
     def block(axis: str, steps: int = 0) -> Column:
-        return F.floor((indexes[axis] + steps) / _CELLS_PER_BLOCK)
+        return F.floor((indexes[axis] + steps) / _CELLS_PER_BLOCK[axis])
 
-    at_home = cells.select(
-        "parent",
-        F.col("cell").alias("other"),
-        *(block(axis).alias(axis) for axis in SPACE_AXES),
-        indexes["t"].alias("t"),
-    )
-    visiting = cells.select("parent", "cell", F.explode(F.lit([0, 1])).alias("steps_ahead"))
-    for axis in SPACE_AXES:
-        visiting = visiting.withColumn(axis, F.explode(F.sequence(block(axis, -2), block(axis, 2))))
-    visiting = visiting.withColumn("t", indexes["t"] + F.col("steps_ahead")).withColumnRenamed("cell", "one")
+    at_home = cells.select("parent", F.col("cell").alias("other"), *(block(axis).alias(axis) for axis in _AXES))
+    visiting = cells.select("parent", "cell")
+    for axis, (back, ahead) in _STEPS_TO_VISIT.items():
+        visiting = visiting.withColumn(axis, F.explode(F.sequence(block(axis, -back), block(axis, ahead))))
+    lead = F.col("other.low.t") - F.col("one.low.t")
     return (
-        visiting.join(at_home, ["parent", *_AXES])
+        visiting.withColumnRenamed("cell", "one")
+        .join(at_home.hint("merge"), [*_STEPS_TO_VISIT, "parent"])
         .withColumns({"src": name_of(F.col("one")), "dst": name_of(F.col("other"))})
-        .where((F.col("steps_ahead") > 0) | (F.col("src") < F.col("dst")))
+        .where((lead > 0) | ((lead == 0) & (F.col("src") < F.col("dst"))))
     )
 
 

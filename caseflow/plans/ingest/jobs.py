@@ -13,7 +13,7 @@ from caseflow.operators.parsing import parse_times
 from caseflow.scratch import materialize
 from caseflow.session import concurrently
 from caseflow.sources import pulls
-from caseflow.sources.files import require_apart, run_once, write_json
+from caseflow.sources.files import read_json, require_apart, run_once, write_json
 from caseflow.sources.tables import Table, save
 
 COMPLETION_MARKER = "_COMPLETE.json"
@@ -47,6 +47,13 @@ def snapshot_in(output: str) -> Table:
     return Table(f"{output}/store")
 
 
+def read_snapshot(spark: SparkSession, output: str) -> DataFrame:
+    """The new store of the completed ingest under ``output``, with each document's ``origin``."""
+    if read_json(spark, f"{output}/{COMPLETION_MARKER}") is None:
+        raise FileNotFoundError(f"{output} holds no completed ingest.")
+    return snapshot_in(output).read(spark, schema.extended(schema.STORE, origin=schema.STRING))
+
+
 def ingest(
     spark: SparkSession,
     landing: Table,
@@ -87,6 +94,18 @@ def ingest(
     return run_once(spark, f"{output}/{COMPLETION_MARKER}", inputs, work)
 
 
+def push_changes(spark: SparkSession, ingested: str, target: Table) -> DataFrame:
+    """Append the documents that the ingest under ``ingested`` replaced or inserted to ``target``; return them.
+
+    This keeps a document database current without exporting the whole store. Its connector has to
+    upsert by record id, which a replacement inherits; pushing again then does no harm.
+    """
+    require_apart(spark, ingested, target.path)
+    changed = read_snapshot(spark, ingested).where(F.col("origin") != "kept").drop("origin")
+    target.append(changed)
+    return changed
+
+
 def upsert_batch(spark: SparkSession, archive: Table, updates: Table, output: str) -> DataFrame:
     """Apply all ``updates`` as one batch, and return the new snapshot. The archive stays as it is.
 

@@ -17,26 +17,26 @@ from caseflow.sources.data_folder import (
     store_table,
     updates_table,
 )
-from caseflow.sources.tables import Table, load, save
+from caseflow.sources.tables import Table, save
 
 
-def _ingested_store(spark: SparkSession, data_dir: str, look_back_days: int = feed.LOOK_BACK_DAYS) -> Table:
+def _run_ingest(spark: SparkSession, data_dir: str, look_back_days: int = feed.LOOK_BACK_DAYS) -> str:
+    """Land and ingest the feed, and return the output folder."""
     folder = new_folder(spark, "ingest")
     landing, output = land_feed(spark, data_dir, f"{folder}/landing"), f"{folder}/output"
     jobs.ingest(spark, landing, store_table(data_dir), output, look_back_days)
-    return jobs.snapshot_in(output)
+    return output
 
 
 def daily_ingest(spark: SparkSession, data_dir: str, look_back_days: int = feed.LOOK_BACK_DAYS) -> DataFrame:
     """The store after the feed's recent lines are upserted, with times parsed and each row's origin."""
-    new_store = _ingested_store(spark, data_dir, look_back_days)
-    snapshot = load(spark, new_store.path, schema.extended(schema.STORE, origin=schema.STRING))
+    snapshot = jobs.read_snapshot(spark, _run_ingest(spark, data_dir, look_back_days))
     return parse_times(snapshot, schema.CASE_TIMES).select(*schema.CASE_FIELDS, "origin")
 
 
 def store_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents the ingest adds, removes and changes, found by comparing the old store with the new."""
-    new_store = _ingested_store(spark, data_dir)
+    new_store = jobs.snapshot_in(_run_ingest(spark, data_dir))
     return jobs.compare_stores(spark, store_table(data_dir), new_store, new_folder(spark, "changes"))
 
 

@@ -12,6 +12,7 @@ Result = TypeVar("Result")
 # No result depends on these settings; they only save time and space.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -3,14 +3,13 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from caseflow.operators.ordering import last_per_key
 from caseflow.operators.skew import can_broadcast, join_lookup
 from caseflow.operators.sparse_joins import split_by_keys
 from caseflow.schema import BIGINT, extended
 from caseflow.sources.files import names_in, read_json, write_json
-from caseflow.sources.tables import load, save
+from caseflow.sources.tables import load, load_folders, save
 
 LAYERS_PER_SNAPSHOT = 50
 
@@ -20,7 +19,9 @@ class LayeredTable:
 
     A layer counts only once its entry is in the log, so a stop leaves the table as it was before the
     layer or as it is after it. Every so often the layers are folded into a snapshot, which takes the
-    base's place. Nothing is ever deleted; older layers and snapshots are simply no longer read.
+    base's place. Nothing is ever deleted; older layers and snapshots are simply no longer looked at.
+
+    There may be one writer at a time. An instance sees the table as it was when opened, and its own commits.
     """
 
     def __init__(
@@ -31,21 +32,25 @@ class LayeredTable:
         self._folder = folder
         self._key = key
         self._layers_per_snapshot = layers_per_snapshot
+        self._snapshots = self._logged("snapshots")
+        self._layers = self._logged("log")
 
     def last_layer(self) -> int:
         """The number of the newest committed layer; -1 if there is none."""
-        return max(self._logged("log"), default=-1)
+        return max(self._layers, default=-1)
 
     def log(self) -> list[dict]:
         """The log entries of all committed layers, oldest first."""
-        return [read_json(self._spark, f"{self._folder}/log/{number}.json") for number in self._logged("log")]
+        return [read_json(self._spark, f"{self._folder}/log/{number}.json") for number in self._layers]
 
     def commit(self, number: int, rows: DataFrame, log_entry: Mapping | None = None) -> None:
         """Upsert ``rows``, at most one per non-null key, as the layer ``number``."""
-        if number <= self.last_layer():
+        entry_path = f"{self._folder}/log/{number}.json"
+        if number <= self.last_layer() or read_json(self._spark, entry_path) is not None:
             raise ValueError(f"{self._folder} already has layer {number} or a later one.")
         save(rows.select(*self._base.columns), f"{self._folder}/layers/layer={number}")
-        write_json(self._spark, f"{self._folder}/log/{number}.json", log_entry or {})
+        write_json(self._spark, entry_path, log_entry or {})
+        self._layers.append(number)
         if len(self._layers_above(self._last_snapshot())) >= self._layers_per_snapshot:
             self.snapshot()
 
@@ -53,9 +58,10 @@ class LayeredTable:
         """Fold all layers into a plain Parquet table, unless that is done already, and return its path."""
         number = self.last_layer()
         path = f"{self._folder}/snapshots/{number}"
-        if number not in self._logged("snapshots"):
+        if number not in self._snapshots:
             save(self.read(), path)
             write_json(self._spark, f"{path}.json", {"last_layer": number})
+            self._snapshots.append(number)
         return path
 
     def read(self) -> DataFrame:
@@ -80,21 +86,20 @@ class LayeredTable:
         snapshot, base = self._last_snapshot(), self._base
         if snapshot >= 0:
             base = load(self._spark, f"{self._folder}/snapshots/{snapshot}", base.schema)
-        layers = self._layers_above(snapshot)
-        if not layers:
+        folders = [f"layer={number}" for number in self._layers_above(snapshot)]
+        if not folders:
             return base, None
-        changes = load(self._spark, f"{self._folder}/layers", extended(base.schema, layer=BIGINT))
-        return base, changes.where(F.col("layer").isin(layers))
+        return base, load_folders(self._spark, f"{self._folder}/layers", folders, extended(base.schema, layer=BIGINT))
 
     def _overlaid(self, untouched: DataFrame, changes: DataFrame) -> DataFrame:
         newest = last_per_key(changes, [self._key], ["layer"]).drop("layer")
         return untouched.unionByName(newest).select(*self._base.columns)
 
     def _last_snapshot(self) -> int:
-        return max(self._logged("snapshots"), default=-1)
+        return max(self._snapshots, default=-1)
 
     def _layers_above(self, snapshot: int) -> list[int]:
-        return [number for number in self._logged("log") if number > snapshot]
+        return [number for number in self._layers if number > snapshot]
 
     def _logged(self, subfolder: str) -> list[int]:
         """The numbers of the whole entries in a subfolder, ascending. Only the last ones can be cut off."""

@@ -114,6 +114,11 @@ def load(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def load_folders(spark: SparkSession, path: str, folders: Sequence[str], schema: StructType) -> DataFrame:
+    """Like ``load``, for some of a table's ``column=value`` folders. The others aren't even listed."""
+    return spark.read.schema(schema).option("basePath", path).parquet(*(f"{path}/{folder}" for folder in folders))
+
+
 def save_folders(rows: DataFrame, path: str, folders_by: str) -> None:
     """Replace only those folders of a Parquet table for which ``rows`` has rows."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

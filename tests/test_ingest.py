@@ -109,11 +109,21 @@ def test_ingest_writes_snapshot_counts_ids_and_quarantine(spark, small_ingest, t
     assert (len(stored[3].record_id), tuple(stored[3].point), stored[3].neighborhood) == (24, (37.5, None), "Docks")
 
 
+def test_only_replaced_and_inserted_documents_are_pushed(spark, small_ingest, tmp_path):
+    jobs.ingest(spark, *small_ingest, f"{tmp_path}/out")
+    jobs.push_changes(spark, f"{tmp_path}/out", Table(f"{tmp_path}/pushed", "json", headings=schema.DOWNLOAD_HEADINGS))
+    pushed = sorted(spark.read.json(f"{tmp_path}/pushed").select("CaseID", "_id").collect())
+    assert [row.CaseID for row in pushed] == [1, 2, 3]
+    assert [row["_id"] for row in pushed[:2]] == ["a", "c"]
+
+
 def test_a_stopped_ingest_leaves_no_marker_and_is_finished_by_a_rerun(spark, small_ingest, tmp_path):
     output, inputs = tmp_path / "out", files_in(tmp_path)
     with stopping_at(Table, "replace", lambda table, *_: table.path.endswith("/store")):
         jobs.ingest(spark, *small_ingest, str(output))
     assert not (output / jobs.COMPLETION_MARKER).exists()
+    with pytest.raises(FileNotFoundError, match="no completed ingest"):
+        jobs.push_changes(spark, str(output), Table(f"{tmp_path}/pushed"))
     assert jobs.ingest(spark, *small_ingest, str(output))["documents"] == 4
     written = files_in(output)
     jobs.ingest(spark, *small_ingest, str(output))

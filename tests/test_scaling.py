@@ -69,7 +69,7 @@ def test_rows_without_a_partner_are_not_shuffled_when_the_keys_are_too_many_to_b
             assert 2000 <= shuffled_rows(part) < 10_000
 
 
-def test_crowded_keys_are_dealt_out_even_if_their_rows_are_copies(spark, lopsided):
+def test_hot_keys_are_dealt_out_even_if_their_rows_are_copies(spark, lopsided):
     lookup = from_records(spark, [{"key": "hot", "found": 1}], record(key=STRING, found=BIGINT))
     with settings(spark, AS_IF_HUGE):
         copies = lopsided.repartition(16, "step").select("key").where("key = 'hot'")
@@ -77,7 +77,7 @@ def test_crowded_keys_are_dealt_out_even_if_their_rows_are_copies(spark, lopside
         assert largest_task(join_lookup(copies, lookup, ["key"])) < 100
 
 
-def test_only_large_keys_are_a_crowd(spark, lopsided):
+def test_only_large_keys_are_hot(spark, lopsided):
     assert find_hot_keys(lopsided, ["key"]) is None
     with settings(spark, AS_IF_HUGE):
         crowded = lopsided.where(find_hot_keys(lopsided, ["key"]).contains)
@@ -93,7 +93,7 @@ def test_the_broadcast_check_weighs_nested_text(spark):
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
-def test_timelines_equal_plain_windows(lopsided, either_plan, keys):
+def test_split_windows_equal_plain_ones(lopsided, either_plan, keys):
     value, window = F.col("value"), Window.partitionBy(*keys).orderBy("step")
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     scanned = (
@@ -113,7 +113,7 @@ def test_timelines_equal_plain_windows(lopsided, either_plan, keys):
     assert_same_rows(scanned.rows, plain)
 
 
-def test_a_crowded_timeline_spreads_over_tasks(spark, lopsided):
+def test_a_hot_keys_window_spreads_over_tasks(spark, lopsided):
     with settings(spark, AS_IF_HUGE):
         hot = SplitWindow.of(lopsided.where("key = 'hot'"), ["key"], ["step"])
         assert largest_task(hot.scan(total=ordering.sum_before(F.col("value"))).rows) <= 100

@@ -108,11 +108,19 @@ def test_layers_replace_earlier_rows_of_their_keys(spark, tmp_path, layers_per_s
     assert (tmp_path / "snapshots").exists() == (layers_per_snapshot == 2)
 
 
-def test_a_layer_without_its_note_does_not_count(spark, tmp_path):
-    table = LayeredTable(cases(spark, (1, "a")), str(tmp_path))
-    table.commit(0, cases(spark, (1, "b")))
+def test_a_second_writer_cannot_overwrite_a_committed_layer(spark, tmp_path):
+    first, second = (LayeredTable(cases(spark, (1, "a")), str(tmp_path)) for _ in range(2))
+    first.commit(0, cases(spark, (1, "b")))
+    with pytest.raises(ValueError, match="already"):
+        second.commit(0, cases(spark, (1, "c")))
+
+
+def test_a_layer_without_its_log_entry_does_not_count(spark, tmp_path):
+    base = cases(spark, (1, "a"))
+    LayeredTable(base, str(tmp_path)).commit(0, cases(spark, (1, "b")))
     save(cases(spark, (1, "half done")), f"{tmp_path}/layers/layer=1")
     (tmp_path / "log" / "1.json").write_text("")
+    table = LayeredTable(base, str(tmp_path))
     assert_same_rows(table.read(), cases(spark, (1, "b")))
     table.commit(1, cases(spark, (2, "c")))
     assert_same_rows(table.read(), cases(spark, (1, "b"), (2, "c")))
