@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.kernels import merge_edges
 from caseflow.operators.skew import can_broadcast, join_lookup
+from caseflow.operators.sparse_joins import join_sparse
 from caseflow.schema import record
 from caseflow.scratch import materialize
 
@@ -35,15 +36,21 @@ def connected_components(edges: DataFrame, edges_for_one_task: int = EDGES_FOR_O
 
 
 def linked_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Those ``nodes`` (``node``, ``weight`` and any further columns) that have an edge, with their component.
+    """The materialized ``nodes`` (``node``, ``weight`` and any further columns), each with its component.
 
-    It is described by its lowest node ``group_first``, its ``group_nodes`` and its ``group_weight``.
+    That is described by its lowest node ``group_first``, its ``group_nodes`` and its ``group_weight``.
+    A node without edges is a component of its own, and is never aggregated.
     """
-    members = materialize(nodes.join(connected_components(edges), "node"))
+    node, weight = F.col("node"), F.col("weight")
+    marked = join_sparse(nodes, connected_components(edges), ["node"])
+    members = materialize(marked.where(F.col("component").isNotNull()))
     groups = members.groupBy("component").agg(
-        F.min("node").alias("group_first"), F.count("*").alias("group_nodes"), F.sum("weight").alias("group_weight")
+        F.min(node).alias("group_first"), F.count("*").alias("group_nodes"), F.sum(weight).alias("group_weight")
     )
-    return join_lookup(members, groups, ["component"], "inner", small=False).drop("component")
+    alone = marked.where(F.col("component").isNull()).withColumns(
+        {"group_first": node, "group_nodes": F.lit(1), "group_weight": weight}
+    )
+    return join_lookup(members, materialize(groups), ["component"], "inner").unionByName(alone).drop("component")
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

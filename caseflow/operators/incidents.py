@@ -55,17 +55,12 @@ def group_incidents(
     )
     cells = Cells.of(reports, _AXES)
     nodes = cells.table.select(*CELL_KEY, name_of(F.col("cell")).alias("node"), F.col("cell.size").alias("weight"))
-    joined = linked_groups(nodes.select("node", "weight"), _links(cells, reach, few_reports)).drop("weight")
-    incidents = nodes.join(joined, "node", "left").select(
-        *CELL_KEY,
-        F.coalesce("group_first", "node").alias("incident_id"),
-        F.coalesce("group_weight", "weight").alias("incident_size"),
-    )
-    of_several = materialize(incidents.where(F.col("incident_size") > 1))
+    incidents = linked_groups(nodes, _links(cells, reach, few_reports))
+    of_several = materialize(incidents.select(*CELL_KEY, "group_first", "group_weight").where("group_weight > 1"))
     return join_lookup(reports.select("record_id", *CELL_KEY), of_several, CELL_KEY).select(
         "record_id",
-        F.coalesce("incident_id", "record_id").alias("incident_id"),
-        F.coalesce("incident_size", F.lit(1)).alias("incident_size"),
+        F.coalesce("group_first", "record_id").alias("incident_id"),
+        F.coalesce("group_weight", F.lit(1)).alias("incident_size"),
     )
 
 

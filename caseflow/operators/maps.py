@@ -127,14 +127,13 @@ def hotspots(cases: DataFrame, cells_per_degree: int = 1000, times_mean: int = 2
     touching = dense.select(node.alias("src"), F.explode(later_neighbors).alias("dst")).join(
         dense.select(node.alias("dst")), "dst", "semi"
     )
-    regions = linked_groups(dense.select("node", "weight"), materialize(touching)).drop("weight")
-    first_cell = F.coalesce("group_first", node)
-    return dense.join(regions, "node", "left").select(
+    first_cell = F.col("group_first")
+    return linked_groups(dense, materialize(touching)).select(
         "cell_y",
         "cell_x",
         F.col("weight").alias("n_rows"),
         F.shiftright(first_cell, 32).cast("int").alias("region_y"),
         (F.pmod(first_cell, F.lit(row_step)) - row_step // 2).cast("int").alias("region_x"),
-        F.coalesce("group_nodes", F.lit(1)).alias("region_cells"),
-        F.coalesce("group_weight", "weight").alias("region_rows"),
+        F.col("group_nodes").alias("region_cells"),
+        F.col("group_weight").alias("region_rows"),
     )
