@@ -12,6 +12,7 @@ from caseflow.operators import upsert
 from caseflow.operators.ordering import SplitWindow, sum_before
 from caseflow.operators.parsing import parse_times
 from caseflow.operators.skew import broadcast_limit, join_lookup, total_bytes
+from caseflow.operators.splits import MAX_HOURS
 from caseflow.schema import CALENDAR_FEATURES, FEATURE_TABLE, LABEL_COLUMNS, PLACE_FEATURES, UNKNOWN
 from caseflow.scratch import materialize
 
@@ -59,6 +60,24 @@ def resolved(cases: DataFrame) -> DataFrame:
     return engineer(cases).where(F.col("resolution_hours") > 0)
 
 
+def funnel(documents: DataFrame) -> DataFrame:
+    """Per year of opening, how many stored documents are kept as feature rows and why the others aren't.
+
+    The cases ``still_open`` are the slow ones, so a year with many of them looks faster to the model than
+    it was. ``clipped_rows`` counts those of the kept rows whose hours the training label clips.
+    """
+    cases = with_case_times(documents.withColumn("lacks_closing", F.col("closed").isNull()))
+    hours, is_open = F.col("resolution_hours"), F.col("lacks_closing") & F.col("opened").isNotNull()
+    return engineer(cases).groupBy("opened_year").agg(
+        F.count("*").alias("n_documents"),
+        F.count_if(hours.isNull() & ~is_open).alias("bad_times"),
+        F.count_if(is_open).alias("still_open"),
+        F.count_if(hours <= 0).alias("no_duration"),
+        F.count_if(hours > 0).alias("kept_rows"),
+        F.count_if(hours > MAX_HOURS).alias("clipped_rows"),
+    )
+
+
 def _each_label() -> Column:
     pairs = (F.struct(F.lit(name).alias("column_name"), F.col(name).alias("label")) for name in LABEL_COLUMNS)
     return F.inline(F.array(*pairs))
@@ -104,6 +123,13 @@ class LabelIndexes:
         features = F.array(*PLACE_FEATURES, *CALENDAR_FEATURES, *indexes)
         return rows.select(*keep, features.alias("features"), "resolution_hours")
 
+    def shifts_to(self, refitted: "LabelIndexes") -> DataFrame:
+        """The labels that ``refitted`` numbers differently, adds or lacks, with their ``n_rows`` in it."""
+        old = self.table.drop("n_rows").withColumnRenamed("label_index", "old_index")
+        new = refitted.table.withColumnRenamed("label_index", "new_index")
+        shifted = old.join(new, ["column_name", "label"], "full").where("old_index IS DISTINCT FROM new_index")
+        return shifted.select("column_name", "label", "old_index", "new_index", "n_rows").fillna(0, ["n_rows"])
+
 
 def repeatable_sample(documents: DataFrame, size: int) -> DataFrame:
     """The ``size`` documents with the smallest MD5 of their record id, materialized; all if there are fewer.

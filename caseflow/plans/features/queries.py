@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseflow.operators import features, profiling, splits
+from caseflow.operators import features, profiling, splits, upsert
+from caseflow.operators.features import LabelIndexes
 from caseflow.operators.splits import Cutoffs
 from caseflow.plans.features import jobs
 from caseflow.scratch import new_folder
@@ -11,6 +12,7 @@ from caseflow.sources.data_folder import (
     read_archive,
     read_features,
     read_store,
+    read_updates,
     store_table,
     updates_table,
 )
@@ -33,11 +35,24 @@ def engineered_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.resolved(cases).select(*features.ENGINEERED_COLUMNS)
 
 
+def feature_row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, how many documents the feature job drops and why: what the model never learns from."""
+    return features.funnel(read_store(spark, data_dir))
+
+
 def label_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved index of every label, by which feature values can be read back as labels."""
     return jobs.save_indexes(engineered_cases(spark, data_dir), new_folder(spark, "label-indexes")).table
 
 
+def label_index_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that refitting after the updates would renumber, and that an earlier model would then misread."""
+    archive = read_archive(spark, data_dir)
+    updated = upsert.upsert(archive, upsert.last_updates(read_updates(spark, data_dir))).state()
+    before, after = (LabelIndexes.fit(features.resolved(cases)) for cases in (archive, updated))
+    return before.shifts_to(after)
+
+
 def features_fit_on_train_years(
     spark: SparkSession, data_dir: str, last_fit_year: int = Cutoffs.last_train_year
 ) -> DataFrame:
