@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from caseflow.session import SHUFFLE_PARTITIONS_SETTING
+
 # A key with more rows than this is split over several tasks.
 HOT_KEY_ROWS_SETTING = "spark.caseflow.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 25_000
@@ -54,7 +56,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], n_rows: int | None = Non
     pieces = math.ceil(sum(key.n_rows for key in hot) / threshold)
     return HotKeys(
         contains=key_hash.isin([key.key_hash for key in hot]),
-        pieces=min(pieces, int(conf.get("spark.sql.shuffle.partitions"))),
+        pieces=min(pieces, int(conf.get(SHUFFLE_PARTITIONS_SETTING))),
     )
 
 

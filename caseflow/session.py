@@ -1,7 +1,8 @@
 """Starting a Spark session, and running independent pieces of work in it at the same time."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,8 @@ Result = TypeVar("Result")
 # No result depends on these settings; they only save time and space.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    # On one machine, this heap also holds the split statistics of every task that grows a forest.
+    "spark.driver.memory": "4g",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -23,6 +26,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 MAX_CONCURRENT_ACTIONS = 4
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def start_session(name: str = "caseflow", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -30,6 +34,24 @@ def start_session(name: str = "caseflow", settings: Mapping[str, str] | None = N
     return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def partitions_for_one_machine(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a local session that names no number of shuffle partitions has one per core.
+
+    Batch jobs merge small partitions by themselves. A stream keeps the number that it started with, and
+    would save the state of all 200 in every batch.
+    """
+    context = spark.sparkContext
+    if not context.master.startswith("local") or spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None):
+        yield
+        return
+    spark.conf.set(SHUFFLE_PARTITIONS_SETTING, context.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_PARTITIONS_SETTING)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run actions that don't depend on each other, so that one's last tasks leave no cores idle.
 

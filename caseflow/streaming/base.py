@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from caseflow.session import partitions_for_one_machine
 from caseflow.sources.layered import LayeredTable
 from caseflow.sources.tables import Table
 
@@ -36,7 +37,8 @@ class StreamJob(ABC):
         """Process ``source`` every ``interval``, such as '1 minute'; without one, only what has arrived."""
         writer = self.writer(source.read_stream(self.spark, self.arrivals_schema))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
+        with partitions_for_one_machine(self.spark):
+            return writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
 
     def catch_up(self, source: Table) -> None:
         """Process what has arrived in ``source`` since the last run, and stop."""

@@ -8,6 +8,7 @@ from caseflow import schema
 from caseflow.models.forest import ForestSettings
 from caseflow.operators.parsing import parse_times
 from caseflow.plans.training.scoring import Scorer
+from caseflow.session import SHUFFLE_PARTITIONS_SETTING
 from caseflow.sources import layered
 from caseflow.sources.data_folder import archive_table, read_archive, read_feed, read_updates, store_table
 from caseflow.sources.tables import Table
@@ -15,7 +16,7 @@ from caseflow.streaming import queries
 from caseflow.streaming.events import DistinctVersionsStream, ScoreStream, StatusChangeStream
 from caseflow.streaming.ingest import IngestStream
 from caseflow.streaming.reports import HourlyActivityStream, NeighborhoodReportStream
-from tests.support import assert_matches_statement, assert_same_rows, stopping_at
+from tests.support import assert_matches_statement, assert_same_rows, settings, stopping_at
 
 
 def shuffled_batches(rows, arrival):
@@ -62,6 +63,21 @@ def test_versions_are_passed_on_once_in_any_order(spark, awkward_dir, tmp_path):
     assert_matches_statement(versions, queries.stream_distinct_versions, awkward_dir)
 
 
+def test_a_local_stream_keeps_one_state_partition_per_core_unless_told_otherwise(spark, awkward_dir, tmp_path):
+    landing = Table(f"{tmp_path}/landing")
+    landing.append(read_updates(spark, awkward_dir))
+
+    def state_partitions(folder):
+        DistinctVersionsStream(spark, str(folder)).catch_up(landing)
+        return len(list(folder.glob("progress/state/0/[0-9]*")))
+
+    with settings(spark, {SHUFFLE_PARTITIONS_SETTING: "3"}):
+        assert state_partitions(tmp_path / "told") == 3
+        spark.conf.unset(SHUFFLE_PARTITIONS_SETTING)
+        assert state_partitions(tmp_path / "untold") == spark.sparkContext.defaultParallelism
+        assert spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None) is None
+
+
 def test_the_neighborhood_report_is_the_same_in_any_order(spark, awkward_dir, tmp_path):
     batches, archive = shuffled_batches(read_updates(spark, awkward_dir), "update_id"), archive_table(awkward_dir)
     report = run_with_stops(lambda: NeighborhoodReportStream(spark, str(tmp_path), archive), batches, tmp_path)
