@@ -52,21 +52,31 @@ def require_apart(spark: SparkSession, source: str | None, target: str | None) -
     """Refuse to write ``target`` if that could overwrite ``source`` or add files to it."""
     if source is None or target is None:
         return
-    located = (_locate(spark, path) for path in (source, target))
-    first, second = (f"{system.makeQualified(location).toString().rstrip('/')}/" for system, location in located)
+    first, second = (f"{qualified(spark, path).rstrip('/')}/" for path in (source, target))
     if first.startswith(second) or second.startswith(first):
         raise ValueError(f"The output {target} must lie apart from the input {source}.")
 
 
-def write_json(spark: SparkSession, path: str, content: Mapping) -> None:
-    """Write ``content`` as one JSON file, in place of an earlier one."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and the folder that the session would assume for it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one file, in place of an earlier one."""
     file_system, location = _locate(spark, path)
-    text = json.dumps(content, indent=2, default=str)
     stream = file_system.create(location, True)
     try:
-        stream.write(f"{text}\n".encode())
+        stream.write(content)
     finally:
         stream.close()
+
+
+def write_json(spark: SparkSession, path: str, content: Mapping) -> None:
+    """Write ``content`` as one JSON file, in place of an earlier one."""
+    text = json.dumps(content, indent=2, default=str)
+    write_bytes(spark, path, f"{text}\n".encode())
     log.info("%s: %s", path, content)
 
 
