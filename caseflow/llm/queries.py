@@ -6,13 +6,14 @@ Their results describe every document by counts and digests, so that two runs ca
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.llm import exact_dedup, packing, records, substrings
-from caseflow.llm.corpus import read_documents, single_spaced
+from caseflow.llm import exact_dedup, near_dedup, packing, quality, records, substrings
+from caseflow.llm.corpus import read_documents, read_labels, single_spaced, stash
 from caseflow.llm.tokenizing import ID_TYPE, tokenizer_file
 from caseflow.scratch import new_folder
 
 RECORD_TOKENIZER, RECORD_END_ID = "word_bpe_49k.json", 1
 PACKING_TOKENIZER, PACKING_END_ID = "byte_bpe_50k.json", 0
+CLOSE_COPIES = near_dedup.Similarity(percent=85)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +43,19 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.mark_copies(read_documents(spark, data_dir))
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, and whether it passes the rules that the labels certify for its language."""
+    measured = stash(quality.measure(read_documents(spark, data_dir)), "quality-counts")
+    judged = quality.judge(measured, quality.calibrate(measured, read_labels(spark, data_dir)))
+    leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*leading, *(name for name in judged.columns if name not in leading))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group of texts that are at least 85% similar, and whether it is the one to keep."""
+    return near_dedup.mark_near_copies(read_documents(spark, data_dir), CLOSE_COPIES)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies when all are packed into sequences of 2,048 tokens."""
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
