@@ -3,16 +3,19 @@
 Their results describe every document by counts and digests, so that two runs can be compared row by row.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.llm import exact_dedup, near_dedup, packing, quality, records, substrings
+from caseflow.llm import exact_dedup, near_dedup, packing, quality, records, segmentation, substrings
 from caseflow.llm.corpus import read_documents, read_labels, single_spaced, stash
+from caseflow.llm.pii import tagging
+from caseflow.llm.pii.patterns import PATTERN_KINDS
 from caseflow.llm.tokenizing import ID_TYPE, tokenizer_file
 from caseflow.scratch import new_folder
 
 RECORD_TOKENIZER, RECORD_END_ID = "word_bpe_49k.json", 1
 PACKING_TOKENIZER, PACKING_END_ID = "byte_bpe_50k.json", 0
+PIECE_MODEL = "piece_bpe_32k.model"
 CLOSE_COPIES = near_dedup.Similarity(percent=85)
 
 
@@ -33,9 +36,8 @@ def token_records(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     folder = new_folder(spark, "token-records")
     tokenizer = tokenizer_file(RECORD_TOKENIZER, tokenizer_dir)
     records.write_records(read_documents(spark, data_dir), folder, tokenizer, RECORD_END_ID)
-    n_tokens = (F.octet_length("ids") / ID_TYPE.itemsize).cast("long")
     stored = records.read_records(records.read_index(spark, folder), folder)
-    return stored.select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    return stored.select("doc_id", "start", _n_ids().alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +53,25 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*leading, *(name for name in judged.columns if name not in leading))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the spans of personal data that the patterns and a tagger trained on the corpus find."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def n_matches(kind: str) -> Column:
+        return F.size(F.filter(matches, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    docs = read_documents(spark, data_dir)
+    matches = F.filter("spans", lambda span: ~span.learned)
+    return tagging.find_spans(docs, tagging.train_on_corpus(docs)).select(
+        "doc_id",
+        *map(n_matches, PATTERN_KINDS),
+        F.sha2(listed(matches), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its group of texts that are at least 85% similar, and whether it is the one to keep."""
     return near_dedup.mark_near_copies(read_documents(spark, data_dir), CLOSE_COPIES)
@@ -61,3 +82,14 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
     pieces = packing.cut_pieces(read_documents(spark, data_dir), tokenizer, PACKING_END_ID)
     return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def best_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The four best SentencePiece segmentations of each document, and whether each decodes to its text."""
+    found = segmentation.encode(read_documents(spark, data_dir), tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    digest = F.crc32("ids").alias("ids_crc32")
+    return found.select("doc_id", "rank", "score", _n_ids().alias("n_pieces"), digest, "lossless")
+
+
+def _n_ids() -> Column:
+    return (F.octet_length("ids") / ID_TYPE.itemsize).cast("long")
