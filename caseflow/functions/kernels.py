@@ -17,22 +17,19 @@ _MAX_CUTS = 2000
 
 def merge_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From edges ``(src, dst)``, each ``node`` with one node that stands for its whole ``component``."""
-    leader, node_type = {}, None
-
-    def find(node):
-        while leader.setdefault(node, node) != node:
-            leader[node] = leader[leader[node]]
-            node = leader[node]
-        return node
-
-    for batch in batches:
-        node_type = batch["src"].type
-        for src, dst in zip(batch["src"].to_pylist(), batch["dst"].to_pylist()):
-            leader[find(src)] = find(dst)
-    if leader:
-        nodes = list(leader)
-        components = [find(node) for node in nodes]
-        yield pa.record_batch({"node": pa.array(nodes, node_type), "component": pa.array(components, node_type)})
+    batches = list(batches)
+    if not batches:
+        return
+    ends = pa.concat_arrays([batch[end] for end in ("src", "dst") for batch in batches]).dictionary_encode()
+    edges, leaders = ends.indices.to_numpy().reshape(2, -1), np.arange(len(ends.dictionary))
+    while edges.size:
+        # Each leader follows its lowest neighbor, and every node then skips ahead to the end of its chain.
+        np.minimum.at(leaders, edges.max(axis=0), edges.min(axis=0))
+        while (leaders[leaders] != leaders).any():
+            leaders = leaders[leaders]
+        edges = leaders[edges]
+        edges = edges[:, edges[0] != edges[1]]
+    yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(leaders)})
 
 
 def weighted_median(points: np.ndarray, weights: np.ndarray, precision: float) -> tuple[np.ndarray, float]:

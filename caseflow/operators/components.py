@@ -15,14 +15,16 @@ from caseflow.schema import record
 from caseflow.scratch import materialize
 
 # Once no more edges than this are left, one task is quicker than further steps.
-EDGES_FOR_ONE_TASK = 200_000
+EDGES_FOR_ONE_TASK_SETTING = "spark.caseflow.edgesForOneTask"
+DEFAULT_EDGES_FOR_ONE_TASK = 200_000
 
 
-def connected_components(edges: DataFrame, edges_for_one_task: int = EDGES_FOR_ONE_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has an edge, with one node that stands for its whole ``component``.
 
     ``edges`` is read more than once.
     """
+    edges_for_one_task = int(edges.sparkSession.conf.get(EDGES_FOR_ONE_TASK_SETTING, str(DEFAULT_EDGES_FOR_ONE_TASK)))
     steps = []
     while edges.count() > edges_for_one_task:
         steps.append(materialize(_leaders(edges, seed=len(steps))))

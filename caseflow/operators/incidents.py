@@ -48,7 +48,7 @@ def group_incidents(
     in a grid cell are linked anyway, and one link is enough to join two cells.
     """
     reach = _Reach(max_distance_m, max_hours)
-    reports = (
+    reports = materialize(
         cases.where(is_located() & F.col("opened").isNotNull() & F.col("category").isNotNull())
         .withColumns(in_space() | {"t": micros("opened"), "parent": F.col("category")})
         .select("record_id", *_AXES, "parent", part_at(reach.indexes(F.struct(*_AXES)).values()).alias("part"))

@@ -25,7 +25,7 @@ def fill_neighborhoods(cases: DataFrame, max_distance_m: int = 250, few_donors:
     could still hold a better donor than the best it has seen. Cases at one position share a search.
     """
     located = cases.where(is_located())
-    lacking = located.where(F.col("neighborhood").isNull()).select("record_id", *_POSITION)
+    lacking = materialize(located.where(F.col("neighborhood").isNull()).select("record_id", *_POSITION))
     donors = (
         located.where(F.col("neighborhood").isNotNull())
         .groupBy(*_POSITION)

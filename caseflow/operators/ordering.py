@@ -7,8 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from caseflow.operators.skew import find_hot_keys
+from caseflow.operators.skew import HotKeys, find_hot_keys
 from caseflow.scratch import materialize
+from caseflow.session import SHUFFLE_PARTITIONS_SETTING
 
 _PIECE = "_piece"
 _UNCUT = -1
@@ -107,6 +108,9 @@ class SplitWindow:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "SplitWindow":
         """Arrange ``rows``, which are read more than once. ``order`` must leave no ties within a key."""
         hot = find_hot_keys(rows, keys)
+        if hot and hot.has_more:
+            # With more hot keys than can be listed, all rows are cut into ranges.
+            hot = HotKeys(F.lit(True), int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS_SETTING)))
         if hot:
             ranges = rows.where(hot.contains).repartitionByRange(hot.pieces, *keys, *order)
             pieces = materialize(ranges.withColumn(_PIECE, F.spark_partition_id()))
@@ -138,7 +142,7 @@ class SplitWindow:
         return replace(self, _rows=rows)
 
     def _carried(self, scans: dict[str, Scan]) -> DataFrame:
-        """What each piece gets from its key's other pieces: one row per hot key and cut, at most."""
+        """What each piece gets from its key's other pieces: two rows for each cut between ranges, at most."""
         position = F.struct(*self._order)
         summaries = (
             self._rows.where(F.col(_PIECE) != _UNCUT)
@@ -147,4 +151,6 @@ class SplitWindow:
         )
         across = Window.partitionBy(*self._keys).orderBy(_PIECE)
         carried = F.struct(*(scan.over(F.col(name), across).alias(name) for name, scan in scans.items()))
-        return summaries.select(F.struct(*self._keys, _PIECE).alias("_group"), carried.alias("_carried"))
+        n_pieces = F.count("*").over(Window.partitionBy(*self._keys)).alias("_n_pieces")
+        found = summaries.select(F.struct(*self._keys, _PIECE).alias("_group"), carried.alias("_carried"), n_pieces)
+        return found.where(F.col("_n_pieces") > 1).drop("_n_pieces")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from caseflow.session import SHUFFLE_PARTITIONS_SETTING
+from caseflow.sources.tables import quoted
 
 # A key with more rows than this is split over several tasks.
 HOT_KEY_ROWS_SETTING = "spark.caseflow.hotKeyRows"
@@ -21,25 +22,28 @@ DEFAULT_HOT_KEY_ROWS = 25_000
 # A key that isn't among the thousand largest holds under a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+_STREAM_PIECES = 16
 _WORD_BYTES = 8
 
 
 class HotKeys(NamedTuple):
-    """The keys with too many rows for one task, and into how many pieces to cut their rows."""
+    """The keys with too many rows for one task, into how many pieces to cut their rows, and if there are more."""
 
     contains: Column
     pieces: int
+    has_more: bool = False
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> HotKeys | None:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """Look for hot keys in a sample of ``rows``. Null is a key like any other.
 
-    There is nothing to sample in a stream, and no need to if a known ``n_rows`` is below the threshold.
+    A stream has nothing to sample, so any key may turn out hot.
     """
     conf = rows.sparkSession.conf
     threshold = int(conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    if rows.isStreaming or (n_rows is not None and n_rows <= threshold):
-        return None
+    most_pieces = int(conf.get(SHUFFLE_PARTITIONS_SETTING))
+    if rows.isStreaming:
+        return HotKeys(F.lit(True), min(_STREAM_PIECES, most_pieces))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
     key_hash = F.xxhash64(F.lit(0), *keys)
     hot = (
@@ -56,7 +60,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], n_rows: int | None = Non
     pieces = math.ceil(sum(key.n_rows for key in hot) / threshold)
     return HotKeys(
         contains=key_hash.isin([key.key_hash for key in hot]),
-        pieces=min(pieces, int(conf.get(SHUFFLE_PARTITIONS_SETTING))),
+        pieces=min(pieces, most_pieces),
+        has_more=len(hot) == _MAX_HOT_KEYS,
     )
 
 
@@ -98,7 +103,7 @@ def join_lookup(
         return rows.join(lookup, keys, how)
     pieces = F.when(hot.contains, hot.pieces).otherwise(1)
     # The partition number keeps even exact copies of one row from all going to the same task.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *map(quoted, rows.columns)), pieces))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 

@@ -14,16 +14,20 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.operators.skew import can_broadcast, join_lookup
+from caseflow.operators.skew import broadcast_limit, can_broadcast, join_lookup
 from caseflow.scratch import materialize
+from caseflow.sources.tables import quoted
 
-# No filter is built for more keys than this. At a byte and a half per key, that bounds its broadcast.
-MAX_FILTER_KEYS_SETTING = "spark.caseflow.maxFilterKeys"
-DEFAULT_MAX_FILTER_KEYS = 100_000_000
+# The most bytes of a filter. Unless this is set, a session that forbids broadcasts gets no filter.
+MAX_FILTER_BYTES_SETTING = "spark.caseflow.maxFilterBytes"
+DEFAULT_MAX_FILTER_BYTES = 160 * 1024**2
 
 # The filter is a table of blocks. A key sets one bit in each 64-bit word of its block.
 _WORDS = tuple(f"_word_{number}" for number in range(8))
+_BLOCK_BYTES = 80
 _KEYS_PER_BLOCK = 48
+# A block with this many keys still refuses two in three of the other rows.
+_MOST_KEYS_PER_BLOCK = 128
 
 
 class Split(NamedTuple):
@@ -33,29 +37,38 @@ class Split(NamedTuple):
     outside: DataFrame
 
 
-def split_by_keys(rows: DataFrame, keys: DataFrame, *, small: bool | None = None) -> Split:
+def split_by_keys(rows: DataFrame, keys: DataFrame, *, small: bool | None = None, both_parts: bool = False) -> Split:
     """Split ``rows`` by whether they match a row of ``keys`` in all its columns. A null matches nothing.
 
-    ``keys`` is read more than once. ``small`` hands in what ``can_broadcast`` said of it earlier.
+    ``keys`` is read more than once. ``small`` hands in what ``can_broadcast`` said of it earlier. If
+    ``both_parts`` will be read, a shuffled join is done now, once for the two.
     """
     if small is None:
         small = can_broadcast(keys)
     if small:
         return Split(*(rows.join(F.broadcast(keys), keys.columns, how) for how in ("semi", "anti")))
-    marked = _join_filtered(rows, keys.distinct().withColumn("_listed", F.lit(True)), keys.columns)
+    listed = keys.distinct().withColumn("_listed", F.lit(True))
+    sifted = _sift(rows, listed.drop("_listed"))
+    marked = join_lookup(sifted.inside if sifted else rows, listed, keys.columns, small=False)
+    if sifted and both_parts:
+        marked = materialize(marked)
     is_listed = F.col("_listed").isNotNull()
-    return Split(marked.where(is_listed).drop("_listed"), marked.where(~is_listed).drop("_listed"))
+    inside, outside = (marked.where(condition).drop("_listed") for condition in (is_listed, ~is_listed))
+    return Split(inside, outside.unionByName(sifted.outside) if sifted else outside)
 
 
 def join_sparse(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a materialized or saved ``lookup`` that has few rows per key, and none for most of ``rows``."""
     if can_broadcast(lookup):
         return join_lookup(rows, lookup, keys, small=True)
-    return _join_filtered(rows, lookup, keys)
+    sifted = _sift(rows, lookup.select(*keys))
+    if sifted is None:
+        return join_lookup(rows, lookup, keys, small=False)
+    return join_lookup(sifted.inside, lookup, keys, small=False).unionByName(sifted.outside, allowMissingColumns=True)
 
 
 def split_by_filter(rows: DataFrame, keys: DataFrame, n_keys: int) -> Split:
-    """Split ``rows``, without shuffling them, by a Bloom filter of the ``n_keys`` rows of ``keys``."""
+    """Split ``rows``, without shuffling them, by a Bloom filter of ``keys`` that is sized for ``n_keys``."""
     n_blocks = max(1, math.ceil(n_keys / _KEYS_PER_BLOCK))
     hashes = {"_block": F.pmod(F.xxhash64(*keys.columns), n_blocks), "_bits": F.xxhash64(F.lit(1), *keys.columns)}
     bits = {word: F.expr(f"1L << int((_bits >>> {6 * number}) & 63)") for number, word in enumerate(_WORDS)}
@@ -64,14 +77,18 @@ def split_by_filter(rows: DataFrame, keys: DataFrame, n_keys: int) -> Split:
     )
     probed = rows.withColumns(hashes).join(F.broadcast(blocks), "_block", "left")
     passes = reduce(operator.and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items())).eqNullSafe(True)
-    return Split(probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns))
+    return Split(*(probed.where(condition).select(*map(quoted, rows.columns)) for condition in (passes, ~passes)))
 
 
-def _join_filtered(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    n_keys = lookup.count()
-    most_keys = int(rows.sparkSession.conf.get(MAX_FILTER_KEYS_SETTING, str(DEFAULT_MAX_FILTER_KEYS)))
+def _sift(rows: DataFrame, keys: DataFrame) -> Split | None:
+    """Split ``rows`` by a filter within the allowed bytes; None if no such filter would be of use."""
+    spark = rows.sparkSession
+    by_default = DEFAULT_MAX_FILTER_BYTES if broadcast_limit(spark) >= 0 else 0
+    most_blocks = int(spark.conf.get(MAX_FILTER_BYTES_SETTING, str(by_default))) // _BLOCK_BYTES
     # Equal values of different types have different hashes.
-    if n_keys > most_keys or rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
-        return join_lookup(rows, lookup, keys, small=False)
-    likely, unmatched = split_by_filter(rows, lookup.select(*keys), n_keys)
-    return join_lookup(likely, lookup, keys, small=False).unionByName(unmatched, allowMissingColumns=True)
+    if most_blocks == 0 or rows.select(*keys.columns).dtypes != keys.dtypes:
+        return None
+    n_keys = keys.count()
+    if n_keys > most_blocks * _MOST_KEYS_PER_BLOCK:
+        return None
+    return split_by_filter(rows, keys, min(n_keys, most_blocks * _KEYS_PER_BLOCK))

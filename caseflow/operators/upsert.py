@@ -31,7 +31,9 @@ class Upsert:
     def state(self) -> DataFrame:
         """The new table. ``origin`` tells whether a row was 'kept', 'replaced' or 'inserted'."""
         kept = self.kept.withColumn("origin", F.lit("kept"))
-        return kept.unionByName(as_stored(self.winners, self.replaced).select(*kept.columns))
+        written = as_stored(self.winners, self.replaced)
+        stored_columns = (name for name in kept.columns if name in written.columns)
+        return kept.unionByName(written.select(*stored_columns), allowMissingColumns=True)
 
 
 def identified(versions: DataFrame) -> DataFrame:
@@ -47,7 +49,7 @@ def last_updates(updates: DataFrame, order: Sequence[str] = UPDATE_ORDER) -> Dat
 def upsert(stored: DataFrame, winners: DataFrame) -> Upsert:
     """Set ``winners``, which hold one row per non-null case number, against the stored table."""
     winners = materialize(winners)
-    replaced, kept = split_by_keys(stored, winners.select("case_id"))
+    replaced, kept = split_by_keys(stored, winners.select("case_id"), both_parts=True)
     return Upsert(kept, replaced, winners)
 
 

@@ -63,6 +63,11 @@ STORE = record(
     data_loaded_at=STRING,
     media_url=STRING,
 )
+# An ingest adds to each document what came under unknown keys, as one JSON object, and the line that it came from.
+# A store that has seen no ingest lacks these two columns.
+DOCUMENT = extended(STORE, extra_fields=STRING, line_id=BIGINT)
+INGESTED_COLUMNS = ("extra_fields", "line_id")
+RESPONSES = record(response_id=BIGINT, pull_date=DATE, http_status=INT, body=STRING)
 FEED = record(line_id=BIGINT, pull_date=DATE, payload=STRING)
 CASE = record(**_CASE)
 ARCHIVE = record(record_id=STRING, **_CASE)

@@ -10,16 +10,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from caseflow.functions.times import TIME_AS_TEXT
-from caseflow.schema import record
+from caseflow.schema import DOCUMENT, INGESTED_COLUMNS, record
 from caseflow.sources.files import file_size, row_groups
 
-# Formats whose files list their columns. In the others, an absent field is simply null.
+# Formats whose files list their columns. In the others, a column is there if any record has it.
 _SELF_DESCRIBING = ("parquet", "orc")
+_RECORDS_GLANCED_AT = 100
 
 # By default Spark would read a damaged record as nulls, and CSV columns by position whatever their heading.
 _TEXT_OPTIONS = TIME_AS_TEXT | {"mode": "FAILFAST"}
 _FORMAT_OPTIONS = {
-    "json": _TEXT_OPTIONS,
+    "json": _TEXT_OPTIONS | {"ignoreNullFields": "false"},
     "csv": _TEXT_OPTIONS | {"header": "true", "enforceSchema": "false", "multiLine": "true", "escape": '"'},
 }
 
@@ -46,21 +47,31 @@ class Table:
     headings: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession, schema: StructType, *, spread: bool = False) -> DataFrame:
-        """The declared columns of the table. Raises ``MissingColumnsError`` if its files lack any.
+        """The declared columns of the table. Raises ``MissingColumnsError`` if it lacks any.
 
         Ask for ``spread`` before costly work on each row. A table that is one modest Parquet file with too
         few row groups for the cores is then dealt out to them by its first column, which should be its
         unique id. No other table is shuffled for this.
         """
         stored = self._as_stored(schema)
-        if self.format in _SELF_DESCRIBING:
-            found = {name.lower() for name in self._configured(spark.read).load(self.path).columns}
-            missing = [name for name in stored.names if name.lower() not in found]
-            if missing:
-                raise MissingColumnsError(f"{self.path} lacks these columns: {', '.join(missing)}")
         rows = self._configured(spark.read).schema(stored).load(self.path)
+        missing = self._missing(rows, stored.names)
+        if missing:
+            raise MissingColumnsError(f"{self.path} lacks these columns: {', '.join(missing)}")
         return self._with_declared_names(self._spread(rows) if spread else rows, schema)
 
+    def read_documents(self, spark: SparkSession, *, spread: bool = False) -> DataFrame:
+        """The whole documents of a store: the columns of ``DOCUMENT``, and then any others that it has."""
+        stored = self._as_stored(DOCUMENT)
+        found = {column.name.lower(): column for column in self._own_schema(spark)}
+        absent = [name for name in INGESTED_COLUMNS if name not in found]
+        declared = {name.lower() for name in (*stored.names, *DOCUMENT.names, "origin")}
+        present = [column for column in DOCUMENT if column.name not in absent]
+        others = [column for name, column in found.items() if name not in declared]
+        rows = self.read(spark, StructType(present + others), spread=spread)
+        nulls = {name: F.lit(None).cast(DOCUMENT[name].dataType) for name in absent}
+        return _only(rows.withColumns(nulls), [*DOCUMENT.names, *(column.name for column in others)])
+
     def read_stream(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The rows of the table as they arrive."""
         rows = self._configured(spark.readStream).schema(self._as_stored(schema)).load(self.path)
@@ -76,6 +87,19 @@ class Table:
         reader = self._configured(rows.sparkSession.read).schema(self._as_stored(rows.schema))
         return self._with_declared_names(reader.load(self.path), rows.schema)
 
+    def _own_schema(self, spark: SparkSession) -> StructType:
+        return self._configured(spark.read).load(self.path).schema
+
+    def _missing(self, rows: DataFrame, names: Sequence[str]) -> list[str]:
+        """The columns that the table lacks. Only if its first records leave a doubt is all of it searched."""
+        if self.format not in _SELF_DESCRIBING:
+            first = rows.select(*(quoted(name).isNull() for name in names)).take(_RECORDS_GLANCED_AT)
+            names = [name for name, nulls in zip(names, zip(*first)) if all(nulls)]
+        if names:
+            found = {name.lower() for name in self._own_schema(rows.sparkSession).names}
+            names = [name for name in names if name.lower() not in found]
+        return _without_values(rows, names) if names and self.format not in _SELF_DESCRIBING else names
+
     def _spread(self, rows: DataFrame) -> DataFrame:
         spark = rows.sparkSession
         size = file_size(spark, self.path) if self.path and self.format == "parquet" else None
@@ -101,7 +125,21 @@ class Table:
     def _with_declared_names(self, rows: DataFrame, schema: StructType) -> DataFrame:
         if self.headings:
             rows = rows.withColumnsRenamed({stored: name for name, stored in self.headings.items()})
-        return rows if rows.columns == schema.names else rows.select(*schema.names)
+        return rows if rows.columns == schema.names else _only(rows, schema.names)
+
+
+def quoted(name: str) -> Column:
+    """The top-level column of that name, whatever characters it has."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def _only(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    return rows.select(*map(quoted, names))
+
+
+def _without_values(rows: DataFrame, names: Sequence[str]) -> list[str]:
+    counts = rows.agg(*(F.count(quoted(name)) for name in names)).first()
+    return [name for name, count in zip(names, counts) if not count]
 
 
 def save(rows: DataFrame, path: str, folders_by: Sequence[str] = ()) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Five small tables full of edge cases. Every value, the corrupted text too, is made up for the tests.
+"""Small tables full of edge cases. Every value, the corrupted text too, is made up for the tests.
 
 A third of the rows share one case number, category, agency, address or instant. The rest mix nulls,
 NaN, ties, fractions of seconds, times in a daylight-saving gap, and places at the date line and a pole.

@@ -19,7 +19,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from caseflow import schema
+from caseflow.operators.components import EDGES_FOR_ONE_TASK_SETTING
 from caseflow.operators.skew import HOT_KEY_ROWS_SETTING
+from caseflow.operators.sparse_joins import MAX_FILTER_BYTES_SETTING
 from caseflow.sources.tables import Table
 from caseflow.statements import statement_for
 
@@ -29,6 +31,7 @@ TABLES = {
     "case_archive": schema.ARCHIVE,
     "case_updates": schema.UPDATES,
     "feature_rows": schema.FEATURE_TABLE,
+    "feed_responses": schema.RESPONSES,
 }
 
 # Settings under which a few rows take the plans meant for very many.
@@ -36,11 +39,15 @@ AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     HOT_KEY_ROWS_SETTING: "5",
+    EDGES_FOR_ONE_TASK_SETTING: "0",
+    MAX_FILTER_BYTES_SETTING: "100000",
 }
 
 
 def data_dir(scale: str) -> str:
     """The folder of the supplied tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -174,6 +181,24 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def counting_scans(spark: SparkSession, table: Table) -> Iterator[Callable[[], float]]:
+    """Within the block, tell how many times over the jobs have read the rows of ``table``."""
+    seen, read, n_rows = spark.sparkContext.accumulator(0), Table.read, pq.read_metadata(table.path).num_rows
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    def read_counted(self, *arguments, **named):
+        rows = read(self, *arguments, **named)
+        return rows.mapInArrow(counted, rows.schema) if self == table else rows
+
+    with mock.patch.object(Table, "read", read_counted):
+        yield lambda: seen.value / n_rows
+
+
 def shuffled_rows(rows: DataFrame) -> int:
     """Compute ``rows``, with adaptive execution off, and count the rows that all its shuffles move."""
 

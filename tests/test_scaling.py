@@ -8,15 +8,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from caseflow.operators import ordering
-from caseflow.operators.components import connected_components
+from caseflow.operators import ordering, skew, upsert
+from caseflow.operators.components import EDGES_FOR_ONE_TASK_SETTING, connected_components
 from caseflow.operators.ordering import SplitWindow
 from caseflow.operators.quantiles import exact_percentiles
 from caseflow.operators.skew import can_broadcast, find_hot_keys, join_lookup
-from caseflow.operators.sparse_joins import MAX_FILTER_KEYS_SETTING, join_sparse, split_by_filter, split_by_keys
+from caseflow.operators.sparse_joins import MAX_FILTER_BYTES_SETTING, join_sparse, split_by_filter, split_by_keys
 from caseflow.schema import BIGINT, DOUBLE, STRING, record
 from caseflow.sources.tables import from_records
-from tests.support import AS_IF_HUGE, assert_same_rows, settings, shuffled_rows
+from tests.support import AS_IF_HUGE, assert_same_rows, plan_of, settings, shuffled_rows
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +41,7 @@ def test_a_lookup_join_equals_a_plain_one(spark, lopsided, either_plan, how):
     assert_same_rows(join_lookup(lopsided, lookup, ["key"], how), lopsided.join(lookup, "key", how))
 
 
-@pytest.mark.parametrize("plan", [{}, AS_IF_HUGE, AS_IF_HUGE | {MAX_FILTER_KEYS_SETTING: "2"}])
+@pytest.mark.parametrize("plan", [{}, AS_IF_HUGE, AS_IF_HUGE | {MAX_FILTER_BYTES_SETTING: "2"}])
 def test_sparse_joins_equal_plain_ones_with_keys_a_filter_or_nothing_broadcast(spark, lopsided, plan):
     records = ({"key": key, "found": found} for found, key in enumerate(["hot", "hot", "key 3", "unused", None]))
     lookup = from_records(spark, records, record(key=STRING, found=BIGINT))
@@ -64,11 +64,39 @@ def test_the_filter_passes_every_key_and_few_others(spark):
 
 
 def test_rows_without_a_partner_are_not_shuffled_when_the_keys_are_too_many_to_broadcast(spark):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+    with settings(spark, AS_IF_HUGE | {"spark.sql.adaptive.enabled": "false"}):
         for part in split_by_keys(spark.range(200_000), spark.range(0, 200_000, 100)):
             assert 2000 <= shuffled_rows(part) < 10_000
 
 
+@pytest.mark.parametrize(
+    ("threshold", "filter_bytes", "is_filtered"), [("1", None, True), ("-1", None, False), ("1", "1000", False)]
+)
+def test_a_filter_is_broadcast_only_within_the_limits(spark, threshold, filter_bytes, is_filtered):
+    limits = {MAX_FILTER_BYTES_SETTING: filter_bytes} if filter_bytes else {}
+    with settings(spark, limits | {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        outside = split_by_keys(spark.range(9000), spark.range(2000)).outside
+        assert ("Broadcast" in plan_of(outside)) == is_filtered
+        assert outside.count() == 7000
+
+
+def test_a_large_upsert_scans_the_store_only_once_more_to_write_it(spark):
+    stored = spark.range(5000).select(F.col("id").alias("case_id"), F.col("id").cast("string").alias("record_id"))
+    with settings(spark, AS_IF_HUGE):
+        state = upsert.upsert(stored, spark.range(4990, 5010).toDF("case_id")).state()
+        assert plan_of(state).count(") Range") == 1
+        assert state.count() == 5010
+
+
+def test_windows_are_split_for_more_hot_keys_than_can_be_listed(spark, lopsided, monkeypatch):
+    monkeypatch.setattr(skew, "_MAX_HOT_KEYS", 1)
+    plain = lopsided.withColumn("before", F.lag("value").over(Window.partitionBy("key").orderBy("step")))
+    with settings(spark, AS_IF_HUGE | {"spark.sql.shuffle.partitions": "40"}):
+        scanned = SplitWindow.of(lopsided, ["key"], ["step"]).scan(before=ordering.previous(F.col("value"))).rows
+        assert_same_rows(scanned, plain)
+        assert largest_task(scanned) < 100
+
+
 def test_hot_keys_are_dealt_out_even_if_their_rows_are_copies(spark, lopsided):
     lookup = from_records(spark, [{"key": "hot", "found": 1}], record(key=STRING, found=BIGINT))
     with settings(spark, AS_IF_HUGE):
@@ -143,6 +171,7 @@ def test_components_of_a_chain_a_star_and_a_ring(spark, edges_for_one_task):
     edges = [*zip(chain, chain[1:]), *((star[7], leaf) for leaf in star), *zip(ring, [*ring[1:], ring[0]]), (1, 0)]
     graph = from_records(spark, ({"src": a, "dst": b} for a, b in edges), record(src=BIGINT, dst=BIGINT))
     members = defaultdict(list)
-    for row in connected_components(graph, edges_for_one_task).collect():
-        members[row.component].append(row.node)
+    with settings(spark, {EDGES_FOR_ONE_TASK_SETTING: str(edges_for_one_task)}):
+        for row in connected_components(graph).collect():
+            members[row.component].append(row.node)
     assert sorted(map(sorted, members.values())) == [list(chain), list(star), list(ring)]
