@@ -16,5 +16,9 @@ def canonical(column: StructField) -> Column:
 
 def digest(columns: StructType) -> Column:
     """The SHA-256 of a row's values in ``columns``. Null equals null, and NaN equals NaN."""
-    values = F.struct(*(canonical(column).alias(column.name) for column in columns))
+    return digest_of(F.struct(*(canonical(column).alias(column.name) for column in columns)))
+
+
+def digest_of(values: Column) -> Column:
+    """The SHA-256 of a struct of canonical values."""
     return F.unhex(F.sha2(F.to_json(values, TIME_AS_TEXT), 256))

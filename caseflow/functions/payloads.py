@@ -1,4 +1,11 @@
-"""Strict reading of the JSON objects in the feed. A bad value gives null and never an error."""
+"""Strict reading of the JSON in the feed. A bad value gives null and never an error.
+
+Spark's reader ignores whatever follows the first value, rewrites numbers and drops the quotes of strings. So a
+text is read as the head of an array whose second item is a mark, and the tokens that must stay as they are get
+wrapped in that mark for the time of reading. The mark is the text's own SHA-256, which the text cannot hold.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,26 +13,53 @@ from pyspark.sql import functions as F
 from caseflow.schema import DOUBLE, record
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end of payload"
 
 _CASE_NUMBER = r"\A\d{1,18}\z"
 _DECIMAL = r"\A-?\d+(\.\d+)?\z"
 _WITH_EXPONENT = r"\A-?\d+(\.\d+)?[eE][-+]?\d+\z"
 
+# Each of the two searches goes on where its last match ended, and steps over whole strings on the way.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++)*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+)(?!\s*+:)'
+_NEXT_STRING_VALUE = rf'\G((?:{_STRING}\s*+:|[^"]++)*+)({_STRING})'
+
 
 def object_fields(text: Column) -> Column:
     """The top-level keys of one whole JSON object with their values as text; null for anything else.
 
-    Spark's reader stops after the first value and ignores what follows. So the text is read as the
-    head of an array: only if it is one object and nothing more does the end mark come second.
+    Strings are decoded, and numbers keep the characters that they were written with.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":null}}]'))
-    objects = F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON)
+    return _read(text, "map<string,string>", '{"%s":null}', _each_value, as_json=False)
+
+
+def object_values(text: Column) -> Column:
+    """Like ``object_fields``, with each value as JSON on one line."""
+    return _read(text, "map<string,string>", '{"%s":null}', _each_value, as_json=True)
+
+
+def array_items(text: Column) -> Column:
+    """The items of one whole JSON array, each as JSON on one line; null for anything else."""
+    return _read(text, "array<string>", '["%s"]', F.transform, as_json=True)
+
+
+def as_object(values: Column) -> Column:
+    """The JSON object of a map like that of ``object_values``. Of a repeated key, the last value counts."""
+
+    def members(of: Column) -> Column:
+        def last_entries(keys: Column) -> Column:
+            return F.filter(F.map_entries(of), lambda each, at: F.array_position(keys, each.key) == F.size(keys) - at)
+
+        entries = _with(F.reverse(F.map_keys(of)), last_entries)
+        return F.transform(entries, lambda each: F.concat(_quoted(each.key), F.lit(":"), each.value))
+
+    return F.concat(F.lit("{"), F.array_join(_with(values, members), ","), F.lit("}"))
 
-    def head_if_alone(items: Column) -> Column:
-        return F.when((F.size(items) == 2) & F.map_contains_key(F.get(items, 1), _END_MARK), F.get(items, 0))
 
-    return F.get(F.transform(F.array(objects), head_if_alone), 0)
+def json_type(value: Column) -> Column:
+    """What kind of value a JSON text without outer white space is."""
+    first = F.substring(value, 1, 1)
+    kinds = {'"': "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean", "n": "null"}
+    return F.coalesce(*(F.when(first == start, kind) for start, kind in kinds.items()), F.lit("number"))
 
 
 def case_number(text: Column) -> Column:
@@ -42,3 +76,39 @@ def number_field(json_text: Column, fields: Column, key: str) -> Column:
     text = fields[key]
     if_unquoted = F.from_json(json_text, record(**{key: DOUBLE}), _STRICT_JSON)[key]
     return F.when(text.rlike(_DECIMAL), text.try_cast("double")).when(text.rlike(_WITH_EXPONENT), if_unquoted)
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _each_value(members: Column, change: Callable[[Column], Column]) -> Column:
+    return F.transform_values(members, lambda _, value: change(value))
+
+
+def _quoted(text: Column) -> Column:
+    return F.regexp_extract(F.to_json(F.array(text)), r"(?s)\[(.*)\]", 1)
+
+
+def _read(text: Column, container: str, end: str, each_value: Callable[..., Column], as_json: bool) -> Column:
+    def with_mark(mark: Column) -> Column:
+        def marked(layout: str) -> Column:
+            return F.replace(F.lit(layout), F.lit("%s"), mark)
+
+        def restored(value: Column) -> Column:
+            bare = value
+            for wrapping in ('["%s",', ',"%s"]', '"%s', '%s"', "%s"):
+                bare = F.replace(bare, marked(wrapping))
+            return F.coalesce(bare, F.lit("null")) if as_json else F.when(value.contains(mark), bare).otherwise(value)
+
+        def head_if_alone(items: Column) -> Column:
+            is_alone = (F.size(items) == 2) & (F.to_json(F.get(items, 1)) == marked(end))
+            return F.when(is_alone, each_value(F.get(items, 0), restored))
+
+        shielded = F.regexp_replace(text, _NEXT_STRING_VALUE, marked('$1["%s",$2,"%s"]')) if as_json else text
+        shielded = F.regexp_replace(shielded, _NEXT_NUMBER, marked('$1"%s$2%s"'))
+        wrapped = F.concat(F.lit("["), shielded, marked(f",{end}]"))
+        return _with(F.from_json(wrapped, f"array<{container}>", _STRICT_JSON), head_if_alone)
+
+    return _with(F.sha2(text, 256), with_mark)

@@ -1,20 +1,55 @@
 """Raw feed lines ``(line_id, pull_date, payload)``: checking them and turning them into documents."""
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseflow.functions.payloads import case_number, number_field, object_fields
+from caseflow.functions.payloads import array_items, as_object, case_number, number_field, object_fields, object_values
 from caseflow.functions.times import OWN_LAYOUTS, parse_time
-from caseflow.operators.ordering import last_per_key, number_rows
+from caseflow.operators import upsert
+from caseflow.operators.ordering import SplitWindow, last_per_key, max_before, number_rows, previous
 from caseflow.operators.parsing import parsed, with_columns_once
 from caseflow.schema import DOUBLE, FEED, FEED_KEYS, STORE
 
 LOOK_BACK_DAYS = 2
+# The order in which a case's lines apply.
+LINE_ORDER = ("version_time", "line_id")
 
 _LINE_IDS_PER_PULL = 10**12
+_HTTP_OK = 200
+
+
+def open_responses(responses: DataFrame) -> DataFrame:
+    """Add the ``payloads`` of each response, or else the ``reason`` why it has none. Only then is its body kept.
+
+    A body is one JSON array, whose items are the payloads, or lines of which the first starts an object.
+    """
+
+    def trimmed(text: Column) -> Column:
+        return F.btrim(text, F.lit(" \t\r\n"))
+
+    body, succeeded = trimmed(F.col("body")), F.col("http_status").eqNullSafe(_HTTP_OK)
+    lines = F.array_remove(F.transform(F.split(body, "\n"), trimmed), "")
+    payloads = F.when(succeeded & body.startswith("["), array_items(body)).when(succeeded & body.startswith("{"), lines)
+    fault = F.when(~succeeded, "failed").when(body.startswith("["), "broken").otherwise("unrecognised")
+    gave_nothing = F.col("payloads").isNull()
+    return with_columns_once(responses, {"payloads": payloads}).withColumns(
+        {"reason": F.when(gave_nothing, fault), "body": F.when(gave_nothing, F.col("body"))}
+    )
+
+
+def response_lines(opened: DataFrame, n_before: int, keys: Mapping[str, str] = FEED_KEYS) -> DataFrame:
+    """The feed lines of opened responses, numbered after ``n_before`` by response and then by ``line_no``."""
+    items = opened.select("response_id", "pull_date", F.posexplode("payloads").alias("line_no", "payload"))
+    return number_rows(items, ["response_id", "line_no"], "line_id").withColumns(
+        {
+            "line_no": F.col("line_no") + 1,
+            "line_id": F.col("line_id") + n_before,
+            "case_id": case_number(object_fields(F.col("payload"))[keys["case_id"]]),
+        }
+    )
 
 
 def number_lines(records: DataFrame, pull_date: dt.date) -> DataFrame:
@@ -62,7 +97,8 @@ def check_lines(
 def to_documents(lines: DataFrame, keys: Mapping[str, str] = FEED_KEYS) -> DataFrame:
     """The lines that are JSON objects, with the store's columns in place of the payload.
 
-    Times stay text, as in the store. ``extra_values`` keeps whatever came under unknown keys.
+    Times stay text, as in the store. ``extra_fields`` is a JSON object of what came under unknown keys, if anything
+    did, and ``extra_values`` has the same as a map of texts.
     """
     fields, point_fields = F.col("fields"), F.col("point_fields")
     point_text = fields[keys["point"]]
@@ -78,10 +114,13 @@ def to_documents(lines: DataFrame, keys: Mapping[str, str] = FEED_KEYS) -> DataF
             return number_field(F.col("payload"), fields, keys[name])
         return fields[keys[name]]
 
-    unknown = F.map_filter(fields, lambda key, _: ~key.isin(list(keys.values())))
+    def unknown(members: Column) -> Column:
+        return F.map_filter(members, lambda key, _: ~key.isin(list(keys.values())))
+
+    as_json = F.when(F.size(unknown(fields)) > 0, as_object(unknown(object_values(F.col("payload")))))
     return (
         with_columns_once(_objects(lines), {"point_fields": object_fields(point_text)})
-        .withColumns({name: value(name) for name in keys} | {"extra_values": unknown})
+        .withColumns({name: value(name) for name in keys} | {"extra_values": unknown(fields), "extra_fields": as_json})
         .drop("payload", "fields", "point_fields")
     )
 
@@ -96,7 +135,25 @@ def typed_records(lines: DataFrame, keys: Mapping[str, str] = FEED_KEYS) -> Data
 def latest_documents(accepted: DataFrame, keys: Mapping[str, str] = FEED_KEYS) -> DataFrame:
     """Per case, the document of its latest checked line. Of equal times, the later arrival wins."""
     lines = accepted.select("case_id", "version_time", "line_id", "payload")
-    return to_documents(last_per_key(lines, ["case_id"], ["version_time", "line_id"]), keys).drop("extra_values")
+    return to_documents(last_per_key(lines, ["case_id"], LINE_ORDER), keys).drop("extra_values")
+
+
+def receipts(replaced: DataFrame, documents: DataFrame, order: Sequence[str] = LINE_ORDER) -> DataFrame:
+    """Each line's ``outcome`` when all are applied in ``order``, and the ``record_id`` of the document it writes.
+
+    ``documents`` come from the lines, ``replaced`` are the stored ones of their cases, and both have a ``digest``.
+    """
+    stored = replaced.groupBy("case_id").agg(
+        F.min("record_id").alias("stored_id"), F.min_by("digest", "record_id").alias("digest")
+    )
+    # The stored version has no line, and so comes first.
+    versions = documents.select("case_id", *order, "digest").unionByName(stored, allowMissingColumns=True)
+    steps = SplitWindow.of(versions, ["case_id"], order).scan(
+        before=previous(F.col("digest")), record_id=max_before(F.col("stored_id"))
+    )
+    outcome = upsert.outcome(F.col("before"), F.col("digest")).alias("outcome")
+    applied = steps.rows.where(F.col("line_id").isNotNull())
+    return applied.select("line_id", "case_id", outcome, upsert.record_id().alias("record_id"))
 
 
 def field_census(lines: DataFrame, keys: Mapping[str, str] = FEED_KEYS) -> DataFrame:

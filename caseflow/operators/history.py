@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from caseflow.functions.digests import digest
 from caseflow.functions.times import wall_clock
 from caseflow.operators import reports, upsert
+from caseflow.operators.documents import COMPARED_FIELDS, meaning
 from caseflow.operators.ordering import SplitWindow, following, last_per_key, max_before, previous, sum_before
-from caseflow.operators.parsing import parse_times
 from caseflow.operators.skew import can_broadcast
 from caseflow.operators.sparse_joins import split_by_keys
-from caseflow.schema import CASE_FIELDS, CASE_TIMES
+from caseflow.schema import CASE_FIELDS
 from caseflow.scratch import materialize
 
 TRACKED_FIELDS = ("status", "responsible_agency", "category")
@@ -40,8 +40,12 @@ def periods(archive: DataFrame, updates: DataFrame, tracked: Sequence[str] = TRA
 
 
 def handoffs(archive: DataFrame, updates: DataFrame) -> DataFrame:
-    """How often cases pass from one agency to another, and which ``share`` that is of all the first passes on."""
-    changed = _changed_versions(archive, updates, ["responsible_agency"]).rows
+    """How often cases pass from one agency to another, and which ``share`` that is of all the first passes on.
+
+    A version without an agency says nothing about who has the case, and is passed over.
+    """
+    assigned = (versions.where(F.col("responsible_agency").isNotNull()) for versions in (archive, updates))
+    changed = _changed_versions(*assigned, ["responsible_agency"]).rows
     routes = (
         changed.where(F.col("values_before").isNotNull())
         .groupBy(
@@ -133,7 +137,7 @@ def field_changes(archive: DataFrame, updates: DataFrame) -> DataFrame:
 def snapshot_changes(old_store: DataFrame, new_store: DataFrame) -> DataFrame:
     """The documents 'added', 'removed' or 'changed' between two stores, the last with the ``fields`` that differ.
 
-    Only the case fields count, and a time that is merely written in another layout is no change. The
+    Whole documents are compared, but a time that is merely written in another layout is no change. The
     stores are matched by record ids and digests, so the unchanged documents are never shuffled.
     """
     stores, old, new = {"old": old_store, "new": new_store}, F.col("old"), F.col("new")
@@ -142,14 +146,12 @@ def snapshot_changes(old_store: DataFrame, new_store: DataFrame) -> DataFrame:
         before, after = (rows.select("record_id", value.alias(side)) for side, rows in sides.items())
         return before.join(after, "record_id", "full").where(~old.eqNullSafe(new))
 
-    ids = materialize(side_by_side(stores, digest(old_store.select(*CASE_FIELDS).schema)).select("record_id"))
+    ids = materialize(side_by_side(stores, digest(old_store.select(*COMPARED_FIELDS).schema)).select("record_id"))
     small = can_broadcast(ids)
-    differing = {
-        side: parse_times(split_by_keys(store, ids, small=small).inside, CASE_TIMES) for side, store in stores.items()
-    }
+    differing = {side: split_by_keys(store, ids, small=small).inside for side, store in stores.items()}
     in_both = old.isNotNull() & new.isNotNull()
-    fields = F.array(*(F.when(in_both & ~old[name].eqNullSafe(new[name]), name) for name in CASE_FIELDS))
-    return side_by_side(differing, F.struct(*CASE_FIELDS)).select(
+    fields = F.array(*(F.when(in_both & ~old[name].eqNullSafe(new[name]), name) for name in COMPARED_FIELDS))
+    return side_by_side(differing, meaning()).select(
         "record_id",
         F.coalesce(new, old)["case_id"].alias("case_id"),
         F.when(in_both, "changed").when(old.isNull(), "added").otherwise("removed").alias("change"),

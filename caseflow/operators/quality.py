@@ -13,6 +13,7 @@ from caseflow.operators.sparse_joins import join_sparse
 from caseflow.operators.upsert import identified
 from caseflow.schema import STRING
 from caseflow.scratch import materialize
+from caseflow.sources.tables import quoted
 
 
 def audit_times(documents: DataFrame) -> DataFrame:
@@ -102,7 +103,7 @@ def mark_duplicates(documents: DataFrame) -> DataFrame:
     newest = F.max_by("record_id", F.struct(parsed("updated"), "record_id"))
     survivors = materialize(repeats.groupBy("case_id", "copies").agg(newest.alias("newest_id")))
     return join_sparse(documents, survivors, ["case_id"]).select(
-        *documents.columns,
+        *map(quoted, documents.columns),
         F.coalesce("copies", F.lit(1)).alias("copies"),
         F.coalesce(F.col("newest_id") == F.col("record_id"), F.lit(True)).alias("is_newest"),
     )

@@ -74,7 +74,7 @@ class _Stages:
     def ingest(self) -> dict:
         folder = f"{self.output}/ingest"
         counts = ingest_jobs.ingest(self.spark, self.landing, self.store, folder, self.look_back_days, self.keys)
-        return {"output_rows": counts["documents"], "cases_used": counts["matched"] + counts["inserted"]}
+        return {"output_rows": counts["documents"], "cases_used": counts["cases_written"]}
 
     def aggregate(self) -> dict:
         saved = report_jobs.aggregate(self.spark, self.new_store, f"{self.output}/aggregate")

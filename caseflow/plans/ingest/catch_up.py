@@ -1,24 +1,21 @@
 """Jobs that work through many daily pulls in order, and go on where they stopped.
 
-Each keeps its cases in a layered table whose log names the pulls applied so far. One step applies
-up to ``pulls_per_step`` pulls with a single scan of that table and commits them together. The results
-are the same for any step size; a smaller one only loses less work to a stop.
+Each keeps its cases in a layered table with one layer and one log entry per pull. A run scans that table once
+for all the pulls that are pending, and then commits them one after another.
 """
 
 import datetime as dt
-from collections.abc import Iterator
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow import schema
 from caseflow.operators import history, reports, upsert
-from caseflow.scratch import materialize
+from caseflow.scratch import materialize, new_folder
 from caseflow.sources.files import exists, require_apart, write_json
 from caseflow.sources.layered import LayeredTable
-from caseflow.sources.tables import Table, from_records, load, save_folders
-
-PULLS_PER_STEP = 31
+from caseflow.sources.tables import Table, from_records, load, save, save_folders
 
 PULL_LOG = schema.record(
     pull_date=schema.DATE,
@@ -33,36 +30,26 @@ CATEGORY_REPORT = schema.record(
 
 
 def _logged_pulls(cases: LayeredTable) -> list[dict]:
-    entries = (entry for step in cases.log() for entry in step["pulls"])
-    return [entry | {"pull_date": dt.date.fromisoformat(entry["pull_date"])} for entry in entries]
-
-
-def _pending_steps(
-    cases: LayeredTable, updates: DataFrame, pulls_per_step: int
-) -> Iterator[tuple[list[dt.date], DataFrame]]:
-    """The pulls after the last logged one, in steps: their dates and their updates."""
-    if pulls_per_step < 1:
-        raise ValueError("A step must hold at least one pull.")
-    logged = {entry["pull_date"] for entry in _logged_pulls(cases)}
-    pending = sorted({row.pull_date for row in updates.select("pull_date").distinct().collect()} - logged)
-    if logged and pending and pending[0] < max(logged):
-        raise ValueError(f"The pull of {pending[0]} is older than the applied one of {max(logged)}.")
-    for start in range(0, len(pending), pulls_per_step):
-        pulls = pending[start : start + pulls_per_step]
-        yield pulls, updates.where(F.col("pull_date").between(pulls[0], pulls[-1]))
-
-
-def _table_size(cases: LayeredTable) -> tuple[int, int]:
-    """The numbers of rows and of open rows. They are counted once, and then follow from the log."""
-    logged = _logged_pulls(cases)
-    if logged:
-        return logged[-1]["rows_after"], logged[-1]["open_after"]
-    return tuple(cases.read().agg(F.count("*"), F.count_if(F.col("closed").isNull())).first())
+    return [entry | {"pull_date": dt.date.fromisoformat(entry["pull_date"])} for entry in cases.log()]
+
+
+def _pending(updates: DataFrame, logged: Sequence[Mapping]) -> tuple[list[dt.date], DataFrame]:
+    """The pulls after the last logged one: their dates and their updates."""
+    done = {entry["pull_date"] for entry in logged}
+    pulls = sorted({row.pull_date for row in updates.select("pull_date").distinct().collect()} - done)
+    if done and pulls and pulls[0] < max(done):
+        raise ValueError(f"The pull of {pulls[0]} is older than the applied one of {max(done)}.")
+    return pulls, updates.where(F.col("pull_date").isin(pulls))
+
+
+def _commit_each(cases: LayeredTable, winners: DataFrame, entries: Sequence[Mapping]) -> None:
+    """Commit each pull's winners with its log entry. They are staged by pull, so a commit reads only its own."""
+    staged = save(winners, new_folder(winners.sparkSession, "pulls"), ["pull_date"])
+    for entry in entries:
+        cases.commit(cases.last_layer() + 1, staged.where(F.col("pull_date") == entry["pull_date"]), entry)
 
 
-def backfill(
-    spark: SparkSession, archive: Table, updates: Table, output: str, pulls_per_step: int = PULLS_PER_STEP
-) -> DataFrame:
+def backfill(spark: SparkSession, archive: Table, updates: Table, output: str) -> DataFrame:
     """Apply the pulls that ``output`` hasn't logged yet, and return the counts of all logged pulls.
 
     ``state.json`` names the Parquet snapshot that holds the cases after the last pull.
@@ -70,28 +57,39 @@ def backfill(
     require_apart(spark, archive.path, output)
     require_apart(spark, updates.path, output)
     cases = LayeredTable(archive.read(spark, schema.ARCHIVE), output)
-    for _, batch in _pending_steps(cases, updates.read(spark, schema.UPDATES), pulls_per_step):
-        winners = materialize(upsert.last_updates(batch, upsert.PULL_ORDER))
+    logged = _logged_pulls(cases)
+    pulls, batch = _pending(updates.read(spark, schema.UPDATES), logged)
+    if pulls:
+        winners = materialize(history.last_updates_per_pull(batch))
         replaced = materialize(cases.rows_of(winners))
-        one_row_per_pull = (
-            upsert.replay(replaced, batch, upsert.PULL_ORDER)
-            .groupBy("pull_date")
-            .agg(*upsert.outcome_counts(), F.sum("rows_change").alias("rows"), F.sum("open_change").alias("open"))
-        )
-        n_rows, n_open = _table_size(cases)
-        entries = []
-        for pull in sorted(one_row_per_pull.collect()):
-            counts = pull.asDict()
-            n_rows, n_open = n_rows + counts.pop("rows"), n_open + counts.pop("open")
-            entries.append(counts | {"rows_after": n_rows, "open_after": n_open})
-        cases.commit(cases.last_layer() + 1, upsert.as_stored(winners, replaced), {"pulls": entries})
+        entries = _log_entries(upsert.replay(replaced, batch, upsert.PULL_ORDER), *_table_size(cases, logged))
+        _commit_each(cases, upsert.as_stored(winners, replaced), entries)
+        logged += entries
     write_json(spark, f"{output}/state.json", {"snapshot": cases.snapshot()})
-    return from_records(spark, _logged_pulls(cases), PULL_LOG)
+    return from_records(spark, logged, PULL_LOG)
+
+
+def _table_size(cases: LayeredTable, logged: Sequence[Mapping]) -> tuple[int, int]:
+    """The numbers of rows and of open rows. They are counted once, and then follow from the log."""
+    if logged:
+        return logged[-1]["rows_after"], logged[-1]["open_after"]
+    return tuple(cases.read().agg(F.count("*"), F.count_if(F.col("closed").isNull())).first())
+
 
+def _log_entries(steps: DataFrame, n_rows: int, n_open: int) -> list[dict]:
+    """Each pull's counts, from the replayed ``steps`` and the table's size before the first."""
+    one_row_per_pull = steps.groupBy("pull_date").agg(
+        *upsert.outcome_counts(), F.sum("rows_change").alias("rows"), F.sum("open_change").alias("open")
+    )
+    entries = []
+    for pull in sorted(one_row_per_pull.collect()):
+        counts = pull.asDict()
+        n_rows, n_open = n_rows + counts.pop("rows"), n_open + counts.pop("open")
+        entries.append(counts | {"rows_after": n_rows, "open_after": n_open})
+    return entries
 
-def refresh_category_report(
-    spark: SparkSession, archive: Table, updates: Table, output: str, pulls_per_step: int = PULLS_PER_STEP
-) -> DataFrame:
+
+def refresh_category_report(spark: SparkSession, archive: Table, updates: Table, output: str) -> DataFrame:
     """Save the category report after each pull not yet processed, and return those of all pulls.
 
     The archive is counted once. Each report keeps the sums behind its averages, so the next one only
@@ -101,8 +99,9 @@ def refresh_category_report(
     require_apart(spark, updates.path, output)
     columns, path = ("case_id", "category", "opened", "closed"), f"{output}/report"
     cases = LayeredTable(archive.read(spark, schema.ARCHIVE).select(*columns), f"{output}/cases")
-    for pulls, batch in _pending_steps(cases, updates.read(spark, schema.UPDATES), pulls_per_step):
-        logged = _logged_pulls(cases)
+    logged = _logged_pulls(cases)
+    pulls, batch = _pending(updates.read(spark, schema.UPDATES), logged)
+    if pulls:
         if logged:
             at_start = load(spark, path, CATEGORY_REPORT).where(F.col("pull_date") == logged[-1]["pull_date"])
         else:
@@ -110,6 +109,5 @@ def refresh_category_report(
         winners = materialize(history.last_updates_per_pull(batch.select(*columns, *upsert.PULL_ORDER)))
         tallies = history.tallies_after_pulls(at_start, cases.rows_of(winners), winners, pulls, "category")
         save_folders(tallies.select("*", reports.average_days()), path, "pull_date")
-        log_entry = {"pulls": [{"pull_date": pull} for pull in pulls]}
-        cases.commit(cases.last_layer() + 1, upsert.last_updates(winners, upsert.PULL_ORDER), log_entry)
+        _commit_each(cases, winners, [{"pull_date": pull} for pull in pulls])
     return load(spark, path, CATEGORY_REPORT) if exists(spark, path) else from_records(spark, [], CATEGORY_REPORT)

@@ -1,7 +1,7 @@
-"""Jobs that land and check feed lines, upsert one batch into a new snapshot, and export cases."""
+"""Jobs that check feed lines, upsert one batch into a new snapshot, and export cases."""
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,25 +9,15 @@ from pyspark.sql import functions as F
 
 from caseflow import schema
 from caseflow.operators import feed, history, upsert
-from caseflow.operators.parsing import parse_times
+from caseflow.operators.documents import meaning_digest
+from caseflow.operators.ordering import last_per_key
 from caseflow.scratch import materialize
 from caseflow.session import concurrently
-from caseflow.sources import pulls
 from caseflow.sources.files import read_json, require_apart, run_once, write_json
-from caseflow.sources.tables import Table, save
+from caseflow.sources.tables import Table, load, save
 
 COMPLETION_MARKER = "_COMPLETE.json"
-
-
-def land(spark: SparkSession, download: str, pull_date: dt.date, landing: str, pages: bool = False) -> DataFrame:
-    """Number the records of one downloaded pull, and write them to ``landing`` as JSON feed lines.
-
-    The files under ``download`` hold a record per line or, with ``pages``, a JSON array each. The lines
-    go to a subfolder for their ``pull_date``, so landing a pull again replaces only that pull.
-    """
-    require_apart(spark, download, landing)
-    records = pulls.read_pages(spark, download) if pages else pulls.read_lines(spark, download)
-    return Table(f"{landing}/{pull_date}", "json").replace(feed.number_lines(records, pull_date))
+RECEIPTS = schema.record(line_id=schema.BIGINT, case_id=schema.BIGINT, outcome=schema.STRING, record_id=schema.STRING)
 
 
 def sort_lines(
@@ -51,7 +41,12 @@ def read_snapshot(spark: SparkSession, output: str) -> DataFrame:
     """The new store of the completed ingest under ``output``, with each document's ``origin``."""
     if read_json(spark, f"{output}/{COMPLETION_MARKER}") is None:
         raise FileNotFoundError(f"{output} holds no completed ingest.")
-    return snapshot_in(output).read(spark, schema.extended(schema.STORE, origin=schema.STRING))
+    return spark.read.parquet(snapshot_in(output).path)
+
+
+def read_receipts(spark: SparkSession, output: str) -> DataFrame:
+    """What the ingest under ``output`` did with each line."""
+    return load(spark, f"{output}/receipts", RECEIPTS)
 
 
 def ingest(
@@ -61,39 +56,56 @@ def ingest(
     output: str,
     look_back_days: int = feed.LOOK_BACK_DAYS,
     keys: Mapping[str, str] = schema.FEED_KEYS,
+    by_pull: bool = False,
 ) -> dict:
     """Upsert the recent lines of ``landing`` into a new snapshot of ``store``, and return the counts.
 
-    Under ``output`` it writes the sorted ``lines``, the new ``store``, the ``inserted_ids`` and, last of
-    all, a completion marker with the counts. The old store is never changed. A rerun after a stop
-    does the work anew, and a rerun after completion does nothing.
+    A case's lines apply by their update time or, with ``by_pull``, as if each pull were ingested in turn. Under
+    ``output`` it writes the sorted ``lines``, the new ``store``, ``receipts`` for all lines, the ``inserted_ids``
+    and, last of all, a completion marker with the counts. Those are of lines, but for the ``cases_written``,
+    the ``cases_changed`` among them and the store's ``documents``.
+
+    The old store is never changed. A rerun after a stop does the work anew, and a rerun after completion nothing.
     """
     require_apart(spark, store.path, output)
     require_apart(spark, landing.path, output)
+    order = ("pull_date", *feed.LINE_ORDER) if by_pull else feed.LINE_ORDER
 
     def work() -> dict:
-        lines = landing.read(spark, schema.FEED)
+        stored, lines = store.read_documents(spark, spread=True), landing.read(spark, schema.FEED)
         accepted, quarantined = sort_lines(lines, f"{output}/lines", look_back_days, keys)
-        change = upsert.upsert(store.read(spark, schema.STORE, spread=True), feed.latest_documents(accepted, keys))
-        change = replace(change, replaced=materialize(change.replaced.select(*schema.ARCHIVE.names)))
-        old, new = (parse_times(rows, schema.CASE_TIMES) for rows in (change.replaced, change.winners))
-        outcomes = upsert.old_and_new(old, new).select(upsert.outcome(F.col("old"), F.col("new")).alias("outcome"))
-        inserted_ids = change.winners.select("case_id").subtract(change.replaced.select("case_id").distinct())
-        counts, rejected, documents, _ = concurrently(
+        arrived = feed.to_documents(accepted.select(*order, "payload"), keys).drop("extra_values")
+        arrived = materialize(arrived.select("*", meaning_digest()))
+        change = upsert.upsert(stored, last_per_key(arrived, ["case_id"], order).select(schema.DOCUMENT.names[1:]))
+        change = replace(change, replaced=materialize(change.replaced.select("record_id", "case_id", meaning_digest())))
+        line_counts, case_counts, n_documents = concurrently(
             spark,
             [
-                lambda: outcomes.agg(*upsert.outcome_counts()).first().asDict(),
-                quarantined.count,
+                lambda: _save_receipts(feed.receipts(change.replaced, arrived, order), quarantined, output),
+                lambda: _count_cases(change.replaced, arrived, order),
                 lambda: snapshot_in(output).replace(change.state()).count(),
-                lambda: save(inserted_ids, f"{output}/inserted_ids"),
             ],
         )
-        return counts | {"rejected": rejected, "documents": documents}
+        return line_counts | case_counts | {"documents": n_documents}
 
-    inputs = {"landing": landing, "store": store, "look_back_days": look_back_days, "keys": dict(keys)}
+    inputs = {"landing": landing, "store": store, "look_back_days": look_back_days, "keys": dict(keys), "order": order}
     return run_once(spark, f"{output}/{COMPLETION_MARKER}", inputs, work)
 
 
+def _save_receipts(applied: DataFrame, quarantined: DataFrame, output: str) -> dict:
+    rejected = quarantined.select("line_id", "case_id", F.lit("rejected").alias("outcome"))
+    receipts = save(applied.unionByName(rejected, allowMissingColumns=True), f"{output}/receipts")
+    save(receipts.where(F.col("outcome") == "inserted").select("case_id", "record_id"), f"{output}/inserted_ids")
+    return receipts.agg(*upsert.outcome_counts()).first().asDict()
+
+
+def _count_cases(replaced: DataFrame, arrived: DataFrame, order: Sequence[str]) -> dict:
+    old = replaced.groupBy("case_id").agg(F.min_by("digest", "record_id").alias("old"))
+    new = arrived.groupBy("case_id").agg(F.max_by("digest", F.struct(*order)).alias("new"))
+    n_changed = F.count_if(~F.col("new").eqNullSafe(F.col("old"))).alias("cases_changed")
+    return new.join(old, "case_id", "left").agg(F.count("*").alias("cases_written"), n_changed).first().asDict()
+
+
 def push_changes(spark: SparkSession, ingested: str, target: Table) -> DataFrame:
     """Append the documents that the ingest under ``ingested`` replaced or inserted to ``target``; return them.
 
@@ -146,7 +158,7 @@ def compare_stores(spark: SparkSession, old: Table, new: Table, output: str) ->
     """Save and return the documents that differ between two stores, to check an ingest or a migration."""
     require_apart(spark, old.path, output)
     require_apart(spark, new.path, output)
-    old_store, new_store = (store.read(spark, schema.STORE, spread=True) for store in (old, new))
+    old_store, new_store = (store.read_documents(spark, spread=True) for store in (old, new))
     return save(history.snapshot_changes(old_store, new_store), output)
 
 
@@ -160,4 +172,4 @@ def extract(spark: SparkSession, archive: Table, output: str, cutoff: dt.date |
 def export_store(spark: SparkSession, store: Table, target: Table) -> DataFrame:
     """Copy all documents to ``target`` in place of an earlier export, and return them as read back."""
     require_apart(spark, store.path, target.path)
-    return target.replace(store.read(spark, schema.STORE, spread=True))
+    return target.replace(store.read_documents(spark, spread=True))

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow import schema
-from caseflow.operators import feed, history
+from caseflow.operators import documents, feed, history
 from caseflow.operators.parsing import parse_times
 from caseflow.plans.ingest import catch_up, jobs, year_folders
+from caseflow.plans.ingest.landing import land_responses
 from caseflow.scratch import new_folder
 from caseflow.sources.data_folder import (
     archive_table,
@@ -14,6 +15,7 @@ from caseflow.sources.data_folder import (
     read_archive,
     read_feed,
     read_updates,
+    responses_table,
     store_table,
     updates_table,
 )
@@ -28,12 +30,37 @@ def _run_ingest(spark: SparkSession, data_dir: str, look_back_days: int = feed.L
     return output
 
 
+def land_pull(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The downloaded responses as numbered feed lines, one for each item of a page or each of its lines."""
+    return land_responses(spark, responses_table(data_dir), new_folder(spark, "landing"))
+
+
 def daily_ingest(spark: SparkSession, data_dir: str, look_back_days: int = feed.LOOK_BACK_DAYS) -> DataFrame:
     """The store after the feed's recent lines are upserted, with times parsed and each row's origin."""
     snapshot = jobs.read_snapshot(spark, _run_ingest(spark, data_dir, look_back_days))
     return parse_times(snapshot, schema.CASE_TIMES).select(*schema.CASE_FIELDS, "origin")
 
 
+def ingest_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feed line did to the whole stored document of its case, and that document's id."""
+    return jobs.read_receipts(spark, _run_ingest(spark, data_dir))
+
+
+def ingest_unknown_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields under unknown keys that the store holds after all pulls, an export and a reload.
+
+    One ingest catches up on the earlier pulls, and a second applies the last pull to the store that it saved.
+    """
+    folder, lines, store = new_folder(spark, "unknown-fields"), read_feed(spark, data_dir), store_table(data_dir)
+    is_last = F.col("pull_date") == lines.agg(F.max("pull_date")).scalar()
+    for name, pulls in {"earlier": lines.where(~is_last), "last": lines.where(is_last)}.items():
+        landing = Table(f"{folder}/{name}/landing", "json")
+        landing.append(pulls)
+        jobs.ingest(spark, landing, store, f"{folder}/{name}/output", by_pull=True)
+        store = jobs.snapshot_in(f"{folder}/{name}/output")
+    return documents.unknown_fields(jobs.export_store(spark, store, Table(f"{folder}/export", "json")))
+
+
 def store_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents the ingest adds, removes and changes, found by comparing the old store with the new."""
     new_store = jobs.snapshot_in(_run_ingest(spark, data_dir))
@@ -42,7 +69,8 @@ def store_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_export_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole store, exported as JSON documents and loaded again."""
-    return jobs.export_store(spark, store_table(data_dir), Table(new_folder(spark, "export"), "json"))
+    reloaded = jobs.export_store(spark, store_table(data_dir), Table(new_folder(spark, "export"), "json"))
+    return reloaded.select(*schema.STORE.names)
 
 
 def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,10 +126,10 @@ def upsert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.audit_batch(spark, archive_table(data_dir), updates_table(data_dir), new_folder(spark, "outcomes"))
 
 
-def backfill_pulls(spark: SparkSession, data_dir: str, pulls_per_step: int = catch_up.PULLS_PER_STEP) -> DataFrame:
+def backfill_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of applying the updates pull by pull: what each did, and the table's size after it."""
     output = new_folder(spark, "backfill")
-    return catch_up.backfill(spark, archive_table(data_dir), updates_table(data_dir), output, pulls_per_step)
+    return catch_up.backfill(spark, archive_table(data_dir), updates_table(data_dir), output)
 
 
 def refresh_category_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH new AS (
-    SELECT *, coalesce(inherited_id, left(sha256(case_id::VARCHAR), 24)) AS record_id
+    SELECT *, coalesce(inherited_id, left(sha256(case_id::VARCHAR), 24)) AS record_id,
+           line_id IN (SELECT line_id FROM {{unknown_values}}) AS has_unknown
     FROM {{checked_feed}}
     LEFT JOIN (SELECT case_id, min(record_id) AS inherited_id FROM case_store GROUP BY case_id) USING (case_id)
     WHERE reason IS NULL
@@ -27,7 +28,17 @@ WITH new AS (
             CASE WHEN old.latitude IS DISTINCT FROM new.latitude THEN 'latitude' END,
             CASE WHEN old.longitude IS DISTINCT FROM new.longitude THEN 'longitude' END,
             CASE WHEN old.source IS DISTINCT FROM new.source THEN 'source' END,
-            CASE WHEN old.bos_2012 IS DISTINCT FROM new.bos_2012 THEN 'bos_2012' END] AS differing
+            CASE WHEN old.bos_2012 IS DISTINCT FROM new.bos_2012 THEN 'bos_2012' END,
+            CASE WHEN old.street IS DISTINCT FROM new.street THEN 'street' END,
+            CASE WHEN old.analysis_neighborhood IS DISTINCT FROM new.analysis_neighborhood
+                 THEN 'analysis_neighborhood' END,
+            CASE WHEN old.point.latitude IS DISTINCT FROM new.point_latitude
+                      OR old.point.longitude IS DISTINCT FROM new.point_longitude THEN 'point' END,
+            CASE WHEN old.point_geom IS DISTINCT FROM new.point_geom THEN 'point_geom' END,
+            CASE WHEN old.data_as_of IS DISTINCT FROM new.data_as_of THEN 'data_as_of' END,
+            CASE WHEN old.data_loaded_at IS DISTINCT FROM new.data_loaded_at THEN 'data_loaded_at' END,
+            CASE WHEN old.media_url IS DISTINCT FROM new.media_url THEN 'media_url' END,
+            CASE WHEN new.has_unknown THEN 'extra_fields' END] AS differing
     FROM old FULL JOIN new USING (record_id)
 )
 SELECT record_id, case_id, change,

@@ -1,6 +1,6 @@
 WITH versions AS (
     SELECT * FROM (SELECT * FROM case_archive UNION ALL BY NAME SELECT * FROM case_updates)
-    WHERE case_id IS NOT NULL AND updated IS NOT NULL
+    WHERE case_id IS NOT NULL AND updated IS NOT NULL AND responsible_agency IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY case_id, updated ORDER BY update_id DESC NULLS LAST, record_id DESC) = 1
 ), steps AS (
     SELECT lag(responsible_agency) OVER in_time AS from_agency, responsible_agency AS to_agency, updated

@@ -1,4 +1,4 @@
-"""The five standard tables of a data folder, each stored as ``<name>.parquet``."""
+"""The standard tables of a data folder, each stored as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +21,11 @@ def updates_table(data_dir: str) -> Table:
     return Table(f"{data_dir}/case_updates.parquet")
 
 
+def responses_table(data_dir: str) -> Table:
+    """Where the feed's responses live, as they were downloaded."""
+    return Table(f"{data_dir}/feed_responses.parquet")
+
+
 def features_path(data_dir: str) -> str:
     """Where the feature files live."""
     return f"{data_dir}/feature_rows.parquet"

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseflow.functions.payloads import array_items
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each line of the text files at ``path`` as a ``payload``, with a ``place`` that sorts by file and line."""
@@ -17,6 +19,6 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     A file that is anything else, such as an error page, becomes a single payload and is quarantined later.
     """
     pages = spark.read.text(path, wholetext=True).select("_metadata.file_path", "value")
-    records = F.coalesce(F.from_json("value", "array<string>"), F.array("value"))
+    records = F.coalesce(array_items(F.col("value")), F.array("value"))
     numbered = pages.select("file_path", F.posexplode(records).alias("in_page", "payload"))
     return numbered.select(F.struct("file_path", "in_page").alias("place"), "payload")

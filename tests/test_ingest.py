@@ -10,6 +10,7 @@ from hypothesis import settings as search_settings
 from caseflow import schema
 from caseflow.operators import feed, upsert
 from caseflow.plans.ingest import catch_up, jobs, queries, year_folders
+from caseflow.plans.ingest.landing import land
 from caseflow.sources import layered
 from caseflow.sources.data_folder import archive_table, land_feed, read_updates, store_table, updates_table
 from caseflow.sources.tables import Table, from_records
@@ -17,6 +18,7 @@ from tests.support import (
     assert_matches_statement,
     assert_same_rows,
     at,
+    counting_scans,
     files_in,
     read_json,
     settings,
@@ -61,7 +63,7 @@ def test_landed_lines_are_numbered_by_pull_file_and_line(spark, tmp_path):
     pulls = [PULL, PULL + dt.timedelta(days=1)]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
         for pull in (*reversed(pulls), PULL):
-            jobs.land(spark, str(download), pull, f"{tmp_path}/landing")
+            land(spark, str(download), pull, f"{tmp_path}/landing")
     lines = sorted(Table(f"{tmp_path}/landing/*", "json").read(spark, schema.FEED).collect())
     assert [each[1:] for each in lines] == [(pull, payload) for pull in pulls for payload in payloads]
     assert len({each.line_id for each in lines}) == len(lines)
@@ -73,9 +75,10 @@ def test_landed_pages_are_ingested_and_an_error_page_is_quarantined(spark, small
     (download / "1.json").write_text("[" + ",\n".join(each["payload"] for each in records) + "]")
     # This error page is made up for the test.
     (download / "2.json").write_text("<html>\nBusy</html>")
-    jobs.land(spark, str(download), PULL, f"{tmp_path}/landing", pages=True)
+    land(spark, str(download), PULL, f"{tmp_path}/landing", pages=True)
     counts = jobs.ingest(spark, Table(f"{tmp_path}/landing/{PULL}", "json"), small_ingest[1], f"{tmp_path}/out")
-    assert counts == {"rejected": 1, "inserted": 1, "matched": 1, "modified": 1, "documents": 5}
+    of_lines = {"rejected": 1, "inserted": 1, "matched": 1, "modified": 1}
+    assert counts == of_lines | {"cases_written": 2, "cases_changed": 2, "documents": 5}
     assert spark.read.parquet(f"{tmp_path}/out/lines/verdict=quarantined").first().payload == "<html>\nBusy</html>"
     assert spark.read.parquet(f"{tmp_path}/out/store").where("case_id = 8").first().latitude == 37.5
 
@@ -90,7 +93,7 @@ def test_comparing_stores_finds_what_an_ingest_did_but_no_change_of_layout(spark
     jobs.ingest(spark, *small_ingest, f"{tmp_path}/out")
     changes = jobs.compare_stores(spark, small_ingest[1], jobs.snapshot_in(f"{tmp_path}/out"), f"{tmp_path}/changes")
     assert sorted(row[1:] for row in changes.collect()) == [
-        (1, "changed", ["updated", "status"]),
+        (1, "changed", ["updated", "status", "street"]),
         (1, "removed", []),
         (3, "added", []),
     ]
@@ -99,7 +102,8 @@ def test_comparing_stores_finds_what_an_ingest_did_but_no_change_of_layout(spark
 def test_ingest_writes_snapshot_counts_ids_and_quarantine(spark, small_ingest, tmp_path):
     output = f"{tmp_path}/out"
     counts = jobs.ingest(spark, *small_ingest, output, keys=schema.FEED_KEYS | {"neighborhood": "area"})
-    assert counts == {"rejected": 1, "inserted": 1, "matched": 2, "modified": 1, "documents": 4}
+    of_lines = {"rejected": 1, "inserted": 1, "matched": 4, "modified": 3}
+    assert counts == of_lines | {"cases_written": 3, "cases_changed": 2, "documents": 4}
     assert read_json(f"{output}/{jobs.COMPLETION_MARKER}")["summary"] == counts
     assert [row.case_id for row in spark.read.parquet(f"{output}/inserted_ids").collect()] == [3]
     assert spark.read.parquet(f"{output}/lines/verdict=quarantined").first().reason == "stale"
@@ -135,7 +139,7 @@ def test_ingesting_the_same_lines_again_changes_nothing(spark, awkward_dir, tmp_
     first, second = (jobs.snapshot_in(f"{tmp_path}/{name}") for name in ("first", "second"))
     jobs.ingest(spark, landing, store_table(awkward_dir), f"{tmp_path}/first")
     counts = jobs.ingest(spark, landing, first, f"{tmp_path}/second")
-    assert counts["matched"] > 0 and counts["modified"] == counts["inserted"] == 0
+    assert counts["matched"] > 0 and counts["cases_changed"] == counts["inserted"] == 0
     assert_same_rows(second.read(spark, schema.STORE), first.read(spark, schema.STORE))
 
 
@@ -152,7 +156,7 @@ def test_an_export_leaves_nothing_of_the_earlier_one(spark, awkward_dir, small_i
     target = Table(f"{tmp_path}/export", "json", {"compression": "gzip"})
     jobs.export_store(spark, small_ingest[1], target)
     reloaded = jobs.export_store(spark, store_table(awkward_dir), target)
-    assert_matches_statement(reloaded, queries.store_export_reload, awkward_dir)
+    assert_matches_statement(reloaded.select(*schema.STORE.names), queries.store_export_reload, awkward_dir)
 
 
 def test_an_extract_looks_two_days_back_by_default(spark, tmp_path):
@@ -215,18 +219,20 @@ def test_batch_jobs_record_their_counts(spark, awkward_dir, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/audit/inserted_ids"), inserted)
 
 
-def logging_the_second_step(_, path, __):
-    return path.endswith("log/1.json")
+def logging_the_third_pull(_, path, __):
+    return path.endswith("log/2.json")
 
 
 def test_a_backfill_goes_on_after_a_stop_within_a_pull(spark, awkward_dir, tmp_path):
     tables = archive_table(awkward_dir), updates_table(awkward_dir)
-    with stopping_at(layered, "write_json", logging_the_second_step):
-        catch_up.backfill(spark, *tables, str(tmp_path), pulls_per_step=1)
-    first_pull = files_in(tmp_path / "layers/layer=0")
-    log = catch_up.backfill(spark, *tables, str(tmp_path), pulls_per_step=2)
+    with counting_scans(spark, tables[0]) as scans, stopping_at(layered, "write_json", logging_the_third_pull):
+        catch_up.backfill(spark, *tables, str(tmp_path))
+    assert scans() == 2
+    assert sorted(path.name for path in tmp_path.glob("log/*.json")) == ["0.json", "1.json"]
+    applied = files_in(tmp_path / "layers/layer=0") | files_in(tmp_path / "layers/layer=1")
+    log = catch_up.backfill(spark, *tables, str(tmp_path))
     assert_matches_statement(log, queries.backfill_pulls, awkward_dir)
-    assert files_in(tmp_path / "layers/layer=0") == first_pull
+    assert applied.items() < files_in(tmp_path / "layers").items()
     final = spark.read.parquet(read_json(tmp_path / "state.json")["snapshot"])
     last = max(log.collect())
     assert (final.count(), final.where("closed IS NULL").count()) == (last.rows_after, last.open_after)
@@ -243,8 +249,8 @@ def test_a_pull_older_than_an_applied_one_is_refused(spark, awkward_dir, tmp_pat
 
 def test_the_category_report_is_the_same_after_a_stop_and_after_a_rerun(spark, awkward_dir, tmp_path):
     tables = archive_table(awkward_dir), updates_table(awkward_dir)
-    with stopping_at(layered, "write_json", logging_the_second_step):
-        catch_up.refresh_category_report(spark, *tables, str(tmp_path), pulls_per_step=1)
+    with stopping_at(layered, "write_json", logging_the_third_pull):
+        catch_up.refresh_category_report(spark, *tables, str(tmp_path))
     for _ in range(2):
         saved = catch_up.refresh_category_report(spark, *tables, str(tmp_path))
         report = saved.select("pull_date", "category", "avg_days_to_close", "total_cases")
