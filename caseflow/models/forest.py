@@ -10,22 +10,30 @@ from dataclasses import dataclass
 from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.operators.skew import find_hot_keys
+from caseflow.functions.numbers import quotient
 from caseflow.operators.splits import SEED, to_hours
+from caseflow.sources.files import exists, write_json
 
 VECTOR = "feature_vector"
 
 # Every partition builds and ships histograms for all open tree nodes, so small ones only add cost.
 _MIN_ROWS_PER_PARTITION = 2_000
 _MAX_ROWS_PER_PARTITION = 1_000_000
+_USUAL_PARTITIONS = 8
+
+_VOID_MARKER = "_VOID.json"
+
+
+class VoidModelError(ValueError):
+    """The last training had no rows, so the saved model belongs to features that are gone."""
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of a forest. With ``partitions`` given, the same rows give the same forest on any cluster."""
+    """The size of a forest. Without ``partitions``, their number follows from that of the rows alone."""
 
     n_trees: int = 100
     max_depth: int = 10
@@ -46,40 +54,51 @@ FULL_FOREST = ForestSettings()
 LIGHT_FOREST = ForestSettings(n_trees=24, max_depth=8)
 
 
-def training_set(rows: DataFrame, settings: ForestSettings) -> DataFrame | None:
+def training_set(rows: DataFrame, settings: ForestSettings, n_rows: int | None = None) -> DataFrame | None:
     """The ``features`` and ``label`` of ``rows`` in the form a forest takes; None if there are no rows.
 
-    Bagging draws by a row's place in its partition. Placing and sorting the rows by their content
-    makes those draws the same for any input order, and again when a lost partition is recomputed.
+    Bagging draws by a row's place in its partition. Rows are therefore placed and sorted by their content, and
+    the copies of a row are dealt to the partitions in turn. The draws are then the same on any cluster, for
+    any input order, and when a lost partition is recomputed. Giving ``n_rows`` saves counting them.
     """
-    rows = rows.select("features", "label")
-    n_rows = rows.count()
+    n_rows = rows.count() if n_rows is None else n_rows
     if n_rows == 0:
         return None
-    cores = rows.sparkSession.sparkContext.defaultParallelism
     partitions = settings.partitions or max(
-        math.ceil(n_rows / _MAX_ROWS_PER_PARTITION), min(cores, math.ceil(n_rows / _MIN_ROWS_PER_PARTITION))
+        math.ceil(n_rows / _MAX_ROWS_PER_PARTITION), min(_USUAL_PARTITIONS, math.ceil(n_rows / _MIN_ROWS_PER_PARTITION))
+    )
+    copies, turn = F.col("count"), F.col("turn")
+    return (
+        rows.groupBy("features", "label")
+        .count()
+        .withColumn("turn", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(partitions)).cast("int"))))
+        .repartitionById(partitions, (F.pmod(F.hash("features", "label"), F.lit(partitions)) + turn) % partitions)
+        .sortWithinPartitions("label", "features")
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), quotient(copies - turn, partitions))))
+        .select(array_to_vector("features").alias(VECTOR), "label")
     )
-    copies = find_hot_keys(rows, rows.columns, n_rows)
-    placed = (rows.where(~copies.contains) if copies else rows).repartition(partitions, *rows.columns)
-    if copies:
-        placed = placed.union(rows.where(copies.contains).repartition(min(partitions, copies.pieces)))
-    return placed.sortWithinPartitions("label", "features").select(array_to_vector("features").alias(VECTOR), "label")
 
 
-def fit(rows: DataFrame, settings: ForestSettings = FULL_FOREST) -> RandomForestRegressionModel | None:
+def fit(
+    rows: DataFrame, settings: ForestSettings = FULL_FOREST, n_rows: int | None = None
+) -> RandomForestRegressionModel | None:
     """Fit a regression forest on all the labelled ``rows``; None if there are none."""
-    prepared = training_set(rows, settings)
+    prepared = training_set(rows, settings, n_rows)
     return None if prepared is None else RandomForestRegressor(**settings.as_params()).fit(prepared)
 
 
-def save_model(model: Transformer, path: str) -> None:
-    """Save a fitted model in place of an earlier one."""
-    model.write().overwrite().save(path)
+def save_model(model: Transformer | None, path: str) -> None:
+    """Save a fitted model in place of an earlier one. Without a model, an earlier one is marked as void."""
+    if model is not None:
+        model.write().overwrite().save(path)
+    elif exists(SparkSession.active(), path):
+        write_json(SparkSession.active(), f"{path}/{_VOID_MARKER}", {"reason": "no training rows"})
 
 
 def load_model(path: str) -> RandomForestRegressionModel:
-    """A saved regression forest."""
+    """A saved regression forest. Raises ``VoidModelError`` for one that is marked as void."""
+    if exists(SparkSession.active(), f"{path}/{_VOID_MARKER}"):
+        raise VoidModelError(f"The model at {path} is void: the last training had no rows.")
     return RandomForestRegressionModel.load(path)
 
 

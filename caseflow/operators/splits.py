@@ -62,14 +62,26 @@ def to_hours(label: Column) -> Column:
 
 def labelled(feature_rows: DataFrame, cutoffs: Cutoffs = STANDARD_CUTOFFS) -> DataFrame:
     """The usable rows with their ``opened_year``, ``split_name`` and ``label``, ln(1 + clipped hours)."""
+    return feature_rows.where(has_whole_features() & has_target()).withColumns(_labelling(cutoffs))
+
+
+def summary(feature_rows: DataFrame, cutoffs: Cutoffs = STANDARD_CUTOFFS) -> dict[str | None, dict]:
+    """From one scan, each split's ``n_rows`` and ``mean`` label. The unusable rows are counted under None."""
+    is_usable, columns = has_whole_features() & has_target(), _labelling(cutoffs)
+    found = feature_rows.groupBy(F.when(is_usable, columns["split_name"]).alias("name")).agg(
+        F.count("*").alias("n_rows"), F.avg(columns["label"]).alias("mean")
+    )
+    return {name: {"n_rows": 0} for name in (*SPLITS, None)} | {row.name: row.asDict() for row in found.collect()}
+
+
+def _labelling(cutoffs: Cutoffs) -> dict[str, Column]:
     year = F.greatest(F.least(slot("opened_year"), F.lit(_LARGEST_INT)), F.lit(-_LARGEST_INT)).cast("int")
     split_name = (
         F.when(year <= cutoffs.last_train_year, TRAIN)
         .when(year <= cutoffs.last_validation_year, VALIDATION)
         .otherwise(TEST)
     )
-    usable = feature_rows.where(has_whole_features() & has_target())
-    return usable.withColumns({"opened_year": year, "split_name": split_name, "label": F.log1p(clipped_hours())})
+    return {"opened_year": year, "split_name": split_name, "label": F.log1p(clipped_hours())}
 
 
 def in_splits(rows: DataFrame, *names: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from caseflow import schema
 from caseflow.operators import features, profiling
 from caseflow.operators.features import LabelIndexes
+from caseflow.scratch import new_folder
 from caseflow.sources.files import require_apart, write_json
 from caseflow.sources.tables import Table, save
 
@@ -38,7 +39,9 @@ def load_indexes(spark: SparkSession, path: str) -> LabelIndexes:
 
 def build_from_cases(cases: DataFrame, output: str, last_fit_year: int | None = None) -> DataFrame:
     """Save the feature ``table`` of typed cases and its ``label_indexes`` under ``output``; return the table."""
-    resolved = features.resolved(cases)
+    # Saving the few columns needed reads the source once, so indexes and rows agree even if it is changing.
+    needed = ("case_id", *schema.PLACE_FEATURES, *schema.CALENDAR_FEATURES, *schema.LABEL_COLUMNS, "resolution_hours")
+    resolved = save(features.resolved(cases).select(*needed), new_folder(cases.sparkSession, "resolved"))
     return save(save_indexes(resolved, indexes_in(output), last_fit_year).encode(resolved), table_in(output))
 
 

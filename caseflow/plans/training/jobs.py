@@ -1,5 +1,6 @@
 """Jobs that fit models on a feature table and save them with their scores."""
 
+import datetime as dt
 import logging
 from collections.abc import Sequence
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow import schema
-from caseflow.models import forest, metrics, ranges, studies
+from caseflow.models import closing, forest, metrics, ranges, studies
 from caseflow.models.forest import FULL_FOREST, LIGHT_FOREST, ForestSettings
 from caseflow.operators import splits
 from caseflow.operators.splits import STANDARD_CUTOFFS, TEST, TRAIN, VALIDATION, Cutoffs, in_splits
@@ -47,17 +48,18 @@ def train(
     require_apart(spark, features, model_path)
     feature_rows = Table(features).read(spark, schema.FEATURE_TABLE)
     rows = splits.labelled(feature_rows, cutoffs)
-    whole = used = _summarise_splits(rows)
+    whole = used = splits.summary(feature_rows, cutoffs)
     if trial:
         rows = materialize(splits.sample(rows, place_in_files()))
-        used = _summarise_splits(rows)
+        used = splits.summary(rows, cutoffs)
     sizes = {name: whole[name]["n_rows"] for name in splits.SPLITS}
-    unusable_rows = feature_rows.count() - sum(sizes.values())
+    unusable_rows = whole[None]["n_rows"]
     log.info("Rows per split: %s. Unusable rows: %d.", sizes, unusable_rows)
 
-    model, errors = forest.fit(in_splits(rows, TRAIN), settings), {}
+    model, errors = forest.fit(in_splits(rows, TRAIN), settings, used[TRAIN]["n_rows"]), {}
     if model is None:
-        log.warning("There are no training rows, so no model is saved.")
+        log.warning("There are no training rows, so no model is saved and any earlier one is void.")
+        forest.save_model(None, model_path)
     else:
         held_out, mean = in_splits(rows, VALIDATION, TEST), used[TRAIN]["mean"]
         steps = [lambda: _evaluate(forest.predict(model, held_out), mean), lambda: forest.save_model(model, model_path)]
@@ -74,11 +76,6 @@ def train(
     return from_records(spark, report, _SPLIT_REPORT)
 
 
-def _summarise_splits(rows: DataFrame) -> dict[str, dict]:
-    found = rows.groupBy("split_name").agg(F.count("*").alias("n_rows"), F.avg("label").alias("mean")).collect()
-    return {name: {"n_rows": 0} for name in splits.SPLITS} | {row.split_name: row.asDict() for row in found}
-
-
 def _evaluate(scored: DataFrame, training_mean: float) -> dict[str, dict]:
     errors = scored.groupBy("split_name").agg(
         metrics.label_stddev().alias("label_stddev"),
@@ -99,8 +96,8 @@ def predict_held_out(
     require_apart(spark, features, output)
     rows = _read_labelled(spark, features, cutoffs)
     model, held_out = forest.fit(in_splits(rows, TRAIN), settings), rows.limit(0)
+    forest.save_model(model, f"{output}/model")
     if model is not None:
-        forest.save_model(model, f"{output}/model")
         model, held_out = forest.load_model(f"{output}/model"), in_splits(rows, VALIDATION, TEST)
     columns = ("case_id", "split_name", "label", "prediction", "predicted_hours")
     return save(forest.predict_hours(model, held_out).select(*columns), f"{output}/predictions")
@@ -116,8 +113,7 @@ def tune(
     """Choose the forest's size on the validation years; save that ``model`` and the ``comparison``."""
     require_apart(spark, features, output)
     model, comparison = studies.tune(_read_labelled(spark, features, cutoffs), candidates)
-    if model is not None:
-        forest.save_model(model, f"{output}/model")
+    forest.save_model(model, f"{output}/model")
     return save(comparison.coalesce(1), f"{output}/comparison")
 
 
@@ -135,13 +131,26 @@ def classify_bands(
     require_apart(spark, features, output)
     rows = _read_labelled(spark, features, cutoffs)
     model = ranges.fit_bands(in_splits(rows, TRAIN), settings)
-    if model is not None:
-        forest.save_model(model, f"{output}/model")
+    forest.save_model(model, f"{output}/model")
     predictions = save(ranges.predict_bands(model, in_splits(rows, VALIDATION, TEST)), f"{output}/predictions")
     write_json(spark, f"{output}/metrics.json", _band_metrics(predictions))
     return predictions
 
 
+def forecast_closings(
+    spark: SparkSession, archive: Table, output: str, moment: dt.datetime, horizon_days: int = 30
+) -> DataFrame:
+    """Save and return each open case's chance of closing within the horizon, under ``chances``.
+
+    ``agencies`` sets each agency's expected closings against the actual ones, as far as the archive knows them.
+    """
+    require_apart(spark, archive.path, output)
+    cases = archive.read(spark, schema.ARCHIVE)
+    chances = save(closing.closing_chances(cases, moment, horizon_days), f"{output}/chances")
+    save(closing.expected_closings(chances), f"{output}/agencies")
+    return chances
+
+
 def _band_metrics(predictions: DataFrame) -> dict[str, dict]:
     bands, tables = range(len(ranges.BAND_ENDS) + 1), {}
     cells = predictions.groupBy("split_name", "actual_bin", "predicted_bin").count().collect()

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.models import volume
 from caseflow.operators import history, workload
-from caseflow.sources.data_folder import read_archive, read_updates
+from caseflow.plans.training.jobs import forecast_closings
+from caseflow.scratch import new_folder
+from caseflow.sources.data_folder import archive_table, read_archive, read_updates
 
 BACKLOG_MOMENT = dt.datetime(2026, 1, 1)
 
@@ -21,6 +23,13 @@ def backlog_aging(spark: SparkSession, data_dir: str, moment: dt.datetime = BACK
     return workload.backlog_aging(read_archive(spark, data_dir), moment)
 
 
+def backlog_closing_chances(
+    spark: SparkSession, data_dir: str, moment: dt.datetime = BACKLOG_MOMENT, horizon_days: int = 30
+) -> DataFrame:
+    """Each open case's chance of closing within 30 days, given how long it has waited, and whether it did."""
+    return forecast_closings(spark, archive_table(data_dir), new_folder(spark, "closings"), moment, horizon_days)
+
+
 def overdue_open_cases(
     spark: SparkSession, data_dir: str, moment: dt.datetime = BACKLOG_MOMENT, percent: int = 90
 ) -> DataFrame:

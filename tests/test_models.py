@@ -5,18 +5,19 @@ import random
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
 from caseflow import schema
-from caseflow.models import forest, ranges, studies, volume
+from caseflow.models import closing, forest, ranges, studies, volume
 from caseflow.models.forest import ForestSettings
 from caseflow.operators import features, splits
 from caseflow.plans.training import jobs, queries
 from caseflow.plans.training.scoring import Scorer
-from caseflow.sources.data_folder import features_path, read_archive, read_features, read_store
-from caseflow.sources.tables import from_records
-from tests.support import assert_same_rows, at, data_dir, read_json, write_table
+from caseflow.sources.data_folder import archive_table, features_path, read_archive, read_features, read_store
+from caseflow.sources.tables import Table, from_records
+from tests.support import AS_IF_HUGE, assert_same_rows, at, counting_scans, data_dir, read_json, settings, write_table
 
 TINY = ForestSettings(n_trees=3, max_depth=4)
 
@@ -93,6 +94,55 @@ def test_a_forest_does_not_depend_on_the_layout_of_its_input_or_on_reloading(spa
     assert_same_rows(forest.predict(forest.load_model(str(tmp_path)), rows), forest.predict(model, rows))
 
 
+def test_a_forest_depends_neither_on_the_cluster_nor_on_the_settings_for_skew(spark, folder, monkeypatch):
+    rows = splits.labelled(read_features(spark, folder))
+    rows = rows.union(splits.labelled(from_records(spark, [feature_row(2020, 5)] * 2000, schema.FEATURE_TABLE)))
+    usual = forest.fit(rows, TINY)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    with settings(spark, AS_IF_HUGE | {"spark.sql.shuffle.partitions": "3"}):
+        other = forest.fit(rows.repartition(5), TINY)
+        sizes = forest.training_set(rows, TINY).groupBy(F.spark_partition_id()).count().collect()
+    assert_same_rows(forest.predict(other, rows), forest.predict(usual, rows))
+    assert max(size for _, size in sizes) < 2000
+
+
+def test_training_reads_the_features_three_times(spark, folder, tmp_path):
+    with counting_scans(spark, Table(features_path(folder))) as scans:
+        jobs.train(spark, features_path(folder), f"{tmp_path}/model", f"{tmp_path}/metrics.json", settings=TINY)
+    assert scans() == 3
+
+
+def test_training_without_rows_voids_the_earlier_model_until_the_next_one(spark, tmp_path):
+    def train(year):
+        table = write_table(tmp_path / f"{year}.parquet", [feature_row(year, 5)], schema.FEATURE_TABLE)
+        jobs.train(spark, table.path, f"{tmp_path}/model", f"{tmp_path}/metrics.json", settings=TINY)
+        return forest.load_model(f"{tmp_path}/model")
+
+    train(2019)
+    with pytest.raises(forest.VoidModelError):
+        train(2024)
+    assert train(2020).getNumTrees == TINY.n_trees
+
+
+def test_closing_chances_rank_the_cases_and_beat_a_constant_chance(spark, tmp_path):
+    found = jobs.forecast_closings(spark, archive_table(data_dir("sf0.1")), str(tmp_path), at("2026-01-01")).toPandas()
+    closed, share = found.closed_in_time, found.closed_in_time.mean()
+    assert found.chance.between(0, 1).all()
+    assert (found.chance.rank()[closed].mean() - (closed.sum() + 1) / 2) / (~closed).sum() > 0.8
+    assert np.mean((found.chance - closed) ** 2) < 0.85 * share * (1 - share)
+    agencies = spark.read.parquet(f"{tmp_path}/agencies").toPandas()
+    assert agencies.expected_closings.sum() == pytest.approx(agencies.actual_closings.sum(), rel=0.25)
+
+
+def test_closing_chances_use_nothing_from_the_moment_on(spark, awkward_dir, either_plan):
+    cases, moment = read_archive(spark, awkward_dir), "TIMESTAMP_NTZ '2025-02-11 00:05:00'"
+    as_then = cases.where(f"opened < {moment}").withColumn("closed", F.expr(f"if(closed < {moment}, closed, NULL)"))
+    now, then = (closing.closing_chances(rows, at("2025-02-11T00:05"), 6) for rows in (cases, as_then))
+    assert_same_rows(now.drop("closed_in_time"), then.drop("closed_in_time"))
+    in_time = f"opened < {moment} AND closed >= {moment} AND closed < {moment} + INTERVAL 6 DAYS"
+    assert_same_rows(now.where("closed_in_time").select("record_id"), cases.where(in_time).select("record_id"))
+
+
 def test_training_keeps_every_copy_of_a_crowded_row(spark, awkward_dir, either_plan):
     rows = splits.labelled(read_features(spark, awkward_dir))
     assert_same_rows(forest.training_set(rows, ForestSettings(partitions=4)).select("label"), rows.select("label"))
