@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from caseflow.catalog import QUERIES
 from caseflow.plans.daily import jobs as daily
 from caseflow.plans.features import jobs as features
-from caseflow.plans.ingest import catch_up, year_folders
+from caseflow.plans.ingest import catch_up, landing, year_folders
 from caseflow.plans.ingest import jobs as ingest
 from caseflow.plans.maps import jobs as maps
 from caseflow.plans.quality import jobs as quality
@@ -32,7 +32,8 @@ from caseflow.streaming import jobs as streams
 
 JOBS = {
     "daily": daily.run,
-    "land": ingest.land,
+    "land": landing.land,
+    "land-responses": landing.land_responses,
     "ingest": ingest.ingest,
     "push": ingest.push_changes,
     "extract": ingest.extract,
@@ -62,12 +63,14 @@ JOBS = {
     "tune": training.tune,
     "classify": training.classify_bands,
     "score": scoring.score,
+    "forecast-closings": training.forecast_closings,
     "stream-ingest": streams.ingest,
     "stream-versions": streams.distinct_versions,
     "stream-changes": streams.status_changes,
     "stream-report": streams.neighborhood_report,
     "stream-activity": streams.hourly_activity,
     "stream-scores": streams.scores,
+    "stream-outcomes": streams.prediction_outcomes,
 }
 
 _FROM_TEXT = {str: str, int: int, float: float, dt.date: dt.date.fromisoformat, dt.datetime: dt.datetime.fromisoformat}
@@ -94,7 +97,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     for name, job in JOBS.items():
         _add_command(commands, name, job)
-    queries = commands.add_parser("query", help="Run a query over a folder with the five standard tables.")
+    queries = commands.add_parser("query", help="Run a query over a folder with the standard tables.")
     names = queries.add_subparsers(metavar="NAME", required=True)
     for name, query in QUERIES.items():
         _add_command(names, name, query).add_argument("--save", metavar="PATH", help="write the result as Parquet")

@@ -1,17 +1,23 @@
 """A large table that takes frequent small upserts without being rewritten for each."""
 
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from caseflow.operators.ordering import last_per_key
 from caseflow.operators.skew import can_broadcast, join_lookup
 from caseflow.operators.sparse_joins import split_by_keys
 from caseflow.schema import BIGINT, extended
 from caseflow.sources.files import names_in, read_json, write_json
-from caseflow.sources.tables import load, load_folders, save
+from caseflow.sources.tables import from_records, load, load_folders, quoted, save
 
 LAYERS_PER_SNAPSHOT = 50
+ROWS_PER_RANGE = 1_000_000
+
+_MOST_RANGES = 10_000
 
 
 class LayeredTable:
@@ -44,15 +50,15 @@ class LayeredTable:
         return [read_json(self._spark, f"{self._folder}/log/{number}.json") for number in self._layers]
 
     def commit(self, number: int, rows: DataFrame, log_entry: Mapping | None = None) -> None:
-        """Upsert ``rows``, at most one per non-null key, as the layer ``number``."""
+        """Upsert ``rows``, at most one per non-null key, as the layer ``number``. Columns that they lack are null."""
         entry_path = f"{self._folder}/log/{number}.json"
         if number <= self.last_layer() or read_json(self._spark, entry_path) is not None:
             raise ValueError(f"{self._folder} already has layer {number} or a later one.")
-        save(rows.select(*self._base.columns), f"{self._folder}/layers/layer={number}")
+        given = [name for name in self._base.columns if name in rows.columns]
+        save(rows.select(*given), f"{self._folder}/layers/layer={number}")
         write_json(self._spark, entry_path, log_entry or {})
         self._layers.append(number)
-        if len(self._layers_above(self._last_snapshot())) >= self._layers_per_snapshot:
-            self.snapshot()
+        self._fold_if_due()
 
     def snapshot(self) -> str:
         """Fold all layers into a plain Parquet table, unless that is done already, and return its path."""
@@ -66,34 +72,47 @@ class LayeredTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        base, changes = self._parts()
-        if changes is None:
-            return base
-        return self._overlaid(split_by_keys(base, changes.select(self._key)).outside, changes)
+        return self._current(*self._parts())
 
     def rows_of(self, batch: DataFrame) -> DataFrame:
         """The current rows whose key occurs in ``batch``, a materialized table with few rows per key."""
-        base, changes = self._parts()
+        return self._look_up(batch, *self._parts())
+
+    def _fold_if_due(self) -> None:
+        if len(self._layers_above(self._last_snapshot())) >= self._layers_per_snapshot:
+            self.snapshot()
+
+    def _look_up(self, batch: DataFrame, base: DataFrame, changes: DataFrame | None) -> DataFrame:
         wanted = batch.select(self._key)
         if changes is None:
             return split_by_keys(base, wanted).inside.select(*base.columns)
         small = can_broadcast(wanted)
         untouched = split_by_keys(base, wanted.join(changes, self._key, "anti"), small=small).inside
-        return self._overlaid(untouched, join_lookup(changes, wanted, [self._key], "semi", small=small))
+        touched = join_lookup(changes, wanted, [self._key], "semi", small=small)
+        return self._overlaid(untouched, touched).select(*base.columns)
+
+    def _current(self, base: DataFrame, changes: DataFrame | None) -> DataFrame:
+        if changes is None:
+            return base
+        untouched = split_by_keys(base, changes.select(self._key)).outside
+        return self._overlaid(untouched, changes).select(*map(quoted, base.columns))
 
     def _parts(self) -> tuple[DataFrame, DataFrame | None]:
         """The last snapshot, or else the base, and the rows of the layers above it if there are any."""
         snapshot, base = self._last_snapshot(), self._base
         if snapshot >= 0:
             base = load(self._spark, f"{self._folder}/snapshots/{snapshot}", base.schema)
-        folders = [f"layer={number}" for number in self._layers_above(snapshot)]
+        return base, self._changes_above(snapshot)
+
+    def _changes_above(self, number: int) -> DataFrame | None:
+        folders, columns = [f"layer={each}" for each in self._layers_above(number)], self._base.schema
         if not folders:
-            return base, None
-        return base, load_folders(self._spark, f"{self._folder}/layers", folders, extended(base.schema, layer=BIGINT))
+            return None
+        return load_folders(self._spark, f"{self._folder}/layers", folders, extended(columns, layer=BIGINT))
 
     def _overlaid(self, untouched: DataFrame, changes: DataFrame) -> DataFrame:
         newest = last_per_key(changes, [self._key], ["layer"]).drop("layer")
-        return untouched.unionByName(newest).select(*self._base.columns)
+        return untouched.unionByName(newest)
 
     def _last_snapshot(self) -> int:
         return max(self._snapshots, default=-1)
@@ -109,3 +128,68 @@ class LayeredTable:
         while numbers and read_json(self._spark, f"{folder}/{numbers[-1]}.json") is None:
             numbers.pop()
         return numbers
+
+
+class IndexedTable(LayeredTable):
+    """A layered table with a numeric key, in which a batch costs what it touches and not what the table holds.
+
+    The columns that batches look up are copied once into folders by range of the key. ``rows_of`` gives only those
+    columns, and reads only the folders of the batch's keys. Every so often the layers are folded into the folders
+    that they touch. The whole table is rewritten only when ``snapshot`` is called.
+    """
+
+    def __init__(
+        self,
+        base: DataFrame,
+        folder: str,
+        looked_up: Sequence[str] | None = None,
+        layers_per_fold: int = LAYERS_PER_SNAPSHOT,
+        rows_per_range: int = ROWS_PER_RANGE,
+    ):
+        super().__init__(base, folder, layers_per_snapshot=layers_per_fold)
+        self._narrow = base.select(*(looked_up or base.columns)).where(F.col(self._key).isNotNull())
+        self._rows_per_range = rows_per_range
+        folds = self._logged("index")
+        self._index = read_json(self._spark, f"{folder}/index/{folds[-1]}.json") if folds else None
+
+    def rows_of(self, batch: DataFrame) -> DataFrame:
+        return self._look_up(batch, self._ranges_of(batch), self._unfolded())
+
+    def _fold_if_due(self) -> None:
+        if len(self._layers_above(self._seeded()["last_layer"])) >= self._layers_per_snapshot:
+            changes = self._unfolded()
+            self._write_ranges(self._current(self._ranges_of(changes), changes), self.last_layer(), self._index)
+
+    def _seeded(self) -> dict:
+        """The ``borders`` of the ranges, the fold in which each one's ``folders`` lies, and the ``last_layer`` in."""
+        if self._index is None:
+            n_ranges = min(_MOST_RANGES, math.ceil(self._narrow.count() / self._rows_per_range))
+            shares = [number / n_ranges for number in range(1, n_ranges)]
+            borders = self._narrow.approxQuantile(self._key, shares, 0.1 / n_ranges) if shares else []
+            self._write_ranges(self._narrow, -1, {"borders": sorted({0.0, *borders}), "folders": {}})
+        return self._index
+
+    def _write_ranges(self, rows: DataFrame, last_layer: int, earlier: Mapping) -> None:
+        path = f"{self._folder}/index/{last_layer}"
+        save(self._with_range(rows, earlier["borders"]).hint("rebalance", "range"), path, ["range"])
+        written = {name: last_layer for name in names_in(self._spark, path) if name.startswith("range=")}
+        index = {**earlier, "folders": earlier["folders"] | written, "last_layer": last_layer}
+        write_json(self._spark, f"{path}.json", index)
+        self._index = index
+
+    def _with_range(self, rows: DataFrame, borders: Sequence[float]) -> DataFrame:
+        ranges = Bucketizer(splits=[-math.inf, *borders, math.inf], inputCol=self._key, outputCol="range")
+        return ranges.transform(rows).withColumn("range", F.col("range").cast("int"))
+
+    def _ranges_of(self, keys: DataFrame) -> DataFrame:
+        """The folded rows of the ranges in which any of ``keys`` lies."""
+        index = self._seeded()
+        touched = self._with_range(keys.select(self._key), index["borders"]).select("range").distinct().collect()
+        names = index["folders"].keys() & {f"range={row.range}" for row in touched}
+        paths = [f"{self._folder}/index/{index['folders'][name]}/{name}" for name in sorted(names)]
+        columns = self._narrow.schema
+        return self._spark.read.schema(columns).parquet(*paths) if paths else from_records(self._spark, [], columns)
+
+    def _unfolded(self) -> DataFrame | None:
+        changes = self._changes_above(self._seeded()["last_layer"])
+        return None if changes is None else changes.select(*self._narrow.columns, "layer")

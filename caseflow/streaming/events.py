@@ -11,7 +11,7 @@ from caseflow.operators.ordering import last_per_key
 from caseflow.plans.training.scoring import Scorer
 from caseflow.schema import BIGINT, CASE_FIELDS, DOUBLE, STRING, TIMESTAMP, record
 from caseflow.scratch import materialize
-from caseflow.sources.layered import LayeredTable
+from caseflow.sources.layered import IndexedTable
 from caseflow.sources.tables import from_records, load
 from caseflow.streaming.base import StreamJob, append_to_folder, first_arrivals, upsert_each_batch
 
@@ -48,7 +48,7 @@ class StatusChangeStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.last_fresh = LayeredTable(from_records(spark, [], self._STATE), f"{folder}/last_fresh")
+        self.last_fresh = IndexedTable(from_records(spark, [], self._STATE), f"{folder}/last_fresh")
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         updates = history.dated_versions(arrivals).select("update_id", *self._STATE.names)

@@ -11,7 +11,7 @@ from caseflow.operators import feed, upsert
 from caseflow.operators.parsing import parsed
 from caseflow.plans.ingest.jobs import sort_lines
 from caseflow.scratch import materialize
-from caseflow.sources.layered import LayeredTable
+from caseflow.sources.layered import IndexedTable
 from caseflow.sources.tables import Table
 from caseflow.streaming.base import StreamJob, upsert_each_batch
 
@@ -20,7 +20,8 @@ class IngestStream(StreamJob):
     """Upserts feed lines as they land, however late, but never over a document with a later update.
 
     The store is kept as layers on top of ``store``, so a batch writes only the documents that it
-    changes. Each batch's lines are sorted into accepted and quarantined ones under ``lines``.
+    changes, and reads only four columns of the cases numbered like its own. Each batch's lines are
+    sorted into accepted and quarantined ones under ``lines``.
     """
 
     arrivals_schema = schema.FEED
@@ -28,8 +29,10 @@ class IngestStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, store: Table, keys: Mapping[str, str] = schema.FEED_KEYS):
         super().__init__(spark, folder)
         self.keys = keys
-        documents = store.read(spark, schema.STORE).withColumn("line_id", F.lit(None).cast("bigint"))
-        self.documents = LayeredTable(documents, f"{folder}/store")
+        looked_up = ("case_id", "record_id", "updated", "line_id")
+        # Line ids of another landing say nothing about the order of this one's lines.
+        documents = store.read_documents(spark).withColumn("line_id", F.lit(None).cast("bigint"))
+        self.documents = IndexedTable(documents, f"{folder}/store", looked_up)
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         return upsert_each_batch(arrivals, self.documents, self._newer_documents)

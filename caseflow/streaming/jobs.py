@@ -11,6 +11,7 @@ from caseflow.sources.tables import Table
 from caseflow.streaming.base import StreamJob
 from caseflow.streaming.events import DistinctVersionsStream, ScoreStream, StatusChangeStream
 from caseflow.streaming.ingest import IngestStream
+from caseflow.streaming.outcomes import PredictionOutcomeStream
 from caseflow.streaming.reports import HourlyActivityStream, NeighborhoodReportStream
 
 
@@ -59,3 +60,10 @@ def scores(
 ) -> DataFrame:
     """Predict the hours to close of open cases as their updates arrive."""
     return _run(ScoreStream(spark, output, Scorer.load(spark, indexes, model)), updates, interval)
+
+
+def prediction_outcomes(
+    spark: SparkSession, updates: Table, indexes: str, model: str, output: str, interval: str | None = None
+) -> DataFrame:
+    """Pair each case's first prediction with its real time to close, and publish the errors."""
+    return _run(PredictionOutcomeStream(spark, output, Scorer.load(spark, indexes, model)), updates, interval)

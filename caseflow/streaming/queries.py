@@ -11,6 +11,7 @@ from caseflow.sources.tables import Table
 from caseflow.streaming.base import StreamJob
 from caseflow.streaming.events import DistinctVersionsStream, ScoreStream, StatusChangeStream
 from caseflow.streaming.ingest import IngestStream
+from caseflow.streaming.outcomes import PredictionOutcomeStream
 from caseflow.streaming.reports import HourlyActivityStream, NeighborhoodReportStream
 
 
@@ -51,3 +52,10 @@ def stream_score_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "score-stream")
     scorer = Scorer.train(read_archive(spark, data_dir), f"{folder}/scorer")
     return _replay_updates(ScoreStream(spark, folder, scorer), data_dir)
+
+
+def stream_prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each streamed case's first prediction beside its real time to close, to watch the model in service."""
+    folder = new_folder(spark, "outcome-stream")
+    scorer = Scorer.train(read_archive(spark, data_dir), f"{folder}/scorer")
+    return _replay_updates(PredictionOutcomeStream(spark, folder, scorer), data_dir)

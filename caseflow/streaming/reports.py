@@ -9,7 +9,7 @@ from caseflow.functions.times import hour_start
 from caseflow.operators import history, reports, upsert
 from caseflow.schema import BIGINT, DOUBLE, STRING, TIMESTAMP, record
 from caseflow.scratch import materialize
-from caseflow.sources.layered import LayeredTable
+from caseflow.sources.layered import IndexedTable, LayeredTable
 from caseflow.sources.tables import Table, from_records, load, save
 from caseflow.streaming.base import StreamJob, first_arrivals, upsert_each_batch
 
@@ -29,7 +29,7 @@ class NeighborhoodReportStream(StreamJob):
         super().__init__(spark, folder)
         never_updated = (F.lit(None).cast(schema.UPDATES[name].dataType).alias(name) for name in upsert.UPDATE_ORDER)
         archived = archive.read(spark, schema.ARCHIVE).select(*self._COLUMNS, *never_updated)
-        self.cases = LayeredTable(archived, f"{folder}/cases")
+        self.cases = IndexedTable(archived, f"{folder}/cases")
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         return upsert_each_batch(arrivals.select(*self._COLUMNS, *upsert.UPDATE_ORDER), self.cases, self._publish)

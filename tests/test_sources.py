@@ -7,12 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from caseflow import schema, scratch
+from caseflow.plans.reports.jobs import prepare
 from caseflow.schema import BIGINT, STRING, record
 from caseflow.sources import files
 from caseflow.sources.data_folder import archive_table, read_archive, read_store
-from caseflow.sources.layered import LayeredTable
+from caseflow.sources.layered import IndexedTable, LayeredTable
 from caseflow.sources.tables import MissingColumnsError, Table, from_records, save
-from tests.support import assert_same_rows, data_dir, plan_of, settings, write_table
+from tests.support import assert_same_rows, data_dir, files_in, plan_of, settings, write_table
 
 
 def test_a_missing_column_is_named(spark, tmp_path):
@@ -21,6 +22,16 @@ def test_a_missing_column_is_named(spark, tmp_path):
         table.read(spark, schema.STORE)
 
 
+def test_a_document_store_with_other_headings_fails_before_anything_is_replaced(spark, awkward_dir, tmp_path):
+    store = Table(f"{tmp_path}/store", "json", headings={"neighborhood": "Area"})
+    store.replace(read_store(spark, awkward_dir))
+    assert prepare(spark, store, f"{tmp_path}/cases").count() > 0
+    earlier = files_in(tmp_path / "cases")
+    with pytest.raises(MissingColumnsError, match="columns: neighborhood$"):
+        prepare(spark, Table(store.path, "json"), f"{tmp_path}/cases")
+    assert files_in(tmp_path / "cases") == earlier
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json"])
 def test_typed_cases_survive_each_format(spark, awkward_dir, tmp_path, file_format):
     cases, table = read_archive(spark, awkward_dir), Table(str(tmp_path / "cases"), file_format)
@@ -108,6 +119,22 @@ def test_layers_replace_earlier_rows_of_their_keys(spark, tmp_path, layers_per_s
     assert (tmp_path / "snapshots").exists() == (layers_per_snapshot == 2)
 
 
+def test_a_small_batch_reads_and_folds_only_the_ranges_of_its_keys(spark, tmp_path):
+    def opened():
+        return IndexedTable(base, str(tmp_path / "table"), layers_per_fold=2, rows_per_range=100)
+
+    base = save(cases(spark, (None, "a"), *((number, "a") for number in range(1, 1001))), str(tmp_path / "base"))
+    found = opened().rows_of(cases(spark, (950, "")))
+    assert len({Path(path).parent for path in found.inputFiles()}) == 1 < len(list(tmp_path.glob("table/index/-1/r*")))
+    assert not set(found.inputFiles()) & set(base.inputFiles())
+    for number, layer in enumerate([[(950, "b"), (2000, "b")], [(950, "c")], [(2000, "d"), (-5, "d")]]):
+        opened().commit(number, cases(spark, *layer))
+    assert len(list(tmp_path.glob("table/index/1/range=*"))) == 1
+    expected = cases(spark, (-5, "d"), (7, "a"), (950, "c"), (951, "a"), (2000, "d"))
+    assert_same_rows(opened().rows_of(expected), expected)
+    assert opened().read().count() == 1003
+
+
 def test_a_second_writer_cannot_overwrite_a_committed_layer(spark, tmp_path):
     first, second = (LayeredTable(cases(spark, (1, "a")), str(tmp_path)) for _ in range(2))
     first.commit(0, cases(spark, (1, "b")))

@@ -1,7 +1,10 @@
 """The streams under other batch borders and arrival orders, and after a stop at the worst moment."""
 
+import math
 from pathlib import Path
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from caseflow import schema
@@ -15,8 +18,9 @@ from caseflow.sources.tables import Table
 from caseflow.streaming import queries
 from caseflow.streaming.events import DistinctVersionsStream, ScoreStream, StatusChangeStream
 from caseflow.streaming.ingest import IngestStream
+from caseflow.streaming.outcomes import PredictionOutcomeStream
 from caseflow.streaming.reports import HourlyActivityStream, NeighborhoodReportStream
-from tests.support import assert_matches_statement, assert_same_rows, settings, stopping_at
+from tests.support import assert_matches_statement, assert_same_rows, read_json, settings, stopping_at
 
 
 def shuffled_batches(rows, arrival):
@@ -107,3 +111,27 @@ def test_streamed_scores_equal_the_saved_models(spark, awkward_dir, tmp_path, ei
     scores = run_with_stops(lambda: ScoreStream(spark, str(tmp_path), scorer), batches, tmp_path, has_layers=False)
     assert_same_rows(scores, scorer.score_open(updates, ["update_id", "case_id", "category"]))
     assert scores.where("predicted_hours > 0").count() == updates.where("opened IS NOT NULL AND closed IS NULL").count()
+
+
+def test_first_predictions_meet_last_outcomes_in_any_order(spark, awkward_dir, tmp_path):
+    scorer = Scorer.train(read_archive(spark, awkward_dir), f"{tmp_path}/scorer", ForestSettings(3, 4))
+    updates = read_updates(spark, awkward_dir)
+    predicted, first, last = dict(scorer.score_open(updates, ["update_id"]).collect()), {}, {}
+    for update in updates.dropna(subset=["case_id", "updated"]).orderBy("updated", "update_id").toArrow().to_pylist():
+        last[update["case_id"]] = update
+        if update["update_id"] in predicted:
+            first.setdefault(update["case_id"], update["update_id"])
+
+    batches = shuffled_batches(updates, "update_id")
+    found = run_with_stops(lambda: PredictionOutcomeStream(spark, str(tmp_path), scorer), batches, tmp_path).collect()
+    assert sorted((row.case_id, row.scored_update_id) for row in found) == sorted(first.items())
+    for row in found:
+        opened, closed = (last[row.case_id][name] for name in ("opened", "closed"))
+        lasted = opened and closed and (closed.replace(microsecond=0) - opened.replace(microsecond=0)).total_seconds()
+        hours = lasted / 3600 if lasted and lasted > 0 else None
+        assert (row.last_update_id, row.actual_hours) == (last[row.case_id]["update_id"], hours)
+        assert row.predicted_hours == predicted[row.scored_update_id]
+        assert row.log_error == pytest.approx(hours and math.log((1 + row.predicted_hours) / (1 + min(hours, 8760))))
+    errors, metrics = [row.log_error for row in found if row.actual_hours], read_json(tmp_path / "metrics/2.json")
+    assert (metrics["with_outcome"], metrics["without_outcome"]) == (len(errors), len(found) - len(errors))
+    assert (metrics["rmse"] ** 2, metrics["mae"]) == pytest.approx((np.square(errors).mean(), np.abs(errors).mean()))
