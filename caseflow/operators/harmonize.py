@@ -25,12 +25,14 @@ _STRAY_SHARE = 0.01
 _MIN_ODDS = 50
 _MAX_RATE_CHANGE = 6
 _MAX_MISSED_ROWS = 5
+# The latest share of a label's rows, which shows how it is punctuated now.
+_RECENT_SHARE = 0.05
 
 
 def label_map(cases: DataFrame) -> DataFrame:
     """Each ``label`` of both columns with its ``harmonized_label``, the ``reason`` and how it was used.
 
-    The reason is 'unchanged', 'respelled' (to the most frequent spelling), 'renamed' (to the latest
+    The reason is 'unchanged', 'respelled' (to the spelling now in use), 'renamed' (to the latest
     name) or 'placeholder' (text without letters or digits, which becomes 'Unknown').
     """
     uses = materialize(cases.groupBy(*CONTEXTS, F.to_date("opened").alias("day")).agg(F.count("*").alias("n_rows")))
@@ -79,12 +81,26 @@ def _by_column(uses: DataFrame) -> DataFrame:
 
 
 def _spellings(uses: DataFrame) -> DataFrame:
-    labels = _by_column(uses).groupBy("column_name", "label").agg(
-        F.sum("n_rows").alias("n_rows"), F.min("day").alias("first_opened"), F.max("day").alias("last_opened")
-    )
-    letters = F.collate(_letters(F.col("label")), "UNICODE_CI")
-    usual = F.min_by(F.trim("label"), F.struct(-F.col("n_rows"), "label"))
+    """Map each label to the punctuation in recent use, in the letter case and Unicode form most used with it."""
+    n_rows, letters = F.col("n_rows"), F.collate(_letters(F.col("label")), "UNICODE_CI")
     same_letters = Window.partitionBy("column_name", letters)
+    same_punctuation = Window.partitionBy("column_name", letters, F.collate(F.trim("label"), "UNICODE_CI"))
+    so_far = F.sum(n_rows).over(same_letters.orderBy("day"))
+    labels = (
+        _by_column(uses)
+        .groupBy("column_name", "label", "day")
+        .agg(F.sum(n_rows).alias("n_rows"))
+        .withColumn("is_recent", so_far > (1 - _RECENT_SHARE) * F.sum(n_rows).over(same_letters))
+        .groupBy("column_name", "label")
+        .agg(
+            F.sum(n_rows).alias("n_rows"),
+            F.sum(F.when(F.col("is_recent"), n_rows).otherwise(0)).alias("recent_rows"),
+            F.min("day").alias("first_opened"),
+            F.max("day").alias("last_opened"),
+        )
+        .withColumn("recent_rows", F.sum("recent_rows").over(same_punctuation))
+    )
+    usual = F.min_by(F.trim("label"), F.struct(-F.col("recent_rows"), -n_rows, "label"))
     spelled = F.when(letters.isin("", UNKNOWN), UNKNOWN).otherwise(usual.over(same_letters))
     return labels.withColumn("harmonized_label", spelled)
 

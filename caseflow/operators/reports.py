@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.numbers import is_number, rounded_mean
 from caseflow.functions.times import days_to_close
+from caseflow.operators.skew import join_lookup
+from caseflow.scratch import materialize
 
 # Sums from which every report measure follows. They add up over groups and can be taken back.
 TALLIES = ("n_rows", "total_cases", "open_cases", "timed_rows", "total_days")
@@ -70,20 +72,23 @@ def cases_by_neighborhood(cases: DataFrame) -> DataFrame:
     """Case count, average days to close and a map point per neighborhood, busiest first.
 
     The point is that of the lowest case number with both coordinates, so it is the same in every run.
+    Finding that number first leaves only a few rows to be compared by their record ids, which takes a sort.
     """
     has_point = is_number(F.col("latitude")) & is_number(F.col("longitude"))
-    candidate = F.struct(F.col("case_id").isNull(), "case_id", "record_id", "latitude", "longitude")
-    days = days_to_close()
-    report = (
-        cases.where(F.col("neighborhood").isNotNull())
-        .groupBy("neighborhood")
-        .agg(
+    placed, days = cases.where(F.col("neighborhood").isNotNull()), days_to_close()
+    counts = materialize(
+        placed.groupBy("neighborhood").agg(
             F.count("case_id").alias("total_cases"),
             rounded_mean(F.sum(days), F.count(days)).alias("avg_days_to_close"),
-            F.min(F.when(has_point, candidate)).alias("point"),
+            F.struct(F.min(F.when(has_point, F.col("case_id"))).alias("case_id")).alias("lowest"),
         )
-        .select("neighborhood", "total_cases", "avg_days_to_close", "point.latitude", "point.longitude")
     )
+    key = ["neighborhood", "lowest"]
+    located = placed.where(has_point).select(
+        "neighborhood", F.struct("case_id").alias("lowest"), F.struct("record_id", "latitude", "longitude").alias("at")
+    )
+    points = join_lookup(located, counts.select(*key), key, "semi").groupBy("neighborhood").agg(F.min("at").alias("at"))
+    report = counts.join(points, "neighborhood", "left").select(*counts.columns[:-1], "at.latitude", "at.longitude")
     return _ranked(report, "total_cases", "neighborhood")
 
 

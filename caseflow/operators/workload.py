@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.numbers import quotient
 from caseflow.functions.times import MICROS_PER_HOUR, days_to_close, hours_to_close, micros, wall_clock
-from caseflow.operators.ordering import SplitWindow, sum_before
+from caseflow.operators.ordering import SplitWindow, last_per_key, sum_before
+from caseflow.operators.quality import repeated_ids
 from caseflow.operators.quantiles import exact_percentiles
 from caseflow.operators.skew import join_lookup
+from caseflow.operators.sparse_joins import split_by_keys
 from caseflow.schema import PLACEHOLDER_ADDRESSES, UNKNOWN
 from caseflow.scratch import materialize
 
@@ -73,19 +75,25 @@ def backlog_aging(cases: DataFrame, moment: dt.datetime) -> DataFrame:
 def overdue_cases(cases: DataFrame, moment: dt.datetime, percent: int = 90) -> DataFrame:
     """The cases open at ``moment`` that had waited longer than ``percent`` of their category's cases took.
 
-    That yardstick, ``usual_days``, comes only from the cases closed by then. A category without any has none.
+    That yardstick, ``usual_days``, comes only from the cases closed by then. A category without any has none, and
+    null is a category like any other. A case counts once, in its newest version; so does each row without a number.
     """
-    closed = _with_sound_times(cases).where((F.col("closed") < wall_clock(moment)) & F.col("category").isNotNull())
+    columns = ("record_id", "case_id", "responsible_agency", "category")
+    versions = cases.select(*columns, "opened", "closed", "updated")
+    repeated, single = split_by_keys(versions, materialize(repeated_ids(versions).select("case_id")))
+    newest = single.unionByName(materialize(last_per_key(repeated, ["case_id"], ["updated", "record_id"])))
+    newest = newest.withColumn("group", F.struct("category"))
     usual = materialize(
-        closed.groupBy("category", days_to_close().alias("days"))
+        _with_sound_times(newest)
+        .where(F.col("closed") < wall_clock(moment))
+        .groupBy("group", days_to_close().alias("days"))
         .agg(F.count("*").alias("n_rows"))
-        .groupBy("category")
+        .groupBy("group")
         .agg(F.round(F.percentile("days", percent / 100, F.col("n_rows")), 2).alias("usual_days"))
     )
-    waiting = _open_at(cases, moment).withColumn("waited_days", F.datediff(wall_clock(moment), "opened"))
-    columns = ("record_id", "case_id", "responsible_agency", "category", "waited_days")
-    compared = join_lookup(waiting.select(*columns), usual, ["category"], "inner")
-    return compared.where(F.col("waited_days") > F.col("usual_days")).select(*columns, "usual_days")
+    waiting = _open_at(newest, moment).withColumn("waited_days", F.datediff(wall_clock(moment), "opened"))
+    compared = join_lookup(waiting.select(*columns, "waited_days", "group"), usual, ["group"], "inner")
+    return compared.where(F.col("waited_days") > F.col("usual_days")).drop("group")
 
 
 def queue_at_opening(cases: DataFrame, recent_hours: int = HOURS_PER_WEEK) -> DataFrame:

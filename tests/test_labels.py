@@ -56,6 +56,12 @@ def test_spellings_and_chains_of_renamings_get_one_label(spark):
     assert {row.reason for row in harmonize.label_map(harmonized).collect()} == {"unchanged"}
 
 
+def test_a_respelled_label_takes_its_current_spelling_even_if_the_old_one_was_used_more(spark):
+    history = [*used("Bins", "Bin full - park", range(600)), *used("Bins", "bin_full_park", range(600, 700))]
+    cases = from_records(spark, [*history, *used("Bins", "BIN_FULL_PARK", [701])], schema.ARCHIVE)
+    assert {row.harmonized_label for row in harmonize.label_map(cases).collect()} == {"Bins", "bin_full_park"}
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_the_renamings_of_may_2024_are_found_and_no_others(spark, scale):
     renamed = queries.harmonize_renamed_labels(spark, data_dir(scale)).where("reason = 'renamed'").collect()
