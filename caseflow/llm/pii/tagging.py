@@ -27,11 +27,11 @@ _EXCERPT_CHARS = 140
 
 @dataclass(frozen=True)
 class Training:
-    """The tagger learns on the submitting machine from at most ``sample_rows`` short excerpts, in a few seconds."""
+    """The tagger learns on the submitting machine from at most ``sample_rows`` short excerpts, in some seconds."""
 
     sample_rows: int = 12_000
     hidden: int = 12
-    steps: int = 500
+    steps: int = 1000
     seed: int = 0
 
 
