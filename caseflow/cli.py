@@ -79,9 +79,9 @@ _FROM_TEXT = {str: str, int: int, float: float, dt.date: dt.date.fromisoformat,
 _Getter = Callable[[argparse.Namespace], Any]
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one command and print its result."""
-    given = build_parser().parse_args(arguments)
+    given = (parser or build_parser()).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("caseflow").setLevel(logging.INFO)
     spark = start_session(f"caseflow {given.command}", dict(given.conf))
@@ -91,15 +91,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
     _print(result, given.show, given.schema)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    jobs: Mapping[str, Callable] = JOBS,
+    queries: Mapping[str, Callable] = QUERIES,
+    program: str = "caseflow",
+    purpose: str = "Spark jobs over a city's service requests.",
+) -> argparse.ArgumentParser:
     """The parser for all commands."""
-    parser = argparse.ArgumentParser(prog="caseflow", description="Spark jobs over a city's service requests.")
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         _add_command(commands, name, job)
-    queries = commands.add_parser("query", help="Run a query over a folder with the standard tables.")
-    names = queries.add_subparsers(metavar="NAME", required=True)
-    for name, query in QUERIES.items():
+    by_name = commands.add_parser("query", help="Run a query over a folder with the standard tables.")
+    names = by_name.add_subparsers(metavar="NAME", required=True)
+    for name, query in queries.items():
         _add_command(names, name, query).add_argument("--save", metavar="PATH", help="write the result as Parquet")
     return parser
 
