@@ -3,6 +3,7 @@
 The model is a rate of closing for each span of a case's age, the closings in that span over the time that cases
 spent in it. Open cases add their waiting time and no closing, so they count without biasing it. A category's
 rates lean on the city's, and those of an agency within it on the category's, until their own data outweighs them.
+Recent cases weigh more, because the share of cases that are never closed changes over the years.
 """
 
 import datetime as dt
@@ -20,6 +21,7 @@ from caseflow.scratch import materialize
 _SPAN_STARTS = (0, *(round(60 * 1.82**power) for power in range(20)))
 # How many closings of its own a group needs to count as much as the rate that it leans on.
 _BORROWED_CLOSINGS = 8
+_HALF_LIFE_DAYS = 365
 
 
 def closing_chances(cases: DataFrame, moment: dt.datetime, horizon_days: int) -> DataFrame:
@@ -32,6 +34,7 @@ def closing_chances(cases: DataFrame, moment: dt.datetime, horizon_days: int) ->
         cases.where(F.col("opened") < then)
         .withColumns({"until": F.least("closed", then), "group": F.struct("category", "responsible_agency")})
         .withColumn("minutes", F.greatest(quotient(whole_seconds("until") - whole_seconds("opened"), 60), F.lit(0)))
+        .withColumn("weight", F.pow(0.5, F.datediff(then, "opened") / _HALF_LIFE_DAYS))
     )
     minutes, spans = F.col("minutes"), range(len(_SPAN_STARTS))
     ahead = minutes + horizon_days * 24 * 60
@@ -64,13 +67,14 @@ def _time_in(span: int, age: Column) -> Column:
 def _rates(known: DataFrame, is_closed: Column) -> DataFrame:
     """Per ``group``, the closings per minute in each span."""
     minutes, spans = F.col("minutes"), range(len(_SPAN_STARTS))
-    closing_span = F.when(is_closed, sum((minutes >= start).cast("int") for start in _SPAN_STARTS[1:]))
+    last_span, weight = sum((minutes >= start).cast("int") for start in _SPAN_STARTS[1:]), F.col("weight")
+    closed_in = (F.when(is_closed & (F.col("last_span") == span), weight).otherwise(0) for span in spans)
     groups = materialize(
-        known.withColumn("closing_span", closing_span)
+        known.withColumn("last_span", last_span)
         .groupBy("group")
         .agg(
-            F.array(*(F.count_if(F.col("closing_span") == span) for span in spans)).alias("closings"),
-            F.array(*(F.sum(_time_in(span, minutes)) for span in spans)).alias("waited"),
+            F.array(*map(F.sum, closed_in)).alias("closings"),
+            F.array(*(F.sum(weight * _time_in(span, minutes)) for span in spans)).alias("waited"),
         )
     )
     closings, waited = F.col("closings"), F.col("waited")

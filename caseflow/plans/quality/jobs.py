@@ -31,7 +31,8 @@ def repair(spark: SparkSession, store: Table, output: str) -> DataFrame:
     """
     require_apart(spark, store.path, output)
     verdict = F.when(F.col("is_newest"), "kept").otherwise("removed")
-    marked = quality.mark_duplicates(store.read_documents(spark, spread=True)).withColumn("verdict", verdict)
+    documents = store.read_documents(spark, spread=True).drop("copies")
+    marked = quality.mark_duplicates(documents).withColumn("verdict", verdict)
     return save(marked.drop("is_newest"), output, ["verdict"]).where(F.col("verdict") == "kept").drop("verdict")
 
 

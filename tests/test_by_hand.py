@@ -176,9 +176,9 @@ def test_a_refit_shifts_the_labels_that_an_update_overtakes_or_removes(run):
 
 
 def test_label_indexes_leave_out_a_case_closed_within_its_opening_second(run):
-    spans = {"within": ("00.100", "00.900"), "across": ("00.900", "01.000")}
+    minute, spans = "2026-01-01T00:00:", {"within": ("00.100", "00.900"), "across": ("00.900", "01.000")}
     store = [
-        {"record_id": name, "category": name, "opened": f"2026-01-01T00:00:{start}", "closed": f"2026-01-01T00:00:{end}"}
+        {"record_id": name, "category": name, "opened": minute + start, "closed": minute + end}
         for name, (start, end) in spans.items()
     ]
     assert {row[1:] for row in run("label_indexes", case_store=store) if row[0] == "category"} == {("across", 1, 0)}

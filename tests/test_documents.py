@@ -162,7 +162,7 @@ def test_unknown_fields_survive_later_ingests_a_push_and_an_export(spark, tmp_pa
         return jobs.snapshot_in(f"{tmp_path}/{name}")
 
     store, columns = Table(f"{tmp_path}/store", store_format), schema.extended(schema.STORE, **{"a.b": schema.STRING})
-    store.replace(from_records(spark, [{"record_id": "a", "case_id": 9, "a.b": "undeclared"}], columns))
+    store.replace(from_records(spark, [{"record_id": "a", "case_id": 9, "a.b": "other"}], columns))
     unknown = '"status":1,"status":"true","record_id":[1.50],"gone":null'
     store = ingest("first", store, *(f'{{"service_request_id":{case},{RECENT},{unknown}}}' for case in (1, 2)))
     pushed = Table(f"{tmp_path}/pushed", "json")
@@ -170,7 +170,7 @@ def test_unknown_fields_survive_later_ingests_a_push_and_an_export(spark, tmp_pa
     assert documents.unknown_fields(pushed.read_documents(spark)).count() == 4
     store = ingest("second", store, f'{{"service_request_id":2,{RECENT}}}')
     exported = jobs.export_store(spark, store, Table(f"{tmp_path}/export", "json"))
-    assert exported.orderBy("case_id").select("status", "`a.b`").collect() == [(None, None)] * 2 + [(None, "undeclared")]
+    assert exported.orderBy("case_id").select("status", "`a.b`").collect() == [(None, None)] * 2 + [(None, "other")]
     assert documents.unknown_fields(exported).collect() == [
         (1, "status", 1, "string", "true", '"true"'),
         (1, "record_id", 1, "array", None, "[1.50]"),

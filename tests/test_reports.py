@@ -83,4 +83,4 @@ def test_a_repair_loses_no_document_and_a_second_one_removes_none(spark, awkward
     both = kept.read(spark, schema.STORE).union(removed.read(spark, schema.STORE))
     assert_same_rows(both, read_store(spark, awkward_dir))
     again = quality_jobs.repair(spark, kept, f"{tmp_path}/second")
-    assert_same_rows(again, kept.read(spark, schema.STORE).withColumn("copies", F.lit(1)))
+    assert_same_rows(again, kept.read(spark, schema.DOCUMENT).withColumn("copies", F.lit(1)))
