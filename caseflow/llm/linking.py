@@ -2,8 +2,8 @@
 
 A task compares the documents of one tile, which has a bounded size, and passes on only a spanning forest.
 Most groups are one tile. A larger group is dealt into blocks, and a few anchors go into every block to tie
-them together. That joins a crowd of near copies in linear time. Links inside the group's largest component
-can add nothing after that, so only the members outside it are then compared with every block.
+them together. That first round joins a crowd of near copies in linear time. Links inside a group's largest
+component can add nothing after it, so the second round compares only the members outside it with every block.
 """
 
 from collections.abc import Callable, Iterator
@@ -30,28 +30,33 @@ _TILES_PER_BATCH = 1024
 def link_groups(members: DataFrame, contents: DataFrame, compare: Comparison) -> DataFrame:
     """Each ``doc_id`` that is similar to another member of one of its groups, with its ``component``.
 
-    ``members`` has ``group``, ``doc_id`` and ``load``, the share of a block that the document fills.
-    ``contents`` has ``doc_id`` and whatever ``compare`` reads. Both are read more than once.
+    ``members`` has ``group``, ``doc_id``, the ``load`` or share of a block that the document fills, and whether it
+    takes part ``early``, in the first round. That changes no result, but a document in many similar groups need
+    be sent to only a few. ``contents`` has ``doc_id`` and whatever ``compare`` reads. Both are read several times.
     """
-    anchors = [F.min_by("doc_id", F.xxhash64(F.lit(seed), "doc_id")) for seed in range(_ANCHORS)]
-    groups = members.groupBy("group").agg(_blocks_needed().alias("n_blocks"), F.array(*anchors).alias("anchors"))
-    large = stash(groups.where(F.col("n_blocks") > 1), "large-groups")
-    sized = join_lookup(members, large.drop("anchors"), ["group"]).fillna({"n_blocks": 1})
-    in_own_block = sized.withColumn("block", _own("n_blocks"))
-    in_every_block = large.withColumn("doc_id", F.explode(F.array_distinct("anchors"))).withColumn(
+    anchors = F.array(*(F.min_by("doc_id", F.xxhash64(F.lit(seed), "doc_id")) for seed in range(_ANCHORS)))
+    groups = members.groupBy("group").agg(
+        F.ceil(F.sum("load")).alias("n_blocks"), anchors.alias("anchors"), F.bool_and("early").alias("all_early")
+    )
+    is_large = F.col("n_blocks") > 1
+    unsettled = groups.where(is_large | ~F.col("all_early")).withColumn("anchors", F.when(is_large, F.col("anchors")))
+    unsettled = stash(unsettled, "unsettled-groups")
+    sized = join_lookup(members, unsettled.select("group", "n_blocks"), ["group"])
+    sized = stash(sized.withColumn("block", _own("n_blocks")), "block-members")
+    in_every_block = unsettled.withColumn("doc_id", F.explode(F.array_distinct("anchors"))).withColumn(
         "block", _every("n_blocks")
     )
-    seats = _seats(in_own_block, in_every_block, tile=["group", "block"], node="doc_id")
+    seats = _seats(sized.where("early"), in_every_block, tile=["group", "block"], node="doc_id")
     edges = _spanning_edges(seats, contents, compare)
     components = _components(edges)
-    crowded = join_lookup(in_own_block.where(F.col("n_blocks") > 1), components, ["doc_id"])
-    further = _edges_of_strays(crowded.withColumn("component", F.coalesce("component", "doc_id")), contents, compare)
+    waiting = join_lookup(sized.where(F.col("n_blocks").isNotNull()), components, ["doc_id"])
+    further = _edges_of_strays(waiting.withColumn("component", F.coalesce("component", "doc_id")), contents, compare)
     return components if further is None else _components(edges.union(further))
 
 
 def _edges_of_strays(members: DataFrame, contents: DataFrame, compare: Comparison) -> DataFrame | None:
     """Compare the members outside each group's largest component with all its blocks. None if there are none."""
-    members = stash(members, "crowded-members")
+    members = stash(members, "waiting-members")
     parts = members.groupBy("group", "component").agg(F.sum("load").alias("load"))
     split_groups = parts.groupBy("group").agg(
         F.max_by("component", F.struct("load", "component")).alias("core"),
@@ -60,7 +65,7 @@ def _edges_of_strays(members: DataFrame, contents: DataFrame, compare: Compariso
     split_groups = stash(split_groups.where(F.col("n_stray_blocks") > 0), "split-groups")
     if split_groups.isEmpty():
         return None
-    members = join_lookup(members, split_groups, ["group"], "inner")
+    members = stash(join_lookup(members, split_groups, ["group"], "inner"), "split-members")
     strays = members.where(F.col("component") != F.col("core")).withColumn("stray_block", _own("n_stray_blocks"))
     seats = _seats(
         strays.withColumn("block", _every("n_blocks")),
@@ -71,10 +76,6 @@ def _edges_of_strays(members: DataFrame, contents: DataFrame, compare: Compariso
     return _spanning_edges(seats, contents, compare)
 
 
-def _blocks_needed() -> Column:
-    return F.ceil(F.sum("load"))
-
-
 def _own(n_blocks: str) -> Column:
     return F.pmod(F.xxhash64("group", "doc_id"), F.col(n_blocks))
 
@@ -99,7 +100,7 @@ def _spanning_edges(seats: DataFrame, contents: DataFrame, compare: Comparison)
 
 def _link_tiles(batches: Batches, compare: Comparison) -> Batches:
     def forests() -> Iterator[np.ndarray]:
-        for tile in key_runs(batches, "tile"):
+        for tile in map(pa.concat_batches, key_runs(batches, "tile")):
             nodes = tile["node"].to_numpy()
             yield np.stack([nodes[_first_reachable(compare(tile))], nodes])
 

@@ -38,6 +38,8 @@ BLOCK_BYTES = 2 * 1024**2
 
 _SKETCHES = "doc_id long, n_shingles long, digest binary, sketch array<long>, must_share int"
 _COLUMNS_PER_PRODUCT = 4096
+# Near copies share most of their lists, so a few of them nearly always link what all of them would.
+_EARLY_LISTS = 3
 
 
 @dataclass(frozen=True)
@@ -138,7 +140,7 @@ def mark_near_copies(
 
     load = F.greatest(least_load, F.least(F.octet_length("text") / BLOCK_BYTES, F.lit(1.0)))
     candidates = join_sparse(texts, clusters, ["doc_id"]).where(F.col("group").isNotNull())
-    candidates = stash(candidates.withColumn("load", load), "candidates")
+    candidates = stash(candidates.withColumns({"load": load, "early": F.lit(True)}), "candidates")
     linked = link_groups(candidates.drop("text"), candidates.select("doc_id", "text"), similarity.verify)
 
     edges = linked.toDF("src", "dst").union(copies.select("doc_id", "first"))
@@ -163,17 +165,14 @@ def _copies(sketches: DataFrame) -> DataFrame:
 
 
 def _inverted_lists(sketches: DataFrame) -> DataFrame:
-    """The entries (``group``, ``doc_id``) of the lists that have several members, one of each set of equal lists."""
+    """The entries (``group``, ``doc_id``) for each document's rarest shared values, the lowest ``early``."""
     retained = sketches.select("doc_id", "must_share", F.explode("sketch").alias("group"))
     shared = stash(retained.groupBy("group").count().where(F.col("count") > 1), "shared-values")
     commonness = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "group"))
     ranked = join_sparse(retained, shared, ["group"]).where(F.col("count").isNotNull()).withColumn("rank", commonness)
-    entries = ranked.where(F.col("rank") >= F.col("must_share")).select("group", "doc_id").distinct()
-    entries = stash(entries, "rare-values")
-    membership = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "doc_id")) for seed in range(2)))
-    lists = entries.groupBy("group").agg(F.count("*").alias("size"), membership.alias("members"))
-    needed = lists.where(F.col("size") > 1).groupBy("size", "members").agg(F.min("group").alias("group"))
-    return stash(join_lookup(entries, stash(needed.select("group"), "lists"), ["group"], "inner"), "list-entries")
+    is_early = F.row_number().over(Window.partitionBy("doc_id").orderBy("group")) <= _EARLY_LISTS
+    entries = ranked.where(F.col("rank") >= F.col("must_share")).select("group", "doc_id", is_early.alias("early"))
+    return stash(entries, "list-entries")
 
 
 def _contents_of(members: DataFrame, contents: DataFrame) -> DataFrame:

@@ -71,17 +71,15 @@ def gathered(batches: Iterable[pa.RecordBatch], least_bytes: int) -> Iterator[pa
         yield pa.Table.from_batches(waiting)
 
 
-def key_runs(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
-    """One batch for each run of rows with an equal integer ``key``. The caller must bound the runs' size."""
+def key_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[Batches]:
+    """The batches of each run of rows with an equal integer ``key``. Read each run before asking for the next."""
 
     def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
         for batch in batches:
             keys = batch[key].to_numpy()
             yield from ((keys[start], batch[start:stop]) for start, stop in pairwise(run_borders(keys).tolist()))
 
-    for _, run in groupby(pieces(), key=lambda piece: piece[0]):
-        parts = [part for _, part in run]
-        yield parts[0] if len(parts) == 1 else pa.concat_batches(parts)
+    return ((part for _, part in run) for _, run in groupby(pieces(), key=lambda piece: piece[0]))
 
 
 def even_slices(sizes: np.ndarray, most: int) -> list[slice]:
