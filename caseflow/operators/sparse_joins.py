@@ -48,7 +48,7 @@ def split_by_keys(rows: DataFrame, keys: DataFrame, *, small: bool | None = None
     if small:
         return Split(*(rows.join(F.broadcast(keys), keys.columns, how) for how in ("semi", "anti")))
     listed = keys.distinct().withColumn("_listed", F.lit(True))
-    sifted = sift(rows, listed.drop("_listed"))
+    sifted = _sift(rows, listed.drop("_listed"))
     marked = join_lookup(sifted.inside if sifted else rows, listed, keys.columns, small=False)
     if sifted and both_parts:
         marked = materialize(marked)
@@ -61,12 +61,18 @@ def join_sparse(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Data
     """Left-join a materialized or saved ``lookup`` that has few rows per key, and none for most of ``rows``."""
     if can_broadcast(lookup):
         return join_lookup(rows, lookup, keys, small=True)
-    sifted = sift(rows, lookup.select(*keys))
+    sifted = _sift(rows, lookup.select(*keys))
     if sifted is None:
         return join_lookup(rows, lookup, keys, small=False)
     return join_lookup(sifted.inside, lookup, keys, small=False).unionByName(sifted.outside, allowMissingColumns=True)
 
 
+def likely_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Without a shuffle, all rows that match a row of ``keys``, and as few others as a filter allows."""
+    sifted = _sift(rows, keys)
+    return sifted.inside if sifted else rows
+
+
 def split_by_filter(rows: DataFrame, keys: DataFrame, n_keys: int) -> Split:
     """Split ``rows``, without shuffling them, by a Bloom filter of ``keys`` that is sized for ``n_keys``."""
     n_blocks = max(1, math.ceil(n_keys / _KEYS_PER_BLOCK))
@@ -80,7 +86,7 @@ def split_by_filter(rows: DataFrame, keys: DataFrame, n_keys: int) -> Split:
     return Split(*(probed.where(condition).select(*map(quoted, rows.columns)) for condition in (passes, ~passes)))
 
 
-def sift(rows: DataFrame, keys: DataFrame) -> Split | None:
+def _sift(rows: DataFrame, keys: DataFrame) -> Split | None:
     """Split ``rows`` by a filter of ``keys`` within the allowed bytes; None if no such filter would be of use."""
     spark = rows.sparkSession
     by_default = DEFAULT_MAX_FILTER_BYTES if broadcast_limit(spark) >= 0 else 0
