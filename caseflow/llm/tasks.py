@@ -24,14 +24,20 @@ BATCH_BYTES = 2 * 1024**2
 
 Batches = Iterator[pa.RecordBatch]
 
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "6000000"
 _ARCHIVE_NAME = "caseflow-kernels.zip"
 _shipping = threading.Lock()
 
 
 def map_partitions(rows: DataFrame, kernel: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Pass each partition's batches through ``kernel``."""
-    _ship_library(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: kernel(batches), schema)
+
+    def apply(batches: Batches) -> Batches:
+        yield from kernel(batches)
+        _release_memory()
+
+    _prepare(rows.sparkSession)
+    return rows.mapInArrow(apply, schema)
 
 
 def map_texts(
@@ -46,9 +52,11 @@ def text_function(spark: SparkSession, kernel: Callable[..., pa.Array], result_t
 
     def apply(*columns: pa.Array) -> pa.Array:
         parts = _text_slices(columns[0], BATCH_BYTES)
-        return pa.concat_arrays([kernel(*(column[part] for column in columns)) for part in parts])
+        results = pa.concat_arrays([kernel(*(column[part] for column in columns)) for part in parts])
+        _release_memory()
+        return results
 
-    _ship_library(spark)
+    _prepare(spark)
     return F.arrow_udf(apply, result_type)
 
 
@@ -94,6 +102,19 @@ def _text_slices(texts: pa.Array, most_bytes: int) -> list[slice]:
     return even_slices(pc.binary_length(texts).fill_null(0).to_numpy() + 1, most_bytes)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back. A worker outlives its tasks, and would otherwise hold each allocator's peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Ready a session for kernels. Unless it says otherwise, texts cross to Python a few megabytes at a time."""
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+    _ship_library(spark)
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Make this package importable on the executors, once per application."""
     context = spark.sparkContext
