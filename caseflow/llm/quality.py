@@ -27,6 +27,7 @@ from caseflow.llm.corpus import stash, whole_text
 from caseflow.llm.tasks import Batches, map_partitions, text_function
 from caseflow.llm.words import Words
 from caseflow.operators.skew import join_lookup
+from caseflow.operators.sparse_joins import likely_matches
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -87,6 +88,12 @@ def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:
     return _measured(docs, stratum, F.col("doc_id"))
 
 
+def measure_labelled(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
+    """Like ``measure``, for all rows that have a label and few others, which is all that ``calibrate`` needs."""
+    needed = likely_matches(docs.select("doc_id", "text", stratum), labels.select("doc_id"))
+    return stash(measure(needed, stratum), "labelled-counts")
+
+
 def calibrate(
     measured: DataFrame, labels: DataFrame, rules: Sequence[Rule] = RULES, guarantee: Guarantee = Guarantee()
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.llm import exact_dedup, near_dedup, packing, quality
-from caseflow.llm.corpus import read_documents, read_labels, stash
+from caseflow.llm.corpus import read_documents, read_labels
 from caseflow.llm.pii import tagging
 from caseflow.llm.queries import PACKING_END_ID, PACKING_TOKENIZER
 from caseflow.llm.tokenizing import tokenizer_file
@@ -23,8 +23,8 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that fail the base rules, or those that the folder's labels certify."""
-    calibration = quality.calibrate(stash(quality.measure(docs), "quality-counts"), read_labels(spark, data_dir))
-    return quality.drop_rejected(docs, calibration)
+    labels = read_labels(spark, data_dir)
+    return quality.drop_rejected(docs, quality.calibrate(quality.measure_labelled(docs, labels), labels))
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
