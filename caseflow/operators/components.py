@@ -12,7 +12,8 @@ from caseflow.functions.kernels import merge_edges
 from caseflow.operators.skew import can_broadcast, join_lookup
 from caseflow.operators.sparse_joins import join_sparse
 from caseflow.schema import record
-from caseflow.scratch import materialize
+from caseflow.scratch import materialize, new_folder
+from caseflow.sources.tables import save
 
 # Once no more edges than this are left, one task is quicker than further steps.
 EDGES_FOR_ONE_TASK_SETTING = "spark.caseflow.edgesForOneTask"
@@ -28,12 +29,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps = []
     while edges.count() > edges_for_one_task:
         steps.append(materialize(_leaders(edges, seed=len(steps))))
-        edges = materialize(_contracted(edges, steps[-1]))
+        edges = _saved(_contracted(edges, steps[-1]))
     node_type = edges.schema["src"].dataType
     labels = materialize(edges.repartition(1).mapInArrow(merge_edges, record(node=node_type, component=node_type)))
     for leaders in reversed(steps):
         followed = join_lookup(leaders, labels.withColumnRenamed("node", "leader"), ["leader"])
-        labels = materialize(followed.select("node", F.coalesce("component", "leader").alias("component")))
+        labels = _saved(followed.select("node", F.coalesce("component", "leader").alias("component")))
     return labels
 
 
@@ -55,6 +56,11 @@ def linked_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return join_lookup(members, materialize(groups), ["component"], "inner").unionByName(alone).drop("component")
 
 
+def _saved(rows: DataFrame) -> DataFrame:
+    """A checkpoint would keep Spark's estimate of a join's size, whose digits then triple with every step."""
+    return save(rows, new_folder(rows.sparkSession, "components"))
+
+
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     def priority(name: str):
         return F.struct(F.xxhash64(F.lit(seed), name).alias("hash"), F.col(name).alias("leader"))

@@ -175,3 +175,10 @@ def test_components_of_a_chain_a_star_and_a_ring(spark, edges_for_one_task):
         for row in connected_components(graph).collect():
             members[row.component].append(row.node)
     assert sorted(map(sorted, members.values())) == [list(chain), list(star), list(ring)]
+
+
+def test_size_estimates_do_not_compound_over_the_steps_of_a_contraction(spark):
+    chain = spark.range(60).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    with settings(spark, {EDGES_FOR_ONE_TASK_SETTING: "5"}):
+        labels = connected_components(chain)
+    assert labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**6
