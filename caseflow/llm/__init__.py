@@ -6,7 +6,7 @@ A corpus is any DataFrame with an integer ``doc_id`` and a ``text``. These rules
 - Texts are processed whole, however long they are.
 - An empty table gives an empty result with the usual columns.
 - Other columns never interfere, whatever their names. An operator that returns documents passes them on
-  unchanged, and one that returns a report leaves them out.
+  unchanged, unless it adds a column of the same name. One that returns a report leaves them out.
 
 Each operator says what it does with null and repeated ids.
 """

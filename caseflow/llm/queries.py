@@ -21,7 +21,7 @@ CLOSE_COPIES = near_dedup.Similarity(percent=85)
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its words repeat a passage of an earlier one, and a digest of the others."""
-    cut = substrings.remove_repeats(read_documents(spark, data_dir))
+    cut = substrings.remove_repeats(read_documents(spark, data_dir).select("doc_id", "text"))
     n_removed = F.aggregate("intervals", F.lit(0).cast("long"), lambda total, each: total + each.stop - each.start)
     tidy = cut.select("doc_id", n_removed.alias("n_removed"), F.trim(single_spaced(F.col("text"))).alias("kept"))
     n_spaces = F.octet_length("kept") - F.octet_length(F.replace("kept", F.lit(" ")))

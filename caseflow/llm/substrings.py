@@ -19,13 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.llm.arrays import run_borders, to_lists
-from caseflow.llm.corpus import stash, texts_of
-from caseflow.llm.tasks import Batches, gathered, map_partitions, text_batches, text_function
+from caseflow.llm.corpus import stash, texts_of, whole_text
+from caseflow.llm.tasks import Batches, gathered, key_runs, map_partitions, text_batches, text_function
 from caseflow.llm.words import OTHER_BASE, Words
 from caseflow.operators.sparse_joins import join_sparse
+from caseflow.session import SHUFFLE_PARTITIONS_SETTING
 
 WINDOW_WORDS = 50
-# The amount of text whose windows make up one bucket. Its task needs about twelve times as much memory.
+# The amount of text whose windows make up one bucket. A task needs about twelve times as much memory.
 BUCKET_BYTES = 8 * 1024**2
 
 _BLOCKS = "bucket int, repeated boolean, hashes array<long>, doc_ids array<long>, starts array<int>"
@@ -49,16 +50,17 @@ class _Windows(NamedTuple):
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
-    """Each row's ``doc_id``, its ``text`` without the repeated passages, and the ``intervals`` that were cut.
+    """All rows, with their ``text`` rid of the repeated passages, and the ``intervals`` that were cut.
 
     White space stays as it was, except that a removed word takes the space after it along. A text with fewer
     words than ``window`` stays whole. See ``removal_intervals`` for the rule and for null and repeated ids.
     """
     intervals = stash(removal_intervals(docs, window, bucket_bytes), "removal-intervals")
     cut = text_function(docs.sparkSession, _cut_texts, "string")
-    return join_sparse(texts_of(docs), intervals, ["doc_id"]).select(
-        "doc_id", cut("text", "intervals").alias("text"), F.coalesce("intervals", F.array()).alias("intervals")
-    )
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row"))
+    row = F.col("row").withField("intervals", F.col("intervals"))
+    marked = join_sparse(rows, intervals, ["doc_id"]).select(row.alias("row")).select("row.*")
+    return marked.withColumns({"text": cut(whole_text(), "intervals"), "intervals": F.coalesce("intervals", F.array())})
 
 
 def removal_intervals(docs: DataFrame, window: int = WINDOW_WORDS, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -71,13 +73,14 @@ def removal_intervals(docs: DataFrame, window: int = WINDOW_WORDS, bucket_bytes:
     texts = texts_of(docs).where(F.col("doc_id").isNotNull())
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = max(1, math.ceil(text_bytes / bucket_bytes))
+    n_tasks = min(n_buckets, int(docs.sparkSession.conf.get(SHUFFLE_PARTITIONS_SETTING)))
     blocks = map_partitions(texts, partial(_deal_windows, window=window, n_buckets=n_buckets), _BLOCKS)
     repeats = map_partitions(
-        blocks.repartitionById(n_buckets, "bucket"),
-        partial(_repeats_in_bucket, held_bytes=4 * bucket_bytes),
-        "doc_id long, starts array<int>",
+        blocks.repartitionById(n_tasks, F.col("bucket") % n_tasks).sortWithinPartitions("bucket"),
+        partial(_repeats_in_buckets, held_bytes=4 * bucket_bytes),
+        "doc_id long, start int",
     )
-    starts = repeats.groupBy("doc_id").agg(F.sort_array(F.flatten(F.collect_list("starts"))).alias("starts"))
+    starts = repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list("start")).alias("starts"))
     return starts.select("doc_id", _merged(F.col("starts"), window).alias("intervals"))
 
 
@@ -110,24 +113,28 @@ def _blocks(windows: _Windows, buckets: np.ndarray, repeated: bool) -> pa.Record
     return pa.record_batch(heads | {name: to_lists(each[order], borders) for name, each in windows._asdict().items()})
 
 
+def _repeats_in_buckets(batches: Batches, held_bytes: int) -> Batches:
+    for bucket in key_runs(batches, "bucket"):
+        yield from _repeats_in_bucket(bucket, held_bytes)
+
+
 def _repeats_in_bucket(batches: Batches, held_bytes: int) -> Batches:
     def unpack(blocks: pa.Table) -> _Windows:
         return _Windows(*(pc.list_flatten(blocks[name]).to_numpy() for name in _Windows._fields))
 
     earliest = None
     for blocks in gathered(batches, held_bytes):
-        yield _by_document(unpack(blocks.filter(blocks["repeated"])))
+        yield _places(unpack(blocks.filter(blocks["repeated"])))
         windows = unpack(blocks.filter(pc.invert(blocks["repeated"])))
         if earliest is not None:
             windows = _Windows(*map(np.concatenate, zip(earliest, windows)))
         is_repeat = windows.find_repeats()
-        yield _by_document(windows.take(is_repeat))
+        yield _places(windows.take(is_repeat))
         earliest = windows.take(~is_repeat)
 
 
-def _by_document(windows: _Windows) -> pa.RecordBatch:
-    borders = run_borders(windows.doc_ids)
-    return pa.record_batch({"doc_id": windows.doc_ids[borders[:-1]], "starts": to_lists(windows.starts, borders)})
+def _places(windows: _Windows) -> pa.RecordBatch:
+    return pa.record_batch({"doc_id": windows.doc_ids, "start": windows.starts})
 
 
 def _cut_texts(texts: pa.Array, intervals: pa.Array) -> pa.Array:

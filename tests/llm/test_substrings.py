@@ -33,7 +33,10 @@ def found_words(rows):
 
 def test_windows_that_overlap_or_touch_become_one_interval(spark):
     documents = [(1, "a b c d x e f g"), (2, "a b\tc d e f g\nnew  a b c"), (3, "p q r p q r"), (4, "a b")]
-    assert sorted(tuples(remove_repeats(corpus(spark, documents), window=3))) == [
+    docs = corpus(spark, documents)
+    cut = remove_repeats(docs, window=3)
+    assert_same_rows(cut.drop("text", "intervals"), docs.drop("text", "intervals"))
+    assert sorted(tuples(cut.select("doc_id", "text", "intervals"))) == [
         (1, "a b c d x e f g", []),
         (2, "new  ", [(0, 7), (8, 11)]),
         (3, "p q r p q r", []),
@@ -64,7 +67,8 @@ def test_odd_rows_and_a_passage_that_most_documents_share(spark):
 
 @pytest.mark.parametrize("documents", [[], [(1, None)]])
 def test_a_corpus_without_windows_stays_as_it_is(spark, documents):
-    assert tuples(remove_repeats(corpus(spark, documents))) == [(doc_id, "", []) for doc_id, _ in documents]
+    cut = remove_repeats(corpus(spark, documents)).select("doc_id", "text", "intervals")
+    assert tuples(cut) == [(doc_id, "", []) for doc_id, _ in documents]
 
 
 def test_the_query_matches_its_statement(spark):
