@@ -17,7 +17,9 @@ OUTSIDE = 0
 N_TAGS = 1 + len(KINDS)
 
 _EMBEDDING_SIZE = 8
-_ALIKE_AT_FIRST = (string.ascii_lowercase.encode(), string.ascii_uppercase.encode(), string.digits.encode())
+_ALIKE_AT_FIRST = (string.ascii_lowercase.encode(), string.ascii_uppercase.encode())
+# All digits share one embedding, because which digits a value has says nothing about its kind.
+_SEEN_AS = np.frombuffer(bytes.maketrans(b"123456789", b"000000000"), np.uint8)
 
 
 class _Trace(NamedTuple):
@@ -37,7 +39,7 @@ class Network(NamedTuple):
 
     @classmethod
     def untrained(cls, hidden: int, chance: np.random.Generator) -> "Network":
-        """Random weights, with which the letters of one case look alike, as do the digits."""
+        """Random weights, with which the letters of one case look alike."""
         embedding = chance.normal(0, 1, (_EMBEDDING_SIZE, 256))
         for alike in _ALIKE_AT_FIRST:
             embedding[:, list(alike)] = embedding[:, [alike[0]]]
@@ -64,8 +66,9 @@ class Network(NamedTuple):
         d_gates = self._back_through_time(trace, self.readout.swapaxes(1, 2) @ d_scores)
         d_inputs = self.recurrent[:, :, self._hidden : -1].swapaxes(1, 2) @ d_gates
         d_embedded = (d_inputs[:, 0] + d_inputs[::-1, 1]).swapaxes(0, 1)
+        seen = _SEEN_AS[symbols].ravel()
         gradient = (
-            np.array([np.bincount(symbols.ravel(), row.ravel(), 256) for row in d_embedded], emissions.dtype),
+            np.array([np.bincount(seen, row.ravel(), 256) for row in d_embedded], emissions.dtype),
             (d_gates @ trace.states[:-1].swapaxes(2, 3)).sum(axis=0),
             (d_scores @ outputs.swapaxes(2, 3)).sum(axis=0),
             d_emissions.sum(axis=(0, 2))[:, None],
@@ -80,7 +83,7 @@ class Network(NamedTuple):
     def _run(self, symbols: np.ndarray, traced: bool) -> _Trace:
         (steps, windows), hidden = symbols.shape, self._hidden
         states = np.empty((steps + 1, 2, self.recurrent.shape[2], windows), self.recurrent.dtype)
-        embedded = self.embedding.T.copy().take(symbols, axis=0).swapaxes(1, 2)
+        embedded = self.embedding.T[_SEEN_AS].take(symbols, axis=0).swapaxes(1, 2)
         states[:-1, 0, hidden:-1] = embedded
         states[:-1, 1, hidden:-1] = states[-2::-1, 0, hidden:-1]
         states[:, :, -1], states[0, :, :hidden] = 1, 0

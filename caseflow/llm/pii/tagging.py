@@ -21,6 +21,7 @@ MIN_LEARNED_CHARS, MIN_LEARNED_VARIETY = 8, 3
 
 _SPANS = "array<struct<kind: string, start: int, end: int, learned: boolean>>"
 _SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "learned": pa.bool_()})
+_SURROUNDINGS = b" \t\r\n\"'.,;:"
 _TRAINING_WINDOW = 72
 _EXCERPT_CHARS = 140
 
@@ -71,9 +72,9 @@ def train(examples: Iterable[Example], training: Training = Training()) -> Netwo
 def find_spans(docs: DataFrame, network: Network) -> DataFrame:
     """Each row's ``doc_id`` and its ``spans``, ordered by kind as in ``KINDS`` and then by start.
 
-    All pattern matches are among them. The tagger adds its spans, widened to whole runs of letters and digits,
-    unless they are too plain to identify anyone or mostly covered by matches. An empty text has none, and ids
-    play no part.
+    All pattern matches are among them. The tagger adds its spans, without surrounding quotes or spaces and widened
+    to whole runs of letters and digits, unless they are too plain to identify anyone or mostly covered by matches.
+    An empty text has none, and ids play no part.
     """
     spans = text_function(docs.sparkSession, partial(_span_lists, network=network), _SPANS)
     return docs.select("doc_id", spans(whole_text()).alias("spans"))
@@ -118,7 +119,8 @@ def _additions(symbols: bytes, tagged: list[Span], matched: list[Span]) -> Itera
         is_matched[span.start : span.end] = True
     reached = 0
     for kind, start, end, _ in tagged:
-        start = max(start, reached)
+        start = end - len(symbols[max(start, reached) : end].lstrip(_SURROUNDINGS))
+        end = start + len(symbols[start:end].rstrip(_SURROUNDINGS))
         is_telling = end - start >= MIN_LEARNED_CHARS and len(set(symbols[start:end])) >= MIN_LEARNED_VARIETY
         if not is_telling or is_matched[start:end].mean() > 0.5:
             continue
