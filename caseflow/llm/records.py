@@ -1,6 +1,6 @@
 """Token ids as files of length-delimited, checksummed records, with an offset index for reads in any order.
 
-A folder holds ``shards/*.rec``, the Parquet table ``index``, and ``manifest.json``, which is written last.
+A folder holds ``shards/*.rec``, the index as a Parquet table, and ``manifest.json``, which comes last and names it.
 A record is, with all numbers little-endian:
 
     uint64   length of the payload
@@ -74,18 +74,20 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
     by_id = F.asc_nulls_last("doc_id")
     ordered = texts_of(docs).repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
     write = partial(_write_shard, folder=files.qualified(spark, folder), tokenizer=tokenizer, end_id=end_id)
-    map_partitions(ordered, write, _INDEX).write.mode("overwrite").parquet(f"{folder}/index")
-    n_records, n_tokens = _stored_index(spark, folder).agg(F.count("*"), F.sum("n_tokens")).first()
-    manifest = {"tokenizer": tokenizer.version, "end_id": end_id, "records": n_records, "tokens": n_tokens or 0}
+    manifest = {"tokenizer": tokenizer.version, "end_id": end_id, "index": f"index-{uuid.uuid4().hex[:12]}"}
+    map_partitions(ordered, write, _INDEX).write.parquet(f"{folder}/{manifest['index']}")
+    n_records, n_tokens = _stored_index(spark, folder, manifest).agg(F.count("*"), F.sum("n_tokens")).first()
+    manifest |= {"records": n_records, "tokens": n_tokens or 0}
     files.write_json(spark, f"{folder}/manifest.json", manifest)
     return manifest
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """Per record: ``doc_id``, ``n_tokens``, the tokens before it as ``start``, and ``file``, ``offset``, ``size``."""
-    if not files.read_json(spark, f"{folder}/manifest.json"):
+    manifest = files.read_json(spark, f"{folder}/manifest.json")
+    if not manifest:
         raise FileNotFoundError(f"{folder} holds no finished records.")
-    index = _stored_index(spark, folder)
+    index = _stored_index(spark, folder, manifest)
     shards = index.groupBy("shard").agg(F.sum("n_tokens").alias("tokens"))
     before = F.sum("tokens").over(Window.orderBy("shard")) - F.col("tokens")
     placed = join_lookup(index, stash(shards.select("shard", before.alias("before")), "shard-starts"), ["shard"])
@@ -105,8 +107,8 @@ def read_shuffled(spark: SparkSession, folder: str, seed: int) -> DataFrame:
     return read_records(read_index(spark, folder).orderBy(F.xxhash64(F.lit(seed), "start"), "start"), folder)
 
 
-def _stored_index(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(_INDEX).parquet(f"{folder}/index")
+def _stored_index(spark: SparkSession, folder: str, manifest: dict) -> DataFrame:
+    return spark.read.schema(_INDEX).parquet(f"{folder}/{manifest['index']}")
 
 
 def _masked_checksum(content: bytes) -> bytes:

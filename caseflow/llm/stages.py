@@ -3,6 +3,7 @@
 A stage takes the session, the documents that the stage before it kept, and the data folder.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -16,7 +17,6 @@ from caseflow.llm.queries import PACKING_END_ID, PACKING_TOKENIZER
 from caseflow.llm.tokenizing import tokenizer_file
 from caseflow.scratch import new_folder
 from caseflow.sources import files
-from caseflow.sources.tables import save
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -55,18 +55,18 @@ def run_stages(
 ) -> DataFrame:
     """Apply the stages to a folder's documents. Each saves its result, and the next one reads that.
 
-    The results go under ``output``, or else into the shared folder. Run again with the same ``output``, a stopped
-    run skips the stages that it completed.
+    Under ``output``, or else in the shared folder, ``<stage>.json`` gives the ``folder`` and the number of ``rows`` of
+    each completed stage. Run again with the same ``output``, a stopped run skips those stages.
     """
     output = output or new_folder(spark, "corpus")
-    files.require_apart(spark, data_dir, output)
 
-    def apply(stage: Stage, given: DataFrame, path: str) -> dict:
-        return {"rows": save(stage(spark, given, data_dir), path).count()}
+    def apply(name: str, stage: Stage, given: DataFrame) -> dict:
+        folder = f"{output}/{name}-{uuid.uuid4().hex[:12]}"
+        stage(spark, given, data_dir).write.parquet(folder)
+        return {"folder": folder, "rows": spark.read.parquet(folder).count()}
 
     docs, source = read_documents(spark, data_dir), data_dir
     for name, stage in stages:
-        target = f"{output}/{name}"
-        files.run_once(spark, f"{target}.json", {"source": source}, partial(apply, stage, docs, target))
-        docs, source = spark.read.parquet(target), target
+        done = files.run_once(spark, f"{output}/{name}.json", {"source": source}, partial(apply, name, stage, docs))
+        docs, source = spark.read.parquet(done["folder"]), done["folder"]
     return docs

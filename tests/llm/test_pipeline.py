@@ -7,7 +7,7 @@ import corpus_pipeline
 from caseflow.llm import packing
 from caseflow.llm.corpus import DOCUMENTS, LABELS
 from tests.llm.support import library_ids, prose
-from tests.support import files_in, stopping_at, write_table
+from tests.support import files_in, read_json, stopping_at, write_table
 
 
 def data_folder(folder, texts, labels):
@@ -30,7 +30,8 @@ def test_each_stage_takes_effect_and_a_stopped_run_goes_on(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, folder, str(output)).orderBy("piece").collect()
     assert completed.items() < files_in(output).items()
 
-    results = [pq.read_table(output / name) for name, _ in corpus_pipeline.STAGES[:-1]]
+    markers = [read_json(output / f"{name}.json") for name, _ in corpus_pipeline.STAGES[:-1]]
+    results = [pq.read_table(marker["summary"]["folder"]) for marker in markers]
     assert all(result.column_names == DOCUMENTS.names for result in results)
     assert [len(result) for result in results] == [105, 103, 102, 102]
     expected = clean | {100: private[100].replace("kim@example.org", "[EMAIL]"), None: prose(200, 100)}
