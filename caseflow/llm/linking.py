@@ -67,8 +67,9 @@ def _edges_of_strays(members: DataFrame, contents: DataFrame, compare: Compariso
         return None
     members = stash(join_lookup(members, split_groups, ["group"], "inner"), "split-members")
     strays = members.where(F.col("component") != F.col("core")).withColumn("stray_block", _own("n_stray_blocks"))
+    visiting = strays.withColumn("visited", _every("n_blocks")).where(F.col("visited") != F.col("block"))
     seats = _seats(
-        strays.withColumn("block", _every("n_blocks")),
+        visiting.withColumn("block", F.col("visited")),
         members.withColumn("stray_block", _every("n_stray_blocks")),
         tile=["group", "block", "stray_block"],
         node="component",

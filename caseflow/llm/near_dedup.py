@@ -30,7 +30,7 @@ from caseflow.llm.tasks import map_texts
 from caseflow.llm.words import Words
 from caseflow.operators.components import connected_components
 from caseflow.operators.skew import join_lookup
-from caseflow.operators.sparse_joins import join_sparse, split_by_keys
+from caseflow.operators.sparse_joins import join_sparse, likely_matches, split_by_keys
 
 # About the most documents, and the most text, that one block of comparisons holds.
 BLOCK_DOCUMENTS = 512
@@ -129,19 +129,19 @@ def mark_near_copies(
     """
     texts = texts_of(docs)
     sketches = stash(map_texts(texts, similarity.sketch, _SKETCHES), "sketches")
-    is_linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    copies = _copies(sketches.where(is_linkable))
-    distinct = split_by_keys(sketches.where(is_linkable), copies.select("doc_id", "digest")).outside
+    linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+    copies = _copies(linkable)
+    distinct = split_by_keys(linkable, copies.select("doc_id", "digest"), both_parts=True).outside
 
     least_load = F.lit(1 / block_documents)
     lists = _inverted_lists(distinct).withColumn("load", least_load)
-    listed = _contents_of(lists, sketches.select("doc_id", "n_shingles", "sketch").where(is_linkable))
+    listed = _contents_of(lists, linkable.select("doc_id", "n_shingles", "sketch"))
     clusters = link_groups(lists, listed, similarity.estimate).withColumnRenamed("component", "group")
 
     load = F.greatest(least_load, F.least(F.octet_length("text") / BLOCK_BYTES, F.lit(1.0)))
-    candidates = join_sparse(texts, clusters, ["doc_id"]).where(F.col("group").isNotNull())
-    candidates = stash(candidates.withColumns({"load": load, "early": F.lit(True)}), "candidates")
-    linked = link_groups(candidates.drop("text"), candidates.select("doc_id", "text"), similarity.verify)
+    candidates = _contents_of(clusters, texts.withColumn("load", load))
+    members = stash(join_lookup(candidates.drop("text"), clusters, ["doc_id"], "inner"), "candidates")
+    linked = link_groups(members.withColumn("early", F.lit(True)), candidates.drop("load"), similarity.verify)
 
     edges = linked.toDF("src", "dst").union(copies.select("doc_id", "first"))
     marked = join_sparse(sketches.select("doc_id", "n_shingles"), _smallest_ids(edges), ["doc_id"])
@@ -176,7 +176,7 @@ def _inverted_lists(sketches: DataFrame) -> DataFrame:
 
 
 def _contents_of(members: DataFrame, contents: DataFrame) -> DataFrame:
-    return stash(split_by_keys(contents, stash(members.select("doc_id").distinct(), "listed-ids")).inside, "listed")
+    return stash(likely_matches(contents, members.select("doc_id").distinct()), "contents")
 
 
 def _smallest_ids(edges: DataFrame) -> DataFrame:

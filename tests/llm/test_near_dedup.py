@@ -75,7 +75,10 @@ def test_the_estimate_lets_similar_pairs_through_and_stops_distant_ones():
 
 @pytest.mark.parametrize(
     ("documents", "kept_ids"),
-    [([], set()), ([(2, prose(1, 99)), (1, prose(1, 90)), (3, None), (4, None), (None, prose(1, 99))], {1, 3, 4, None})],
+    [
+        ([], set()),
+        ([(2, prose(1, 99)), (1, prose(1, 90)), (3, None), (4, None), (None, prose(1, 99))], {1, 3, 4, None}),
+    ],
 )
 def test_one_document_of_each_group_stays_unchanged(spark, documents, kept_ids):
     docs = corpus(spark, documents)
