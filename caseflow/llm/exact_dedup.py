@@ -2,30 +2,34 @@
 
 The first pass builds two Bloom filters over the hashes of the texts: the bits that any row set, and the bits
 that were set again. Tasks build their parts alone, and Spark merges them range by range. A text that occurs
-twice finds all its bits in the second filter, as does about one in three hundred of the others. The second
+twice finds all its bits in the second filter, as does about one in two hundred of the others. The second
 pass lets every other row straight through, and groups only those suspects by their full SHA-256.
 
 Only the second filter is broadcast, folded to at most ``filter_words`` words. A corpus too large for that
 has more false suspects, and the same result.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseflow.functions.numbers import quotient
 from caseflow.llm.arrays import run_borders, to_lists
 from caseflow.llm.corpus import single_spaced, stash, whole_text
 from caseflow.llm.tasks import Batches, gathered, map_partitions
 from caseflow.operators.skew import join_lookup
 from caseflow.operators.sparse_joins import Split
 
-# The most 64-bit words that are broadcast, which take about 130 MB as a join table. A power of two.
-FILTER_WORDS = 2**22
+# The most 64-bit words that are broadcast: 256 MB.
+FILTER_WORDS = 2**25
 
 _ROWS_PER_WORD = 4
 _BITS_PER_TEXT = 6
+_WORDS_PER_PAGE = 64
 _WORDS_PER_RANGE = 2**20
 _MERGED_BYTES = 16 * 1024**2
 _PART_COLUMNS = ("word", "seen", "again")
@@ -64,15 +68,17 @@ def drop_copies(docs: DataFrame, filter_words: int = FILTER_WORDS) -> DataFrame:
 
 def split_suspects(rows: DataFrame, n_rows: int, filter_words: int = FILTER_WORDS) -> Split:
     """Split ``rows``, without shuffling them, into those whose ``digest`` may occur twice and all others."""
-    n_words = 1 << (n_rows // _ROWS_PER_WORD).bit_length()
-    n_folded = min(n_words, filter_words)
-    keyed = rows.withColumns({"_word": F.xxhash64("digest"), "_choice": F.xxhash64(F.lit(1), "digest")})
+    n_pages = n_rows // (_ROWS_PER_WORD * _WORDS_PER_PAGE) + 1
+    n_words, n_folded = n_pages * _WORDS_PER_PAGE, max(1, min(n_pages, filter_words // _WORDS_PER_PAGE))
+    keyed = rows.withColumns({"_place": F.xxhash64("digest"), "_choice": F.xxhash64(F.lit(1), "digest")})
+    word = F.pmod("_place", F.lit(n_words))
     bits = F.expr(" | ".join(f"(1L << int((_choice >>> {6 * number}) & 63))" for number in range(_BITS_PER_TEXT)))
-    marks = keyed.select(F.col("_word").bitwiseAND(n_words - 1).alias("word"), bits.alias("seen"))
-    again = _bits_set_again(marks, n_words)
-    folded = again.groupBy(F.col("word").bitwiseAND(n_folded - 1).alias("_at")).agg(F.bit_or("again").alias("_again"))
+    pages = _pages_set_again(keyed.select(word.alias("word"), bits.alias("seen")), n_words)
+    united = F.array(*(F.bit_or(F.col("again")[place]) for place in range(_WORDS_PER_PAGE)))
+    folded = pages.groupBy((F.col("page") % n_folded).alias("_page")).agg(united.alias("_again"))
     small = F.broadcast(stash(folded, "repeat-filter"))
-    is_suspect = (F.col("_word").bitwiseAND(n_folded - 1) == F.col("_at")) & (F.col("_again").bitwiseAND(bits) == bits)
+    again = F.get("_again", (word % _WORDS_PER_PAGE).cast("int"))
+    is_suspect = (quotient(word, _WORDS_PER_PAGE) % n_folded == F.col("_page")) & (again.bitwiseAND(bits) == bits)
     return Split(*(keyed.join(small, is_suspect, how).select(*rows.columns) for how in ("semi", "anti")))
 
 
@@ -80,10 +86,10 @@ def _digest() -> Column:
     return F.sha2(single_spaced(whole_text()), 256)
 
 
-def _bits_set_again(marks: DataFrame, n_words: int) -> DataFrame:
+def _pages_set_again(marks: DataFrame, n_words: int) -> DataFrame:
     parts = map_partitions(marks, _filter_parts, "range int, word array<long>, seen array<long>, again array<long>")
-    n_ranges = max(1, n_words // _WORDS_PER_RANGE)
-    return map_partitions(parts.repartitionById(n_ranges, "range"), _merge_range, "word long, again long")
+    n_ranges = math.ceil(n_words / _WORDS_PER_RANGE)
+    return map_partitions(parts.repartitionById(n_ranges, "range"), _merge_range, "page long, again array<long>")
 
 
 def _combine(words: np.ndarray, seen: np.ndarray, again: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -117,4 +123,8 @@ def _merge_range(batches: Batches) -> Batches:
         arrived = (pc.list_flatten(parts[name]).to_numpy() for name in _PART_COLUMNS)
         merged = _combine(*map(np.concatenate, zip(merged, arrived)))
     words, _, again = merged
-    yield pa.record_batch({"word": words[again != 0], "again": again[again != 0]})
+    pages, rows = np.unique(words // _WORDS_PER_PAGE, return_inverse=True)
+    dense = np.zeros((len(pages), _WORDS_PER_PAGE), np.int64)
+    dense[rows, words % _WORDS_PER_PAGE] = again
+    borders = np.arange(len(pages) + 1) * _WORDS_PER_PAGE
+    yield pa.record_batch({"page": pages, "again": to_lists(dense.ravel(), borders)})

@@ -44,6 +44,7 @@ def test_dropping_copies_leaves_the_first_rows_unchanged(spark):
     docs = corpus(spark, DOCUMENTS)
     kept = drop_copies(docs)
     assert kept.dtypes == docs.dtypes
+    assert plan_of(kept).count("sha2(") == 2
     assert Counter(tuples(kept.select("doc_id", "text", "digest"))) == Counter(
         (*group[0], "clash") for group in groups_of(DOCUMENTS)
     )
