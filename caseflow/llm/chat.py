@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.llm.corpus import stash
 from caseflow.llm.tasks import Batches, map_partitions
 from caseflow.operators.ordering import SplitWindow, sum_before
 
@@ -94,15 +93,16 @@ def format_chats(records: DataFrame, template: Template = Template(), part_chars
     rendered = records.select(
         F.col("conv_id").cast("long").alias("conv_id"),
         F.struct(F.col("position").isNull(), "position").alias("place"),
-        F.transform("turns", template.render).alias("turns"),
+        F.transform(F.coalesce("turns", F.array()), template.render).alias("turns"),
     )
-    rendered = stash(rendered, "rendered-turns").where(F.size("turns") > 0)
     n_chars = F.aggregate("turns", F.lit(0).cast("long"), lambda total, turn: total + F.length(_whole(turn)))
     placed = SplitWindow.of(rendered, ["conv_id"], ["place", "turns"]).scan(offset=sum_before(n_chars)).rows
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("offset", "turns")))["turns"])
     parts = placed.groupBy("conv_id", F.floor(F.col("offset") / part_chars).alias("part")).agg(in_order.alias("turns"))
     formatted = F.array_join(F.transform("turns", _whole), "")
-    return parts.select("conv_id", "part", formatted.alias("formatted"), _loss_spans("turns").alias("loss_spans"))
+    return parts.where(F.size("turns") > 0).select(
+        "conv_id", "part", formatted.alias("formatted"), _loss_spans("turns").alias("loss_spans")
+    )
 
 
 def digest_chats(parts: DataFrame, template: Template = Template()) -> DataFrame:

@@ -21,9 +21,9 @@ RECORDS = [
     ({"conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]}, "speakers", EXCHANGE),
     ({"contents": [{"role": "model", "parts": [{"text": "A"}, {"text": "B"}]}]}, "parts", [("assistant", "A\n\nB")]),
     (
-        {"messages": [{"role": "user", "content": [{"type": "text", "text": "Q"}]}, {"role": "tool", "content": "[1]"}]},
+        {"messages": [{"role": "user", "content": [{"type": "text", "text": "Q"}]}, {"role": "api", "content": "[1]"}]},
         "messages",
-        [("user", "Q"), ("tool", "[1]")],
+        [("user", "Q"), ("api", "[1]")],
     ),
     ({"role": None, "text": None}, "turn", [("", "")]),
     ({"dialog": {"lines": ["Q"]}}, None, None),
