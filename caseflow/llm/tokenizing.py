@@ -6,6 +6,7 @@ without looking at each one. ``numpy.frombuffer(ids, ID_TYPE)`` unpacks them.
 
 import hashlib
 import os
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
@@ -24,11 +25,11 @@ ID_TYPE = np.dtype("<u4")
 # Each batch is matched against all remembered words, so larger batches than usual pay.
 TOKENIZER_BATCH_BYTES = 6 * 1024**2
 
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 700_000
 _WORDS_PER_CALL = 16_384
 _WHITE_SPACE = [character.encode() for character in map(chr, range(0x3001)) if character.isspace()]
 # A tokenizer that merges across white space, or treats a text's start specially, shows it on this text.
-_PROBE = "One of the lines.\nAnd in the next:  it's 12 345,\r\n\n\t(é)  end. \n"
+_PROBE = "One of the lines.\nAnd in the next, e.g. a.com:  it's 12 345,\r\n\n\t(é)  end. \n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -40,7 +41,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def spaced_words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
-    """Cut texts into words that each keep the white space before them. Also gives the texts' borders."""
+    """Cut texts into words that each keep the white space before them. Also gives the texts' borders.
+
+    A comma or full stop after a letter is cut off too, so that a word need not be remembered with each of them.
+    """
     octets, text_borders = from_binary(texts)
     gaps = np.flatnonzero((octets == ord(" ")) | (octets == ord("\n")))
     ends_a_space = np.zeros((256, 256), bool)
@@ -48,6 +52,8 @@ def spaced_words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
         ends_a_space[space[-2] if len(space) > 1 else slice(None), space[-1]] = True
     is_cut = np.zeros(len(octets) + 1, bool)
     is_cut[gaps] = ~ends_a_space[octets[np.maximum(gaps - 2, 0)], octets[gaps - 1]]
+    stops = np.flatnonzero((octets == ord(",")) | (octets == ord(".")))
+    is_cut[stops] = np.isin(octets[stops - 1], list(string.ascii_letters.encode()))
     is_cut[text_borders] = True
     cuts = np.flatnonzero(is_cut)
     return to_binary(octets, cuts), np.searchsorted(cuts, text_borders)
@@ -88,7 +94,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        probe = pa.array([_PROBE])
+        added_tokens = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = pa.array([" ".join([_PROBE, *added_tokens, _PROBE])])
         is_wordwise = self._each(spaced_words(probe)[0]).flatten().equals(self._each(probe).flatten())
         self._memo = WordMemo(self._each) if is_wordwise else None
 
