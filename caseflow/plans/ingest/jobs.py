@@ -72,12 +72,13 @@ def ingest(
     order = ("pull_date", *feed.LINE_ORDER) if by_pull else feed.LINE_ORDER
 
     def work() -> dict:
+        digest = meaning_digest()
         stored, lines = store.read_documents(spark, spread=True), landing.read(spark, schema.FEED)
         accepted, quarantined = sort_lines(lines, f"{output}/lines", look_back_days, keys)
         arrived = feed.to_documents(accepted.select(*order, "payload"), keys).drop("extra_values")
-        arrived = materialize(arrived.select("*", meaning_digest()))
+        arrived = materialize(arrived.select("*", digest))
         change = upsert.upsert(stored, last_per_key(arrived, ["case_id"], order).select(schema.DOCUMENT.names[1:]))
-        change = replace(change, replaced=materialize(change.replaced.select("record_id", "case_id", meaning_digest())))
+        change = replace(change, replaced=materialize(change.replaced.select("record_id", "case_id", digest)))
         line_counts, case_counts, n_documents = concurrently(
             spark,
             [
