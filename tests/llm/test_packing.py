@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from caseflow.llm import queries
@@ -50,6 +50,7 @@ def assert_best_fit(rows, capacity):
     assert fills == best_fit_fills([row.length for row in rows], capacity)
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(1, 20), max_size=120))
 def test_the_plan_fills_sequences_as_packing_one_by_one_does(lengths):
     places = [

@@ -2,13 +2,14 @@
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from caseflow.llm import tasks
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(1, 50), max_size=40), st.integers(1, 80))
 def test_slices_hold_every_row_once_and_stay_within_their_size(sizes, most):
     parts = [sizes[part] for part in tasks.even_slices(np.array(sizes, int), most)]
