@@ -3,7 +3,8 @@
 A ledger is a folder. Each batch saves its signed entries, one per count that it adds or takes back, and the
 totals after it. A numbered file under ``commits`` is written last and makes the batch count. So a stopped
 batch leaves no trace in the totals, and one that is sent again is recognised by its id and skipped.
-Only one job at a time may write to a ledger.
+Every so often a batch saves the net of all entries so far instead, so that a revision reads about one entry per
+document and not the whole history. Only one job at a time may write to a ledger.
 """
 
 import uuid
@@ -28,6 +29,7 @@ KEYS = ("source", "lang", "tokenizer")
 MEASURES = ("n_docs", "n_tokens")
 TOTALS = record(**dict.fromkeys(KEYS, StringType()), **dict.fromkeys(MEASURES, LongType()))
 ENTRIES = StructType([*record(doc_id=LongType()), *TOTALS])
+BATCHES_PER_FOLD = 50
 
 
 def count_tokens(docs: DataFrame, tokenizer_paths: Sequence[str]) -> DataFrame:
@@ -48,14 +50,15 @@ class TokenLedger:
 
     spark: SparkSession
     folder: str
+    batches_per_fold: int = BATCHES_PER_FOLD
 
     def totals(self) -> DataFrame:
         """``n_docs`` and ``n_tokens`` for each source, language and tokenizer that has documents. Null is a value."""
         return self._read(list(self._batches().values())[-1:], "totals", TOTALS)
 
     def entries(self) -> DataFrame:
-        """The signed entries of all committed batches, which add up to the totals."""
-        return self._read(list(self._batches().values()), "entries", ENTRIES)
+        """The signed entries of all committed batches, netted up to the last fold. They add up to the totals."""
+        return self._read(sorted(set(self._batches().values())), "entries", ENTRIES)
 
     def commit(self, batch_id: str, counts: DataFrame | None = None, deleted: DataFrame | None = None) -> bool:
         """Apply a batch, unless one with its id was applied before. Returns whether it was applied now.
@@ -74,8 +77,12 @@ class TokenLedger:
         signed = added.union(self._taken_back(added, nothing if deleted is None else deleted)) if batches else added
 
         attempt = f"batches/{len(batches):08d}-{uuid.uuid4().hex[:12]}"
+        brought_forward = self.totals()
+        if len(set(batches.values())) >= self.batches_per_fold:
+            signed, brought_forward = _net(self.entries().union(signed), ["doc_id", *KEYS]), nothing.drop("doc_id")
+            batches = dict.fromkeys(batches, attempt)
         entries = save(signed, f"{self.folder}/{attempt}/entries")
-        save(_net(self.totals().union(entries.drop("doc_id")), KEYS), f"{self.folder}/{attempt}/totals")
+        save(_net(brought_forward.union(entries.drop("doc_id")), KEYS), f"{self.folder}/{attempt}/totals")
         files.write_json(self.spark, f"{self.folder}/commits/{len(batches):08d}.json", {**batches, batch_id: attempt})
         return True
 
@@ -92,7 +99,7 @@ class TokenLedger:
         return held.withColumns({name: -F.col(name) for name in MEASURES})
 
     def _batches(self) -> dict[str, str]:
-        """The folders of the committed batches by their ids, in order. A commit that was cut off does not count."""
+        """The folder with each committed batch's entries, by id and in order. A cut-off commit does not count."""
         names = sorted(files.names_in(self.spark, f"{self.folder}/commits"), reverse=True)
         return next(filter(None, (files.read_json(self.spark, f"{self.folder}/commits/{name}") for name in names)), {})
 

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from caseflow.llm.token_counts import TokenLedger, count_tokens
@@ -33,8 +34,9 @@ def test_odd_rows_get_the_librarys_counts_under_each_tokenizers_version(spark):
     )
 
 
-def test_the_totals_equal_a_recount_after_every_batch(spark, tmp_path, either_plan):
-    chance, ledger, held = random.Random(0), TokenLedger(spark, str(tmp_path)), []
+@pytest.mark.parametrize("batches_per_fold", [1, 50])
+def test_the_totals_equal_a_recount_after_every_batch(spark, tmp_path, either_plan, batches_per_fold):
+    chance, ledger, held = random.Random(0), TokenLedger(spark, str(tmp_path), batches_per_fold), []
     choices = ([None, *range(25)], ["hot", "hot", "rare", None], ["en", None], ["old", "new"], range(50))
     for batch in range(3):
         rows = [tuple(map(chance.choice, choices)) for _ in range(30)]
@@ -63,3 +65,18 @@ def test_a_batch_counts_once_however_it_is_stopped_or_repeated(spark, tmp_path):
     assert files_in(tmp_path) == written
     assert tuples(ledger.totals()) == [("b", "en", "v", 1, 5)]
     assert sorted(tuples(ledger.entries().select("source", "n_tokens"))) == [("a", -5), ("a", 5), ("b", 5)]
+
+
+def test_a_fold_drops_the_history_but_remembers_its_batches(spark, tmp_path):
+    ledger = TokenLedger(spark, str(tmp_path), batches_per_fold=2)
+    first, second, third = (spark.createDataFrame([(1, "a", "en", "v", n_tokens)], COUNTS) for n_tokens in (5, 6, 7))
+    ledger.commit("first", first)
+    ledger.commit("second", second)
+    with stopping_at(files, "write_json"):
+        ledger.commit("third", third)
+    assert sorted(tuples(ledger.entries().select("n_tokens"))) == [(-5,), (5,), (6,)]
+    assert ledger.commit("third", third)
+    assert not ledger.commit("first", first)
+    assert tuples(ledger.entries()) == [(1, "a", "en", "v", 1, 7)]
+    assert ledger.commit("withdrawal", deleted=third)
+    assert tuples(ledger.totals()) == []
