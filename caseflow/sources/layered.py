@@ -11,13 +11,16 @@ from caseflow.operators.ordering import last_per_key
 from caseflow.operators.skew import can_broadcast, join_lookup
 from caseflow.operators.sparse_joins import split_by_keys
 from caseflow.schema import BIGINT, extended
+from caseflow.scratch import materialize
 from caseflow.sources.files import names_in, read_json, write_json
 from caseflow.sources.tables import from_records, load, load_folders, quoted, save
 
 LAYERS_PER_SNAPSHOT = 50
 ROWS_PER_RANGE = 1_000_000
 
-_MOST_RANGES = 10_000
+_MOST_FIRST_RANGES = 10_000
+# The most parts that one fold cuts a range into.
+_MOST_PARTS = 64
 
 
 class LayeredTable:
@@ -135,7 +138,7 @@ class IndexedTable(LayeredTable):
 
     The columns that batches look up are copied once into folders by range of the key. ``rows_of`` gives only those
     columns, and reads only the folders of the batch's keys. Every so often the layers are folded into the folders
-    that they touch. The whole table is rewritten only when ``snapshot`` is called.
+    that they touch, and a range that has doubled is cut. Only ``snapshot`` rewrites the whole table.
     """
 
     def __init__(
@@ -153,26 +156,44 @@ class IndexedTable(LayeredTable):
         self._index = read_json(self._spark, f"{folder}/index/{folds[-1]}.json") if folds else None
 
     def rows_of(self, batch: DataFrame) -> DataFrame:
-        return self._look_up(batch, self._ranges_of(batch), self._unfolded())
+        return self._look_up(batch, self._read_ranges(self._ranges_of(batch)), self._unfolded())
 
     def _fold_if_due(self) -> None:
-        if len(self._layers_above(self._seeded()["last_layer"])) >= self._layers_per_snapshot:
-            changes = self._unfolded()
-            self._write_ranges(self._current(self._ranges_of(changes), changes), self.last_layer(), self._index)
+        index = self._seeded()
+        if len(self._layers_above(index["last_layer"])) < self._layers_per_snapshot:
+            return
+        changes = self._unfolded()
+        touched = self._ranges_of(changes)
+        rows = materialize(self._current(self._read_ranges(touched), changes))
+        untouched = {start: folder for start, folder in index["folders"].items() if start not in touched}
+        borders = sorted({*index["borders"], *self._further_borders(rows)})
+        self._write_ranges(rows, self.last_layer(), index | {"borders": borders, "folders": untouched})
 
     def _seeded(self) -> dict:
-        """The ``borders`` of the ranges, the fold in which each one's ``folders`` lies, and the ``last_layer`` in."""
+        """The ranges' ``borders``, intended ``size`` and ``folders`` by lower border, and the ``last_layer`` in."""
         if self._index is None:
-            n_ranges = min(_MOST_RANGES, math.ceil(self._narrow.count() / self._rows_per_range))
+            n_rows = self._narrow.count()
+            size = max(self._rows_per_range, math.ceil(n_rows / _MOST_FIRST_RANGES))
+            n_ranges = math.ceil(n_rows / size)
             shares = [number / n_ranges for number in range(1, n_ranges)]
             borders = self._narrow.approxQuantile(self._key, shares, 0.1 / n_ranges) if shares else []
-            self._write_ranges(self._narrow, -1, {"borders": sorted({0.0, *borders}), "folders": {}})
+            self._write_ranges(self._narrow, -1, {"borders": sorted({0.0, *borders}), "size": size, "folders": {}})
         return self._index
 
+    def _further_borders(self, rows: DataFrame) -> list[float]:
+        """Where to cut those ranges of ``rows`` that have grown to twice the intended size."""
+        size, n_rows, key = self._index["size"], F.count("*"), F.col(self._key).cast("double")
+        marks = F.percentile_approx(key, [part / _MOST_PARTS for part in range(_MOST_PARTS)])
+        ranges = self._with_range(rows.select(self._key), self._index["borders"]).groupBy("range")
+        measured = ranges.agg(marks.alias("marks"), F.ceil(_MOST_PARTS * size / n_rows).alias("step"))
+        grown = measured.where(F.col("step") <= _MOST_PARTS // 2).collect()
+        return [mark for each in grown for mark in each.marks[each.step :: each.step]]
+
     def _write_ranges(self, rows: DataFrame, last_layer: int, earlier: Mapping) -> None:
         path = f"{self._folder}/index/{last_layer}"
         save(self._with_range(rows, earlier["borders"]).hint("rebalance", "range"), path, ["range"])
-        written = {name: last_layer for name in names_in(self._spark, path) if name.startswith("range=")}
+        names, starts = set(names_in(self._spark, path)), enumerate(_starts(earlier["borders"]))
+        written = {start: f"{last_layer}/range={number}" for number, start in starts if f"range={number}" in names}
         index = {**earlier, "folders": earlier["folders"] | written, "last_layer": last_layer}
         write_json(self._spark, f"{path}.json", index)
         self._index = index
@@ -181,15 +202,23 @@ class IndexedTable(LayeredTable):
         ranges = Bucketizer(splits=[-math.inf, *borders, math.inf], inputCol=self._key, outputCol="range")
         return ranges.transform(rows).withColumn("range", F.col("range").cast("int"))
 
-    def _ranges_of(self, keys: DataFrame) -> DataFrame:
-        """The folded rows of the ranges in which any of ``keys`` lies."""
-        index = self._seeded()
-        touched = self._with_range(keys.select(self._key), index["borders"]).select("range").distinct().collect()
-        names = index["folders"].keys() & {f"range={row.range}" for row in touched}
-        paths = [f"{self._folder}/index/{index['folders'][name]}/{name}" for name in sorted(names)]
-        columns = self._narrow.schema
+    def _ranges_of(self, keys: DataFrame) -> set[str]:
+        """The lower borders of the ranges in which any of ``keys`` lies."""
+        borders = self._seeded()["borders"]
+        touched = self._with_range(keys.select(self._key).dropna(), borders).select("range").distinct().collect()
+        starts = _starts(borders)
+        return {starts[row.range] for row in touched}
+
+    def _read_ranges(self, starts: set[str]) -> DataFrame:
+        folders, columns = self._seeded()["folders"], self._narrow.schema
+        paths = sorted(f"{self._folder}/index/{folders[start]}" for start in starts & folders.keys())
         return self._spark.read.schema(columns).parquet(*paths) if paths else from_records(self._spark, [], columns)
 
     def _unfolded(self) -> DataFrame | None:
         changes = self._changes_above(self._seeded()["last_layer"])
         return None if changes is None else changes.select(*self._narrow.columns, "layer")
+
+
+def _starts(borders: Sequence[float]) -> list[str]:
+    """Each range's lower border as text. Unlike its number, that stays when another range is cut."""
+    return [str(border) for border in (-math.inf, *borders)]

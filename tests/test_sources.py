@@ -135,6 +135,29 @@ def test_a_small_batch_reads_and_folds_only_the_ranges_of_its_keys(spark, tmp_pa
     assert opened().read().count() == 1003
 
 
+def test_a_range_that_outgrows_its_size_is_cut(spark, tmp_path):
+    def opened():
+        return IndexedTable(base, str(tmp_path), layers_per_fold=1, rows_per_range=100)
+
+    base = cases(spark, *((1000 * number, "a") for number in range(1, 301)))
+    between, beyond = range(1001, 1600), range(10**17, 10**17 + 1000 * 1024, 1024)
+    opened().commit(0, cases(spark, *((number, "b") for number in (*between, *beyond))))
+    for key in (between[300], 150_000, beyond[0], beyond[-1]):
+        found = opened().rows_of(cases(spark, (key, "")))
+        assert found.count() == 1
+        assert spark.read.parquet(*found.inputFiles()).count() < 200
+    opened().commit(1, cases(spark, (1000, "c"), (150_000, "c"), (beyond[500], "c")))
+    assert opened().read().count() == 1899
+    assert_same_rows(opened().rows_of(opened().read()), opened().read())
+
+
+def test_cutting_a_range_with_a_repeated_key_brings_no_old_row_back(spark, tmp_path):
+    table = IndexedTable(cases(spark, *[(5, "a")] * 9, (6, "a")), str(tmp_path), layers_per_fold=1, rows_per_range=10)
+    table.commit(0, cases(spark, *((number, "b") for number in range(6, 17))))
+    expected = cases(spark, *[(5, "a")] * 9, (6, "b"))
+    assert_same_rows(table.rows_of(cases(spark, (None, ""), (1, ""), (5, ""), (6, ""))), expected)
+
+
 def test_a_second_writer_cannot_overwrite_a_committed_layer(spark, tmp_path):
     first, second = (LayeredTable(cases(spark, (1, "a")), str(tmp_path)) for _ in range(2))
     first.commit(0, cases(spark, (1, "b")))
