@@ -10,6 +10,7 @@ from caseflow.schema import FEATURE_NAMES
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 SPLITS = (TRAIN, VALIDATION, TEST)
+YEAR = "opened_year"
 
 # Hours to close are clipped at a year, so that a few forgotten cases don't rule the fit.
 MAX_HOURS = 8760.0
@@ -39,6 +40,11 @@ def slot(name: str) -> Column:
     return F.get("features", FEATURE_NAMES.index(name))
 
 
+def opened_year() -> Column:
+    """The year among a row's features, as an integer."""
+    return F.greatest(F.least(slot(YEAR), F.lit(_LARGEST_INT)), F.lit(-_LARGEST_INT)).cast("int")
+
+
 def has_whole_features() -> Column:
     """Whether a row has a finite value in every slot, and no further ones."""
     return all_finite(F.col("features")) & (F.size("features") == len(FEATURE_NAMES))
@@ -62,26 +68,26 @@ def to_hours(label: Column) -> Column:
 
 def labelled(feature_rows: DataFrame, cutoffs: Cutoffs = STANDARD_CUTOFFS) -> DataFrame:
     """The usable rows with their ``opened_year``, ``split_name`` and ``label``, ln(1 + clipped hours)."""
-    return feature_rows.where(has_whole_features() & has_target()).withColumns(_labelling(cutoffs))
+    return feature_rows.where(has_whole_features() & has_target()).withColumns(_labelling(feature_rows, cutoffs))
 
 
 def summary(feature_rows: DataFrame, cutoffs: Cutoffs = STANDARD_CUTOFFS) -> dict[str | None, dict]:
     """From one scan, each split's ``n_rows`` and ``mean`` label. The unusable rows are counted under None."""
-    is_usable, columns = has_whole_features() & has_target(), _labelling(cutoffs)
+    is_usable, columns = has_whole_features() & has_target(), _labelling(feature_rows, cutoffs)
     found = feature_rows.groupBy(F.when(is_usable, columns["split_name"]).alias("name")).agg(
         F.count("*").alias("n_rows"), F.avg(columns["label"]).alias("mean")
     )
     return {name: {"n_rows": 0} for name in (*SPLITS, None)} | {row.name: row.asDict() for row in found.collect()}
 
 
-def _labelling(cutoffs: Cutoffs) -> dict[str, Column]:
-    year = F.greatest(F.least(slot("opened_year"), F.lit(_LARGEST_INT)), F.lit(-_LARGEST_INT)).cast("int")
+def _labelling(feature_rows: DataFrame, cutoffs: Cutoffs) -> dict[str, Column]:
+    year = F.col(YEAR) if YEAR in feature_rows.columns else opened_year()
     split_name = (
         F.when(year <= cutoffs.last_train_year, TRAIN)
         .when(year <= cutoffs.last_validation_year, VALIDATION)
         .otherwise(TEST)
     )
-    return {"opened_year": year, "split_name": split_name, "label": F.log1p(clipped_hours())}
+    return {YEAR: year, "split_name": split_name, "label": F.log1p(clipped_hours())}
 
 
 def in_splits(rows: DataFrame, *names: str) -> DataFrame:

@@ -7,6 +7,7 @@ from caseflow import schema
 from caseflow.operators import features, profiling
 from caseflow.operators.features import LabelIndexes
 from caseflow.scratch import new_folder
+from caseflow.sources.feature_tables import save_features
 from caseflow.sources.files import require_apart, write_json
 from caseflow.sources.tables import Table, save
 
@@ -16,7 +17,7 @@ _INDEXES = schema.record(column_name=schema.STRING, label=schema.STRING, n_rows=
 
 
 def table_in(output: str) -> str:
-    """Where ``build`` writes the feature table."""
+    """Where ``build`` writes the feature table, in a folder per year."""
     return f"{output}/table"
 
 
@@ -42,7 +43,7 @@ def build_from_cases(cases: DataFrame, output: str, last_fit_year: int | None =
     # Saving the few columns needed reads the source once, so indexes and rows agree even if it is changing.
     needed = ("case_id", *schema.PLACE_FEATURES, *schema.CALENDAR_FEATURES, *schema.LABEL_COLUMNS, "resolution_hours")
     resolved = save(features.resolved(cases).select(*needed), new_folder(cases.sparkSession, "resolved"))
-    return save(save_indexes(resolved, indexes_in(output), last_fit_year).encode(resolved), table_in(output))
+    return save_features(save_indexes(resolved, indexes_in(output), last_fit_year).encode(resolved), table_in(output))
 
 
 def build(
@@ -91,7 +92,8 @@ def refresh(spark: SparkSession, table: str, indexes: str, updates: Table, outpu
     require_apart(spark, table, output)
     require_apart(spark, indexes, output)
     earlier = Table(table).read(spark, schema.FEATURE_TABLE)
-    return save(features.refresh(earlier, updates.read(spark, schema.UPDATES), load_indexes(spark, indexes)), output)
+    refreshed = features.refresh(earlier, updates.read(spark, schema.UPDATES), load_indexes(spark, indexes))
+    return save_features(refreshed, output)
 
 
 def profile(spark: SparkSession, table: str, output: str) -> DataFrame:

@@ -14,6 +14,7 @@ from caseflow.operators import splits
 from caseflow.operators.splits import STANDARD_CUTOFFS, TEST, TRAIN, VALIDATION, Cutoffs, in_splits
 from caseflow.scratch import materialize
 from caseflow.session import concurrently
+from caseflow.sources.feature_tables import load_features
 from caseflow.sources.files import require_apart, write_json
 from caseflow.sources.tables import Table, from_records, place_in_files, save
 
@@ -27,7 +28,7 @@ _SPLIT_REPORT = schema.record(
 
 
 def _read_labelled(spark: SparkSession, features: str, cutoffs: Cutoffs) -> DataFrame:
-    return splits.labelled(Table(features).read(spark, schema.FEATURE_TABLE), cutoffs)
+    return splits.labelled(load_features(spark, features), cutoffs)
 
 
 def train(
@@ -46,7 +47,7 @@ def train(
     predicting the training mean. The errors are null for the training split and without a model.
     """
     require_apart(spark, features, model_path)
-    feature_rows = Table(features).read(spark, schema.FEATURE_TABLE)
+    feature_rows = load_features(spark, features)
     rows = splits.labelled(feature_rows, cutoffs)
     whole = used = splits.summary(feature_rows, cutoffs)
     if trial:

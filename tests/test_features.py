@@ -16,6 +16,7 @@ from caseflow.operators.profiling import PERCENTS
 from caseflow.plans.features import jobs, queries
 from caseflow.schema import FEATURE_NAMES, LABEL_COLUMNS
 from caseflow.sources.data_folder import features_path, read_archive, read_features, store_table, updates_table
+from caseflow.sources.feature_tables import load_features, save_features
 from caseflow.sources.tables import from_records
 from tests.support import assert_matches_statement, assert_same_rows, data_dir, files_in, read_json, run_sql, settings
 
@@ -82,6 +83,25 @@ def test_samples_are_fair_and_repeatable(spark):
         assert counted(queries.sample_splits(spark, folder)) == sample
 
 
+def test_a_table_saved_by_year_has_the_same_splits(spark, awkward_dir, tmp_path):
+    plain = read_features(spark, awkward_dir)
+    assert save_features(plain, str(tmp_path)).count() == plain.count()
+    assert_same_rows(splits.labelled(load_features(spark, str(tmp_path))), splits.labelled(plain))
+    assert save_features(plain.limit(0), str(tmp_path)).columns == plain.columns
+    assert splits.labelled(load_features(spark, str(tmp_path))).count() == 0
+
+
+def test_a_split_opens_only_the_files_of_its_years(spark, tmp_path):
+    plain = read_features(spark, data_dir("sf0.001"))
+    save_features(plain, str(tmp_path))
+    # Damaged on purpose, so that reading a later year would fail.
+    later = list(tmp_path.glob("opened_year=2023/*.parquet"))
+    for file in later:
+        file.write_bytes(b"damaged")
+    training = splits.in_splits(splits.labelled(load_features(spark, str(tmp_path))), splits.TRAIN)
+    assert later and training.count() == splits.split_sizes(splits.labelled(plain))[splits.TRAIN]
+
+
 def test_copies_of_a_row_are_drawn_one_by_one(spark, awkward_dir):
     assert 10 < counted(queries.sample_splits(spark, awkward_dir, size=50)).most_common(1)[0][1] < 60
 
