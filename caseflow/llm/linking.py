@@ -4,6 +4,8 @@ A task compares the documents of one tile, which has a bounded size, and passes
 Most groups are one tile. A larger group is dealt into blocks, and a few anchors go into every block to tie
 them together. That first round joins a crowd of near copies in linear time. Links inside a group's largest
 component can add nothing after it, so the second round compares only the members outside it with every block.
+That is linear too while those strays are few. A group with many of them waits for a third round, before which
+a screen removes the members that provably can't gain a link.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,12 +24,15 @@ from caseflow.operators.skew import join_lookup
 
 # Takes the rows of a tile and gives the symmetric matrix of which are similar.
 Comparison = Callable[[pa.RecordBatch], np.ndarray]
+# Takes members with their ``component`` so far, and keeps at least those that are similar to one of another.
+Screen = Callable[[DataFrame], DataFrame]
 
 _ANCHORS = 8
+_FEW_STRAY_BLOCKS = 4
 _TILES_PER_BATCH = 1024
 
 
-def link_groups(members: DataFrame, contents: DataFrame, compare: Comparison) -> DataFrame:
+def link_groups(members: DataFrame, contents: DataFrame, compare: Comparison, screen: Screen) -> DataFrame:
     """Each ``doc_id`` that is similar to another member of one of its groups, with its ``component``.
 
     ``members`` has ``group``, ``doc_id``, the ``load`` or share of a block that the document fills, and whether it
@@ -36,7 +41,9 @@ def link_groups(members: DataFrame, contents: DataFrame, compare: Comparison) ->
     """
     anchors = F.array(*(F.min_by("doc_id", F.xxhash64(F.lit(seed), "doc_id")) for seed in range(_ANCHORS)))
     groups = members.groupBy("group").agg(
-        F.ceil(F.sum("load")).alias("n_blocks"), anchors.alias("anchors"), F.bool_and("early").alias("all_early")
+        F.ceil(F.sum("load")).alias("n_blocks"),
+        F.when(F.bool_or("early"), anchors).alias("anchors"),
+        F.bool_and("early").alias("all_early"),
     )
     is_large = F.col("n_blocks") > 1
     unsettled = groups.where(is_large | ~F.col("all_early")).withColumn("anchors", F.when(is_large, F.col("anchors")))
@@ -49,23 +56,42 @@ def link_groups(members: DataFrame, contents: DataFrame, compare: Comparison) ->
     seats = _seats(sized.where("early"), in_every_block, tile=["group", "block"], node="doc_id")
     edges = _spanning_edges(seats, contents, compare)
     components = _components(edges)
-    waiting = join_lookup(sized.where(F.col("n_blocks").isNotNull()), components, ["doc_id"])
-    further = _edges_of_strays(waiting.withColumn("component", F.coalesce("component", "doc_id")), contents, compare)
-    return components if further is None else _components(edges.union(further))
 
+    split = _of_split_groups(_placed(sized.where(F.col("n_blocks").isNotNull()), components))
+    if split is None:
+        return components
+    is_scattered = F.col("n_stray_blocks") > _FEW_STRAY_BLOCKS
+    edges = edges.union(_edges_of_strays(split.where(~is_scattered), contents, compare))
+    components = _components(edges)
+
+    scattered = split.where(is_scattered)
+    split = None if scattered.isEmpty() else _of_split_groups(screen(_placed(scattered, components)))
+    return components if split is None else _components(edges.union(_edges_of_strays(split, contents, compare)))
+
+
+def _placed(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members with their ``component``, which is their own id while they have no link."""
+    placed = join_lookup(members.select("group", "doc_id", "load"), components, ["doc_id"])
+    return stash(placed.withColumn("component", F.coalesce("component", "doc_id")), "waiting-members")
 
-def _edges_of_strays(members: DataFrame, contents: DataFrame, compare: Comparison) -> DataFrame | None:
-    """Compare the members outside each group's largest component with all its blocks. None if there are none."""
-    members = stash(members, "waiting-members")
+
+def _of_split_groups(members: DataFrame) -> DataFrame | None:
+    """The members of the groups with several components, the largest of them the ``core``. None if there are none."""
     parts = members.groupBy("group", "component").agg(F.sum("load").alias("load"))
     split_groups = parts.groupBy("group").agg(
         F.max_by("component", F.struct("load", "component")).alias("core"),
+        F.ceil(F.sum("load")).alias("n_blocks"),
         F.ceil(F.sum("load") - F.max("load")).alias("n_stray_blocks"),
     )
     split_groups = stash(split_groups.where(F.col("n_stray_blocks") > 0), "split-groups")
     if split_groups.isEmpty():
         return None
-    members = stash(join_lookup(members, split_groups, ["group"], "inner"), "split-members")
+    members = join_lookup(members, split_groups, ["group"], "inner")
+    return stash(members.withColumn("block", _own("n_blocks")), "split-members")
+
+
+def _edges_of_strays(members: DataFrame, contents: DataFrame, compare: Comparison) -> DataFrame:
+    """Compare the members outside each group's core with all its blocks."""
     strays = members.where(F.col("component") != F.col("core")).withColumn("stray_block", _own("n_stray_blocks"))
     visiting = strays.withColumn("visited", _every("n_blocks")).where(F.col("visited") != F.col("block"))
     seats = _seats(

@@ -8,11 +8,14 @@
    the threshold join into clusters of candidates.
 4. Within each cluster, the exact Jaccard similarity decides.
 
+Pages filled in from one form resemble each other too much for a sketch to tell them apart, and yet may not be
+similar. In such a crowd, counting the shingles that each has to itself rules out links without comparing pairs.
+
 No link is ever made on an estimate. A pair at the very threshold is missed with at most ``miss_chance``.
 """
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -83,6 +86,12 @@ class Similarity:
             }
         )
 
+    def whole_sets(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """The batch with all ``shingles`` of each text in place of that text."""
+        sets = self.shingle_sets(batch["text"])
+        shingles = to_lists(np.concatenate(sets), borders_of([len(each) for each in sets]))
+        return batch.drop_columns("text").append_column("shingles", shingles)
+
     def estimate(self, tile: pa.RecordBatch) -> np.ndarray:
         """Which sketches may belong to similar sets.
 
@@ -133,15 +142,16 @@ def mark_near_copies(
     copies = _copies(linkable)
     distinct = split_by_keys(linkable, copies.select("doc_id", "digest"), both_parts=True).outside
 
+    screen = partial(_within_reach, texts=texts, similarity=similarity)
     least_load = F.lit(1 / block_documents)
     lists = _inverted_lists(distinct).withColumn("load", least_load)
     listed = _contents_of(lists, linkable.select("doc_id", "n_shingles", "sketch"))
-    clusters = link_groups(lists, listed, similarity.estimate).withColumnRenamed("component", "group")
+    clusters = link_groups(lists, listed, similarity.estimate, screen).withColumnRenamed("component", "group")
 
     load = F.greatest(least_load, F.least(F.octet_length("text") / BLOCK_BYTES, F.lit(1.0)))
     candidates = _contents_of(clusters, texts.withColumn("load", load))
     members = stash(join_lookup(candidates.drop("text"), clusters, ["doc_id"], "inner"), "candidates")
-    linked = link_groups(members.withColumn("early", F.lit(True)), candidates.drop("load"), similarity.verify)
+    linked = link_groups(members.withColumn("early", F.lit(True)), candidates.drop("load"), similarity.verify, screen)
 
     edges = linked.toDF("src", "dst").union(copies.select("doc_id", "first"))
     marked = join_sparse(sketches.select("doc_id", "n_shingles"), _smallest_ids(edges), ["doc_id"])
@@ -175,6 +185,27 @@ def _inverted_lists(sketches: DataFrame) -> DataFrame:
     return stash(entries, "list-entries")
 
 
+def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that an exact bound still allows to be similar to one of another component in their group.
+
+    Two such sets meet only in shingles that several components have. Their union holds all of the one, and the
+    other's private shingles, which are at least the fewest of any member of the group.
+    """
+    owners = stash(members.select("doc_id", "component").distinct(), "screened")
+    owned = join_sparse(texts, owners, ["doc_id"]).where(F.col("component").isNotNull())
+    sets = map_texts(owned, similarity.whole_sets, "doc_id long, component long, shingles array<long>")
+    sets = stash(sets.withColumns({"row": F.monotonically_increasing_id(), "size": F.size("shingles")}), "whole-sets")
+    held = sets.select("doc_id", "component", "row", "size", F.explode("shingles").alias("shingle"))
+    spread = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_common"))
+    common = stash(spread.where("is_common").select("shingle"), "common-shingles")
+    counts = join_lookup(held, common, ["shingle"], "inner").groupBy("doc_id", "row", "size").count()
+    counted = join_lookup(members, stash(counts, "common-counts"), ["doc_id"], "inner")
+    fewest = counted.groupBy("group").agg(F.min(F.col("size") - F.col("count")).alias("fewest_private"))
+    bounded = join_lookup(counted, stash(fewest, "fewest-private"), ["group"], "inner")
+    may_link = 100 * F.col("count") >= similarity.percent * (F.col("size") + F.col("fewest_private"))
+    return stash(bounded.where(may_link).select(*members.columns).distinct(), "within-reach")
+
+
 def _contents_of(members: DataFrame, contents: DataFrame) -> DataFrame:
     return stash(likely_matches(contents, members.select("doc_id").distinct()), "contents")
 

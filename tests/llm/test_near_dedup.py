@@ -7,7 +7,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from caseflow.llm import near_dedup, queries
+from caseflow.llm import linking, near_dedup, queries
 from caseflow.llm.near_dedup import Similarity, drop_near_copies, mark_near_copies
 from tests.llm.support import corpus, odd_documents, prose, supplied_documents, tuples, words_of
 from tests.support import data_dir
@@ -60,6 +60,35 @@ def test_no_link_is_lost_in_groups_that_span_many_blocks(spark, either_plan):
     assert Counter(tuples(found)) == brute_force(documents, 80)
 
 
+def filled_forms(count):
+    """Pages of which any two are 77% similar."""
+    return [f"{numbered('form', 0, 204)} {numbered(f'{page}-', 0, 30)}" for page in range(count)]
+
+
+def test_pages_of_one_form_are_told_apart_without_comparing_all_pairs(spark, monkeypatch):
+    n_seats, spanning_edges = [], linking._spanning_edges
+
+    def counting(seats, *others):
+        n_seats.append(seats.count())
+        return spanning_edges(seats, *others)
+
+    monkeypatch.setattr(linking, "_spanning_edges", counting)
+    documents = list(enumerate(filled_forms(400)))
+    found = mark_near_copies(corpus(spark, documents), block_documents=8)
+    assert Counter(tuples(found)) == brute_force(documents, 80)
+    assert sum(n_seats) < 400 * 400 / 8 * 0.75
+
+
+def test_links_among_the_pages_of_one_form_are_all_found(spark):
+    pages = filled_forms(90)
+    longer = [f"{page} end" for page in pages[:20]]
+    at_threshold = [f"{numbered('form', 0, 204)} {numbered(prefix, 0, 25)}" for prefix in "xy"]
+    just_below = f"{numbered('form', 0, 204)} {numbered('z', 0, 26)}"
+    documents = [*enumerate([*pages, *longer, *at_threshold, just_below]), (40, f"{pages[41]} end"), (50, pages[50])]
+    found = mark_near_copies(corpus(spark, documents), block_documents=8)
+    assert Counter(tuples(found)) == brute_force(documents, 80)
+
+
 def test_a_passage_that_all_documents_share_makes_no_inverted_list(spark):
     texts = [f"{prose(0, 60)} {prose(seed, 80)}" for seed in range(1, 200)]
     sketches = Similarity().sketch(pa.record_batch({"doc_id": range(len(texts)), "text": texts}))
