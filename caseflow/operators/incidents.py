@@ -15,7 +15,8 @@ from caseflow.operators.skew import can_broadcast, join_lookup
 from caseflow.scratch import materialize
 
 _AXES = (*SPACE_AXES, "t")
-_CELLS_PER_BLOCK = {"t": 4} | dict.fromkeys(SPACE_AXES, 16)
+# Larger blocks would pair more cells that are out of reach, and smaller ones send each cell to more blocks.
+_CELLS_PER_BLOCK = {"t": 2} | dict.fromkeys(SPACE_AXES, 8)
 _STEPS_TO_VISIT = {"t": (0, 1)} | dict.fromkeys(SPACE_AXES, (2, 2))
 _CUTS_PER_AXIS = 2
 _FEW_REPORTS = 24
