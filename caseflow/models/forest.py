@@ -21,8 +21,14 @@ VECTOR = "feature_vector"
 
 # Every partition builds and ships histograms for all open tree nodes, so small ones only add cost.
 _MIN_ROWS_PER_PARTITION = 2_000
-_MAX_ROWS_PER_PARTITION = 1_000_000
 _USUAL_PARTITIONS = 8
+# What a task may read from Spark's cache at each level of the trees.
+_MAX_BYTES_PER_PARTITION = 200 * 1024**2
+# It reads each row's binned features and its draws for all trees twice, and its nodes in all trees once.
+_BYTES_PER_ROW = 345
+_BYTES_PER_ROW_AND_TREE = 12
+# A multiple of this many tasks leaves no core idle in the last wave, on most small clusters.
+_PARTITION_STEP = 24
 
 _VOID_MARKER = "_VOID.json"
 
@@ -33,7 +39,7 @@ class VoidModelError(ValueError):
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of a forest. Without ``partitions``, their number follows from that of the rows alone."""
+    """The size of a forest. Without ``partitions``, their number follows from those of the rows and trees."""
 
     n_trees: int = 100
     max_depth: int = 10
@@ -54,6 +60,16 @@ FULL_FOREST = ForestSettings()
 LIGHT_FOREST = ForestSettings(n_trees=24, max_depth=8)
 
 
+def _partitions_for(n_rows: int, n_trees: int) -> int:
+    """Enough partitions that the bytes of one stay bounded, however many rows and trees there are."""
+    most_rows = _MAX_BYTES_PER_PARTITION / (_BYTES_PER_ROW + n_trees * _BYTES_PER_ROW_AND_TREE)
+    # Hashing fills the partitions unevenly, so each keeps room for four standard deviations.
+    needed = math.ceil(n_rows / max(1, most_rows - 4 * math.sqrt(most_rows)))
+    if needed > _USUAL_PARTITIONS:
+        return _PARTITION_STEP * math.ceil(needed / _PARTITION_STEP)
+    return max(needed, min(_USUAL_PARTITIONS, math.ceil(n_rows / _MIN_ROWS_PER_PARTITION)))
+
+
 def training_set(rows: DataFrame, settings: ForestSettings, n_rows: int | None = None) -> DataFrame | None:
     """The ``features`` and ``label`` of ``rows`` in the form a forest takes; None if there are no rows.
 
@@ -64,9 +80,7 @@ def training_set(rows: DataFrame, settings: ForestSettings, n_rows: int | None =
     n_rows = rows.count() if n_rows is None else n_rows
     if n_rows == 0:
         return None
-    partitions = settings.partitions or max(
-        math.ceil(n_rows / _MAX_ROWS_PER_PARTITION), min(_USUAL_PARTITIONS, math.ceil(n_rows / _MIN_ROWS_PER_PARTITION))
-    )
+    partitions = settings.partitions or _partitions_for(n_rows, settings.n_trees)
     copies, turn = F.col("count"), F.col("turn")
     return (
         rows.groupBy("features", "label")
