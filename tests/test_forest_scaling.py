@@ -62,3 +62,8 @@ def test_what_a_task_reads_stays_bounded_as_the_rows_grow(spark, table, size):
 def test_predictions_come_from_all_training_rows_in_bounded_tasks(spark, table, fitted_rows, tmp_path):
     assert jobs.predict_held_out(spark, table.path, str(tmp_path), SHALLOW).count() == 2 * LATER_ROWS
     assert fitted_rows == [TRAIN_ROWS]
+
+
+def test_training_fits_all_rows_in_bounded_tasks(spark, table, fitted_rows, tmp_path):
+    report = jobs.train(spark, table.path, f"{tmp_path}/model", f"{tmp_path}/metrics.json", settings=SHALLOW)
+    assert fitted_rows == [report.first().train_rows] == [TRAIN_ROWS]
