@@ -125,7 +125,7 @@ def tune(
         return None, from_records(spark, [], _COMPARISON)
 
     def attempt(settings: ForestSettings) -> tuple[RandomForestRegressionModel, dict]:
-        model = forest.fit(in_splits(rows, TRAIN), settings)
+        model = forest.fit(in_splits(rows, TRAIN), settings, sizes[TRAIN])
         return model, {
             "n_trees": settings.n_trees,
             "max_depth": settings.max_depth,

@@ -5,11 +5,11 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from caseflow import schema
-from caseflow.models import forest
+from caseflow.models import forest, studies
 from caseflow.models.forest import FULL_FOREST, LIGHT_FOREST, ForestSettings
 from caseflow.operators import splits
 from caseflow.plans.training import jobs
-from tests.support import write_table
+from tests.support import counting_scans, write_table
 
 SHALLOW = ForestSettings(n_trees=24, max_depth=2)
 TRAIN_ROWS, LATER_ROWS = 2400, 20
@@ -67,3 +67,12 @@ def test_predictions_come_from_all_training_rows_in_bounded_tasks(spark, table,
 def test_training_fits_all_rows_in_bounded_tasks(spark, table, fitted_rows, tmp_path):
     report = jobs.train(spark, table.path, f"{tmp_path}/model", f"{tmp_path}/metrics.json", settings=SHALLOW)
     assert fitted_rows == [report.first().train_rows] == [TRAIN_ROWS]
+
+
+def test_tuning_bounds_the_tasks_of_each_candidate_and_counts_the_rows_once(spark, table, fitted_rows):
+    candidates = [ForestSettings(n_trees=2, max_depth=2), SHALLOW]
+    with counting_scans(spark, table) as scans:
+        studies.tune(splits.labelled(table.read(spark, schema.FEATURE_TABLE)), candidates)
+    assert fitted_rows == [TRAIN_ROWS] * 2
+    # The sizes and the test error; and per candidate the check of its tasks, its fit and its validation error.
+    assert scans() == 2 + 3 * len(candidates)
