@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.functions.numbers import quotient
-from caseflow.operators.splits import SEED, to_hours
+from caseflow.operators.splits import SEED, slot, to_hours
+from caseflow.schema import LABEL_COLUMNS
 from caseflow.sources.files import exists, write_json
 
 VECTOR = "feature_vector"
@@ -49,10 +50,12 @@ class ForestSettings:
     def as_params(self) -> dict:
         """The parameters for either of Spark's forests.
 
-        Remembering each row's node spares it a walk down all trees at every level.
+        Remembering each row's node spares it a walk down all trees at every level. These nodes are checkpointed
+        only if the forest takes more passes than it has levels; after the last pass, nothing would read them.
         """
         sizes = {"numTrees": self.n_trees, "maxDepth": self.max_depth}
-        return sizes | {"seed": self.seed, "featuresCol": VECTOR, "cacheNodeIds": True}
+        nodes = {"cacheNodeIds": True, "checkpointInterval": self.max_depth + 2}
+        return sizes | nodes | {"seed": self.seed, "featuresCol": VECTOR}
 
 
 FULL_FOREST = ForestSettings()
@@ -76,18 +79,23 @@ def training_set(rows: DataFrame, settings: ForestSettings, n_rows: int | None =
     Bagging draws by a row's place in its partition. Rows are therefore placed and sorted by their content, and
     the copies of a row are dealt to the partitions in turn. The draws are then the same on any cluster, for
     any input order, and when a lost partition is recomputed. Giving ``n_rows`` saves counting them.
+
+    Rows that outgrow the usual partitions are sorted by agency, category and so on first. Neighbours then fall
+    into the same tree nodes, whose histograms are still in the processor's cache.
     """
     n_rows = rows.count() if n_rows is None else n_rows
     if n_rows == 0:
         return None
     partitions = settings.partitions or _partitions_for(n_rows, settings.n_trees)
+    is_large = not settings.partitions and partitions > _USUAL_PARTITIONS
+    kind = [slot(f"{name}_idx") for name in LABEL_COLUMNS] if is_large else []
     copies, turn = F.col("count"), F.col("turn")
     return (
         rows.groupBy("features", "label")
         .count()
         .withColumn("turn", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(partitions)).cast("int"))))
         .repartitionById(partitions, (F.pmod(F.hash("features", "label"), F.lit(partitions)) + turn) % partitions)
-        .sortWithinPartitions("label", "features")
+        .sortWithinPartitions(*kind, "label", "features")
         .withColumn("copy", F.explode(F.sequence(F.lit(0), quotient(copies - turn, partitions))))
         .select(array_to_vector("features").alias(VECTOR), "label")
     )

@@ -1,5 +1,7 @@
 """How a forest's training rows are laid out as they grow. All cases are made up for the tests."""
 
+from itertools import groupby
+
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
@@ -76,3 +78,20 @@ def test_tuning_bounds_the_tasks_of_each_candidate_and_counts_the_rows_once(spar
     assert fitted_rows == [TRAIN_ROWS] * 2
     # The sizes and the test error; and per candidate the check of its tasks, its fit and its validation error.
     assert scans() == 2 + 3 * len(candidates)
+
+
+def test_a_large_training_set_keeps_similar_rows_together_in_any_input_order(spark, table, small_tasks):
+    rows = splits.labelled(table.read(spark, schema.FEATURE_TABLE))
+    laid_out, again = (
+        forest.training_set(layout, SHALLOW).withColumn("task", F.spark_partition_id()).collect()
+        for layout in (rows, rows.repartition(7))
+    )
+    runs = [key for key, _ in groupby((row.task, row[forest.VECTOR][9]) for row in laid_out)]
+    assert len(runs) == len(set(runs))
+    assert laid_out == again
+    assert sorted(row.label for row in laid_out) == sorted(row.label for row in rows.collect())
+
+
+def test_no_checkpoint_falls_due_while_each_level_takes_one_pass():
+    # Spark counts the roots as a step too.
+    assert FULL_FOREST.as_params()["checkpointInterval"] > 1 + FULL_FOREST.max_depth
