@@ -1,5 +1,6 @@
 """How a forest's training rows are laid out as they grow. All cases are made up for the tests."""
 
+import datetime as dt
 from itertools import groupby
 
 import pytest
@@ -11,7 +12,8 @@ from caseflow.models import forest, studies
 from caseflow.models.forest import FULL_FOREST, LIGHT_FOREST, ForestSettings
 from caseflow.operators import splits
 from caseflow.plans.training import jobs
-from tests.support import counting_scans, write_table
+from caseflow.streaming import queries as streams
+from tests.support import at, counting_scans, write_data_folder, write_table
 
 SHALLOW = ForestSettings(n_trees=24, max_depth=2)
 TRAIN_ROWS, LATER_ROWS = 2400, 20
@@ -95,3 +97,19 @@ def test_a_large_training_set_keeps_similar_rows_together_in_any_input_order(spa
 def test_no_checkpoint_falls_due_while_each_level_takes_one_pass():
     # Spark counts the roots as a step too.
     assert FULL_FOREST.as_params()["checkpointInterval"] > 1 + FULL_FOREST.max_depth
+
+
+@pytest.fixture(scope="module")
+def cases_dir(tmp_path_factory):
+    opened, updated = at("2020-03-01"), at("2026-03-01")
+    archive = [
+        {"record_id": str(n), "case_id": n, "opened": opened, "closed": opened + dt.timedelta(hours=n + 1)}
+        for n in range(TRAIN_ROWS)
+    ]
+    update = {"update_id": 1, "pull_date": updated.date(), "case_id": 1, "opened": updated, "updated": updated}
+    return write_data_folder(tmp_path_factory.mktemp("cases"), case_archive=archive, case_updates=[update])
+
+
+def test_monitored_predictions_come_from_the_whole_archive_in_bounded_tasks(spark, cases_dir, fitted_rows):
+    assert streams.stream_prediction_outcomes(spark, cases_dir).first().predicted_hours > 0
+    assert fitted_rows == [TRAIN_ROWS]
