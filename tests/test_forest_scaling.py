@@ -110,6 +110,11 @@ def cases_dir(tmp_path_factory):
     return write_data_folder(tmp_path_factory.mktemp("cases"), case_archive=archive, case_updates=[update])
 
 
+def test_streamed_scores_come_from_the_whole_archive_in_bounded_tasks(spark, cases_dir, fitted_rows):
+    assert streams.stream_score_cases(spark, cases_dir).first().predicted_hours > 0
+    assert fitted_rows == [TRAIN_ROWS]
+
+
 def test_monitored_predictions_come_from_the_whole_archive_in_bounded_tasks(spark, cases_dir, fitted_rows):
     assert streams.stream_prediction_outcomes(spark, cases_dir).first().predicted_hours > 0
     assert fitted_rows == [TRAIN_ROWS]
