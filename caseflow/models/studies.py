@@ -159,7 +159,7 @@ def backtest(rows: DataFrame, settings: ForestSettings = LIGHT_FOREST) -> DataFr
         earlier = [each for each in years if each.opened_year < test_year]
         train_rows = sum(each.size for each in earlier)
         mean = F.lit(sum(each.total for each in earlier) / train_rows)
-        model = forest.fit(rows.where(year < test_year), settings)
+        model = forest.fit(rows.where(year < test_year), settings, train_rows)
         scored = forest.predict(model, rows.where(year == test_year))
         errors = scored.agg(metrics.rmse(mean).alias("baseline_rmse"), metrics.rmse().alias("retrained_rmse"))
         return model, {"test_year": test_year, "train_rows": train_rows, "n_rows": n_rows, **errors.first().asDict()}

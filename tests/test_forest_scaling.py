@@ -118,3 +118,11 @@ def test_streamed_scores_come_from_the_whole_archive_in_bounded_tasks(spark, cas
 def test_monitored_predictions_come_from_the_whole_archive_in_bounded_tasks(spark, cases_dir, fitted_rows):
     assert streams.stream_prediction_outcomes(spark, cases_dir).first().predicted_hours > 0
     assert fitted_rows == [TRAIN_ROWS]
+
+
+def test_the_backtest_bounds_the_tasks_of_each_year_and_counts_the_rows_once(spark, table, fitted_rows):
+    with counting_scans(spark, table) as scans:
+        studies.backtest(splits.labelled(table.read(spark, schema.FEATURE_TABLE)), SHALLOW)
+    assert sorted(fitted_rows) == [TRAIN_ROWS, TRAIN_ROWS + LATER_ROWS]
+    # The sizes and the frozen errors; and per year the check of its tasks, its fit and its errors.
+    assert scans() == 2 + 3 * len(fitted_rows)
