@@ -3,13 +3,13 @@
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from caseflow.functions.payloads import array_items, as_object, case_number, number_field, object_fields, object_values
 from caseflow.functions.times import OWN_LAYOUTS, parse_time
 from caseflow.operators import upsert
-from caseflow.operators.ordering import SplitWindow, last_per_key, max_before, number_rows, previous
+from caseflow.operators.ordering import SplitWindow, following, last_per_key, max_before, number_rows, previous
 from caseflow.operators.parsing import parsed, with_columns_once
 from caseflow.schema import DOUBLE, FEED, FEED_KEYS, STORE
 
@@ -138,21 +138,36 @@ def latest_documents(accepted: DataFrame, keys: Mapping[str, str] = FEED_KEYS) -
     return to_documents(last_per_key(lines, ["case_id"], LINE_ORDER), keys).drop("extra_values")
 
 
-def receipts(replaced: DataFrame, documents: DataFrame, order: Sequence[str] = LINE_ORDER) -> DataFrame:
+def stored_versions(replaced: DataFrame) -> DataFrame:
+    """Per case, the lowest ``record_id`` of its stored documents, and that document's ``digest``."""
+    return replaced.groupBy("case_id").agg(
+        F.min("record_id").alias("record_id"), F.min_by("digest", "record_id").alias("digest")
+    )
+
+
+def receipts(
+    stored: DataFrame, documents: DataFrame, of_cases: Observation, order: Sequence[str] = LINE_ORDER
+) -> DataFrame:
     """Each line's ``outcome`` when all are applied in ``order``, and the ``record_id`` of the document it writes.
 
-    ``documents`` come from the lines, ``replaced`` are the stored ones of their cases, and both have a ``digest``.
+    ``documents`` come from the lines and have a ``digest``. ``stored`` holds the ``stored_versions`` of their cases.
+    The same pass tells ``of_cases`` the ``cases_written``, and the ``cases_changed`` by their last line.
     """
-    stored = replaced.groupBy("case_id").agg(
-        F.min("record_id").alias("stored_id"), F.min_by("digest", "record_id").alias("digest")
-    )
+    digest = F.col("digest")
+    stored = stored.select("case_id", digest, digest.alias("stored_digest"), F.col("record_id").alias("stored_id"))
     # The stored version has no line, and so comes first.
     versions = documents.select("case_id", *order, "digest").unionByName(stored, allowMissingColumns=True)
     steps = SplitWindow.of(versions, ["case_id"], order).scan(
-        before=previous(F.col("digest")), record_id=max_before(F.col("stored_id"))
+        before=previous(digest),
+        record_id=max_before(F.col("stored_id")),
+        at_start=max_before(F.col("stored_digest")),
+        after=following(digest),
     )
-    outcome = upsert.outcome(F.col("before"), F.col("digest")).alias("outcome")
-    applied = steps.rows.where(F.col("line_id").isNotNull())
+    is_last = F.col("after").isNull()
+    n_changed = F.count_if(is_last & ~digest.eqNullSafe(F.col("at_start"))).alias("cases_changed")
+    counted = steps.rows.observe(of_cases, F.count_if(is_last).alias("cases_written"), n_changed)
+    outcome = upsert.outcome(F.col("before"), digest).alias("outcome")
+    applied = counted.where(F.col("line_id").isNotNull())
     return applied.select("line_id", "case_id", outcome, upsert.record_id().alias("record_id"))
 
 

@@ -37,11 +37,14 @@ class Split(NamedTuple):
     outside: DataFrame
 
 
-def split_by_keys(rows: DataFrame, keys: DataFrame, *, small: bool | None = None, both_parts: bool = False) -> Split:
+def split_by_keys(
+    rows: DataFrame, keys: DataFrame, *, small: bool | None = None, both_parts: bool = False, set_aside: bool = False
+) -> Split:
     """Split ``rows`` by whether they match a row of ``keys`` in all its columns. A null matches nothing.
 
     ``keys`` is read more than once. ``small`` hands in what ``can_broadcast`` said of it earlier. If
-    ``both_parts`` will be read, a shuffled join is done now, once for the two.
+    ``both_parts`` will be read, a shuffled join is done now, once for the two. ``set_aside`` saves the rows
+    that pass a filter before joining them, so that the search for hot keys doesn't scan ``rows`` again.
     """
     if small is None:
         small = can_broadcast(keys)
@@ -49,6 +52,8 @@ def split_by_keys(rows: DataFrame, keys: DataFrame, *, small: bool | None = None
         return Split(*(rows.join(F.broadcast(keys), keys.columns, how) for how in ("semi", "anti")))
     listed = keys.distinct().withColumn("_listed", F.lit(True))
     sifted = _sift(rows, listed.drop("_listed"))
+    if sifted and set_aside:
+        sifted = Split(materialize(sifted.inside), sifted.outside)
     marked = join_lookup(sifted.inside if sifted else rows, listed, keys.columns, small=False)
     if sifted and both_parts:
         marked = materialize(marked)

@@ -49,7 +49,7 @@ def last_updates(updates: DataFrame, order: Sequence[str] = UPDATE_ORDER) -> Dat
 def upsert(stored: DataFrame, winners: DataFrame) -> Upsert:
     """Set ``winners``, which hold one row per non-null case number, against the stored table."""
     winners = materialize(winners)
-    replaced, kept = split_by_keys(stored, winners.select("case_id"), both_parts=True)
+    replaced, kept = split_by_keys(stored, winners.select("case_id"), both_parts=True, set_aside=True)
     return Upsert(kept, replaced, winners)
 
 

@@ -1,10 +1,10 @@
 """Jobs that check feed lines, upsert one batch into a new snapshot, and export cases."""
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow import schema
@@ -78,33 +78,36 @@ def ingest(
         arrived = feed.to_documents(accepted.select(*order, "payload"), keys).drop("extra_values")
         arrived = materialize(arrived.select("*", digest))
         change = upsert.upsert(stored, last_per_key(arrived, ["case_id"], order).select(schema.DOCUMENT.names[1:]))
-        change = replace(change, replaced=materialize(change.replaced.select("record_id", "case_id", digest)))
-        line_counts, case_counts, n_documents = concurrently(
+        replaced = materialize(feed.stored_versions(change.replaced.select("record_id", "case_id", digest)))
+        change, of_cases = replace(change, replaced=replaced), Observation()
+        line_counts, n_documents = concurrently(
             spark,
             [
-                lambda: _save_receipts(feed.receipts(change.replaced, arrived, order), quarantined, output),
-                lambda: _count_cases(change.replaced, arrived, order),
-                lambda: snapshot_in(output).replace(change.state()).count(),
+                lambda: _save_receipts(feed.receipts(replaced, arrived, of_cases, order), quarantined, output),
+                lambda: _save_snapshot(change.state(), output),
             ],
         )
-        return line_counts | case_counts | {"documents": n_documents}
+        return line_counts | of_cases.get | {"documents": n_documents}
 
     inputs = {"landing": landing, "store": store, "look_back_days": look_back_days, "keys": dict(keys), "order": order}
     return run_once(spark, f"{output}/{COMPLETION_MARKER}", inputs, work)
 
 
 def _save_receipts(applied: DataFrame, quarantined: DataFrame, output: str) -> dict:
+    """Write the receipts and the inserted ids, and return the counts of lines taken on the way."""
+    of_lines = Observation()
     rejected = quarantined.select("line_id", "case_id", F.lit("rejected").alias("outcome"))
-    receipts = save(applied.unionByName(rejected, allowMissingColumns=True), f"{output}/receipts")
+    counted = applied.unionByName(rejected, allowMissingColumns=True).observe(of_lines, *upsert.outcome_counts())
+    receipts = save(counted, f"{output}/receipts")
     save(receipts.where(F.col("outcome") == "inserted").select("case_id", "record_id"), f"{output}/inserted_ids")
-    return receipts.agg(*upsert.outcome_counts()).first().asDict()
+    return of_lines.get
 
 
-def _count_cases(replaced: DataFrame, arrived: DataFrame, order: Sequence[str]) -> dict:
-    old = replaced.groupBy("case_id").agg(F.min_by("digest", "record_id").alias("old"))
-    new = arrived.groupBy("case_id").agg(F.max_by("digest", F.struct(*order)).alias("new"))
-    n_changed = F.count_if(~F.col("new").eqNullSafe(F.col("old"))).alias("cases_changed")
-    return new.join(old, "case_id", "left").agg(F.count("*").alias("cases_written"), n_changed).first().asDict()
+def _save_snapshot(documents: DataFrame, output: str) -> int:
+    """Write the new store, and return the number of documents counted on the way."""
+    of_store = Observation()
+    snapshot_in(output).replace(documents.observe(of_store, F.count("*").alias("documents")))
+    return of_store.get["documents"]
 
 
 def push_changes(spark: SparkSession, ingested: str, target: Table) -> DataFrame:

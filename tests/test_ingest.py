@@ -99,6 +99,61 @@ def test_comparing_stores_finds_what_an_ingest_did_but_no_change_of_layout(spark
     ]
 
 
+def test_an_ingest_scans_the_store_once_to_match_it_and_once_to_copy_it(spark, small_ingest, tmp_path, either_plan):
+    with counting_scans(spark, small_ingest[1]) as scans:
+        jobs.ingest(spark, *small_ingest, f"{tmp_path}/out")
+    assert scans() == 2
+
+
+def test_an_ingest_does_not_read_its_new_store_back_to_count_it(spark, small_ingest, tmp_path, monkeypatch):
+    output, write = f"{tmp_path}/out", Table.replace
+
+    def write_only(table, *arguments):
+        rows = write(table, *arguments)
+        return rows.where("raise_error('read back') IS NULL") if table == jobs.snapshot_in(output) else rows
+
+    monkeypatch.setattr(Table, "replace", write_only)
+    assert jobs.ingest(spark, *small_ingest, output)["documents"] == jobs.read_snapshot(spark, output).count() == 4
+
+
+# These lines, with their missing and repeated ids, are made up for the test.
+ODD_LINES = [
+    line(0, 1, "2026-03-09T08"),
+    *[line(1, 1, "2026-03-09T09")] * 6,
+    line(None, 2, "2026-03-09T10"),
+    line(3, 3, "2026-03-09T09"),
+    line(4, None, "2026-03-09T09"),
+    {"line_id": 5, "pull_date": PULL},
+]
+ODD_DOCUMENTS = [
+    *[{"record_id": "a", "case_id": 1, "updated": "03/09/2026 09:00:00 AM"}] * 2,
+    {"record_id": "b", "case_id": 1, "digest": "replaced"},
+    {"record_id": "c", "case_id": 2},
+    {"record_id": None, "case_id": 3, "updated": "03/09/2026 09:00:00 AM"},
+    {"record_id": "e", "case_id": None, "digest": "own", "old": "own"},
+]
+
+
+@pytest.mark.parametrize(
+    ("lines", "documents", "expected"),
+    [
+        (ODD_LINES, ODD_DOCUMENTS, (2, 1, 7, 2, 3, 2, 4)),
+        (ODD_LINES, [], (2, 2, 6, 1, 3, 3, 3)),
+        (ODD_LINES[-2:], ODD_DOCUMENTS, (2, 0, 0, 0, 0, 0, 6)),
+        ([], ODD_DOCUMENTS, (0, 0, 0, 0, 0, 0, 6)),
+        ([], [], (0, 0, 0, 0, 0, 0, 0)),
+    ],
+)
+def test_an_ingest_counts_odd_and_empty_tables(spark, tmp_path, either_plan, lines, documents, expected):
+    columns = schema.extended(schema.STORE, digest=schema.STRING, old=schema.STRING)
+    store = write_table(tmp_path / "store.parquet", documents, columns)
+    counts = jobs.ingest(spark, write_table(tmp_path / "lines.parquet", lines, schema.FEED), store, f"{tmp_path}/out")
+    names = ("rejected", "inserted", "matched", "modified", "cases_written", "cases_changed", "documents")
+    assert counts == dict(zip(names, expected))
+    written = jobs.read_snapshot(spark, f"{tmp_path}/out").where("origin != 'kept'")
+    assert written.select("digest", "old").collect() == [(None, None)] * counts["cases_written"]
+
+
 def test_ingest_writes_snapshot_counts_ids_and_quarantine(spark, small_ingest, tmp_path):
     output = f"{tmp_path}/out"
     counts = jobs.ingest(spark, *small_ingest, output, keys=schema.FEED_KEYS | {"neighborhood": "area"})
