personal_data: tag text without keeping the states of all steps

Symptom: Finding personal data took 460 CPU seconds per GB of documents, 417 of them in Python.
Evidence: Tagging ran the LSTM's training pass, which stores every step's state, allocates arrays at each step and scores margins that are thrown away. With the reordering of its scores, that was three quarters of the profile.
Fix: Tagging has its own pass with the same arithmetic. It updates one state in place, stops each direction before the far margin, and reorders scores only for texts that can hold a span. The network still reads every character, and training is unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 591 -> 434 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 44 -> 33 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4764 -> 3172 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 113 -> 78 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 332 -> 251 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -8,7 +8,6 @@ from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from caseflow.llm.arrays import borders_of, run_borders
 from caseflow.llm.pii.network import N_TAGS, OUTSIDE, Network, best_tags
@@ -17,16 +16,23 @@ from caseflow.llm.pii.patterns import KINDS, Span
 # A window scores this many characters, and sees a margin of its neighbors' on both sides.
 STRIDE, MARGIN = 256, 24
 
-_WINDOWS_PER_PASS = 512
+# With a power of two, all rows of a step's arrays would compete for the same places in the CPU's cache.
+_WINDOWS_PER_PASS = 960
 
 
 def tag_texts(network: Network, texts: Sequence[bytes]) -> Iterator[list[Span]]:
     """The spans of each text, which is given as symbols."""
     windows = [_windows(text) for text in texts]
     advantages = _advantages(network, np.concatenate(windows))
-    firsts = borders_of([len(each) for each in windows]) * STRIDE
-    for text, first in zip(texts, firsts.tolist()):
-        yield list(decode(advantages[:, first : first + len(text)], network.transitions))
+    staying, price = _staying_and_price(network.transitions)
+    # Most texts have no character that could gain from a tag, and needn't be put together from their windows.
+    is_ordinary = advantages.max(axis=(0, 1)) + staying < min(0, price)
+    for text, (first, stop) in zip(texts, pairwise(borders_of([len(each) for each in windows]).tolist())):
+        if is_ordinary[first:stop].all():
+            yield []
+        else:
+            in_order = advantages[:, :, first:stop].transpose(1, 2, 0).reshape(N_TAGS - 1, -1)
+            yield list(decode(in_order[:, : len(text)], network.transitions))
 
 
 def decode(advantages: np.ndarray, transitions: np.ndarray) -> Iterator[Span]:
@@ -35,9 +41,7 @@ def decode(advantages: np.ndarray, transitions: np.ndarray) -> Iterator[Span]:
     A run of tagged characters can be on that path only if it scores at least as much as leaving it untagged. Sums
     of an upper bound on that gain rule out nearly all characters, and Viterbi runs on the stretches between them.
     """
-    relative = transitions - transitions[OUTSIDE, OUTSIDE]
-    staying = relative[1:, 1:].max()
-    price = staying - relative[OUTSIDE, 1:].max() - relative[1:, OUTSIDE].max()
+    staying, price = _staying_and_price(transitions)
     gains = advantages.max(axis=0) + staying
     if gains.max(initial=-np.inf) < min(0, price):
         return
@@ -51,17 +55,24 @@ def decode(advantages: np.ndarray, transitions: np.ndarray) -> Iterator[Span]:
                     yield Span(KINDS[tags[start] - 1], first + start, first + end, learned=True)
 
 
+def _staying_and_price(transitions: np.ndarray) -> tuple[float, float]:
+    """The most that a step within a span earns, and the least that entering and leaving one costs."""
+    relative = transitions - transitions[OUTSIDE, OUTSIDE]
+    staying = relative[1:, 1:].max()
+    return staying, staying - relative[OUTSIDE, 1:].max() - relative[1:, OUTSIDE].max()
+
+
 def _windows(text: bytes) -> np.ndarray:
-    n_windows = max(1, (len(text) + STRIDE - 1) // STRIDE)
-    padded = (b" " * MARGIN + text).ljust(n_windows * STRIDE + 2 * MARGIN)
-    return sliding_window_view(np.frombuffer(padded, np.uint8), STRIDE + 2 * MARGIN)[::STRIDE]
+    width, starts = STRIDE + 2 * MARGIN, range(0, max(1, len(text)), STRIDE)
+    padded = (b" " * MARGIN + text).ljust(starts[-1] + width)
+    return np.frombuffer(b"".join([padded[start : start + width] for start in starts]), np.uint8).reshape(-1, width)
 
 
 def _advantages(network: Network, windows: np.ndarray) -> np.ndarray:
-    advantages = np.empty((N_TAGS - 1, len(windows), STRIDE), np.float32)
+    """By how much each kind outscores ordinary text, as (time, kind, window)."""
+    advantages = np.empty((STRIDE, N_TAGS - 1, len(windows)), np.float32)
     for first in range(0, len(windows), _WINDOWS_PER_PASS):
         some = slice(first, first + _WINDOWS_PER_PASS)
-        scores = network.emissions(windows[some].T)[MARGIN:-MARGIN]
-        for kind in range(N_TAGS - 1):
-            advantages[kind, some] = (scores[:, 1 + kind] - scores[:, OUTSIDE]).T
-    return advantages.reshape(N_TAGS - 1, -1)
+        scores = network.emissions(windows[some].T, MARGIN)
+        np.subtract(scores[:, 1:], scores[:, OUTSIDE, None], out=advantages[:, :, some])
+    return advantages

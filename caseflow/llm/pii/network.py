@@ -2,10 +2,12 @@
 
 The input and forget gates are coupled (Greff et al., 2017). That keeps each cell between -1 and 1, so a
 network trained on short windows behaves alike on long ones. Arrays have time first and the windows of a
-batch last, and the two directions advance together.
+batch last. Training keeps the states of all steps; tagging keeps only the latest, which fits the CPU's cache.
 """
 
 import string
+from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -49,16 +51,26 @@ class Network(NamedTuple):
         weights = (embedding, recurrent, readout, 3 * np.eye(N_TAGS, 1), np.eye(N_TAGS))
         return cls(*(each.astype(np.float32) for each in weights))
 
-    def emissions(self, symbols: np.ndarray) -> np.ndarray:
-        """The score of each tag, as (time, tag, window), for ``symbols`` given as (time, window)."""
-        return self._read_out(self._run(symbols, traced=False).states)
+    def emissions(self, symbols: np.ndarray, margin: int = 0) -> np.ndarray:
+        """The score of each tag, as (time, tag, window), for ``symbols`` given as (time, window).
+
+        The first and last ``margin`` symbols are only context. They get no scores, so each direction stops short.
+        """
+        steps, windows = symbols.shape
+        scores = np.empty((steps - 2 * margin, N_TAGS, windows), self.readout.dtype)
+        for score, output in zip(scores, islice(self._outputs(0, symbols), margin, None)):
+            np.matmul(self.readout[0], output, out=score)
+        for score, output in zip(scores[::-1], islice(self._outputs(1, symbols[::-1]), margin, None)):
+            score += self.readout[1] @ output
+            score += self.bias
+        return scores
 
     def loss_and_gradient(self, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, "Network"]:
         """The CRF's negative log-likelihood plus that of each tag alone, per symbol, and its gradient.
 
         The second term makes the emissions decisive by themselves, which lets decoding rule out most text at once.
         """
-        trace = self._run(symbols, traced=True)
+        trace = self._run(symbols)
         emissions = self._read_out(trace.states)
         loss, d_emissions, d_transitions = _tagging_loss(emissions, self.transitions, tags)
         d_scores = np.stack([d_emissions, d_emissions[::-1]], axis=1)
@@ -80,7 +92,28 @@ class Network(NamedTuple):
     def _hidden(self) -> int:
         return self.readout.shape[2]
 
-    def _run(self, symbols: np.ndarray, traced: bool) -> _Trace:
+    def _outputs(self, direction: int, symbols: np.ndarray) -> Iterator[np.ndarray]:
+        """One direction's output after each symbol, as (unit, window). The next step overwrites it."""
+        hidden, weights, embedding = self._hidden, self.recurrent[direction], self.embedding.take(_SEEN_AS, axis=1)
+        gates, state = (np.zeros((size, symbols.shape[1]), weights.dtype) for size in weights.shape)
+        output, embedded, sigmoids = state[:hidden], state[hidden:-1], gates[: 2 * hidden]
+        renewal, shown, offered = np.split(gates, 3)
+        cell, state[-1] = np.zeros_like(output), 1
+        for seen in symbols:
+            # No byte is out of range, and in the default mode numpy would copy the result once more.
+            embedding.take(seen, axis=1, out=embedded, mode="wrap")
+            np.tanh(np.matmul(weights, state, out=gates), out=gates)
+            sigmoids *= 0.5
+            sigmoids += 0.5
+            offered -= cell
+            offered *= renewal
+            cell += offered
+            np.tanh(cell, out=output)
+            output *= shown
+            yield output
+
+    def _run(self, symbols: np.ndarray) -> _Trace:
+        """Advance both directions together, and keep all that the gradient needs."""
         (steps, windows), hidden = symbols.shape, self._hidden
         states = np.empty((steps + 1, 2, self.recurrent.shape[2], windows), self.recurrent.dtype)
         embedded = self.embedding.T[_SEEN_AS].take(symbols, axis=0).swapaxes(1, 2)
@@ -98,9 +131,8 @@ class Network(NamedTuple):
             renewal, shown, offered = gates[:, :hidden], gates[:, hidden : 2 * hidden], gates[:, 2 * hidden :]
             cell = cell + renewal * (offered - cell)
             np.multiply(shown, np.tanh(cell), out=states[step + 1, :, :hidden])
-            if traced:
-                trace.gates.append(gates)
-                trace.cells.append(cell)
+            trace.gates.append(gates)
+            trace.cells.append(cell)
         return trace
 
     def _read_out(self, states: np.ndarray) -> np.ndarray:
