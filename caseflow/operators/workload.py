agency_queue_at_opening: shuffle each event once, by slot of time

Symptom: Computing the queues of 900,000 cases shuffled 136 MB, three times the size of the archive.
Evidence: The events moved three times, to be summed per instant (46 MB), cut into ranges (22 MB) and windowed (38 MB). Joining the counters back to the cases moved 29 MB more.
Fix: Openings carry their record id, and events are shuffled once by agency and slot of time. One row of totals per slot brings in the earlier slots, joined on the same partitioning without a broadcast. Busy slots are cut finer, and cases opened at one instant still spread over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 683 -> 1542 s, shuffle 1.47 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.17 GB, longest task 13 -> 70 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 2303 -> 1442 s, shuffle 8.88 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 2.83 -> 0.99 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 604 -> 370 MB; with hot keys, at 1 GB of input CPU 619 -> 568 s, shuffle 1.47 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.17 GB, longest task 9 -> 16 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -1,7 +1,7 @@
 """Backlog, queues and patterns of demand over time.
 
 The windows here run over counts per day, week or month, so the calendar bounds their size however
-many cases one category or agency has. Finer orders go through ``SplitWindow``.
+many cases one category or agency has. Finer orders go through ``SplitWindow``, or are cut into slots of time.
 """
 
 import datetime as dt
@@ -15,7 +15,7 @@ from caseflow.functions.times import MICROS_PER_HOUR, days_to_close, hours_to_cl
 from caseflow.operators.ordering import SplitWindow, last_per_key, sum_before
 from caseflow.operators.quality import repeated_ids
 from caseflow.operators.quantiles import exact_percentiles
-from caseflow.operators.skew import join_lookup
+from caseflow.operators.skew import find_hot_keys, join_lookup
 from caseflow.operators.sparse_joins import split_by_keys
 from caseflow.schema import PLACEHOLDER_ADDRESSES, UNKNOWN
 from caseflow.scratch import materialize
@@ -23,6 +23,9 @@ from caseflow.scratch import materialize
 HOURS_PER_WEEK = 168
 SURVIVAL_DAYS = (0, 1, 7, 30, 90, 365)
 
+# Four weeks, a day, an hour, a minute and an instant. Each divides the one before, so slots never overlap.
+_SLOT_MICROS = (4 * HOURS_PER_WEEK * MICROS_PER_HOUR, 24 * MICROS_PER_HOUR, MICROS_PER_HOUR, MICROS_PER_HOUR // 60, 1)
+
 
 def _with_sound_times(cases: DataFrame) -> DataFrame:
     """The cases with an opening time that are open or didn't close before it."""
@@ -96,14 +99,35 @@ def overdue_cases(cases: DataFrame, moment: dt.datetime, percent: int = 90) -> D
     return compared.where(F.col("waited_days") > F.col("usual_days")).drop("group")
 
 
+def _in_slots(events: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """Cut each key's time into slots, and replace an event's ``instant`` by its ``slot`` and its ``offset`` in that.
+
+    A slot goes by its start. One with too many events is cut further, if need be down to single instants.
+    The events come with a test of whether their slot is such an instant.
+    """
+
+    def cut(rows: DataFrame, width: Column) -> DataFrame:
+        offset = F.pmod("instant", width)
+        return rows.withColumns({"width": width, "slot": F.col("instant") - offset, "offset": offset})
+
+    events = cut(events, F.lit(_SLOT_MICROS[0]))
+    for narrower in _SLOT_MICROS[1:]:
+        hot = find_hot_keys(events, [key, "slot"])
+        if hot is None:
+            return events.drop("instant"), F.lit(False)
+        events = cut(events, F.when(hot.contains | F.lit(hot.has_more), narrower).otherwise(F.col("width")))
+    return events.drop("instant"), F.col("width") == 1
+
+
 def queue_at_opening(cases: DataFrame, recent_hours: int = HOURS_PER_WEEK) -> DataFrame:
     """For each case, its agency's open cases when it came in, and the closings in the hours before.
 
     Instead of comparing cases with each other, each case changes two counters at up to three
-    instants, and the counters are running sums over an agency's instants.
+    instants, and the counters are running sums over an agency's instants. These events are shuffled
+    once, by slot of time. What a slot needs from the earlier ones travels as one row of totals.
     """
     agency = "responsible_agency"
-    spans = (
+    spans = materialize(
         _with_sound_times(cases)
         .where(F.col(agency).isNotNull())
         .select("record_id", agency, micros("opened").alias("instant"), micros("closed").alias("end"))
@@ -112,28 +136,40 @@ def queue_at_opening(cases: DataFrame, recent_hours: int = HOURS_PER_WEEK) -> Da
     waits = (~start.eqNullSafe(end)).cast("int")
 
     def event(instant: Column, **changes: Column | int) -> Column:
-        values = dict.fromkeys(("opens", "joins", "leaves", "recent"), 0) | changes
+        values = {"record_id": None, "joins": 0, "leaves": 0, "recent": 0} | changes
         return F.struct(instant.alias("instant"), *(F.lit(value).alias(name) for name, value in values.items()))
 
     events = F.array(
-        event(start, opens=1, joins=waits),
+        event(start, record_id=F.col("record_id"), joins=waits),
         event(end, leaves=waits, recent=1),
         event(end + recent_hours * MICROS_PER_HOUR, recent=-1),
     )
-    instants = materialize(
-        spans.select(agency, F.inline(events))
-        .where(F.col("instant").isNotNull())
-        .groupBy(agency, "instant")
-        .agg(*(F.sum(name).alias(name) for name in ("opens", "joins", "leaves", "recent")))
-    )
-    counters = SplitWindow.of(instants, [agency], ["instant"]).scan(
-        waiting=sum_before(F.col("joins") - F.col("leaves")), closed_last_week=sum_before(F.col("recent"))
+    slotted, is_one_instant = _in_slots(spans.select(agency, F.inline(events)).dropna(subset=["instant"]), agency)
+    slot, is_opening = [agency, "slot"], F.col("recent") == 0
+
+    sums = (F.sum(name).alias(name) for name in ("joins", "leaves", "recent"))
+    totals = materialize(slotted.groupBy(*slot).agg(F.bool_or(is_opening).alias("has_openings"), *sums))
+    counters = SplitWindow.of(totals, [agency], ["slot"]).scan(
+        queue_before=sum_before(F.col("joins") - F.col("leaves")), recent_before=sum_before(F.col("recent"))
     )
-    at_openings = counters.rows.where(F.col("opens") > 0).select(
-        agency, "instant", (F.col("waiting") - F.col("leaves")).alias("queue_length"), "closed_last_week"
+    at_slot_start = counters.rows.where("has_openings").select(*slot, "queue_before", "recent_before", "leaves")
+
+    so_far = Window.partitionBy(*slot).orderBy("offset")
+    earlier = so_far.rangeBetween(Window.unboundedPreceding, -1)
+    changes = {
+        "queue_change": F.coalesce(F.sum("joins").over(earlier), F.lit(0)) - F.sum("leaves").over(so_far),
+        "recent_change": F.sum("recent").over(earlier),
+    }
+    ordered = slotted.where(~is_one_instant).withColumns(changes).where(is_opening).select(*slot, "record_id", *changes)
+    # A slot of one instant has no order within it. Its totals say all, so its cases needn't meet in one task.
+    simultaneous = slotted.where(is_one_instant & is_opening).select(*slot, "record_id")
+    openings = ordered.unionByName(simultaneous, allowMissingColumns=True)
+    return join_lookup(openings, at_slot_start, slot, "inner", small=False).select(
+        "record_id",
+        agency,
+        (F.col("queue_before") + F.coalesce("queue_change", -F.col("leaves"))).alias("queue_length"),
+        (F.col("recent_before") + F.coalesce("recent_change", F.lit(0))).alias("closed_last_week"),
     )
-    joined = join_lookup(spans.drop("end"), at_openings, [agency, "instant"], "inner", small=False)
-    return joined.select("record_id", agency, "queue_length", "closed_last_week")
 
 
 def monthly_volume(cases: DataFrame) -> DataFrame:
